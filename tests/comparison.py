@@ -1,0 +1,51 @@
+"""Compare a DataFrame with a DuckDB statement over the same Parquet tables."""
+
+import math
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+TABLES = (
+    "raw_sales", "raw_sales_feed", "csv_lines", "wh_fact_sales", "wh_dim_customer",
+    "wh_dim_seller", "wh_dim_product", "wh_dim_store", "wh_dim_supplier", "wh_dim_pet",
+)
+DUCKDB_TYPES = {"string": "varchar", "int": "integer"}
+
+
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with a view for each table in the folder."""
+    connection = duckdb.connect()
+    for name in TABLES:
+        path = Path(data_dir) / f"{name}.parquet"
+        if path.exists():
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+    return connection
+
+
+def assert_matches(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+    """Equal names, types and rows, in any order. Only doubles may differ, in their last digits."""
+    expected = connection.sql(sql)
+    got = [(name, DUCKDB_TYPES.get(kind, kind)) for name, kind in actual.dtypes]
+    wanted = [(name, str(kind).lower()) for name, kind in zip(expected.columns, expected.types)]
+    assert got == wanted, f"{got} != {wanted}"
+    assert_same_rows(actual.collect(), expected.fetchall())
+
+
+def assert_same_rows(actual, expected) -> None:
+    """Equal rows, in any order."""
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+        assert all(map(_same, got, wanted)), f"{tuple(got)} != {tuple(wanted)}"
+
+
+def _sort_key(row) -> list:
+    values = (round(value, 4) if isinstance(value, float) else value for value in row)
+    return [(value is None, value) for value in values]
+
+
+def _same(got, wanted) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-11)
+    return got == wanted

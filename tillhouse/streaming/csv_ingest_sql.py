@@ -1,0 +1,10 @@
+"""DuckDB statement of what each delivered file lands."""
+
+from tillhouse.functions.duckdb_sql import decimal, total
+from tillhouse.plans.landing_sql import LANDED
+
+LANDED_FILES_SQL = f"""
+    WITH {LANDED}
+    SELECT file_no, count(*) AS landed_rows, {total(decimal("amount"), "0")} AS revenue
+    FROM (SELECT file_no, trim(sale_total_price, ' ') AS amount FROM landed)
+    GROUP BY ALL"""
