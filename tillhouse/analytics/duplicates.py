@@ -8,7 +8,7 @@ from tillhouse.model.landing import ROW_ID
 from tillhouse.model.star import CUSTOMER, SUPPLIER
 from tillhouse.operators.components import with_group
 from tillhouse.operators.lookup import Lookup, look_up
-from tillhouse.plans.loading import member_rows
+from tillhouse.plans.members import member_rows
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folders import read_landing
 
@@ -20,8 +20,8 @@ def customer_groups(raw: DataFrame) -> DataFrame:
     members = materialize(
         member_rows(raw, CUSTOMER, CUSTOMER.key_columns).selectExpr(
             CUSTOMER.label,
-            f"lower({clean('member.customer_email')}) AS email",
-            f"{to_int('member.sale_customer_id')} AS id",
+            f"lower({clean('customer_email')}) AS email",
+            f"{to_int('sale_customer_id')} AS id",
         ),
         "customers",
     )

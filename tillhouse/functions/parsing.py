@@ -5,10 +5,10 @@ text serves ``selectExpr``, catalog views and SQL functions, and a 50-column pro
 the JVM in one call. Bad values become null, whether or not the session runs in ANSI mode.
 """
 
-# The accepted spellings. Spark's casts alone also take tabs, hexadecimal digits and "NaN".
-INTEGER_FORMAT = r"^[+-]?[0-9]+\z"
-DECIMAL_FORMAT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-DATE_FORMAT = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+# The accepted spellings. Spark's casts alone also take tabs and the digits of other scripts.
+INTEGER_FORMAT = r"^ *[+-]?[0-9]+ *\z"
+DECIMAL_FORMAT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+DATE_FORMAT = r"^ *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) *\z"
 
 
 def clean(text: str) -> str:
@@ -23,7 +23,7 @@ def is_present(text: str) -> str:
 
 def to_int(text: str) -> str:
     """Read a signed run of digits as a 32-bit integer."""
-    return f"try_cast(if({_matches(text, INTEGER_FORMAT)}, trim({text}), NULL) AS int)"
+    return f"try_cast(if({_matches(text, INTEGER_FORMAT)}, {text}, NULL) AS int)"
 
 
 def to_decimal(text: str, sql_type: str) -> str:
@@ -35,12 +35,12 @@ def to_decimal(text: str, sql_type: str) -> str:
     return f"""try_cast(CASE
         WHEN NOT {_matches(text, DECIMAL_FORMAT)} THEN NULL
         WHEN abs(try_cast({text} AS double)) < 1e-30 THEN '0'
-        ELSE trim({text}) END AS {sql_type})"""
+        ELSE {text} END AS {sql_type})"""
 
 
 def to_date(text: str) -> str:
     """Read month/day/year, with or without leading zeros, if it names a real day."""
-    year_first = f"regexp_replace(trim({text}), r'{DATE_FORMAT}', '$3-$1-$2')"
+    year_first = f"regexp_replace({text}, r'{DATE_FORMAT}', '$3-$1-$2')"
     return f"try_cast(if({_matches(text, DATE_FORMAT)}, {year_first}, NULL) AS date)"
 
 
@@ -62,4 +62,4 @@ def refusal(text: str, sql_type: str) -> str:
 
 
 def _matches(text: str, pattern: str) -> str:
-    return f"(trim({text}) RLIKE r'{pattern}')"
+    return f"({text} RLIKE r'{pattern}')"

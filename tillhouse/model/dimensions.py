@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -44,11 +45,11 @@ class Link:
     sql_type: str = "bigint"
 
 
-@dataclass(frozen=True)
-class Dimension:
+class Dimension(ABC):
     """A table with one row, or member, per identity, and a surrogate key for each."""
 
     name: str
+    columns: tuple[Attribute | Link, ...]
 
     @property
     def table_name(self) -> str:
@@ -61,29 +62,50 @@ class Dimension:
         return f"{self.name}_key"
 
     @property
+    @abstractmethod
     def label(self) -> str:
         """The text column by which people and other systems know a member."""
-        raise NotImplementedError
 
     @property
     def identity(self) -> tuple[str, ...]:
         """The columns that tell members apart."""
         return (self.label,)
 
+    @property
+    def attributes(self) -> tuple[Attribute, ...]:
+        """The columns that hold values and not keys."""
+        return tuple(column for column in self.columns if isinstance(column, Attribute))
+
+    @property
+    def attribute_expressions(self) -> list[str]:
+        """SQL that reads each attribute, under its name, from its source."""
+        return [f"{attribute.expression} AS {attribute.name}" for attribute in self.attributes]
+
     @property
     def links(self) -> tuple[Link, ...]:
         """The references to other dimensions."""
-        raise NotImplementedError
+        return tuple(column for column in self.columns if isinstance(column, Link))
+
+    @property
+    def sources(self) -> tuple[str, ...]:
+        """The text columns needed to describe a member."""
+        return tuple(dict.fromkeys(name for column in self.columns for name in column.sources))
 
     @property
+    def depth(self) -> int:
+        """The length of the longest chain of references that starts here."""
+        return max((link.parent.depth + 1 for link in self.links), default=0)
+
+    @property
+    @abstractmethod
     def table(self) -> Table:
         """The stored table with its rules."""
-        raise NotImplementedError
 
-    def _declare(self, columns: Iterable[Attribute | Link], required: Iterable[str]) -> Table:
+    def _declare(self, required: Iterable[str] = ()) -> Table:
+        types = {column.name: column.sql_type for column in self.columns}
         return Table(
             self.table_name,
-            {self.key: "bigint", self.label: "string", **{c.name: c.sql_type for c in columns}},
+            {self.key: "bigint", self.label: "string", **types},
             unique=((self.key,), self.identity),
             required=(self.key, *self.identity, *required),
             references=_references(self.links),
@@ -98,6 +120,7 @@ class Entity(Dimension):
     of them in load order supplies all of its ``columns``.
     """
 
+    name: str
     required: str
     key_columns: tuple[str, ...]
     columns: tuple[Attribute | Link, ...]
@@ -111,29 +134,9 @@ class Entity(Dimension):
         """SQL for the natural key of a landing row."""
         return natural_key(self.key_columns)
 
-    @property
-    def attributes(self) -> tuple[Attribute, ...]:
-        """The columns that hold values and not keys."""
-        return tuple(column for column in self.columns if isinstance(column, Attribute))
-
-    @property
-    def attribute_expressions(self) -> list[str]:
-        """SQL that reads each attribute, under its name, from the landing columns."""
-        return [f"{attribute.expression} AS {attribute.name}" for attribute in self.attributes]
-
-    @property
-    def links(self) -> tuple[Link, ...]:
-        return tuple(column for column in self.columns if isinstance(column, Link))
-
-    @property
-    def sources(self) -> tuple[str, ...]:
-        """The landing columns needed to describe a member."""
-        return tuple(dict.fromkeys(name for column in self.columns for name in column.sources))
-
     @property
     def table(self) -> Table:
-        required = (column.name for column in self.attributes if self.required in column.sources)
-        return self._declare(self.columns, required)
+        return self._declare(each.name for each in self.attributes if self.required in each.sources)
 
     def link(self) -> Link:
         """A reference to the member that has the row's natural key."""
@@ -142,15 +145,16 @@ class Entity(Dimension):
 
 @dataclass(frozen=True)
 class NameLookup(Dimension):
-    """The distinct clean values of some landing columns; case matters.
+    """The distinct clean values of the landing columns ``named_in``; case matters.
 
-    With a ``parent``, a name is only unique within it, like a city in its country, and each of
-    ``sources`` has the parent's name in the matching column of ``parent_sources``.
+    With a ``parent``, a name is only unique within it, like a city in its country, and each
+    column of ``named_in`` has the parent's name in the matching one of ``parent_named_in``.
     """
 
-    sources: tuple[str, ...]
+    name: str
+    named_in: tuple[str, ...]
     parent: NameLookup | None = None
-    parent_sources: tuple[str, ...] = ()
+    parent_named_in: tuple[str, ...] = ()
 
     @property
     def label(self) -> str:
@@ -161,12 +165,14 @@ class NameLookup(Dimension):
         return (self.label, *(link.name for link in self.links))
 
     @property
-    def links(self) -> tuple[Link, ...]:
-        return (self.parent.link(self.parent.label),) if self.parent else ()
+    def columns(self) -> tuple[Attribute | Link, ...]:
+        """The name and, if there is a parent, its key."""
+        links = (self.parent.link(self.parent.label),) if self.parent else ()
+        return (Attribute(self.label), *links)
 
     @property
     def table(self) -> Table:
-        return self._declare(self.links, ())
+        return self._declare()
 
     def link(self, source: str, name: str | None = None, within: str | None = None) -> Link:
         """A reference to the member named in ``source``; ``within`` holds its parent's key."""
@@ -176,7 +182,10 @@ class NameLookup(Dimension):
 
 @dataclass(frozen=True)
 class Model:
-    """Dimensions around one sales fact, whose grain is the landing row."""
+    """Dimensions around one sales fact, whose grain is the landing row.
+
+    Only a model that ``keeps_constraints`` can count on its stored members being unique.
+    """
 
     name: str
     dimensions: tuple[Dimension, ...]
@@ -184,6 +193,7 @@ class Model:
     money_type: str
     unit_price_from_unrounded_total: bool = False
     stamps_load_time: bool = False
+    keeps_constraints: bool = False
 
     @property
     def fact_attributes(self) -> tuple[Attribute, ...]:
@@ -236,5 +246,14 @@ class Model:
         }
 
 
+def with_ancestors(dimensions: Iterable[Dimension]) -> list[Dimension]:
+    """The dimensions and all that they refer to, each once, ordered by depth."""
+    found = {}
+    for dimension in dimensions:
+        parents = with_ancestors(link.parent for link in dimension.links)
+        found.update((each.name, each) for each in (*parents, dimension))
+    return sorted(found.values(), key=lambda dimension: dimension.depth)
+
+
 def _references(links: Iterable[Link]) -> dict[str, tuple[str, str]]:
     return {link.name: (link.parent.table_name, link.parent.key) for link in links}

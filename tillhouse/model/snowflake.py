@@ -26,7 +26,7 @@ CITY = NameLookup(
     "city",
     ("store_city", "supplier_city"),
     parent=COUNTRY,
-    parent_sources=("store_country", "supplier_country"),
+    parent_named_in=("store_country", "supplier_country"),
 )
 PET_TYPE = NameLookup("pet_type", ("customer_pet_type",))
 PRODUCT_CATEGORY = NameLookup("product_category", ("product_category",))
@@ -129,4 +129,5 @@ SNOWFLAKE = Model(
     money_type=MONEY,
     unit_price_from_unrounded_total=True,
     stamps_load_time=True,
+    keeps_constraints=True,
 )

@@ -10,7 +10,7 @@ from tillhouse.operators.numbering import id_range
 
 def absent_from(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose ``on`` columns match no row of the stored table."""
-    if not stored.inputFiles():
+    if stored.isEmpty():
         return rows
     return rows.join(stored.select(*on), list(on), "left_anti")
 
@@ -22,7 +22,7 @@ def unseen_rows(delivery: DataFrame, id_column: str, *stored: DataFrame) -> Data
     answer that from Parquet statistics, so the cost follows the delivery and not the history.
     """
     rows = delivery.dropDuplicates([id_column])
-    filled = [table for table in stored if table.inputFiles()]
+    filled = [table for table in stored if not table.isEmpty()]
     if filled:
         in_range = F.col(id_column).between(*id_range(delivery, id_column))
         for table in filled:
@@ -32,4 +32,4 @@ def unseen_rows(delivery: DataFrame, id_column: str, *stored: DataFrame) -> Data
 
 def last_key(stored: DataFrame, key: str) -> int:
     """The largest key of the stored table, 0 if it has no rows."""
-    return id_range(stored, key)[1] if stored.inputFiles() else 0
+    return id_range(stored, key)[1]

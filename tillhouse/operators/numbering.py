@@ -7,14 +7,14 @@ block depends on nothing but the row, so a retried task gives the same numbers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.session import shuffle_partitions
 
 IDS_PER_BLOCK_BITS = 14
 MAX_BLOCKS_BITS = 16
-BLOCKS_PER_PARTITION = 16
+BLOCKS_PER_PARTITION = 8
 
 
 def sum_before(
@@ -30,9 +30,10 @@ def sum_before(
 ) -> DataFrame:
     """Add ``name``: the sum of the SQL ``value`` over the earlier rows of the ``within`` group.
 
-    Rows are ordered by the non-null SQL integer ``block``, then by ``order_by``. A group may span
-    up to 2^16 blocks, and 2^16 times as many for each of ``extra_levels``. The rows are read
-    twice; ``totals_from`` can stand in for one of the reads with a cheaper form of them.
+    Rows are ordered by the SQL integer ``block``, then by ``order_by``; neither the block nor the
+    group may be null. A group may span up to 2^16 blocks, and 2^16 times as many for each of
+    ``extra_levels``. The rows are read twice; ``totals_from`` can stand in for one of the reads
+    with a cheaper form of them.
     """
     block_no, total, offset = (f"_{name}_{part}" for part in ("block", "total", "offset"))
     keys = [*within, block_no]
@@ -58,32 +59,39 @@ def sum_before(
         offsets = F.broadcast(offsets)  # At most 2^16 rows of two integers.
     return (
         rows.withColumn(block_no, F.expr(block))
+        .withColumn(name, _exclusive_sum(value, keys, order_by))
         .join(offsets, keys, "left")
-        .withColumn(name, F.col(offset) + _exclusive_sum(value, keys, order_by))
-        .drop(block_no, offset)
+        .selectExpr(*rows.columns, f"{offset} + {name} AS {name}")
     )
 
 
 def number_by_digest(
-    rows: DataFrame,
-    name: str,
-    digest: str,
-    *,
-    after: int = 0,
-    ties: Sequence[str] = (),
-    one: str = "1",
+    rows: DataFrame, name: str, digest: str, *, after: int = 0, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows from ``after`` + 1 in the order of ``digest``, SQL for a hexadecimal hash.
+    """Number each ``within`` group from ``after`` + 1 in the order of a hexadecimal hash column.
 
-    Hashes spread evenly, so their leading bits make blocks of equal size. ``one`` is SQL that is
-    1 in every row; if it mentions the other columns, the two reads of the rows are the same plan
-    and Spark computes it once.
+    Hashes spread evenly, so their leading bits make at most 2^16 blocks of equal size. Their
+    offsets are broadcast, so the groups must be a fixed few, such as the tables of a model.
+    All other columns break ties. The block sizes then need the very shuffle that the rows do,
+    and Spark computes it, and whatever leads up to it, only once.
     """
     wanted_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     spare_bits = max(0, MAX_BLOCKS_BITS - wanted_blocks.bit_length())
-    block = f"shiftright(CAST(conv(substring({digest}, 1, 4), 16, 10) AS int), {spare_bits})"
-    counted = sum_before(rows, name, one, order_by=[digest, *ties], block=block)
-    return counted.withColumn(name, F.expr(f"{name} + {after + 1}L"))
+    block = f"shiftright(int(conv(left({digest}, 4), 16, 10)), {spare_bits})"
+    keys = [*within, "_block"]
+    ties = [column for column in rows.columns if column not in (digest, *within)]
+    placed = rows.withColumn("_block", F.expr(block)).withColumn(
+        "_place", F.row_number().over(Window.partitionBy(*keys).orderBy(digest, *ties))
+    )
+    offsets = (
+        placed.groupBy(*keys)
+        .agg(F.max("_place").alias("_size"))
+        .withColumn("_offset", _exclusive_sum("_size", within, ["_block"]))
+        .selectExpr(f"struct({', '.join(keys)}) AS _of", "_offset")
+    )
+    return placed.join(F.broadcast(offsets), F.struct(*keys) == F.col("_of")).selectExpr(
+        *rows.columns, f"{after}L + _offset + _place AS {name}"
+    )
 
 
 def sum_before_id(
@@ -123,7 +131,7 @@ def id_range(rows: DataFrame, id_column: str) -> tuple[int, int]:
     return (0, 0) if low is None else (low, high)
 
 
-def _exclusive_sum(value: str, partition_by: Sequence[str], order_by: Sequence[str]):
+def _exclusive_sum(value: str, partition_by: Sequence[str], order_by: Sequence[str]) -> Column:
     so_far = (
         Window.partitionBy(*partition_by)
         .orderBy(*map(F.expr, order_by))

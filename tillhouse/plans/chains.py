@@ -15,10 +15,10 @@ from tillhouse.sources.folders import read_csv_lines
 from tillhouse.sources.warehouse import Warehouse
 
 
-def run_snowflake_chain(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def run_snowflake_chain(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> DataFrame:
     """Land the files, build the snowflake, and return its load check with the total revenue."""
     land_delivery(warehouse, lines)
-    rebuild_snowflake(warehouse, warehouse.qualified(LANDED_FILES.name))
+    rebuild_snowflake(warehouse, warehouse.qualified(LANDED_FILES.name), strict)
     revenue = warehouse["fact_sales"].selectExpr(money_total("sale_total_price"))
     return warehouse["view_fact_quality"].withColumn("revenue", revenue.scalar())
 

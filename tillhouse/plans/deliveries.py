@@ -1,7 +1,5 @@
 """Bring a loaded warehouse up to date with a later delivery. Applying one twice changes nothing."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +9,9 @@ from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.star import CUSTOMER, EXPORTED_TABLES, PRODUCT, STAR
 from tillhouse.operators.inserts import absent_from, last_key, unseen_rows
 from tillhouse.operators.lookup import Lookup, look_up
-from tillhouse.plans.loading import (
-    append_facts,
-    load_dimensions,
-    load_model,
-    member_rows,
-    new_members,
-)
+from tillhouse.operators.unions import union_all
+from tillhouse.plans.loading import load_dimensions, load_model
+from tillhouse.plans.members import member_rows
 from tillhouse.plans.transfer import copy_tables
 from tillhouse.runtime.scratch import materialize, staged
 from tillhouse.sources.folders import StarFolder, read_feed, read_landing
@@ -37,8 +31,7 @@ def add_delivery(warehouse: Warehouse, model: Model, delivery: DataFrame) -> dic
     with staged(unseen_rows(delivery, ROW_ID, warehouse[model.fact.name]), "delivery") as fresh:
         unrecorded = absent_from(warehouse[DELIVERED_SALES.name], fresh, [ROW_ID])
         warehouse.append(DELIVERED_SALES, unrecorded)
-        inserted = load_dimensions(warehouse, model.dimensions, fresh)
-        return {**inserted, model.fact.name: append_facts(warehouse, model, fresh)}
+        return load_model(warehouse, model, fresh, all_new=True)
 
 
 def update_ratings(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -56,7 +49,7 @@ def update_ratings(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
             {name: F.coalesce(f"new_{name}", name) for name in REVIEW_COLUMNS}
         )
         warehouse.rewrite(PRODUCT.table_name, updated)
-    warehouse.append(PRODUCT.table, new_members(warehouse, PRODUCT, delivery, latest=True))
+    load_dimensions(warehouse, [PRODUCT], delivery, latest=True)
     added = warehouse[PRODUCT.table_name].where(F.col(PRODUCT.key) > highest_key)
     return changes.selectExpr(PRODUCT.key, "'updated' AS action").union(
         added.selectExpr(PRODUCT.key, "'inserted'")
@@ -68,17 +61,14 @@ def snowflake_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "snowflake")
     before = load_model(warehouse, SNOWFLAKE, read_landing(spark, data_dir))
     inserted = add_delivery(warehouse, SNOWFLAKE, read_feed(spark, data_dir))
-    return reduce(
-        DataFrame.union,
-        (
-            warehouse[name].selectExpr(
-                f"'{name}' AS table_name",
-                f"{before[name]}L AS rows_before",
-                f"{inserted[name]}L AS rows_inserted",
-                "count(*) AS rows_after",
-            )
-            for name in before
-        ),
+    return union_all(
+        warehouse[name].selectExpr(
+            f"'{name}' AS table_name",
+            f"{before[name]}L AS rows_before",
+            f"{inserted[name]}L AS rows_inserted",
+            "count(*) AS rows_after",
+        )
+        for name in before
     )
 
 
@@ -113,10 +103,8 @@ def upsert_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _changed_reviews(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     reviews = [column for column in PRODUCT.attributes if column.name in REVIEW_COLUMNS]
-    latest = (
-        member_rows(delivery, PRODUCT, REVIEW_COLUMNS, latest=True)
-        .select(PRODUCT.label, "member.*")
-        .selectExpr(PRODUCT.label, *(f"{each.expression} AS new_{each.name}" for each in reviews))
+    latest = member_rows(delivery, PRODUCT, REVIEW_COLUMNS, latest=True).selectExpr(
+        PRODUCT.label, *(f"{each.expression} AS new_{each.name}" for each in reviews)
     )
     differs = (f"coalesce(new_{name}, {name}) IS DISTINCT FROM {name}" for name in REVIEW_COLUMNS)
     return (

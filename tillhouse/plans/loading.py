@@ -11,168 +11,81 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import divide_to_cents, unrounded_amount
-from tillhouse.functions.parsing import clean, is_present
-from tillhouse.model.dimensions import Dimension, Entity, Link, Model, NameLookup
+from tillhouse.model.dimensions import Dimension, Model, with_ancestors
 from tillhouse.model.landing import ROW_ID
-from tillhouse.model.tables import Tables
 from tillhouse.operators.inserts import absent_from, last_key
-from tillhouse.operators.lookup import Lookup, look_up
-from tillhouse.operators.numbering import number_by_digest, number_by_id
-from tillhouse.runtime.concurrency import map_concurrently
+from tillhouse.operators.numbering import number_by_id
+from tillhouse.plans.facts import keyed_sales, resolved_sales
+from tillhouse.plans.members import dimension_rows, mentioned_members, new_members
+from tillhouse.runtime.concurrency import alongside, map_concurrently
+from tillhouse.runtime.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
 
 
-def load_model(warehouse: Warehouse, model: Model, raw: DataFrame) -> dict[str, int]:
-    """Load a landing table into every table of the model; return the inserted rows per table."""
-    inserted = load_dimensions(warehouse, model.dimensions, raw)
-    warehouse.create(model.fact)
-    pending = absent_from(warehouse[model.fact.name], raw, [ROW_ID])
-    return {**inserted, model.fact.name: append_facts(warehouse, model, pending)}
-
-
-def load_dimensions(
-    warehouse: Warehouse, dimensions: Iterable[Dimension], raw: DataFrame
+def load_model(
+    warehouse: Warehouse, model: Model, raw: DataFrame, all_new: bool = False
 ) -> dict[str, int]:
-    """Load the dimensions and all that they refer to; return the inserted rows per table."""
-    ordered = sorted(_with_ancestors(dimensions), key=_depth)
-    warehouse.create(*(dimension.table for dimension in ordered))
+    """Load landing rows into every table of the model; return the inserted rows per table.
 
-    def load(dimension: Dimension) -> tuple[str, int]:
-        build = new_members if isinstance(dimension, Entity) else _new_names
-        rows = build(warehouse, dimension, raw)
-        return dimension.table_name, warehouse.append(dimension.table, rows)
+    The sales get their natural keys while the dimensions load. ``all_new`` vouches that the fact
+    holds none of the rows, which saves reading it.
+    """
+    with alongside(warehouse.spark, load_dimensions, warehouse, model.dimensions, raw) as members:
+        warehouse.create(model.fact)
+        pending = raw if all_new else absent_from(warehouse[model.fact.name], raw, [ROW_ID])
+        with staged(keyed_sales(pending, model), "sales") as sales:
+            inserted = members.result()
+            return {**inserted, model.fact.name: append_facts(warehouse, model, sales)}
 
-    inserted = {}
-    for _, independent in groupby(ordered, key=_depth):
-        inserted.update(map_concurrently(warehouse.spark, load, independent))
-    return inserted
 
+def load_dimensions(
+    warehouse: Warehouse, dimensions: Iterable[Dimension], raw: DataFrame, latest: bool = False
+) -> dict[str, int]:
+    """Load the dimensions and all that they refer to; return the inserted rows per table.
 
-def append_facts(warehouse: Warehouse, model: Model, pending: DataFrame) -> int:
-    """Append a fact for each of these new rows, numbered on in load order, and count them."""
+    A new member is described by its first row or, with ``latest``, by its last.
+    """
+    ordered = with_ancestors(dimensions)
+    present = warehouse.names()
+    stored = [dimension for dimension in ordered if dimension.table_name in present]
+    found = new_members(mentioned_members(raw, ordered, latest), stored, warehouse)
+    if len(ordered) == 1:
+        return _store_members(warehouse, ordered, found)
+    with staged(found, "members", partition_by=["dimension"]) as members:
+        complete = _without_members(stored, members)
+        growing = [dimension for dimension in ordered if dimension not in complete]
+        inserted = _store_members(warehouse, growing, members)
+    return {each.table_name: inserted.get(each.table_name, 0) for each in ordered}
+
+
+def append_facts(warehouse: Warehouse, model: Model, sales: DataFrame) -> int:
+    """Append a fact for each of these new keyed sales, numbered on in load order; count them."""
     facts = number_by_id(
-        resolved_sales(warehouse, model, pending),
+        resolved_sales(sales, model, warehouse),
         "sale_key",
         ROW_ID,
         after=last_key(warehouse[model.fact.name], "sale_key"),
-        ids=pending,
+        ids=sales,
     )
     return warehouse.append(model.fact, facts.withColumn("loaded_at", F.current_timestamp()))
 
 
-def resolved_sales(dimensions: Tables, model: Model, raw: DataFrame) -> DataFrame:
-    """Each row as a typed sale with its unit price and the key of every member it names.
-
-    A sale whose member is missing is kept, with a null key. Only the row id, the measures and
-    the natural keys travel through the joins.
-    """
-    dividend = "sale_total_price"
-    columns = [f"{column.expression} AS {column.name}" for column in model.fact_attributes]
-    if model.unit_price_from_unrounded_total:
-        columns.append(f"{unrounded_amount('sale_total_price')} AS _unrounded")
-        dividend = "if(sale_total_price IS NULL, NULL, _unrounded)"
-    unit_price = divide_to_cents(dividend, "sale_quantity", model.money_type)
-    sales = (
-        raw.selectExpr(ROW_ID, *columns, *_match_columns(model.fact_links))
-        .withColumn("sale_unit_price", F.expr(unit_price))
-        .drop("_unrounded")
-    )
-    return _resolve(sales, model.fact_links, dimensions, spread_by=ROW_ID)
-
-
-def member_rows(
-    raw: DataFrame, entity: Entity, columns: Sequence[str], latest: bool = False
-) -> DataFrame:
-    """Per natural key, the struct ``member``: columns of its first, or latest, describing row.
-
-    The row wins as a whole, nulls included. Each task keeps one row per key before the shuffle,
-    so a customer with a third of all sales is no heavier than any other.
-    """
-    pick = "max_by" if latest else "min_by"
-    return (
-        raw.where(is_present(entity.required))
-        .groupBy(F.expr(f"{entity.key_expression} AS {entity.label}"))
-        .agg(F.expr(f"{pick}(struct({', '.join(columns)}), {ROW_ID}) AS member"))
-    )
-
-
-def number_members(members: DataFrame, entity: Entity, after: int) -> DataFrame:
-    """Give :func:`member_rows` keys from ``after`` + 1 in natural key order, and unpack them."""
-    numbered = number_by_digest(
-        members, entity.key, entity.label, after=after, one="int(member IS NOT NULL)"
-    )
-    return numbered.select(entity.key, entity.label, "member.*")
-
-
-def new_members(tables: Tables, entity: Entity, raw: DataFrame, latest: bool = False) -> DataFrame:
-    """The members that the stored dimension lacks, numbered on in natural key order."""
-    stored = tables[entity.table_name]
-    absent = absent_from(stored, member_rows(raw, entity, entity.sources, latest), entity.identity)
-    rows = number_members(absent, entity, after=last_key(stored, entity.key))
-    # A city is matched together with its country's key, so plain links go first.
-    for link in sorted(entity.links, key=lambda link: len(link.match)):
-        rows = _resolve(rows.selectExpr("*", *_match_columns([link])), [link], tables, entity.key)
-    links = (link.name for link in entity.links)
-    return rows.selectExpr(entity.key, entity.label, *entity.attribute_expressions, *links)
-
-
-def _new_names(tables: Tables, lookup: NameLookup, raw: DataFrame) -> DataFrame:
-    labels, sources = [lookup.label], [lookup.sources]
-    if lookup.parent:
-        labels.append(lookup.parent.label)
-        sources.append(lookup.parent_sources)
-    values = ", ".join(clean(column) for columns in zip(*sources) for column in columns)
-    names = (
-        raw.selectExpr(f"stack({len(lookup.sources)}, {values}) AS ({', '.join(labels)})")
-        .dropna()
-        .distinct()
-    )
-    if lookup.links:
-        matched = names.selectExpr("*", *_match_columns(lookup.links))
-        names = _resolve(matched, lookup.links, tables, spread_by=lookup.label)
-    stored = tables[lookup.table_name]
-    return number_by_digest(
-        absent_from(stored, names, lookup.identity),
-        lookup.key,
-        f"md5(concat_ws('|', {', '.join(lookup.identity)}))",
-        after=last_key(stored, lookup.key),
-        ties=lookup.identity,
-    )
-
-
-def _match_names(link: Link) -> list[str]:
-    return [f"_{link.name}_{column}" for column in link.parent.identity]
-
+def _without_members(dimensions: Sequence[Dimension], members: DataFrame) -> list[Dimension]:
+    if not dimensions:
+        return []
+    names = {row.dimension for row in members.select("dimension").distinct().collect()}
+    return [dimension for dimension in dimensions if dimension.name not in names]
 
-def _match_columns(links: Iterable[Link]) -> list[str]:
-    pairs = (pair for link in links for pair in zip(link.match, _match_names(link)))
-    return [f"{value} AS {name}" for value, name in pairs]
-
-
-def _resolve(rows: DataFrame, links: Sequence[Link], tables: Tables, spread_by: str) -> DataFrame:
-    """Swap each link's match columns for its key: the lowest, should a member be stored twice."""
-    lookups = []
-    for link in links:
-        parent, names = link.parent, _match_names(link)
-        keys = (
-            tables[parent.table_name]
-            .groupBy(*parent.identity)
-            .agg(F.min(parent.key))
-            .toDF(*names, link.name)
-        )
-        lookups.append(Lookup(keys, names))
-    resolved = look_up(rows, lookups, [spread_by])
-    return resolved.drop(*(name for lookup in lookups for name in lookup.on))
-
-
-def _with_ancestors(dimensions: Iterable[Dimension]) -> list[Dimension]:
-    found = {}
-    for dimension in dimensions:
-        parents = _with_ancestors(link.parent for link in dimension.links)
-        found.update((each.name, each) for each in (*parents, dimension))
-    return list(found.values())
 
+def _store_members(
+    warehouse: Warehouse, by_depth: Sequence[Dimension], members: DataFrame
+) -> dict[str, int]:
+    def store(dimension: Dimension) -> tuple[str, int]:
+        warehouse.create(dimension.table)
+        rows = dimension_rows(members, dimension, warehouse)
+        return dimension.table_name, warehouse.append(dimension.table, rows)
 
-def _depth(dimension: Dimension) -> int:
-    return max((_depth(link.parent) + 1 for link in dimension.links), default=0)
+    inserted = {}
+    for _, independent in groupby(by_depth, key=lambda dimension: dimension.depth):
+        inserted.update(map_concurrently(warehouse.spark, store, independent))
+    return inserted

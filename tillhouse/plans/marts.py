@@ -6,7 +6,6 @@ join. Money stays exact until the last step, where the marts' readers want doubl
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,10 @@ from tillhouse.functions.measures import MONEY_TOTAL, correlation, divide_to_cen
 from tillhouse.model.tables import Table, Tables, cast_columns
 from tillhouse.operators.lookup import Lookup, look_up
 from tillhouse.operators.ranking import top_rows
+from tillhouse.operators.unions import union_all
 from tillhouse.plans.views import PARTIAL_TOTALS
 from tillhouse.runtime.concurrency import map_concurrently
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folders import StarFolder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -235,18 +236,15 @@ def publish_marts(star: Tables, reports: Warehouse) -> dict[str, int]:
 
 def control_totals(reports: Tables) -> DataFrame:
     """Per stored mart, its rows and the sales, items and revenue that they add up to."""
-    return reduce(
-        DataFrame.union,
-        (
-            reports[mart.table.name].selectExpr(
-                f"'{mart.table.name}' AS mart_name",
-                "count(*) AS row_count",
-                "coalesce(sum(sales_count), 0) AS sales_count",
-                f"coalesce(sum({mart.items}), 0) AS total_quantity",
-                f"double(coalesce(sum(CAST({mart.money} AS {MONEY_TOTAL})), 0)) AS revenue",
-            )
-            for mart in MARTS
-        ),
+    return union_all(
+        reports[mart.table.name].selectExpr(
+            f"'{mart.table.name}' AS mart_name",
+            "count(*) AS row_count",
+            "coalesce(sum(sales_count), 0) AS sales_count",
+            f"coalesce(sum({mart.items}), 0) AS total_quantity",
+            f"double(coalesce(sum(CAST({mart.money} AS {MONEY_TOTAL})), 0)) AS revenue",
+        )
+        for mart in MARTS
     )
 
 
@@ -339,6 +337,6 @@ def _never_null(*texts: str) -> list[str]:
 
 
 def _published(mart: Mart, spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = mart.rows(StarFolder(spark, data_dir))
+    rows = materialize(mart.rows(StarFolder(spark, data_dir)), mart.table.name)
     mart.publish(Warehouse.scratch(spark, "reports"), rows)
     return rows

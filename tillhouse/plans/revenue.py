@@ -5,7 +5,6 @@ natural key and picks the row that describes its member, and no join follows.
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from tillhouse.model import snowflake
 from tillhouse.model.dimensions import Entity
 from tillhouse.model.landing import ROW_ID
 from tillhouse.operators.ranking import top_rows
+from tillhouse.operators.unions import union_all
 from tillhouse.plans.views import ITEMS, REVENUE, SALES
 from tillhouse.sources.folders import read_landing
 
@@ -103,7 +103,7 @@ def top_ten_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         "brand": revenue_by(products.dropna(subset=[*BRAND]), *BRAND),
         "category": revenue_by(products, *CATEGORIES),
     }
-    return reduce(DataFrame.union, (_top_ten(name, rows) for name, rows in reports.items()))
+    return union_all(_top_ten(name, rows) for name, rows in reports.items())
 
 
 def _report(

@@ -1,22 +1,22 @@
 """Build the snowflake from the landing table, resume a stopped build, and read its tables."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import MONEY_TOTAL
 from tillhouse.model import snowflake
-from tillhouse.model.dimensions import Dimension, Link
+from tillhouse.model.dimensions import Dimension
 from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.tables import Tables
-from tillhouse.operators.constraints import enforce
-from tillhouse.operators.lookup import Lookup, look_up
-from tillhouse.plans.lifecycle import drop_models, publish_views, require_complete
+from tillhouse.operators.unions import union_all
+from tillhouse.plans.lifecycle import drop_models, enforce_model, publish_views, require_complete
+from tillhouse.plans.links import labels_for_keys, with_labels
 from tillhouse.plans.loading import load_dimensions, load_model
 from tillhouse.plans.views import SNOWFLAKE_VIEWS, run_view
 from tillhouse.quality.landing import require_readable
+from tillhouse.runtime.concurrency import alongside
 from tillhouse.sources.folders import landing_relation, read_landing
 from tillhouse.sources.warehouse import Warehouse
 
@@ -36,13 +36,14 @@ def rebuild_snowflake(warehouse: Warehouse, landing: str, strict: bool = False)
 def resume_snowflake(warehouse: Warehouse, landing: str) -> dict[str, int]:
     """Insert what the snowflake still lacks of ``landing``; stored rows and keys do not change.
 
-    The views appear only if all keys, required columns and references hold, and the job fails
-    unless there is one fact per landed row. Returns the inserted rows per table.
+    The job fails unless all keys, required columns and references hold and there is one fact
+    per landed row. Returns the inserted rows per table.
     """
     inserted = load_model(warehouse, SNOWFLAKE, warehouse.spark.table(landing))
-    enforce(warehouse, SNOWFLAKE.tables)
     publish_views(warehouse, SNOWFLAKE, landing)
-    require_complete(*warehouse["view_fact_quality"].select("raw_rows", "fact_rows").first())
+    with alongside(warehouse.spark, enforce_model, warehouse, SNOWFLAKE, landing) as rules:
+        require_complete(*warehouse["view_fact_quality"].select("raw_rows", "fact_rows").first())
+        rules.result()
     return inserted
 
 
@@ -75,23 +76,20 @@ def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city of a store or supplier that comes with a country, and that country."""
     warehouse = _loaded_dimensions(spark, data_dir, [snowflake.CITY])
-    cities = _with_labels(warehouse, warehouse["dim_city"], snowflake.CITY.links, "city_key")
+    cities = with_labels(warehouse["dim_city"], snowflake.CITY.links, warehouse, "city_key")
     return cities.select("city_key", "city_name", "country_key", "country_name")
 
 
 def name_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pet types, product categories, pet categories and brands, as one list."""
     warehouse = _loaded_dimensions(spark, data_dir, snowflake.PLAIN_LOOKUPS)
-    return reduce(
-        DataFrame.union,
-        (
-            warehouse[lookup.table_name].selectExpr(
-                f"'{lookup.table_name}' AS table_name",
-                f"{lookup.key} AS lookup_key",
-                f"{lookup.label} AS lookup_name",
-            )
-            for lookup in snowflake.PLAIN_LOOKUPS
-        ),
+    return union_all(
+        warehouse[lookup.table_name].selectExpr(
+            f"'{lookup.table_name}' AS table_name",
+            f"{lookup.key} AS lookup_key",
+            f"{lookup.label} AS lookup_name",
+        )
+        for lookup in snowflake.PLAIN_LOOKUPS
     )
 
 
@@ -129,7 +127,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed sale per landed row, with the natural keys that its five references lead to."""
     warehouse = _loaded_snowflake(spark, data_dir)
     fact = warehouse[SNOWFLAKE.fact.name].drop("loaded_at")
-    return _labels_for_keys(warehouse, fact, SNOWFLAKE.fact_links, "sale_key")
+    return labels_for_keys(fact, SNOWFLAKE.fact_links, warehouse, "sale_key")
 
 
 def fact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,25 +154,4 @@ def _loaded_dimensions(
 def _built_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = _loaded_dimensions(spark, data_dir, [dimension])
     members = warehouse[dimension.table_name]
-    return _labels_for_keys(warehouse, members, dimension.links, dimension.key)
-
-
-def _with_labels(tables: Tables, rows: DataFrame, links: Iterable[Link], key: str) -> DataFrame:
-    """Add the name or natural key that each reference leads to."""
-    lookups = [
-        Lookup(
-            tables[link.parent.table_name].selectExpr(
-                f"{link.parent.key} AS {link.name}", link.parent.label
-            ),
-            [link.name],
-        )
-        for link in links
-    ]
-    return look_up(rows, lookups, [key])
-
-
-def _labels_for_keys(tables: Tables, rows: DataFrame, links: Iterable[Link], key: str) -> DataFrame:
-    labels = {link.name: link.parent.label for link in links}
-    return _with_labels(tables, rows, links, key).selectExpr(
-        *(labels.get(column, column) for column in rows.columns)
-    )
+    return labels_for_keys(members, dimension.links, warehouse, dimension.key)

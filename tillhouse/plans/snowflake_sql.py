@@ -66,7 +66,7 @@ COUNTRIES_SQL = f"WITH {keyed()} {_COUNTRIES}"
 
 CITIES_SQL = f"""
     WITH {keyed()}
-    SELECT row_number() OVER (ORDER BY md5(city_name || '|' || country_key)) AS city_key,
+    SELECT row_number() OVER (ORDER BY md5(city_name), md5(country_name)) AS city_key,
            city_name, country_key, country_name
     FROM ({_CITY_NAMES}) JOIN ({_COUNTRIES}) USING (country_name)"""
 

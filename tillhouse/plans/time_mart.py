@@ -7,6 +7,7 @@ from tillhouse.functions.measures import MONEY, MONEY_TOTAL
 from tillhouse.model.landing import ROW_ID
 from tillhouse.model.star import STAR
 from tillhouse.model.tables import Table, Tables
+from tillhouse.operators.inserts import last_key
 from tillhouse.plans.marts import MONTH, TIME_SALES, monthly_measures, sales_totals
 from tillhouse.plans.tally import DELIVERY_NO, Tally
 from tillhouse.sources.folders import StarFolder, read_feed
@@ -26,6 +27,9 @@ MONTHLY_SALES = Tally(
     summarise=lambda sales: sales_totals(sales, *MONTH),
 )
 
+# One row, written once the mart of the stored fact is complete: the last fact that it covers.
+STARTING_POINT = Table("time_mart_start", {"last_sale_key": "bigint"})
+
 
 def dated_amounts(raw: DataFrame) -> DataFrame:
     """What the time mart needs of each landing row, typed as in the star."""
@@ -35,19 +39,35 @@ def dated_amounts(raw: DataFrame) -> DataFrame:
 
 def start_time_mart(reports: Warehouse, fact: DataFrame) -> None:
     """Publish the mart of a stored fact, and keep the exact totals that later sales add to."""
-    MONTHLY_SALES.restart(reports, fact)
+    reports.drop(STARTING_POINT.name)
+    last_sale_key = last_key(fact, "sale_key")
+    MONTHLY_SALES.restart(reports, fact.where(F.col("sale_key") <= last_sale_key))
     TIME_SALES.publish(reports, current_time_mart(reports))
+    reports.replace(STARTING_POINT, reports.spark.sql(f"SELECT {last_sale_key} AS last_sale_key"))
 
 
-def add_to_time_mart(reports: Warehouse, sales: DataFrame, *base_fact: DataFrame) -> None:
+def add_to_time_mart(reports: Warehouse, sales: DataFrame, *counted: DataFrame) -> None:
     """Add :func:`dated_amounts` to their own months, however old, and publish the mart.
 
-    Sales that were added before are skipped, as are those of the fact that the mart started from.
+    Sales that were added before are skipped, as are those whose ids are already ``counted``.
     """
-    MONTHLY_SALES.add(reports, sales, *base_fact)
+    MONTHLY_SALES.add(reports, sales, *counted)
     TIME_SALES.publish(reports, current_time_mart(reports))
 
 
+def update_time_mart(reports: Warehouse, fact: DataFrame, delivery: DataFrame) -> None:
+    """Add a delivery to the mart of a stored fact, starting the mart if need be.
+
+    Only the facts that the mart started from count as known, so the delivery may be appended to
+    the fact before or after this. After a rebuild of the fact, call :func:`start_time_mart`.
+    """
+    if STARTING_POINT.name not in reports or reports[STARTING_POINT.name].isEmpty():
+        start_time_mart(reports, fact)
+    (last_sale_key,) = reports[STARTING_POINT.name].first()
+    counted = fact.where(F.col("sale_key") <= last_sale_key)
+    add_to_time_mart(reports, dated_amounts(delivery), counted)
+
+
 def current_time_mart(reports: Tables) -> DataFrame:
     """The mart with its nulls, and with ``new_sales``: those added since it was started."""
     totals = (
@@ -64,6 +84,5 @@ def current_time_mart(reports: Tables) -> DataFrame:
 def refresh_time_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the time mart of a stored star, add the feed to it, and return the result."""
     reports, fact = Warehouse.scratch(spark, "reports"), StarFolder(spark, data_dir)["fact_sales"]
-    start_time_mart(reports, fact)
-    add_to_time_mart(reports, dated_amounts(read_feed(spark, data_dir)), fact)
+    update_time_mart(reports, fact, read_feed(spark, data_dir))
     return current_time_mart(reports)

@@ -61,3 +61,19 @@ COPIED_ROWS_SQL = f"""
            count(*) OVER copies AS copy_count
     FROM raw_sales WINDOW copies AS (PARTITION BY {", ".join(FIELDS)})
     QUALIFY source_row_id > first_source_row_id"""
+
+RARE_SPELLINGS_SQL = f"""
+    WITH {keyed()},
+    mention(table_name, spelling) AS (
+        SELECT 'dim_country',
+               unnest([customer_country, seller_country, store_country, supplier_country])
+        FROM sale
+        UNION ALL SELECT 'dim_pet_type', customer_pet_type FROM sale
+        UNION ALL SELECT 'dim_product_category', product_category FROM sale
+        UNION ALL SELECT 'dim_pet_category', pet_category FROM sale
+        UNION ALL SELECT 'dim_brand', product_brand FROM sale)
+    SELECT *, first_value(spelling) OVER alike AS usual_spelling,
+           first_value(mentions) OVER alike AS usual_mentions
+    FROM (SELECT *, count(*) AS mentions FROM mention WHERE spelling IS NOT NULL GROUP BY ALL)
+    WINDOW alike AS (PARTITION BY table_name, lower(spelling) ORDER BY mentions DESC, spelling)
+    QUALIFY spelling <> usual_spelling"""

@@ -1,7 +1,8 @@
 """Submit independent Spark jobs together, so that small tables do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,3 +28,12 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def alongside(
+    spark: SparkSession, job: Callable[..., Result], *arguments: object
+) -> Iterator[Future[Result]]:
+    """Run ``job`` while the block runs. The block does not end before the job has."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(job), *arguments)

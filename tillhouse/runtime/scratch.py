@@ -6,7 +6,7 @@ A written table cuts lineage, survives lost executors and gives the optimizer a
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +23,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the folder made here is removed when the block ends."""
     spark = rows.sparkSession
     own_folder = new_folder(spark, label)
     try:
-        yield _write_and_read(rows, own_folder)
+        yield _write_and_read(rows, own_folder, partition_by)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

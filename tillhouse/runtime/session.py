@@ -1,23 +1,21 @@
 """The Spark session that the command line runs on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-# Defaults for the batch jobs. Anything set with spark-submit or spark-defaults.conf wins.
+# The Hive catalog lets tables and views outlive the job. Batch jobs need no web page.
 DEFAULT_SETTINGS = {
+    "spark.sql.catalogImplementation": "hive",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 
-def open_session(app_name: str) -> SparkSession:
-    """Start or join a session with a Hive metastore, so that tables and views outlive the job."""
-    spark = SparkSession.builder.appName(app_name).enableHiveSupport().getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in DEFAULT_SETTINGS.items():
-        if not configured.contains(name):
-            spark.conf.set(name, value)
-    return spark
+def open_session(app_name: str, settings: Mapping[str, str]) -> SparkSession:
+    """Start or join a session; ``settings`` win over :data:`DEFAULT_SETTINGS`."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**DEFAULT_SETTINGS, **settings}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

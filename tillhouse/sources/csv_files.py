@@ -23,6 +23,8 @@ from tillhouse.runtime.scratch import staged
 CSV_FILES = "*.csv*"
 LINES_PER_BLOCK_BITS = 12
 
+SEPARATOR = ","
+QUOTE = '"'
 # Possessive repeats never backtrack, so a field of any length matches in constant stack.
 FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 QUOTED_PART = r'"((?:[^"]++|"")*+)"'
@@ -89,7 +91,7 @@ def mark_records(lines: DataFrame) -> DataFrame:
     local = lines.selectExpr(
         "*",
         f"shiftright(line_no, {LINES_PER_BLOCK_BITS}) AS block_no",
-        """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 AS flips""",
+        f"{_occurrences(QUOTE, 'line_text')} % 2 AS flips",
     ).selectExpr("*", f"(sum(flips) {in_block} - flips) % 2 AS flipped")
     blocks = (
         local.groupBy("file_no", "block_no")
@@ -107,12 +109,13 @@ def mark_records(lines: DataFrame) -> DataFrame:
     return (
         local.join(blocks, ["file_no", "block_no"])
         .selectExpr("*", "flipped <> is_open AS starts_quoted")
+        .selectExpr("*", f"{unquoted} AS unquoted")
         .selectExpr(
             *lines.columns,
             f"earlier + sum(int(NOT starts_quoted)) {in_block} - 1 AS record_no",
             "starts_quoted",
             "flips",
-            f"regexp_count({unquoted}, ',') AS separators",
+            f"{_occurrences(SEPARATOR, 'unquoted')} AS separators",
         )
     )
 
@@ -205,3 +208,7 @@ def _records(marked: DataFrame) -> DataFrame:
                        END AS problem"""),
         )
     )
+
+
+def _occurrences(character: str, text: str) -> str:
+    return f"(octet_length({text}) - octet_length(replace({text}, '{character}')))"

@@ -40,6 +40,11 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def names(self) -> set[str]:
+        """The tables and views that the warehouse holds."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
+        return {row.tableName for row in listed if not row.isTemporary}
+
     def qualified(self, name: str) -> str:
         """How SQL refers to one of this warehouse's tables or views."""
         return f"{self.database}.{quote_name(name)}"
@@ -50,9 +55,7 @@ class Warehouse:
 
     def drop(self, *names: str) -> None:
         """Drop those of the named views and tables that exist."""
-        listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
-        present = {row.tableName for row in listed if not row.isTemporary}
-        for name in sorted(present.intersection(names)):
+        for name in sorted(self.names().intersection(names)):
             is_view = self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW"
             self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.qualified(name)}")
 

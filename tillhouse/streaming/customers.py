@@ -13,7 +13,8 @@ from tillhouse.model.landing import ROW_ID
 from tillhouse.model.star import CUSTOMER
 from tillhouse.model.tables import Table
 from tillhouse.operators.inserts import last_key
-from tillhouse.plans.loading import member_rows, number_members
+from tillhouse.operators.numbering import number_by_digest
+from tillhouse.plans.members import member_rows
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start, stored_feed_stream
@@ -38,10 +39,11 @@ def merge_customers(warehouse: Warehouse, arrivals: DataFrame) -> int:
     )
     members = member_rows(arrivals, CUSTOMER, (*CUSTOMER.sources, ROW_ID))
     unknown = members.join(known, CUSTOMER.label, "left_anti")
-    earlier = members.join(known, CUSTOMER.label).where(f"member.{ROW_ID} < described_by")
+    earlier = members.join(known, CUSTOMER.label).where(f"{ROW_ID} < described_by")
+    highest_key = last_key(versions, CUSTOMER.key)
     changes = (
-        number_members(unknown, CUSTOMER, after=last_key(versions, CUSTOMER.key))
-        .union(earlier.select(CUSTOMER.key, CUSTOMER.label, "member.*"))
+        number_by_digest(unknown, CUSTOMER.key, CUSTOMER.label, after=highest_key)
+        .unionByName(earlier.drop("described_by"))
         .selectExpr(CUSTOMER.key, CUSTOMER.label, *CUSTOMER.attribute_expressions, ROW_ID)
     )
     return warehouse.append(CUSTOMER_VERSIONS, changes)

@@ -9,8 +9,8 @@ from tillhouse.model.star import STAR
 from tillhouse.model.tables import Table, Tables
 from tillhouse.operators.inserts import unseen_rows
 from tillhouse.plans.deliveries import add_delivery
-from tillhouse.plans.loading import resolved_sales
-from tillhouse.runtime.scratch import new_folder
+from tillhouse.plans.facts import keyed_sales, resolved_sales
+from tillhouse.runtime.scratch import new_folder, staged
 from tillhouse.sources.folders import StarFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start, stored_feed_stream
@@ -39,10 +39,10 @@ def start_fact_load(
     warehouse.create(ARRIVED_SALES)
 
     def load(batch: DataFrame, _: int) -> None:
-        fresh = unseen_rows(batch, ROW_ID, warehouse[ARRIVED_SALES.name])
-        warehouse.append(ARRIVED_SALES, resolved_sales(dimensions, STAR, fresh))
+        with staged(unseen_rows(batch, ROW_ID, warehouse[ARRIVED_SALES.name]), "sales") as fresh:
+            warehouse.append(ARRIVED_SALES, resolved_sales(fresh, STAR, dimensions))
 
-    return start(feed, load, checkpoint, interval)
+    return start(keyed_sales(feed, STAR), load, checkpoint, interval)
 
 
 def start_model_load(
