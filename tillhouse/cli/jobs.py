@@ -157,9 +157,10 @@ def stream_quality(
 
 def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run Spark SQL in a warehouse, with the cleaning rules as SQL functions."""
-    register_sql_functions(warehouse.spark)
-    warehouse.spark.sql(f"USE {warehouse.database}")
-    return warehouse.spark.sql(statement)
+    session = warehouse.spark.newSession()
+    register_sql_functions(session)
+    session.sql(f"USE {warehouse.database}")
+    return session.sql(statement)
 
 
 JOBS = (

@@ -27,6 +27,7 @@ def customer_segments(star: Tables, segments: int = SEGMENTS, seed: int = 1) ->
     """Each buying customer's recency, sales and spend, and their k-means ``segment`` from 0.
 
     Recency counts back from the latest sale. The three features are standardised first.
+    Customers who are all alike form one segment.
     """
     customers = materialize(
         star["fact_sales"]
@@ -49,11 +50,11 @@ def customer_segments(star: Tables, segments: int = SEGMENTS, seed: int = 1) ->
         "sales_count",
         "total_spent",
     ]
-    if overall.latest_day is None:
+    if not any(overall[name].scale for name in FEATURES):
         return customers.selectExpr(*shown, "0 AS segment")
 
     scaled = {
-        name: (F.expr(value) - overall[name].centre) / overall[name].scale
+        name: (F.expr(value) - overall[name].centre) / (overall[name].scale or 1)
         for name, value in FEATURES.items()
     }
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
@@ -69,6 +70,6 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _centre_and_scale(value: str) -> str:
-    """A constant feature is only centred."""
-    scale = f"if(min({value}) < max({value}), stddev_pop({value}), 1)"
+    """A constant feature has no scale."""
+    scale = f"if(min({value}) < max({value}), stddev_pop({value}), NULL)"
     return f"struct(avg({value}) AS centre, {scale} AS scale)"

@@ -1,6 +1,6 @@
 """Left joins from many rows to tables with unique keys, balanced even when a key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.runtime.session import shuffle_partitions
 
-# A key is hot from this share of the rows on, so there are at most 500 per lookup.
-HOT_KEY_SHARE = 0.002
 PROBE_FRACTION = 0.05
+# Only so many keys per lookup are split. Any other holds under a thousandth of the rows.
+HOT_KEYS = 1000
+# Pieces fall into partitions at random; it takes this many in each for them to even out.
+PIECES_PER_PARTITION = 64
 
 
 class Lookup(NamedTuple):
@@ -24,9 +26,9 @@ def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]
     """Add the columns of each lookup to the rows, null where nothing matches. No row is lost.
 
     A table within the session's broadcast threshold is broadcast. A larger one is joined by
-    shuffle, with the rows of each hot key, null included, dealt over all partitions by the hash
-    of ``spread_by`` and the matching table row copied to each. One probe of the rows finds the
-    hot keys of all large lookups; it decides where rows go and never what is returned.
+    shuffle. The rows of each hot key, null included, are then cut into pieces by the hash of
+    ``spread_by``, and the matching table row is copied to each piece. One probe of the rows finds
+    the hot keys of all large lookups; it decides where rows go and never what is returned.
     """
     large, joined = [], rows
     for lookup in lookups:
@@ -34,8 +36,8 @@ def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]
             joined = joined.join(F.broadcast(lookup.table), list(lookup.on), "left")
         else:
             large.append(lookup)
-    for lookup, hot_hashes in zip(large, _hot_hashes(rows, large)):
-        joined = _salted_join(joined, lookup, hot_hashes, spread_by)
+    for lookup, hot_keys in zip(large, _hot_keys(rows, large)):
+        joined = _salted_join(joined, lookup, hot_keys, spread_by)
     return joined
 
 
@@ -45,25 +47,43 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def _hot_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> Sequence[list[int]]:
+def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list[int]]]:
+    """Per lookup, the hashes of its hot keys by the number of pieces that their share calls for.
+
+    A constant is counted along with the keys: its count, the highest, is the size of the probe.
+    """
     if not lookups:
         return []
-    hashes = rows.sample(PROBE_FRACTION, seed=0).selectExpr(
-        *(f"{_hash(lookup.on)} AS hash_{index}" for index, lookup in enumerate(lookups))
+    hashes = ", ".join(_hash(lookup.on) for lookup in lookups)
+    commonest = (
+        rows.sample(PROBE_FRACTION, seed=0)
+        .selectExpr(f"posexplode(array({hashes}, 0L)) AS (lookup_no, key_hash)")
+        .groupBy("lookup_no", "key_hash")
+        .agg(F.count("*").alias("seen"))
+        .orderBy(F.desc("seen"))
+        .take(HOT_KEYS * len(lookups) + 1)
     )
-    return hashes.stat.freqItems(hashes.columns, HOT_KEY_SHARE).first()
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    hot_keys = [{} for _ in lookups]
+    for lookup_no, key_hash, seen in commonest:
+        pieces = all_pieces * (seen - 1) // commonest[0].seen
+        if pieces and lookup_no < len(lookups):
+            hot_keys[lookup_no].setdefault(1 << pieces.bit_length(), []).append(key_hash)
+    return hot_keys
 
 
 def _salted_join(
-    rows: DataFrame, lookup: Lookup, hot_hashes: Sequence[int], spread_by: Sequence[str]
+    rows: DataFrame, lookup: Lookup, hot_keys: Mapping[int, list[int]], spread_by: Sequence[str]
 ) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
-    listed = ", ".join(f"{value}L" for value in hot_hashes)
-    is_hot = f"{_hash(lookup.on)} IN ({listed})" if hot_hashes else "false"
-    dealt = rows.selectExpr("*", f"if({is_hot}, pmod({_hash(spread_by)}, {salts}), 0L) AS _salt")
-    copied = lookup.table.selectExpr(
-        "*", f"explode(sequence(0L, if({is_hot}, {salts - 1}L, 0L))) AS _salt"
+    if not hot_keys:
+        return rows.join(lookup.table, list(lookup.on), "left")
+    cases = " ".join(
+        f"WHEN {_hash(lookup.on)} IN ({', '.join(map(str, hashes))}) THEN {count}"
+        for count, hashes in hot_keys.items()
     )
+    pieces = f"CASE {cases} ELSE 1L END"
+    dealt = rows.selectExpr("*", f"pmod({_hash(spread_by)}, {pieces}) AS _salt")
+    copied = lookup.table.selectExpr("*", f"explode(sequence(0L, {pieces} - 1)) AS _salt")
     return dealt.join(copied, [*lookup.on, "_salt"], "left").drop("_salt")
 
 
