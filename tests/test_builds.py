@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support.builders import contents, frame, sale, stopping_at, write_parquet
-from tests.support.comparison import assert_matches, connect
+from tests.support.comparison import assert_matches, assert_same_rows, connect
 from tillhouse.model import snowflake, star
 from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.star import STAR
@@ -56,8 +56,12 @@ def test_snowflake_views_equal_reports_from_the_landing_table(built_snowflake, a
 
 
 def test_snowflake_facts_have_control_totals_and_a_load_time(built_snowflake, awkward_dir):
-    months = loaded_months(built_snowflake)
-    assert_matches(months, connect(awkward_dir), snowflake_sql.LOADED_MONTHS_SQL)
+    months = f"""
+        SELECT year(sale_date), month(sale_date), count(*), count(DISTINCT customer_natural_key),
+               count(DISTINCT product_natural_key), sum(sale_total_price)
+        FROM ({snowflake_sql.SALES_FACT_SQL}) GROUP BY ALL"""
+    expected = connect(awkward_dir).sql(months).fetchall()
+    assert_same_rows(loaded_months(built_snowflake).collect(), expected)
     recent = "every(coalesce(loaded_at BETWEEN now() - INTERVAL 1 HOUR AND now(), false))"
     assert built_snowflake["fact_sales"].selectExpr(recent).first()[0]
 

@@ -8,14 +8,14 @@ from pyspark.errors import StreamingQueryException
 from tests.support.awkward import awkward_tables
 from tests.support.builders import Stopped, csv_text, sale, stopping_at, write_parquet
 from tests.support.comparison import assert_matches, connect
-from tillhouse.model.landing import ROW_ID, SALES_FEED
+from tillhouse.model.landing import ROW_ID, SALES_FEED, TEXT_COLUMNS
 from tillhouse.model.star import STAR
+from tillhouse.plans.landing_sql import LANDING_TABLE_SQL
 from tillhouse.plans.lifecycle import enforce_model
 from tillhouse.plans.star import rebuild_star
 from tillhouse.plans.time_mart import current_time_mart
 from tillhouse.sources.folders import StarFolder, landing_relation
 from tillhouse.streaming.csv_ingest import landed_files, start_csv_ingest
-from tillhouse.streaming.csv_ingest_sql import LANDED_FILES_SQL
 from tillhouse.streaming.customers import start_customer_merge
 from tillhouse.streaming.customers_sql import CURRENT_CUSTOMERS_SQL
 from tillhouse.streaming.facts import start_fact_load, start_model_load
@@ -124,10 +124,9 @@ def test_each_arriving_file_lands_once(warehouse, awkward_dir, tmp_path, caplog)
         start_csv_ingest(str(inbox), warehouse, str(checkpoint)).awaitTermination()
         forget_last_commit(checkpoint)
 
-    totals = landed_files(warehouse).selectExpr(
-        "bigint(regexp_extract(file_name, 'till (.*).csv')) AS file_no", "landed_rows", "revenue"
-    )
-    assert_matches(totals, connect(awkward_dir), LANDED_FILES_SQL)
+    records = f"SELECT * EXCLUDE (source_row_id, file_no) FROM ({LANDING_TABLE_SQL})"
+    assert_matches(warehouse["raw_sales"].select(*TEXT_COLUMNS), connect(awkward_dir), records)
+    assert sorted(row.landed_rows for row in landed_files(warehouse).collect()) == [1, 40, 40, 60]
     row_ids = sorted(row[0] for row in warehouse["raw_sales"].select(ROW_ID).collect())
     assert row_ids == list(range(1, len(row_ids) + 1))
     assert "till 10.csv (html)" in caplog.text

@@ -232,8 +232,8 @@ class Model:
 
     @property
     def tables(self) -> tuple[Table, ...]:
-        """Every table of the model, the fact last."""
-        return (*(dimension.table for dimension in self.dimensions), self.fact)
+        """Every table of the model, each after those that it refers to."""
+        return (*(dimension.table for dimension in with_ancestors(self.dimensions)), self.fact)
 
     @property
     def value_types(self) -> dict[str, str]:

@@ -150,11 +150,3 @@ SALES_FACT_SQL = f"""
     FROM ({_FACT})"""
 
 FACT_QUALITY_SQL = f"WITH {keyed()} {fact_quality(SNOWFLAKE_ENTITIES)}"
-
-LOADED_MONTHS_SQL = f"""
-    WITH {keyed()}
-    SELECT year(sale_date)::INTEGER AS sale_year, month(sale_date)::INTEGER AS sale_month,
-           count(*) AS sales_count, count(DISTINCT customer_natural_key) AS customer_count,
-           count(DISTINCT product_natural_key) AS product_count,
-           {total("sale_total_price")} AS revenue
-    FROM ({_FACT}) GROUP BY ALL"""

@@ -1,6 +1,7 @@
 """A database in Spark's catalog that holds Parquet tables and the views over them."""
 
 import logging
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,8 +55,9 @@ class Warehouse:
         map_concurrently(self.spark, self._create, tables)
 
     def drop(self, *names: str) -> None:
-        """Drop those of the named views and tables that exist."""
-        for name in sorted(self.names().intersection(names)):
+        """Drop, in the given order, those of the named views and tables that exist."""
+        present = self.names()
+        for name in (name for name in dict.fromkeys(names) if name in present):
             is_view = self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW"
             self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.qualified(name)}")
 
@@ -68,9 +70,7 @@ class Warehouse:
         elif table.partition_by:
             rows = rows.hint("rebalance", *table.partition_by)
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.insertInto(self.qualified(table.name))
-        self._notice_write(table, rows)
+        self._insert("INTO", table, rows.observe(written, F.count("*").alias("rows")))
         row_count = written.get["rows"]
         log.info("%s: wrote %d rows", self.qualified(table.name), row_count)
         return row_count
@@ -85,12 +85,8 @@ class Warehouse:
         """Store the rows as the whole of one numbered partition, so a replay doubles nothing."""
         (partition,) = table.partition_by
         columns = {name: kind for name, kind in table.columns.items() if name != partition}
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.qualified(table.name)} PARTITION ({partition} = {value:d}) "
-            "SELECT * FROM {rows}",
-            rows=cast_columns(rows, columns),
-        )
-        self._notice_write(table, rows)
+        target = f"PARTITION ({partition} = {value:d})"
+        self._insert("OVERWRITE", table, cast_columns(rows, columns), target)
 
     def rewrite(self, name: str, rows: DataFrame) -> int:
         """Replace an unpartitioned table by rows that were derived from it.
@@ -127,8 +123,16 @@ class Warehouse:
             f"USING parquet{layout}"
         )
 
-    def _notice_write(self, table: Table, rows: DataFrame) -> None:
-        """Micro-batches write through a session of their own; ours caches the old file list."""
+    def _insert(self, mode: str, table: Table, rows: DataFrame, partition: str = "") -> None:
+        """Write under an attempt number of this write's own.
+
+        Hadoop's committer publishes every finished task of an attempt, and by default all jobs
+        are attempt 0. The next write would then also publish what a killed one had finished.
+        """
+        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+        target = f"{self.qualified(table.name)} WITH ({attempt}) {partition}"
+        rows.sparkSession.sql(f"INSERT {mode} {target} SELECT * FROM {{rows}}", rows=rows)
+        # Micro-batches write through a session of their own; ours caches the old file list.
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.qualified(table.name))
 
