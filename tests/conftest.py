@@ -44,7 +44,7 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir(data_root) -> str:
-    """Large enough for estimates and learned models to be judged."""
+    """Large enough for estimates and learned models to be measured."""
     return str(data_root / "sf0.1")
 
 

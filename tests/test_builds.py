@@ -3,15 +3,16 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support.builders import contents, frame, sale, stopping_at, write_parquet
+from tests.support.builders import contents, frame, sale, settings, stopping_at, write_parquet
 from tests.support.comparison import assert_matches, assert_same_rows, connect
 from tillhouse.model import snowflake, star
 from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.star import STAR
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import revenue_sql, snowflake_sql
-from tillhouse.plans.lifecycle import IncompleteLoad, enforce_model, stored_model
+from tillhouse.plans.lifecycle import IncompleteLoad, WrongModel, enforce_model, stored_model
 from tillhouse.plans.loading import load_dimensions, load_model
 from tillhouse.plans.snowflake import loaded_months, rebuild_snowflake, resume_snowflake
 from tillhouse.plans.star import rebuild_star
@@ -98,6 +99,15 @@ def test_only_the_star_rounds_the_total_before_dividing(spark, warehouse, model,
     assert dict(prices.collect()) == {1: Decimal(unit_price), 2: None}
 
 
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_a_star_does_not_depend_on_order_or_partitioning(
+    spark, warehouse, landing, built_star, partitions
+):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        load_model(warehouse, STAR, spark.table(landing).repartition(5, "sale_total_price"))
+    assert contents(warehouse, STAR.tables) == contents(built_star, STAR.tables)
+
+
 def test_a_star_replaces_a_snowflake_and_the_leftovers_of_a_stop(warehouse, landing, built_star):
     rebuild_snowflake(warehouse, landing)
     assert stored_model(warehouse) is SNOWFLAKE
@@ -154,3 +164,16 @@ def test_a_strict_build_refuses_bad_values_before_it_drops_anything(built_snowfl
     with pytest.raises(UnreadableValues, match="row 2: product_rating '99.95' is oversized"):
         rebuild_snowflake(built_snowflake, parquet_relation(path), strict=True)
     assert built_snowflake.names() == before
+
+
+@pytest.mark.parametrize("rebuild", [rebuild_star, rebuild_snowflake])
+def test_a_wrong_source_leaves_the_warehouse_as_it_was(built_star, rebuild):
+    before = built_star.names()
+    with pytest.raises(AnalysisException, match="source_row_id"):
+        rebuild(built_star, built_star.qualified("dim_pet"))
+    assert built_star.names() == before
+
+
+def test_a_star_is_not_resumed_as_a_snowflake(built_star, landing):
+    with pytest.raises(WrongModel, match="does not hold a snowflake"):
+        resume_snowflake(built_star, landing)

@@ -9,6 +9,7 @@ from tillhouse.cli.jobs import JOBS
 from tillhouse.cli.main import build_parser, run
 from tillhouse.cli.reports import REPORTS
 from tillhouse.model.landing import SALES_FEED
+from tillhouse.plans.lifecycle import WrongModel
 
 COMMANDS = [job.__name__.replace("_", "-") for job in JOBS] + [f"report {name}" for name in REPORTS]
 
@@ -68,5 +69,11 @@ def test_a_report_is_saved_whole(spark, tillhouse, awkward_dir, tmp_path):
 
 
 def test_deliveries_need_a_built_warehouse(tillhouse, awkward_dir, shop):
-    with pytest.raises(LookupError, match="neither a star nor a snowflake"):
+    with pytest.raises(WrongModel, match="neither a star nor a snowflake"):
         tillhouse("add-delivery", f"{awkward_dir}/raw_sales_feed.parquet", shop)
+
+
+def test_unfinished_downloads_are_not_taken_for_a_delivery(tillhouse, shop, tmp_path):
+    (tmp_path / "till.csv.part").write_text(csv_text(sale(0)))
+    with pytest.raises(FileNotFoundError, match="holds no CSV files"):
+        tillhouse("load-csv", tmp_path, shop)

@@ -52,7 +52,8 @@ def texts(spark, values):
 
 def test_only_spaces_are_trimmed(spark):
     cleaned = {None: None, "": None, "  ": None, " a b ": "a b", "\t": "\t", " \xa0A\n": "\xa0A\n"}
-    assert dict(texts(spark, cleaned).selectExpr("text", parse("text", "string")).collect()) == cleaned
+    rows = texts(spark, cleaned).selectExpr("text", parse("text", "string"))
+    assert dict(rows.collect()) == cleaned
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

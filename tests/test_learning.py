@@ -122,7 +122,8 @@ def test_forecasts_of_odd_sales_are_finite_and_not_negative(odd_star):
 
 def test_suggestions_foresee_more_purchases_than_the_best_sellers_do(star):
     sales = star["fact_sales"].dropna(subset=["customer_key", "product_key"])
-    earlier, later = sales.where("sale_date < '2024-07-01'"), sales.where("sale_date >= '2024-07-01'")
+    is_later = F.expr("sale_date >= '2024-07-01'")
+    earlier, later = sales.where(~is_later), sales.where(is_later)
     bought = set(earlier.select("customer_key", "product_key").collect())
     upcoming = set(later.select("customer_key", "product_key").collect()) - bought
     suggested = suggestions({**star, "fact_sales": earlier}).select("customer_key", "product_key")

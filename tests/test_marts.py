@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.builders import stopping_at
+from tests.support.builders import settings, stopping_at
 from tests.support.comparison import assert_same_rows
 from tillhouse.plans.export import export_wide_sales
 from tillhouse.plans.marts import MARTS, publish_marts
@@ -23,11 +23,12 @@ def star(spark, awkward_dir) -> StarFolder:
 
 @pytest.fixture(scope="module")
 def reports(spark, star) -> Warehouse:
-    """Marts that were published by a run that stopped, and then by one that did not."""
+    """Marts of several files each, published by a run that stopped and then by a whole one."""
     reports = Warehouse.scratch(spark, "reports")
     with stopping_at("report_store_sales"):
         publish_marts(star, reports)
-    row_counts = publish_marts(star, reports)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        row_counts = publish_marts(star, reports)
     assert row_counts == {name: reports[name].count() for name in reports.names()}
     return reports
 

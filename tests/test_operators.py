@@ -14,7 +14,8 @@ from tillhouse.model.tables import Table
 from tillhouse.operators.components import with_group
 from tillhouse.operators.constraints import ConstraintViolation, enforce
 from tillhouse.operators.cooccurrence import repeated_pairs
-from tillhouse.operators.lookup import Lookup, fits_broadcast, look_up
+from tillhouse.operators.inserts import absent_from
+from tillhouse.operators.lookup import Lookup, fits_broadcast, look_up, narrowed
 from tillhouse.operators.numbering import number_by_digest, number_by_id, sum_before_id
 from tillhouse.operators.ranking import rank_by_amount
 from tillhouse.runtime.scratch import materialize
@@ -73,6 +74,16 @@ def test_only_small_tables_are_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_a_large_table_is_cut_down_to_the_keys_of_a_few_rows(spark):
+    table = spark.range(5_000_000).selectExpr("id AS key", "-id AS value")
+    rows = spark.sql("VALUES (1, 7L), (2, 7L), (3, -1L), (4, NULL) AS rows(id, key)")
+    assert narrowed(table, rows, ["key"]).collect() == [(7, -7)]
+    assert narrowed(table, table, ["key"]) is table
+    found = look_up(rows, [Lookup(table, ["key"])], spread_by=["id"]).select("id", "value")
+    assert dict(found.collect()) == {1: -7, 2: -7, 3: None, 4: None}
+    assert {row.id for row in absent_from(table, rows, ["key"]).collect()} == {3, 4}
+
+
 def test_ranks_equal_those_of_a_window(spark, no_broadcast):
     rows = spark.range(4000).selectExpr(
         "id",
@@ -112,7 +123,7 @@ def test_repeated_pairs_equal_brute_force(spark, small_basket):
         baskets[basket] = {random.randrange(random.choice((8, 60, 4000))) for _ in range(size)}
     baskets[0].update(range(4000, 4400))
     baskets[1].update(range(4100, 4400))
-    together = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
+    together = Counter(pair for each in baskets.values() for pair in combinations(sorted(each), 2))
     rows = [(basket, item) for basket, items in baskets.items() for item in items]
     items = materialize(spark.createDataFrame(rows, "basket int, item bigint"), "items")
     expected = [(*pair, count) for pair, count in together.items() if count > 1]

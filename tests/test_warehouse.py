@@ -45,6 +45,6 @@ def test_a_failed_append_adds_nothing(spark, warehouse):
 
 def test_only_the_named_tables_and_views_are_dropped(warehouse):
     warehouse.create(NUMBERS, BATCHES)
-    warehouse.create_views({"all": "SELECT * FROM {rows}"}, {"rows": warehouse.qualified("numbers")})
+    warehouse.create_views({"all": "SELECT * FROM {ids}"}, {"ids": warehouse.qualified("numbers")})
     warehouse.drop("all", "numbers", "absent")
     assert warehouse.names() == {"batches"}

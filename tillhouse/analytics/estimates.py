@@ -8,6 +8,7 @@ from tillhouse.functions.measures import MONEY
 from tillhouse.functions.parsing import is_present
 from tillhouse.model.tables import Tables
 from tillhouse.operators.lookup import Lookup, look_up
+from tillhouse.operators.projection import select_wide
 from tillhouse.plans.marts import MONTH
 from tillhouse.plans.staging import KEYED_ENTITIES
 from tillhouse.sources.folders import StarFolder, read_landing
@@ -27,13 +28,11 @@ def dimension_sizes(raw: DataFrame) -> DataFrame:
 
     The sketch hashes the text of the natural key itself, which saves the MD5.
     """
-    texts = raw.selectExpr(
-        f"{MERGE_LANE} AS lane",
-        *(
-            f"if({is_present(entity.required)}, {key_text(entity.key_columns)}, NULL) AS {name}"
-            for name, entity in KEYED_ENTITIES.items()
-        ),
-    )
+    keys = {
+        name: f"if({is_present(entity.required)}, {key_text(entity.key_columns)}, NULL)"
+        for name, entity in KEYED_ENTITIES.items()
+    }
+    texts = select_wide(raw, [], {"lane": MERGE_LANE, **keys})
     lanes = texts.groupBy("lane").agg(
         *(F.expr(f"count({name}) AS {name}_rows") for name in KEYED_ENTITIES),
         *(F.expr(f"hll_sketch_agg({name}, {HLL_BITS}) AS {name}") for name in KEYED_ENTITIES),

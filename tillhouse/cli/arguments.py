@@ -24,7 +24,11 @@ class Argument(NamedTuple):
 
 
 def _csv_lines(spark: SparkSession, folder: str) -> AbstractContextManager[DataFrame]:
-    return numbered_lines(read_text(spark.read, folder))
+    """A folder without files is a mistake, not a reason to empty the landing table."""
+    text = read_text(spark.read, folder)
+    if text.isEmpty():
+        raise FileNotFoundError(f"{folder} holds no CSV files")
+    return numbered_lines(text)
 
 
 def _relation(spark: SparkSession, text: str) -> str:

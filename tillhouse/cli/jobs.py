@@ -20,7 +20,7 @@ from tillhouse.streaming.monitors import start_load_quality, start_time_sales
 
 
 def audit_csv(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Judge delivered CSV files and quarantine their bad records, without loading them."""
+    """Check delivered CSV files and quarantine their bad records, without loading them."""
     audit_delivery(warehouse, lines)
     return warehouse[FILE_AUDIT.name].orderBy("file_no")
 

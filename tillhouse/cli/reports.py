@@ -2,6 +2,7 @@
 
 from tillhouse.analytics import customers, duplicates, estimates, sales
 from tillhouse.learning import categories, demand, ratings, recommendations, segments
+from tillhouse.plans import leaders
 from tillhouse.quality import landing, reconciliation, resends, star
 
 REPORTS = {
@@ -19,6 +20,11 @@ REPORTS = {
     "unique-keys": star.unique_keys,
     "references": star.references,
     "missing-values": star.missing_values,
+    "top-products": leaders.leading_products,
+    "top-customers": leaders.leading_customers,
+    "top-stores": leaders.leading_stores,
+    "top-suppliers": leaders.leading_suppliers,
+    "top-rated": leaders.best_rated_products,
     "monthly-trend": sales.monthly_trend,
     "category-leaders": sales.category_leaders,
     "store-rollup": sales.store_rollup,

@@ -12,11 +12,10 @@ NULL_MARKER = "<null>"
 def key_text(columns: Sequence[str]) -> str:
     """SQL for the clean, lower-cased columns as one text. Nothing in them is escaped.
 
-    Spelled out column by column, a sale's keys would generate a method too long for the JVM to
-    compile. One lambda keeps plans small and runs faster.
+    Each is lower-cased on its own, so one accent does not cost the others their ASCII fast path.
     """
-    parts = f"transform(array({', '.join(columns)}), part -> lower({clean('part')}))"
-    return f"array_join({parts}, '{KEY_SEPARATOR}', '{NULL_MARKER}')"
+    parts = ", ".join(f"coalesce(lower({clean(column)}), '{NULL_MARKER}')" for column in columns)
+    return f"concat_ws('{KEY_SEPARATOR}', {parts})"
 
 
 def natural_key(columns: Sequence[str]) -> str:

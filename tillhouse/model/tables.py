@@ -29,6 +29,11 @@ class Table:
     required: tuple[str, ...] = ()
     references: Mapping[str, tuple[str, str]] = field(default_factory=dict)
 
+    @property
+    def first_column(self) -> str:
+        """By convention the table's key."""
+        return next(iter(self.columns))
+
     @property
     def ddl(self) -> str:
         """The columns as a schema string."""

@@ -32,9 +32,9 @@ def with_group(members: DataFrame, key: str, links: DataFrame, name: str) -> Dat
         grouped = _follow(grouped, moves, [name], spread_by=[key])
         if not fits_broadcast(moves):
             grouped = materialize(grouped, "groups")
-        contracted = _follow(edges, moves, ["low", "high"], spread_by=["low", "high"])
+        merged = _follow(edges, moves, ["low", "high"], spread_by=["low", "high"])
         edges = materialize(
-            contracted.where("low <> high")
+            merged.where("low <> high")
             .selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
             .distinct(),
             "edges",

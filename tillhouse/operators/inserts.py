@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import narrowed
 from tillhouse.operators.numbering import id_range
 
 
 def absent_from(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose ``on`` columns match no row of the stored table."""
-    if stored.isEmpty():
-        return rows
-    return rows.join(stored.select(*on), list(on), "left_anti")
+    return rows.join(narrowed(stored.select(*on), rows, on), list(on), "left_anti")
 
 
 def unseen_rows(delivery: DataFrame, id_column: str, *stored: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def unseen_rows(delivery: DataFrame, id_column: str, *stored: DataFrame) -> Data
     if filled:
         in_range = F.col(id_column).between(*id_range(delivery, id_column))
         for table in filled:
-            rows = rows.join(table.where(in_range).select(id_column), id_column, "left_anti")
+            rows = absent_from(table.where(in_range), rows, [id_column])
     return rows
 
 

@@ -14,6 +14,10 @@ HOT_KEYS = 1000
 # Pieces fall into partitions at random; it takes this many in each for them to even out.
 PIECES_PER_PARTITION = 64
 
+# Narrowing a table reads the rows twice more, so it must be this many times their size.
+NARROWING_RATIO = 50
+FEW_ROWS = 2_000_000
+
 
 class Lookup(NamedTuple):
     """A table and the columns, named alike in the rows, that identify one of its rows."""
@@ -37,14 +41,34 @@ def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]
         else:
             large.append(lookup)
     for lookup, hot_keys in zip(large, _hot_keys(rows, large)):
-        joined = _salted_join(joined, lookup, hot_keys, spread_by)
+        needed = Lookup(narrowed(lookup.table, rows, lookup.on), lookup.on)
+        joined = _salted_join(joined, needed, hot_keys, spread_by)
     return joined
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A part of the table that holds every match of the rows, perhaps all of it.
+
+    Spark cannot broadcast the left side of a left or anti join, so a small delivery would have
+    a huge dimension shuffled. If the rows are few, their keys filter it during the scan instead.
+    """
+    if fits_broadcast(table):
+        return table
+    keys = rows.select(*on)
+    pays_off = _estimated_bytes(table) > NARROWING_RATIO * _estimated_bytes(keys)
+    if pays_off and fits_broadcast(keys) and keys.count() <= FEW_ROWS:
+        return table.join(F.broadcast(keys), list(on), "left_semi")
+    return table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the optimizer sizes the table within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return _estimated_bytes(table) <= threshold
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list[int]]]:

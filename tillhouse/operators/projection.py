@@ -1,0 +1,17 @@
+"""Projections with dozens of computed columns."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+
+def select_wide(rows: DataFrame, kept: Sequence[str], computed: Mapping[str, str]) -> DataFrame:
+    """Select the ``kept`` columns and then the ``computed`` ones, given as SQL by name.
+
+    Whole-stage code generation would put them all into one method, and the JVM never compiles
+    a method of over 8,000 bytes. One column passes through a lambda, which makes Spark generate
+    this projection on its own, as many small methods.
+    """
+    name, value = next(iter(computed.items()))
+    columns = {**computed, name: f"transform(array({value}), same -> same)[0]"}
+    return rows.selectExpr(*kept, *(f"{value} AS {name}" for name, value in columns.items()))

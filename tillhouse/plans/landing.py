@@ -39,7 +39,7 @@ QUARANTINE = Table(
 
 
 def audit_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Judge every file without loading it: write ``file_audit`` and ``quarantined_lines``."""
+    """Check every file without loading it: write ``file_audit`` and ``quarantined_lines``."""
     with staged(mark_records(lines), "records") as marked:
         map_concurrently(
             warehouse.spark,

@@ -10,10 +10,9 @@ from tillhouse.model.tables import Tables
 from tillhouse.operators.lookup import Lookup, look_up
 
 
-def match_columns(links: Iterable[Link]) -> list[str]:
-    """SQL for the columns by which :func:`resolve` finds each link's member."""
-    pairs = (pair for link in links for pair in zip(link.match, _match_names(link)))
-    return [f"{value} AS {name}" for value, name in pairs]
+def match_columns(links: Iterable[Link]) -> dict[str, str]:
+    """The SQL, by name, of the columns by which :func:`resolve` finds each link's member."""
+    return {name: value for link in links for name, value in zip(_match_names(link), link.match)}
 
 
 def resolve(
@@ -34,7 +33,9 @@ def resolve(
     return resolved.drop(*(name for lookup in lookups for name in lookup.on))
 
 
-def with_labels(rows: DataFrame, links: Iterable[Link], tables: Tables, spread_by: str) -> DataFrame:
+def with_labels(
+    rows: DataFrame, links: Iterable[Link], tables: Tables, spread_by: str
+) -> DataFrame:
     """Add the name or natural key that each link leads to."""
     lookups = [
         Lookup(

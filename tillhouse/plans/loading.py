@@ -30,12 +30,15 @@ def load_model(
     The sales get their natural keys while the dimensions load. ``all_new`` vouches that the fact
     holds none of the rows, which saves reading it.
     """
+    # Members that this load stores are unique. Older ones are only if the model sees to it.
+    repeats = not model.keeps_constraints and bool(_stored(warehouse, model.dimensions))
     with alongside(warehouse.spark, load_dimensions, warehouse, model.dimensions, raw) as members:
         warehouse.create(model.fact)
-        pending = raw if all_new else absent_from(warehouse[model.fact.name], raw, [ROW_ID])
+        fact = warehouse[model.fact.name]
+        pending = raw if all_new or fact.isEmpty() else absent_from(fact, raw, [ROW_ID])
         with staged(keyed_sales(pending, model), "sales") as sales:
             inserted = members.result()
-            return {**inserted, model.fact.name: append_facts(warehouse, model, sales)}
+            return {**inserted, model.fact.name: append_facts(warehouse, model, sales, repeats)}
 
 
 def load_dimensions(
@@ -46,8 +49,7 @@ def load_dimensions(
     A new member is described by its first row or, with ``latest``, by its last.
     """
     ordered = with_ancestors(dimensions)
-    present = warehouse.names()
-    stored = [dimension for dimension in ordered if dimension.table_name in present]
+    stored = _stored(warehouse, ordered)
     found = new_members(mentioned_members(raw, ordered, latest), stored, warehouse)
     if len(ordered) == 1:
         return _store_members(warehouse, ordered, found)
@@ -58,10 +60,10 @@ def load_dimensions(
     return {each.table_name: inserted.get(each.table_name, 0) for each in ordered}
 
 
-def append_facts(warehouse: Warehouse, model: Model, sales: DataFrame) -> int:
+def append_facts(warehouse: Warehouse, model: Model, sales: DataFrame, repeats: bool) -> int:
     """Append a fact for each of these new keyed sales, numbered on in load order; count them."""
     facts = number_by_id(
-        resolved_sales(sales, model, warehouse),
+        resolved_sales(sales, model, warehouse, repeats),
         "sale_key",
         ROW_ID,
         after=last_key(warehouse[model.fact.name], "sale_key"),
@@ -70,6 +72,11 @@ def append_facts(warehouse: Warehouse, model: Model, sales: DataFrame) -> int:
     return warehouse.append(model.fact, facts.withColumn("loaded_at", F.current_timestamp()))
 
 
+def _stored(warehouse: Warehouse, dimensions: Sequence[Dimension]) -> list[Dimension]:
+    present = warehouse.names()
+    return [dimension for dimension in dimensions if dimension.table_name in present]
+
+
 def _without_members(dimensions: Sequence[Dimension], members: DataFrame) -> list[Dimension]:
     if not dimensions:
         return []

@@ -1,4 +1,4 @@
-"""The six report marts of the star, and the leader boards that are read from them.
+"""The six report marts of the star.
 
 Each mart totals the fact first and then joins one row per key, so skewed sales never reach a
 join. Money stays exact until the last step, where the marts' readers want doubles.
@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import MONEY_TOTAL, correlation, divide_to_cents
-from tillhouse.model.tables import Table, Tables, cast_columns
+from tillhouse.model.tables import Table, Tables
 from tillhouse.operators.lookup import Lookup, look_up
-from tillhouse.operators.ranking import top_rows
 from tillhouse.operators.unions import union_all
 from tillhouse.plans.views import PARTIAL_TOTALS
 from tillhouse.runtime.concurrency import map_concurrently
@@ -248,14 +247,6 @@ def control_totals(reports: Tables) -> DataFrame:
     )
 
 
-def leaders(mart: Mart, star: Tables, measure: str, count: int, *shown: str) -> DataFrame:
-    """The mart's ``count`` highest rows by ``measure``; nulls rank last, lower keys win ties."""
-    key = next(iter(mart.table.columns))
-    order = [F.desc_nulls_last(measure), F.asc_nulls_last(key)]
-    types = {name: mart.table.columns[name] for name in (key, *shown)}
-    return cast_columns(top_rows(mart.compute(star), order, count), {"position": "int", **types})
-
-
 def build_report_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all six marts of a stored star and return their control totals."""
     reports = Warehouse.scratch(spark, "reports")
@@ -293,39 +284,6 @@ def report_product_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(PRODUCT_QUALITY, spark, data_dir)
 
 
-def top_ten_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the highest quantity sold."""
-    shown = ("product_name", "product_category_name", "total_quantity", "revenue")
-    return leaders(PRODUCT_SALES, StarFolder(spark, data_dir), "total_quantity", 10, *shown)
-
-
-def top_ten_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the highest total spend."""
-    shown = ("customer_email", "total_spent", "avg_check")
-    return leaders(CUSTOMER_SALES, StarFolder(spark, data_dir), "total_spent", 10, *shown)
-
-
-def top_five_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five stores with the highest revenue."""
-    shown = ("store_name", "store_city", "store_country", "revenue", "avg_check")
-    return leaders(STORE_SALES, StarFolder(spark, data_dir), "revenue", 5, *shown)
-
-
-def top_five_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five suppliers with the highest revenue."""
-    shown = ("supplier_name", "supplier_country", "revenue", "avg_product_price")
-    return leaders(SUPPLIER_SALES, StarFolder(spark, data_dir), "revenue", 5, *shown)
-
-
-def top_ten_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated products, beside the overall correlation of rating and sales."""
-    shown = (
-        "product_name", "product_category_name", "avg_rating", "total_reviews",
-        "rating_sales_correlation",
-    )
-    return leaders(PRODUCT_QUALITY, StarFolder(spark, data_dir), "avg_rating", 10, *shown)
-
-
 def _member_totals(star: Tables, entity: str) -> DataFrame:
     """Null and unknown keys keep their rows, so that every sale is counted."""
     key = f"{entity}_key"

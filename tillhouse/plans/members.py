@@ -15,6 +15,7 @@ from tillhouse.functions.parsing import clean, is_present
 from tillhouse.model.dimensions import Dimension, Entity, NameLookup
 from tillhouse.model.landing import ROW_ID
 from tillhouse.model.tables import Tables
+from tillhouse.operators.inserts import absent_from
 from tillhouse.operators.numbering import number_by_digest
 from tillhouse.operators.unions import union_all
 from tillhouse.plans.links import match_columns, resolve, with_labels
@@ -64,7 +65,7 @@ def new_members(mentioned: DataFrame, stored: Sequence[Dimension], tables: Table
     if not stored:
         return number_by_digest(mentioned, "member_key", "digest", within=["dimension"])
     known = union_all(_stored_members(tables, dimension) for dimension in stored)
-    absent = mentioned.join(known, ["digest", "dimension"], "left_anti")
+    absent = absent_from(known, mentioned, ["digest", "dimension"])
     last_keys = known.groupBy(F.col("dimension").alias("of")).agg(F.max("key").alias("last_key"))
     return (
         number_by_digest(absent, "place", "digest", within=["dimension"])
@@ -82,7 +83,8 @@ def dimension_rows(members: DataFrame, dimension: Dimension, tables: Tables) ->
     )
     # A city is matched together with its country's key, so plain links go first.
     for link in sorted(dimension.links, key=lambda link: len(link.match)):
-        rows = resolve(rows.selectExpr("*", *match_columns([link])), [link], tables, dimension.key)
+        matches = {name: F.expr(value) for name, value in match_columns([link]).items()}
+        rows = resolve(rows.withColumns(matches), [link], tables, dimension.key)
     natural_key = [f"digest AS {dimension.label}"] if isinstance(dimension, Entity) else []
     links = (link.name for link in dimension.links)
     return rows.selectExpr(dimension.key, *natural_key, *dimension.attribute_expressions, *links)

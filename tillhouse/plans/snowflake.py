@@ -11,7 +11,14 @@ from tillhouse.model.dimensions import Dimension
 from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.tables import Tables
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.lifecycle import drop_models, enforce_model, publish_views, require_complete
+from tillhouse.plans.lifecycle import (
+    drop_models,
+    enforce_model,
+    landed_rows,
+    publish_views,
+    refuse_other_model,
+    require_complete,
+)
 from tillhouse.plans.links import labels_for_keys, with_labels
 from tillhouse.plans.loading import load_dimensions, load_model
 from tillhouse.plans.views import SNOWFLAKE_VIEWS, run_view
@@ -27,8 +34,9 @@ def rebuild_snowflake(warehouse: Warehouse, landing: str, strict: bool = False)
     Unreadable numbers and dates load as nulls. With ``strict`` they stop the job instead, before
     anything is dropped. Returns the row count of each table.
     """
+    raw = landed_rows(warehouse, landing)
     if strict:
-        require_readable(warehouse.spark.table(landing), SNOWFLAKE)
+        require_readable(raw, SNOWFLAKE)
     drop_models(warehouse)
     return resume_snowflake(warehouse, landing)
 
@@ -39,7 +47,8 @@ def resume_snowflake(warehouse: Warehouse, landing: str) -> dict[str, int]:
     The job fails unless all keys, required columns and references hold and there is one fact
     per landed row. Returns the inserted rows per table.
     """
-    inserted = load_model(warehouse, SNOWFLAKE, warehouse.spark.table(landing))
+    refuse_other_model(warehouse, SNOWFLAKE)
+    inserted = load_model(warehouse, SNOWFLAKE, landed_rows(warehouse, landing))
     publish_views(warehouse, SNOWFLAKE, landing)
     with alongside(warehouse.spark, enforce_model, warehouse, SNOWFLAKE, landing) as rules:
         require_complete(*warehouse["view_fact_quality"].select("raw_rows", "fact_rows").first())

@@ -15,7 +15,6 @@ from tillhouse.functions.duckdb_sql import (
     members,
     quotient,
     short,
-    total,
 )
 
 _COUNTRY_NAMES = """

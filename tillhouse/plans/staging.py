@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.parsing import parse
 from tillhouse.model import snowflake, star
 from tillhouse.model.landing import ROW_ID, TEXT_COLUMNS
+from tillhouse.operators.projection import select_wide
 from tillhouse.sources.folders import read_landing
 
 # Every distinct way in which the two models recognise an entity.
@@ -23,17 +24,14 @@ KEYED_ENTITIES = {
 def typed_sales(raw: DataFrame) -> DataFrame:
     """Every landing column, cleaned and typed as in the star. Bad values become null."""
     types = star.STAR.value_types
-    return raw.selectExpr(
-        ROW_ID, *(f"{parse(name, types.get(name, 'string'))} AS {name}" for name in TEXT_COLUMNS)
-    )
+    values = {name: parse(name, types.get(name, "string")) for name in TEXT_COLUMNS}
+    return select_wide(raw, [ROW_ID], values)
 
 
 def natural_keys(raw: DataFrame) -> DataFrame:
     """Each row's natural keys in both models, whether or not it describes those members."""
-    return raw.selectExpr(
-        ROW_ID,
-        *(f"{each.key_expression} AS {name}_natural_key" for name, each in KEYED_ENTITIES.items()),
-    )
+    keys = {f"{name}_natural_key": each.key_expression for name, each in KEYED_ENTITIES.items()}
+    return select_wide(raw, [ROW_ID], keys)
 
 
 def typed_sales_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model import star
 from tillhouse.model.dimensions import Entity
 from tillhouse.model.star import STAR
-from tillhouse.plans.lifecycle import drop_models, publish_views, require_complete
+from tillhouse.plans.lifecycle import drop_models, landed_rows, publish_views, require_complete
 from tillhouse.plans.loading import load_dimensions, load_model
 from tillhouse.plans.views import STAR_VIEWS, run_view
 from tillhouse.sources.folders import StarFolder, landing_relation, read_landing
@@ -22,12 +22,12 @@ def rebuild_star(warehouse: Warehouse, landing: str) -> dict[str, int]:
     Keys and attributes depend on the landed rows alone, so a rerun, after a stop or not, ends
     in the same tables. Returns the row count of each.
     """
-    raw = warehouse.spark.table(landing)
-    landed_rows = raw.count()
-    log.info("%s: read %d rows", landing, landed_rows)
+    raw = landed_rows(warehouse, landing)
+    raw_rows = raw.count()
+    log.info("%s: read %d rows", landing, raw_rows)
     drop_models(warehouse)
     row_counts = load_model(warehouse, STAR, raw)
-    require_complete(landed_rows, row_counts[STAR.fact.name])
+    require_complete(raw_rows, row_counts[STAR.fact.name])
     publish_views(warehouse, STAR, landing)
     return row_counts
 

@@ -20,7 +20,7 @@ from tillhouse.operators.lookup import Lookup, look_up
 from tillhouse.operators.numbering import sum_before_id
 from tillhouse.runtime.scratch import staged
 
-CSV_FILES = "*.csv*"
+CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
 LINES_PER_BLOCK_BITS = 12
 
 SEPARATOR = ","
@@ -197,7 +197,7 @@ def landing_rows(marked: DataFrame, audit: DataFrame, after_row: int = 0) -> Dat
 
 
 def _records(marked: DataFrame) -> DataFrame:
-    """One row per data record, judged from counts alone."""
+    """One row per data record, checked from counts alone."""
     return (
         marked.where("record_no > 0")
         .groupBy("file_no", "record_no")

@@ -59,7 +59,7 @@ def start_csv_ingest(
     pattern: str = CSV_FILES,
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
-    """Append arriving files to ``raw_sales`` and judge each in ``file_audit``.
+    """Append arriving files to ``raw_sales`` and list each in ``file_audit``.
 
     A file must appear whole, by a move or an atomic upload. It is known by its path, so the same
     content under another name lands again.

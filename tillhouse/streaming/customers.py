@@ -13,6 +13,7 @@ from tillhouse.model.landing import ROW_ID
 from tillhouse.model.star import CUSTOMER
 from tillhouse.model.tables import Table
 from tillhouse.operators.inserts import last_key
+from tillhouse.operators.lookup import narrowed
 from tillhouse.operators.numbering import number_by_digest
 from tillhouse.plans.members import member_rows
 from tillhouse.runtime.scratch import new_folder
@@ -34,10 +35,12 @@ _CURRENT_CUSTOMERS_VIEW = f"""
 def merge_customers(warehouse: Warehouse, arrivals: DataFrame) -> int:
     """Append unknown customers and earlier descriptions of known ones; count the versions."""
     versions = warehouse[CUSTOMER_VERSIONS.name]
-    known = versions.groupBy(CUSTOMER.label).agg(
-        F.min(CUSTOMER.key).alias(CUSTOMER.key), F.min(ROW_ID).alias("described_by")
-    )
     members = member_rows(arrivals, CUSTOMER, (*CUSTOMER.sources, ROW_ID))
+    known = (
+        narrowed(versions, members, [CUSTOMER.label])
+        .groupBy(CUSTOMER.label)
+        .agg(F.min(CUSTOMER.key).alias(CUSTOMER.key), F.min(ROW_ID).alias("described_by"))
+    )
     unknown = members.join(known, CUSTOMER.label, "left_anti")
     earlier = members.join(known, CUSTOMER.label).where(f"{ROW_ID} < described_by")
     highest_key = last_key(versions, CUSTOMER.key)
