@@ -40,6 +40,11 @@ def assert_same_rows(actual, expected) -> None:
         assert all(map(_same, got, wanted)), f"{tuple(got)} != {tuple(wanted)}"
 
 
+def schema_of(rows: DataFrame) -> str:
+    """Column names and types as one text."""
+    return ", ".join(" ".join(column) for column in rows.dtypes)
+
+
 def _sort_key(row) -> list:
     values = (round(value, 4) if isinstance(value, float) else value for value in row)
     return [(value is None, value) for value in values]

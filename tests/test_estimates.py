@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support.comparison import connect
+from tests.support.comparison import connect, schema_of
 from tillhouse.analytics import estimates
 from tillhouse.functions.duckdb_sql import ENTITIES, keyed
 
@@ -70,3 +70,17 @@ def test_quantiles_of_a_group_far_larger_than_its_sketch(spark):
     row = estimates.check_quantiles(star).first()
     for name, quantile in estimates.QUANTILES.items():
         assert_near_rank(row[name], range(sales), quantile)
+
+
+def test_schemas(spark, empty_dir):
+    assert schema_of(estimates.approx_dimension_sizes(spark, empty_dir)) == (
+        "entity string, describing_rows bigint, estimated_members bigint"
+    )
+    assert schema_of(estimates.approx_monthly_customers(spark, empty_dir)) == (
+        "store_country string, sale_year int, sale_month int, sales_count bigint, "
+        "estimated_customers bigint"
+    )
+    assert schema_of(estimates.approx_check_quantiles(spark, empty_dir)) == (
+        "product_category_name string, sales_count bigint, p50 decimal(18,2), p90 decimal(18,2), "
+        "p99 decimal(18,2)"
+    )

@@ -1,10 +1,13 @@
 """Learned models beat simple baselines on data that they have not seen."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparison import connect
+from tests.support.builders import frame
+from tests.support.comparison import connect, schema_of
 from tillhouse.learning.categories import proposed_categories
 from tillhouse.learning.demand import HORIZON, demand_backtest
 from tillhouse.learning.recommendations import SUGGESTIONS, suggestions
@@ -150,3 +153,31 @@ def test_suggestions_are_stored_products_that_the_customer_lacks(odd_star):
         assert [row.buyers for row in own] == sorted((row.buyers for row in own), reverse=True)
         assert len({row.product_key for row in own} & stored) == len(own)
         assert not {(customer, row.product_key) for row in own} & bought
+
+
+def test_only_the_latest_price_of_a_product_is_suggested_and_not_to_its_buyers(spark):
+    products = [
+        {"product_key": key, "source_product_id": source_id, "product_name": name}
+        for key, source_id, name in [(1, 7, "BOWL"), (2, 7, "Bowl"), (3, None, "Leash")]
+    ]
+    sales = [
+        {"sale_key": no, "customer_key": 10 * no, "product_key": no, "sale_date": date(year, 1, 1)}
+        for no, year in [(1, 2024), (2, 2022), (3, 2023)]
+    ]
+    rows = {"dim_product": products, "fact_sales": sales, "dim_pet": []}
+    star = {name: frame(spark, rows[name], EXPORTED_TABLES[name]) for name in rows}
+    suggested = suggestions(star).select("customer_key", "product_key", "buyers")
+    assert sorted(suggested.collect()) == [(10, 3, 1), (20, 3, 1), (30, 1, 2)]
+
+
+def test_schemas_do_not_depend_on_the_data(odd_star):
+    assert schema_of(proposed_categories(odd_star["dim_product"])) == (
+        "product_key bigint, role string, predicted_category string"
+    )
+    assert schema_of(customer_segments(odd_star)) == (
+        "customer_key bigint, recency_days int, sales_count bigint, total_spent decimal(28,2), "
+        "segment int"
+    )
+    assert schema_of(demand_backtest(odd_star)) == (
+        "category string, sale_date date, actual_items bigint, forecast_items double"
+    )

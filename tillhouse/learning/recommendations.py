@@ -3,6 +3,9 @@
 Most customers buy a handful of products, too few to learn a taste from, but their pet decides
 most of it. Products are ranked once per type of pet, and each customer walks down that list past
 what they already have. No customer is ever scored against the whole catalogue.
+
+A new price makes a new member of the product dimension. Here all versions of a product count as
+one, under the key of the version that was sold last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +29,15 @@ TIE_BLOCKS = 256
 
 
 def suggestions(star: Tables, count: int = SUGGESTIONS) -> DataFrame:
-    """Up to ``count`` stored products per customer that they have not bought, best first.
+    """The best products per customer among those that they have not bought in any version.
 
     ``audience`` is the customer's most frequent type of pet, and ``buyers`` the number of its
-    customers who bought the product. A customer gets fewer only if their audience's list runs out.
+    customers who bought the product. They get fewer than ``count`` only if that list runs out.
     """
     purchases = materialize(_purchases(star), "purchases")
     customers = materialize(_audiences(purchases), "audiences")
-    bought = purchases.select("customer_key", "product_key").distinct()
-    ranked = materialize(_ranked_products(bought, customers, star["dim_product"]), "best_sellers")
+    bought = purchases.select("customer_key", "product_key").dropna().distinct()
+    ranked = materialize(_ranked_products(bought, customers), "best_sellers")
     position = "row_number() OVER (PARTITION BY customer_key ORDER BY place)"
     return (
         look_up(
@@ -54,12 +57,30 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions(StarFolder(spark, data_dir))
 
 
+def _current_versions(star: Tables) -> DataFrame:
+    """For each sold member, ``current_key``: the last sold of those with its id and name."""
+    last_sales = star["fact_sales"].groupBy("product_key").agg(F.max("sale_date").alias("sold_on"))
+    versions = (
+        star["dim_product"]
+        .selectExpr("product_key", "source_product_id || ':' || lower(product_name) AS article")
+        .join(last_sales, "product_key")
+    )
+    current = versions.groupBy("article").agg(
+        F.expr("max_by(product_key, struct(sold_on, product_key)) AS current_key")
+    )
+    return look_up(versions, [Lookup(current, ["article"])], spread_by=["product_key"]).selectExpr(
+        "product_key", "coalesce(current_key, product_key) AS current_key"
+    )
+
+
 def _purchases(star: Tables) -> DataFrame:
+    """Who bought which current product for what type of pet; either may be unknown."""
     pets = star["dim_pet"].selectExpr("pet_key", "lower(pet_type_name) AS pet_type")
-    sales = star["fact_sales"].dropna(subset=["customer_key", "product_key"])
+    versions = materialize(_current_versions(star), "product_versions")
+    lookups = [Lookup(pets, ["pet_key"]), Lookup(versions, ["product_key"])]
     return (
-        look_up(sales, [Lookup(pets, ["pet_key"])], spread_by=["sale_key"])
-        .select("customer_key", "product_key", "pet_type")
+        look_up(star["fact_sales"].dropna(subset=["customer_key"]), lookups, ["sale_key"])
+        .selectExpr("customer_key", "current_key AS product_key", "pet_type")
         .distinct()
     )
 
@@ -78,8 +99,8 @@ def _audiences(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_products(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Per audience, the stored products that it bought, in ``place`` 0, 1, ... by their buyers."""
+def _ranked_products(bought: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per audience, the products that it bought, in ``place`` 0, 1, ... by their buyers."""
     audiences = Lookup(customers.select("customer_key", "audience"), ["customer_key"])
     listed = (
         look_up(bought, [audiences], spread_by=["product_key"])
@@ -89,7 +110,6 @@ def _ranked_products(bought: DataFrame, customers: DataFrame, products: DataFram
         )
         .groupBy("audience", "product_key")
         .agg(F.count("*").alias("buyers"))
-        .join(products, "product_key", "left_semi")
     )
     block = f"""if(buyers < {FEW_BUYERS},
                    pmod(xxhash64(product_key), {TIE_BLOCKS}) - buyers * {TIE_BLOCKS},

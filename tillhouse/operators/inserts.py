@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import narrowed
+from tillhouse.operators.lookup import fits_broadcast, narrowed
 from tillhouse.operators.numbering import id_range
 
 
 def absent_from(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose ``on`` columns match no row of the stored table."""
-    return rows.join(narrowed(stored.select(*on), rows, on), list(on), "left_anti")
+    known = stored.select(*on)
+    if not fits_broadcast(known):
+        known = narrowed(known, rows, on).distinct()  # A much repeated value is shuffled once.
+    return rows.join(known, list(on), "left_anti")
 
 
 def unseen_rows(delivery: DataFrame, id_column: str, *stored: DataFrame) -> DataFrame:
