@@ -10,16 +10,20 @@ from tests.support.awkward import awkward_tables
 from tests.support.builders import DATA_TABLES, settings, write_data_folder
 from tillhouse.sources.warehouse import Warehouse
 
+# Thousands of tiny queries end before the JVM's optimising compiler would pay off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    derby_log = f"-Dderby.stream.error.file={folder}/derby.log"
     builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={folder}/derby.log")
+        .config("spark.driver.extraJavaOptions", f"{QUICK_START_JVM} {derby_log}")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", "5000")

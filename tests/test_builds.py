@@ -12,10 +12,16 @@ from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.star import STAR
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans import revenue_sql, snowflake_sql
-from tillhouse.plans.lifecycle import IncompleteLoad, WrongModel, enforce_model, stored_model
+from tillhouse.plans.builds import (
+    IncompleteLoad,
+    WrongModel,
+    enforce_model,
+    rebuild,
+    resume,
+    stored_model,
+)
 from tillhouse.plans.loading import load_dimensions, load_model
-from tillhouse.plans.snowflake import loaded_months, rebuild_snowflake, resume_snowflake
-from tillhouse.plans.star import rebuild_star
+from tillhouse.plans.snowflake import loaded_months
 from tillhouse.plans.views import SNOWFLAKE_VIEWS, STAR_VIEWS, run_view
 from tillhouse.quality.landing import UnreadableValues
 from tillhouse.sources.folders import landing_relation
@@ -40,14 +46,14 @@ def landing(awkward_dir) -> str:
 @pytest.fixture(scope="module")
 def built_snowflake(spark, landing) -> Warehouse:
     warehouse = Warehouse.scratch(spark, "snowflake")
-    rebuild_snowflake(warehouse, landing)
+    rebuild(warehouse, SNOWFLAKE, landing)
     return warehouse
 
 
 @pytest.fixture(scope="module")
 def built_star(spark, landing) -> Warehouse:
     warehouse = Warehouse.scratch(spark, "star")
-    rebuild_star(warehouse, landing)
+    rebuild(warehouse, STAR, landing)
     return warehouse
 
 
@@ -109,11 +115,11 @@ def test_a_star_does_not_depend_on_order_or_partitioning(
 
 
 def test_a_star_replaces_a_snowflake_and_the_leftovers_of_a_stop(warehouse, landing, built_star):
-    rebuild_snowflake(warehouse, landing)
+    rebuild(warehouse, SNOWFLAKE, landing)
     assert stored_model(warehouse) is SNOWFLAKE
     with stopping_at("dim_store"):
-        rebuild_star(warehouse, landing)
-    row_counts = rebuild_star(warehouse, landing)
+        rebuild(warehouse, STAR, landing)
+    row_counts = rebuild(warehouse, STAR, landing)
 
     stored = contents(warehouse, STAR.tables)
     assert stored == contents(built_star, STAR.tables)
@@ -127,8 +133,8 @@ def test_a_snowflake_that_stops_twice_ends_like_one_that_never_did(
 ):
     for table_name in ("dim_store", "fact_sales"):
         with stopping_at(table_name):
-            resume_snowflake(warehouse, landing)
-    inserted = resume_snowflake(warehouse, landing)
+            resume(warehouse, SNOWFLAKE, landing)
+    inserted = resume(warehouse, SNOWFLAKE, landing)
 
     expected = contents(built_snowflake, SNOWFLAKE.tables, "loaded_at")
     assert contents(warehouse, SNOWFLAKE.tables, "loaded_at") == expected
@@ -139,7 +145,7 @@ def test_a_half_committed_table_is_completed(warehouse, landing, built_snowflake
     """A job that dies while it moves its files into place leaves any part of them."""
     kept = built_snowflake["dim_country"].where("country_key % 3 = 0")
     warehouse.replace(snowflake.COUNTRY.table, kept)
-    resume_snowflake(warehouse, landing)
+    resume(warehouse, SNOWFLAKE, landing)
     assert kept.exceptAll(warehouse["dim_country"]).isEmpty()
     for view in ("view_schema_summary", "view_revenue_by_store_country"):
         assert set(warehouse[view].collect()) == set(built_snowflake[view].collect())
@@ -147,7 +153,7 @@ def test_a_half_committed_table_is_completed(warehouse, landing, built_snowflake
 
 def test_a_damaged_snowflake_fails_its_checks(warehouse, tmp_path):
     landing = parquet_relation(write_parquet(tmp_path / "sales.parquet", [sale(1), sale(2)]))
-    rebuild_snowflake(warehouse, landing, strict=True)
+    rebuild(warehouse, SNOWFLAKE, landing, strict=True)
     fact = warehouse["fact_sales"].where("sale_key = 1")
     stray = fact.withColumns({"source_row_id": fact.sale_key + 90, "pet_key": fact.pet_key + 90})
     warehouse.append(SNOWFLAKE.fact, stray)
@@ -155,25 +161,24 @@ def test_a_damaged_snowflake_fails_its_checks(warehouse, tmp_path):
     with pytest.raises(ConstraintViolation, match="pet_key.*sale_key.*source_row_id"):
         enforce_model(warehouse, SNOWFLAKE, landing)
     with pytest.raises(IncompleteLoad, match="2 rows were landed, but the fact holds 3"):
-        resume_snowflake(warehouse, landing)
+        resume(warehouse, SNOWFLAKE, landing)
 
 
 def test_a_strict_build_refuses_bad_values_before_it_drops_anything(built_snowflake, tmp_path):
     path = write_parquet(tmp_path / "sales.parquet", [sale(1), sale(2, product_rating="99.95")])
     before = built_snowflake.names()
     with pytest.raises(UnreadableValues, match="row 2: product_rating '99.95' is oversized"):
-        rebuild_snowflake(built_snowflake, parquet_relation(path), strict=True)
+        rebuild(built_snowflake, SNOWFLAKE, parquet_relation(path), strict=True)
     assert built_snowflake.names() == before
 
 
-@pytest.mark.parametrize("rebuild", [rebuild_star, rebuild_snowflake])
-def test_a_wrong_source_leaves_the_warehouse_as_it_was(built_star, rebuild):
+def test_a_wrong_source_leaves_the_warehouse_as_it_was(built_star):
     before = built_star.names()
     with pytest.raises(AnalysisException, match="source_row_id"):
-        rebuild(built_star, built_star.qualified("dim_pet"))
+        rebuild(built_star, STAR, built_star.qualified("dim_pet"))
     assert built_star.names() == before
 
 
 def test_a_star_is_not_resumed_as_a_snowflake(built_star, landing):
     with pytest.raises(WrongModel, match="does not hold a snowflake"):
-        resume_snowflake(built_star, landing)
+        resume(built_star, SNOWFLAKE, landing)

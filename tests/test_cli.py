@@ -9,7 +9,7 @@ from tillhouse.cli.jobs import JOBS
 from tillhouse.cli.main import build_parser, run
 from tillhouse.cli.reports import REPORTS
 from tillhouse.model.landing import SALES_FEED
-from tillhouse.plans.lifecycle import WrongModel
+from tillhouse.plans.builds import WrongModel
 
 COMMANDS = [job.__name__.replace("_", "-") for job in JOBS] + [f"report {name}" for name in REPORTS]
 

@@ -6,15 +6,14 @@ from tests.support.builders import Stopped, contents, stopping_at
 from tests.support.comparison import assert_matches, assert_same_rows, connect
 from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.star import EXPORTED_TABLES, PRODUCT, STAR
+from tillhouse.plans.builds import enforce_model, rebuild
 from tillhouse.plans.deliveries import add_delivery, update_ratings
 from tillhouse.plans.deliveries_sql import (
     APPENDED_FACTS_SQL,
     REFRESHED_TIME_MART_SQL,
     UPSERTED_RATINGS_SQL,
 )
-from tillhouse.plans.lifecycle import enforce_model
 from tillhouse.plans.marts import TIME_SALES
-from tillhouse.plans.snowflake import rebuild_snowflake
 from tillhouse.plans.time_mart import current_time_mart, start_time_mart, update_time_mart
 from tillhouse.plans.transfer import copy_tables
 from tillhouse.sources.folders import StarFolder, landing_relation, read_feed
@@ -38,7 +37,7 @@ def star(original, warehouse) -> Warehouse:
 
 
 def test_a_snowflake_grows_around_its_stored_rows(warehouse, awkward_dir, feed):
-    rebuild_snowflake(warehouse, landing_relation(awkward_dir))
+    rebuild(warehouse, SNOWFLAKE, landing_relation(awkward_dir))
     before = contents(warehouse, SNOWFLAKE.tables)
     inserted = add_delivery(warehouse, SNOWFLAKE, feed)
 
@@ -66,12 +65,12 @@ def test_no_fact_is_stored_before_its_members(star, original, feed, awkward_dir)
 
 
 def test_ratings_survive_a_stop_between_the_old_table_and_the_new(star, feed, awkward_dir):
-    def stop_without_table(self, name):
-        if name not in self:
-            raise Stopped(name)
+    def stop_without_table(self):
+        if "dim_product" not in self:
+            raise Stopped
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Warehouse, "finish_rewrite", stop_without_table)
+        patch.setattr(Warehouse, "finish_rewrites", stop_without_table)
         update_ratings(star, feed)
     update_ratings(star, feed)
 

@@ -10,9 +10,8 @@ from tests.support.builders import Stopped, csv_text, sale, stopping_at, write_p
 from tests.support.comparison import assert_matches, connect
 from tillhouse.model.landing import ROW_ID, SALES_FEED, TEXT_COLUMNS
 from tillhouse.model.star import STAR
+from tillhouse.plans.builds import enforce_model, rebuild, resume
 from tillhouse.plans.landing_sql import LANDING_TABLE_SQL
-from tillhouse.plans.lifecycle import enforce_model
-from tillhouse.plans.star import rebuild_star
 from tillhouse.plans.time_mart import current_time_mart
 from tillhouse.sources.folders import StarFolder, landing_relation
 from tillhouse.streaming.csv_ingest import landed_files, start_csv_ingest
@@ -75,7 +74,7 @@ def test_each_sale_is_loaded_once(spark, warehouse, rough_run, awkward_dir):
 
 
 def test_a_whole_star_grows_from_the_feed(warehouse, rough_run, awkward_dir):
-    rebuild_star(warehouse, landing_relation(awkward_dir))
+    rebuild(warehouse, STAR, landing_relation(awkward_dir))
     rough_run(lambda feed, to: start_model_load(feed, STAR, warehouse, to), "fact_sales")
 
     enforce_model(warehouse, STAR, landing_relation(awkward_dir))
@@ -132,8 +131,11 @@ def test_each_arriving_file_lands_once(warehouse, awkward_dir, tmp_path, caplog)
     assert "till 10.csv (html)" in caplog.text
 
 
-def test_a_streamed_landing_table_can_be_modelled(warehouse, tmp_path):
-    (tmp_path / "till.csv").write_text(csv_text(sale(0), sale(0, customer_email="b@x.example")))
-    start_csv_ingest(str(tmp_path), warehouse, str(tmp_path / "_checkpoint")).awaitTermination()
-    row_counts = rebuild_star(warehouse, warehouse.qualified("raw_sales"))
-    assert (row_counts["fact_sales"], row_counts["dim_customer"]) == (2, 2)
+def test_a_star_follows_a_streamed_landing_table(warehouse, tmp_path):
+    for name, build in {"first": rebuild, "second": resume}.items():
+        text = csv_text(sale(0), sale(0, customer_email=f"{name}@x.example"))
+        (tmp_path / f"{name}.csv").write_text(text)
+        start_csv_ingest(str(tmp_path), warehouse, str(tmp_path / "_checkpoint")).awaitTermination()
+        inserted = build(warehouse, STAR, warehouse.qualified("raw_sales"))
+    assert (inserted["fact_sales"], inserted["dim_customer"], inserted["dim_store"]) == (2, 1, 0)
+    assert warehouse["view_fact_quality"].first()[:3] == (4, 4, 0)

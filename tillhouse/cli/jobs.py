@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql_functions import register_sql_functions
+from tillhouse.model.snowflake import SNOWFLAKE
+from tillhouse.model.star import STAR
 from tillhouse.model.tables import Tables
 from tillhouse.plans import chains, deliveries, marts, time_mart, transfer
+from tillhouse.plans.builds import rebuild, resume, stored_model
 from tillhouse.plans.export import export_wide_sales
 from tillhouse.plans.history import write_address_history
 from tillhouse.plans.landing import FILE_AUDIT, audit_delivery, land_delivery
-from tillhouse.plans.lifecycle import stored_model
-from tillhouse.plans.snowflake import rebuild_snowflake, resume_snowflake
-from tillhouse.plans.star import rebuild_star
 from tillhouse.sources.database import Database
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.csv_ingest import start_csv_ingest
@@ -31,21 +31,21 @@ def load_csv(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse[FILE_AUDIT.name].orderBy("file_no")
 
 
-def build_star(landing: str, warehouse: Warehouse) -> DataFrame:
+def build_star(landing: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Rebuild the star: six dimensions, the sales fact and eight views."""
-    rebuild_star(warehouse, landing)
+    rebuild(warehouse, STAR, landing, strict)
     return warehouse["view_schema_summary"]
 
 
 def build_snowflake(landing: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Rebuild the snowflake: twelve dimensions, the sales fact and seven views."""
-    rebuild_snowflake(warehouse, landing, strict)
+    rebuild(warehouse, SNOWFLAKE, landing, strict)
     return warehouse["view_schema_summary"]
 
 
-def finish_snowflake(landing: str, warehouse: Warehouse) -> DataFrame:
-    """Resume a stopped snowflake build, keeping what it has stored."""
-    resume_snowflake(warehouse, landing)
+def resume_build(landing: str, warehouse: Warehouse) -> DataFrame:
+    """Insert what a star or snowflake lacks, after a stop or when its landing table has grown."""
+    resume(warehouse, stored_model(warehouse), landing)
     return warehouse["view_fact_quality"]
 
 
@@ -168,7 +168,7 @@ JOBS = (
     load_csv,
     build_star,
     build_snowflake,
-    finish_snowflake,
+    resume_build,
     build_marts,
     csv_to_snowflake,
     csv_to_marts,

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.measures import money_total
 from tillhouse.model.landing import LANDED_FILES
+from tillhouse.model.snowflake import SNOWFLAKE
+from tillhouse.model.star import STAR
+from tillhouse.plans.builds import rebuild
 from tillhouse.plans.landing import land_delivery
 from tillhouse.plans.marts import control_totals, publish_marts
-from tillhouse.plans.snowflake import rebuild_snowflake
-from tillhouse.plans.star import rebuild_star
 from tillhouse.sources.folders import read_csv_lines
 from tillhouse.sources.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ from tillhouse.sources.warehouse import Warehouse
 def run_snowflake_chain(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> DataFrame:
     """Land the files, build the snowflake, and return its load check with the total revenue."""
     land_delivery(warehouse, lines)
-    rebuild_snowflake(warehouse, warehouse.qualified(LANDED_FILES.name), strict)
+    rebuild(warehouse, SNOWFLAKE, warehouse.qualified(LANDED_FILES.name), strict)
     revenue = warehouse["fact_sales"].selectExpr(money_total("sale_total_price"))
     return warehouse["view_fact_quality"].withColumn("revenue", revenue.scalar())
 
@@ -26,7 +27,7 @@ def run_snowflake_chain(warehouse: Warehouse, lines: DataFrame, strict: bool = F
 def run_report_chain(warehouse: Warehouse, reports: Warehouse, lines: DataFrame) -> DataFrame:
     """Land the files, build the star, publish its marts, and return their control totals."""
     land_delivery(warehouse, lines)
-    rebuild_star(warehouse, warehouse.qualified(LANDED_FILES.name))
+    rebuild(warehouse, STAR, warehouse.qualified(LANDED_FILES.name))
     publish_marts(warehouse, reports)
     return control_totals(reports)
 

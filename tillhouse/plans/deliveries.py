@@ -10,7 +10,7 @@ from tillhouse.model.star import CUSTOMER, EXPORTED_TABLES, PRODUCT, STAR
 from tillhouse.operators.inserts import absent_from, last_key, unseen_rows
 from tillhouse.operators.lookup import Lookup, look_up
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.lifecycle import refuse_other_model
+from tillhouse.plans.builds import refuse_other_model
 from tillhouse.plans.loading import load_dimensions, load_model
 from tillhouse.plans.members import member_rows
 from tillhouse.plans.transfer import copy_tables
@@ -29,7 +29,6 @@ def add_delivery(warehouse: Warehouse, model: Model, delivery: DataFrame) -> dic
     still count as new, so a rerun finishes the job.
     """
     refuse_other_model(warehouse, model)
-    warehouse.finish_rewrite(PRODUCT.table_name)
     warehouse.create(model.fact, DELIVERED_SALES)
     with staged(unseen_rows(delivery, ROW_ID, warehouse[model.fact.name]), "delivery") as fresh:
         unrecorded = absent_from(warehouse[DELIVERED_SALES.name], fresh, [ROW_ID])
@@ -44,7 +43,7 @@ def update_ratings(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     ``action`` of every product that was 'inserted' or 'updated'.
     """
     refuse_other_model(warehouse, STAR)
-    warehouse.finish_rewrite(PRODUCT.table_name)
+    warehouse.finish_rewrites()
     stored = warehouse[PRODUCT.table_name]
     changes = materialize(_changed_reviews(stored, delivery), "rating_changes")
     highest_key = last_key(stored, PRODUCT.key)

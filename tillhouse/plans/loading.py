@@ -32,8 +32,8 @@ def load_model(
     """
     # Members that this load stores are unique. Older ones are only if the model sees to it.
     repeats = not model.keeps_constraints and bool(_stored(warehouse, model.dimensions))
+    warehouse.create(model.fact)
     with alongside(warehouse.spark, load_dimensions, warehouse, model.dimensions, raw) as members:
-        warehouse.create(model.fact)
         fact = warehouse[model.fact.name]
         pending = raw if all_new or fact.isEmpty() else absent_from(fact, raw, [ROW_ID])
         with staged(keyed_sales(pending, model), "sales") as sales:
@@ -73,7 +73,8 @@ def append_facts(warehouse: Warehouse, model: Model, sales: DataFrame, repeats:
 
 
 def _stored(warehouse: Warehouse, dimensions: Sequence[Dimension]) -> list[Dimension]:
-    present = warehouse.names()
+    """A dimension whose rewrite was cut short counts too, and is put back in place."""
+    present = warehouse.finish_rewrites()
     return [dimension for dimension in dimensions if dimension.table_name in present]
 
 

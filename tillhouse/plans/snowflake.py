@@ -1,4 +1,4 @@
-"""Build the snowflake from the landing table, resume a stopped build, and read its tables."""
+"""The snowflake of a data folder: its build, and each of its tables with references followed."""
 
 from collections.abc import Iterable
 
@@ -11,51 +11,14 @@ from tillhouse.model.dimensions import Dimension
 from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.tables import Tables
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.lifecycle import (
-    drop_models,
-    enforce_model,
-    landed_rows,
-    publish_views,
-    refuse_other_model,
-    require_complete,
-)
+from tillhouse.plans.builds import rebuild
 from tillhouse.plans.links import labels_for_keys, with_labels
 from tillhouse.plans.loading import load_dimensions, load_model
 from tillhouse.plans.views import SNOWFLAKE_VIEWS, run_view
-from tillhouse.quality.landing import require_readable
-from tillhouse.runtime.concurrency import alongside
 from tillhouse.sources.folders import landing_relation, read_landing
 from tillhouse.sources.warehouse import Warehouse
 
 
-def rebuild_snowflake(warehouse: Warehouse, landing: str, strict: bool = False) -> dict[str, int]:
-    """Replace whatever model the warehouse holds by the snowflake of ``landing``, a SQL relation.
-
-    Unreadable numbers and dates load as nulls. With ``strict`` they stop the job instead, before
-    anything is dropped. Returns the row count of each table.
-    """
-    raw = landed_rows(warehouse, landing)
-    if strict:
-        require_readable(raw, SNOWFLAKE)
-    drop_models(warehouse)
-    return resume_snowflake(warehouse, landing)
-
-
-def resume_snowflake(warehouse: Warehouse, landing: str) -> dict[str, int]:
-    """Insert what the snowflake still lacks of ``landing``; stored rows and keys do not change.
-
-    The job fails unless all keys, required columns and references hold and there is one fact
-    per landed row. Returns the inserted rows per table.
-    """
-    refuse_other_model(warehouse, SNOWFLAKE)
-    inserted = load_model(warehouse, SNOWFLAKE, landed_rows(warehouse, landing))
-    publish_views(warehouse, SNOWFLAKE, landing)
-    with alongside(warehouse.spark, enforce_model, warehouse, SNOWFLAKE, landing) as rules:
-        require_complete(*warehouse["view_fact_quality"].select("raw_rows", "fact_rows").first())
-        rules.result()
-    return inserted
-
-
 def loaded_months(tables: Tables) -> DataFrame:
     """Control totals of a snowflake's fact per month: sales, customers, products and revenue."""
     return (
@@ -73,7 +36,7 @@ def loaded_months(tables: Tables) -> DataFrame:
 def build_snowflake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole snowflake and return the row count of each table."""
     warehouse = Warehouse.scratch(spark, "snowflake")
-    rebuild_snowflake(warehouse, landing_relation(data_dir))
+    rebuild(warehouse, SNOWFLAKE, landing_relation(data_dir))
     return warehouse["view_schema_summary"]
 
 

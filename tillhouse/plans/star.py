@@ -1,41 +1,21 @@
-"""Build the star from the landing table, and read its tables and views."""
-
-import logging
+"""The star of a data folder: its build, each of its tables, and its views."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import star
 from tillhouse.model.dimensions import Entity
 from tillhouse.model.star import STAR
-from tillhouse.plans.lifecycle import drop_models, landed_rows, publish_views, require_complete
+from tillhouse.plans.builds import rebuild
 from tillhouse.plans.loading import load_dimensions, load_model
 from tillhouse.plans.views import STAR_VIEWS, run_view
 from tillhouse.sources.folders import StarFolder, landing_relation, read_landing
 from tillhouse.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-
-def rebuild_star(warehouse: Warehouse, landing: str) -> dict[str, int]:
-    """Replace whatever model the warehouse holds by the star of ``landing``, a SQL relation.
-
-    Keys and attributes depend on the landed rows alone, so a rerun, after a stop or not, ends
-    in the same tables. Returns the row count of each.
-    """
-    raw = landed_rows(warehouse, landing)
-    raw_rows = raw.count()
-    log.info("%s: read %d rows", landing, raw_rows)
-    drop_models(warehouse)
-    row_counts = load_model(warehouse, STAR, raw)
-    require_complete(raw_rows, row_counts[STAR.fact.name])
-    publish_views(warehouse, STAR, landing)
-    return row_counts
-
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole star and return the row count of each table."""
     warehouse = Warehouse.scratch(spark, "star")
-    rebuild_star(warehouse, landing_relation(data_dir))
+    rebuild(warehouse, STAR, landing_relation(data_dir))
     return warehouse["view_schema_summary"]
 
 

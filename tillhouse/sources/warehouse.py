@@ -13,7 +13,7 @@ from tillhouse.runtime.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-SUCCESSOR_SUFFIX = "_next"
+SUCCESSOR_SUFFIX = "__rewritten"
 
 
 class Warehouse:
@@ -92,20 +92,23 @@ class Warehouse:
         """Replace an unpartitioned table by rows that were derived from it.
 
         The old table goes only once its successor is complete. If the job stops between the
-        two, :meth:`finish_rewrite` puts the successor in its place.
+        two, :meth:`finish_rewrites` puts the successor in its place.
         """
         row_count = self.replace(Table(name + SUCCESSOR_SUFFIX, dict(self[name].dtypes)), rows)
         self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        self.finish_rewrite(name)
+        self.finish_rewrites()
         return row_count
 
-    def finish_rewrite(self, name: str) -> None:
-        """Complete a :meth:`rewrite` that has dropped the old table; otherwise do nothing."""
-        successor = name + SUCCESSOR_SUFFIX
-        if name not in self and successor in self:
+    def finish_rewrites(self) -> set[str]:
+        """Complete each :meth:`rewrite` that has dropped its old table; return all names."""
+        names = self.names()
+        for name in {name.removesuffix(SUCCESSOR_SUFFIX) for name in names} - names:
+            successor = name + SUCCESSOR_SUFFIX
             self.spark.sql(
                 f"ALTER TABLE {self.qualified(successor)} RENAME TO {self.qualified(name)}"
             )
+            names ^= {name, successor}
+        return names
 
     def create_views(self, views: Mapping[str, str], relations: Mapping[str, str]) -> None:
         """Create or replace views whose SQL names each of ``relations`` as ``{name}``."""
