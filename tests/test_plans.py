@@ -5,10 +5,12 @@ import re
 import pytest
 
 from tillhouse.analytics import sales
+from tillhouse.model.star import STAR
 from tillhouse.plans import leaders, revenue, staging, star
+from tillhouse.plans.facts import keyed_sales
 from tillhouse.plans.marts import MARTS
 from tillhouse.quality import star as star_quality
-from tillhouse.sources.folders import StarFolder
+from tillhouse.sources.folders import StarFolder, read_landing
 
 
 @pytest.fixture
@@ -32,6 +34,16 @@ def test_staging_needs_no_shuffle_and_lets_filters_reach_the_scan(spark, sample_
     assert "GreaterThan(source_row_id,7)" in text
 
 
+def test_wide_projections_stay_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    raw = read_landing(spark, sample_dir)
+    for rows in (staging.typed_sales(raw), staging.natural_keys(raw), keyed_sales(raw, STAR)):
+        rows.explain("codegen")
+        code = capsys.readouterr().out
+        (longest_method,) = re.findall(r"maxMethodCodeSize:(\d+)", code)
+        assert int(longest_method) < 8000
+    assert code.count("md5Hex(") == len(STAR.fact_links)
+
+
 def test_a_view_reads_only_its_columns(spark, sample_dir, plan):
     assert scanned_columns(plan(star.supplier_sales(spark, sample_dir))) == [
         {"supplier_key", "sale_quantity", "sale_total_price"},

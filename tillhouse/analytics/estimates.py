@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.codegen import outlined
 from tillhouse.functions.keys import key_text
 from tillhouse.functions.measures import MONEY
 from tillhouse.functions.parsing import is_present
 from tillhouse.model.tables import Tables
 from tillhouse.operators.lookup import Lookup, look_up
-from tillhouse.operators.projection import select_wide
 from tillhouse.plans.marts import MONTH
 from tillhouse.plans.staging import KEYED_ENTITIES
 from tillhouse.sources.folders import StarFolder, read_landing
@@ -32,7 +32,9 @@ def dimension_sizes(raw: DataFrame) -> DataFrame:
         name: f"if({is_present(entity.required)}, {key_text(entity.key_columns)}, NULL)"
         for name, entity in KEYED_ENTITIES.items()
     }
-    texts = select_wide(raw, [], {"lane": MERGE_LANE, **keys})
+    texts = raw.selectExpr(
+        f"{MERGE_LANE} AS lane", *(f"{outlined(key)} AS {name}" for name, key in keys.items())
+    )
     lanes = texts.groupBy("lane").agg(
         *(F.expr(f"count({name}) AS {name}_rows") for name in KEYED_ENTITIES),
         *(F.expr(f"hll_sketch_agg({name}, {HLL_BITS}) AS {name}") for name in KEYED_ENTITIES),

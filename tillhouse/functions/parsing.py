@@ -13,7 +13,7 @@ DATE_FORMAT = r"^ *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) *\z"
 
 def clean(text: str) -> str:
     """Trim spaces, and only spaces; null if nothing is left."""
-    return f"nullif(trim({text}), '')"
+    return f"if(trim({text}) <> '', trim({text}), NULL)"
 
 
 def is_present(text: str) -> str:

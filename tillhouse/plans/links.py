@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.codegen import outlined
 from tillhouse.model.dimensions import Link
 from tillhouse.model.tables import Tables
 from tillhouse.operators.lookup import Lookup, look_up
@@ -12,7 +13,8 @@ from tillhouse.operators.lookup import Lookup, look_up
 
 def match_columns(links: Iterable[Link]) -> dict[str, str]:
     """The SQL, by name, of the columns by which :func:`resolve` finds each link's member."""
-    return {name: value for link in links for name, value in zip(_match_names(link), link.match)}
+    matches = (match for link in links for match in zip(_match_names(link), link.match))
+    return {name: outlined(value) for name, value in matches}
 
 
 def resolve(

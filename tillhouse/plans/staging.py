@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.codegen import outlined, unfused
 from tillhouse.functions.parsing import parse
 from tillhouse.model import snowflake, star
 from tillhouse.model.landing import ROW_ID, TEXT_COLUMNS
-from tillhouse.operators.projection import select_wide
 from tillhouse.sources.folders import read_landing
 
 # Every distinct way in which the two models recognise an entity.
@@ -25,13 +25,14 @@ def typed_sales(raw: DataFrame) -> DataFrame:
     """Every landing column, cleaned and typed as in the star. Bad values become null."""
     types = star.STAR.value_types
     values = {name: parse(name, types.get(name, "string")) for name in TEXT_COLUMNS}
-    return select_wide(raw, [ROW_ID], values)
+    values["id"] = unfused(values["id"])
+    return raw.selectExpr(ROW_ID, *(f"{value} AS {name}" for name, value in values.items()))
 
 
 def natural_keys(raw: DataFrame) -> DataFrame:
     """Each row's natural keys in both models, whether or not it describes those members."""
-    keys = {f"{name}_natural_key": each.key_expression for name, each in KEYED_ENTITIES.items()}
-    return select_wide(raw, [ROW_ID], keys)
+    keys = {name: outlined(entity.key_expression) for name, entity in KEYED_ENTITIES.items()}
+    return raw.selectExpr(ROW_ID, *(f"{key} AS {name}_natural_key" for name, key in keys.items()))
 
 
 def typed_sales_staging(spark: SparkSession, data_dir: str) -> DataFrame:

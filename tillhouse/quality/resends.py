@@ -40,7 +40,8 @@ def ignored_changes(raw: DataFrame, delivery: DataFrame) -> DataFrame:
     landed = known.selectExpr(ROW_ID, f"{values} AS landed_value")
     resent = delivery.selectExpr(ROW_ID, f"{values} AS resent_value").distinct()
     return (
-        landed.join(resent, ROW_ID)
+        # Spark sizes an array as one element, and would broadcast far too large a delivery.
+        landed.join(resent.hint("merge"), ROW_ID)
         .where("landed_value <> resent_value")
         .withColumn("column_name", F.lit(list(TEXT_COLUMNS)))
         .selectExpr(ROW_ID, "inline(arrays_zip(column_name, landed_value, resent_value))")

@@ -74,7 +74,7 @@ def numbered_lines(text: DataFrame, after_file: int = 0) -> Iterator[DataFrame]:
                     - line_count - first_position + 1 AS shift""",
             )
         )
-        yield lines.join(splits, ["path", "split_start"]).selectExpr(
+        yield lines.join(splits, ["path", "split_start"], "left").selectExpr(
             "file_no", "file_name", "position + shift AS line_no", "line_text"
         )
 
@@ -107,7 +107,8 @@ def mark_records(lines: DataFrame) -> DataFrame:
     unquoted = f"""regexp_replace(
         if(starts_quoted, '"' || line_text, line_text), r'{QUOTED_OR_OPEN_PART}', '')"""
     return (
-        local.join(blocks, ["file_no", "block_no"])
+        # Every line finds its block; "left" only keeps Spark from ever broadcasting the lines.
+        local.join(blocks, ["file_no", "block_no"], "left")
         .selectExpr("*", "flipped <> is_open AS starts_quoted")
         .selectExpr("*", f"{unquoted} AS unquoted")
         .selectExpr(
