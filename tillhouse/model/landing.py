@@ -30,8 +30,8 @@ LANDED_FILES = Table("raw_sales", {ROW_ID: "bigint", "file_no": "bigint", **_TEX
 # Later deliveries. Rows may be resent; landed_at is in UTC.
 SALES_FEED = Table("raw_sales_feed", {**RAW_SALES.columns, "landed_at": "timestamp_ntz"})
 
-# The rows that later deliveries have added to a model since it was built.
-DELIVERED_SALES = Table("delivered_sales", RAW_SALES.columns)
+# The rows that later deliveries have added to a model, which its load checks count as landed.
+DELIVERED_IDS = Table("delivered_ids", {ROW_ID: "bigint"})
 
 # Delivered files, one row per physical line.
 CSV_LINES = Table(

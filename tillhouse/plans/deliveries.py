@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.dimensions import Entity, Model
-from tillhouse.model.landing import DELIVERED_SALES, ROW_ID
+from tillhouse.model.landing import DELIVERED_IDS, ROW_ID
 from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.star import CUSTOMER, EXPORTED_TABLES, PRODUCT, STAR
 from tillhouse.operators.inserts import absent_from, last_key, unseen_rows
@@ -29,10 +29,10 @@ def add_delivery(warehouse: Warehouse, model: Model, delivery: DataFrame) -> dic
     still count as new, so a rerun finishes the job.
     """
     refuse_other_model(warehouse, model)
-    warehouse.create(model.fact, DELIVERED_SALES)
+    warehouse.create(model.fact, DELIVERED_IDS)
     with staged(unseen_rows(delivery, ROW_ID, warehouse[model.fact.name]), "delivery") as fresh:
-        unrecorded = absent_from(warehouse[DELIVERED_SALES.name], fresh, [ROW_ID])
-        warehouse.append(DELIVERED_SALES, unrecorded)
+        unrecorded = absent_from(warehouse[DELIVERED_IDS.name], fresh, [ROW_ID])
+        warehouse.append(DELIVERED_IDS, unrecorded)
         return load_model(warehouse, model, fresh, all_new=True)
 
 
