@@ -1,5 +1,6 @@
 """The command line, from files on disk to rows in the catalog."""
 
+import re
 import uuid
 
 import pytest
@@ -40,6 +41,11 @@ def test_every_command_explains_itself(command, capsys):
     assert "positional arguments" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_command(pytestconfig):
+    words = set(re.findall(r"[a-z-]+", (pytestconfig.rootpath / "README.md").read_text("utf-8")))
+    assert {command.split()[-1] for command in COMMANDS} <= words
+
+
 def test_from_csv_files_to_marts_and_on_with_deliveries(spark, tillhouse, exports, shop, tmp_path):
     reports = f"{shop}_reports"
     tillhouse("csv-to-marts", exports, f"{shop}={tmp_path / 'shop'}", reports)

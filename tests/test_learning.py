@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import frame
 from tests.support.comparison import connect, schema_of
 from tillhouse.learning.categories import proposed_categories
-from tillhouse.learning.demand import HORIZON, demand_backtest
+from tillhouse.learning.demand import HORIZON, demand_backtest, demand_forecast
 from tillhouse.learning.recommendations import SUGGESTIONS, suggestions
 from tillhouse.learning.segments import customer_segments
 from tillhouse.model.star import EXPORTED_TABLES
@@ -119,6 +119,13 @@ def test_the_forecast_does_not_see_the_test_days(star):
     assert forecasts(star) == expected
 
 
+def test_the_backtest_measures_the_forecast_that_would_have_been_made(star):
+    tested = sorted(demand_backtest(star).drop("actual_items").collect())
+    is_earlier = F.col("sale_date") < min(row.sale_date for row in tested)
+    star["fact_sales"] = star["fact_sales"].where(is_earlier)
+    assert sorted(demand_forecast(star).collect()) == tested
+
+
 def test_forecasts_of_odd_sales_are_finite_and_not_negative(odd_star):
     assert all(0 <= row.forecast_items < np.inf for row in demand_backtest(odd_star).collect())
 

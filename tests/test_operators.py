@@ -59,10 +59,11 @@ def test_running_sums_cross_blocks(spark):
     assert [row.before for row in summed] == [0, *accumulate(row.size for row in summed[:-1])]
 
 
-def test_hot_and_null_keys_are_spread_and_still_find_their_rows(spark, no_broadcast):
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_hot_and_null_keys_are_spread_and_still_find_their_rows(spark, no_broadcast, key_type):
     key = "CASE id % 3 WHEN 0 THEN 4 WHEN 1 THEN NULL ELSE id END AS key"
     rows = spark.range(30_000).selectExpr("id", key)
-    table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    table = spark.range(0, 30_000, 2).selectExpr(f"{key_type}(id) AS key", "-id AS value")
     plain = rows.join(table, "key", "left")
     spread = look_up(rows, [Lookup(table, ["key"])], spread_by=["id"])
     assert_same_rows(spread.collect(), plain.collect())

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tillhouse.analytics import sales
+from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.star import STAR
 from tillhouse.plans import leaders, revenue, staging, star
 from tillhouse.plans.facts import keyed_sales
@@ -36,7 +37,8 @@ def test_staging_needs_no_shuffle_and_lets_filters_reach_the_scan(spark, sample_
 
 def test_wide_projections_stay_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
     raw = read_landing(spark, sample_dir)
-    for rows in (staging.typed_sales(raw), staging.natural_keys(raw), keyed_sales(raw, STAR)):
+    facts = (keyed_sales(raw, model) for model in (SNOWFLAKE, STAR))
+    for rows in (staging.typed_sales(raw), staging.natural_keys(raw), *facts):
         rows.explain("codegen")
         code = capsys.readouterr().out
         (longest_method,) = re.findall(r"maxMethodCodeSize:(\d+)", code)

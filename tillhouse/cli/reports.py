@@ -37,6 +37,7 @@ REPORTS = {
     "rating-lines": ratings.rating_sales_lines,
     "proposed-categories": categories.proposed_categories,
     "segments": segments.customer_segments,
+    "demand-forecast": demand.demand_forecast,
     "demand-backtest": demand.demand_backtest,
     "suggestions": recommendations.suggestions,
 }

@@ -24,27 +24,14 @@ HISTORY_DAYS = YEARS_BACK * YEAR + LEVEL_DAYS
 PRIOR_ITEMS = 50.0
 
 
+def demand_forecast(star: Tables) -> DataFrame:
+    """Forecast the four weeks after the latest sale."""
+    return _forecast(star, held_out_days=0).drop("actual_items")
+
+
 def demand_backtest(star: Tables) -> DataFrame:
     """Forecast the latest four weeks from the sales before them, beside what was really sold."""
-    daily = materialize(_daily_items(star), "daily_items")
-    last_day = daily.selectExpr("unix_date(max(sale_date))").first()[0] or 0
-    first_test_day = last_day - HORIZON + 1
-    days = daily.withColumn("day", F.expr(f"unix_date(sale_date) - {first_test_day}"))
-    history = _total_history(days)
-    selling_days = min(LEVEL_DAYS, max(1, len(np.trim_zeros(history, "f"))))
-    factors = ", ".join(f"{factor}D" for factor in day_factors(history))
-    forecast = (
-        days.where("day < 0")
-        .groupBy("category")
-        .agg(F.expr(f"sum(if(day >= -{LEVEL_DAYS}, items, 0)) / {selling_days} AS level"))
-        .selectExpr("*", f"posexplode(array({factors})) AS (day, factor)")
-    )
-    return forecast.join(days, ["category", "day"], "left").selectExpr(
-        "category",
-        f"date_from_unix_date({first_test_day} + day) AS sale_date",
-        "coalesce(items, 0) AS actual_items",
-        "greatest(level, 0) * factor AS forecast_items",
-    )
+    return _forecast(star, held_out_days=HORIZON)
 
 
 def day_factors(history: np.ndarray) -> np.ndarray:
@@ -72,6 +59,29 @@ def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_backtest(StarFolder(spark, data_dir))
 
 
+def _forecast(star: Tables, held_out_days: int) -> DataFrame:
+    """Days count from the first one forecast, so the model sees only those below 0."""
+    daily = materialize(_daily_items(star), "daily_items")
+    last_day = daily.selectExpr("unix_date(max(sale_date))").first()[0] or 0
+    first_day = last_day - held_out_days + 1
+    days = daily.withColumn("day", F.expr(f"unix_date(sale_date) - {first_day}"))
+    history = _total_history(days)
+    selling_days = min(LEVEL_DAYS, max(1, len(np.trim_zeros(history, "f"))))
+    factors = ", ".join(f"{factor}D" for factor in day_factors(history))
+    forecast = (
+        days.where("day < 0")
+        .groupBy("category")
+        .agg(F.expr(f"sum(if(day >= -{LEVEL_DAYS}, items, 0)) / {selling_days} AS level"))
+        .selectExpr("*", f"posexplode(array({factors})) AS (day, factor)")
+    )
+    return forecast.join(days, ["category", "day"], "left").selectExpr(
+        "category",
+        f"date_from_unix_date({first_day} + day) AS sale_date",
+        "coalesce(items, 0) AS actual_items",
+        "greatest(level, 0) * factor AS forecast_items",
+    )
+
+
 def _daily_items(star: Tables) -> DataFrame:
     categories = star["dim_product"].selectExpr(
         "product_key", "lower(product_category_name) AS category"

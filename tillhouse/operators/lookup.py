@@ -75,6 +75,7 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list
     """Per lookup, the hashes of its hot keys by the number of pieces that their share calls for.
 
     A constant is counted along with the keys: its count, the highest, is the size of the probe.
+    A key's first sighting says nothing about its share and is left out.
     """
     if not lookups:
         return []
@@ -101,13 +102,20 @@ def _salted_join(
 ) -> DataFrame:
     if not hot_keys:
         return rows.join(lookup.table, list(lookup.on), "left")
-    cases = " ".join(
-        f"WHEN {_hash(lookup.on)} IN ({', '.join(map(str, hashes))}) THEN {count}"
-        for count, hashes in hot_keys.items()
-    )
-    pieces = f"CASE {cases} ELSE 1L END"
-    dealt = rows.selectExpr("*", f"pmod({_hash(spread_by)}, {pieces}) AS _salt")
-    copied = lookup.table.selectExpr("*", f"explode(sequence(0L, {pieces} - 1)) AS _salt")
+
+    def pieces(key: Sequence[str]) -> str:
+        cases = (
+            f"WHEN {_hash(key)} IN ({', '.join(map(str, hashes))}) THEN {count}"
+            for count, hashes in hot_keys.items()
+        )
+        return f"CASE {' '.join(cases)} ELSE 1L END"
+
+    # Equal numbers of different types have different hashes.
+    row_types = dict(rows.dtypes)
+    table_key = [f"try_cast({name} AS {row_types[name]})" for name in lookup.on]
+    dealt = rows.selectExpr("*", f"pmod({_hash(spread_by)}, {pieces(lookup.on)}) AS _salt")
+    salts = f"explode(sequence(0L, {pieces(table_key)} - 1)) AS _salt"
+    copied = lookup.table.selectExpr("*", salts)
     return dealt.join(copied, [*lookup.on, "_salt"], "left").drop("_salt")
 
 

@@ -14,6 +14,8 @@ from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LOGGED_FILES = 1000
+
 FILE_AUDIT = Table(
     "file_audit",
     {
@@ -61,12 +63,15 @@ def land_delivery(warehouse: Warehouse, lines: DataFrame) -> int:
 
 
 def log_rejected_files(audit: DataFrame) -> None:
-    """Warn of each file that does not load, fetching one partition of them at a time."""
-    for file in audit.where("bad_records > 0").toLocalIterator():
+    """Warn of the files that do not load. If they are very many, only the audit names them all."""
+    rejected = audit.where("bad_records > 0").orderBy("file_no").take(LOGGED_FILES + 1)
+    for file in rejected[:LOGGED_FILES]:
         log.warning(
             "Rejected %s (%s): %d bad records, the first on line %d",
             file.file_name, file.status, file.bad_records, file.first_bad_line,
         )
+    if len(rejected) > LOGGED_FILES:
+        log.warning("More files were rejected; %s lists every one", FILE_AUDIT.name)
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,20 +18,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows once and read them back. The files stay, so the result can be returned."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+    """Write the rows once and read them back. The folder made here goes when Spark exits."""
+    own_folder = new_folder(rows.sparkSession, label)
+    stored = _write_and_read(rows, own_folder)
+    file_system, path = _locate(rows.sparkSession, own_folder)
+    file_system.deleteOnExit(path)
+    return stored
 
 
 @contextmanager
 def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the folder made here is removed when the block ends."""
-    spark = rows.sparkSession
-    own_folder = new_folder(spark, label)
+    """Like :func:`materialize`, but the folder made here goes as soon as the block ends."""
+    own_folder = new_folder(rows.sparkSession, label)
     try:
         yield _write_and_read(rows, own_folder, partition_by)
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        file_system, path = _locate(rows.sparkSession, own_folder)
+        file_system.delete(path, True)
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple:
+    """Hadoop's file system and path for a folder; PySpark has no API of its own for them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def _write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
