@@ -3,6 +3,8 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The constants of the SplitMix64 generator.
 GOLDEN_GAMMA = 0x9E3779B97F4A7C15
@@ -52,6 +54,17 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(starts_run(*columns)), len(columns[0]))
 
 
+def in_company(keys: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted keys equals a neighbour."""
+    starts = starts_run(keys)
+    return ~(starts & np.roll(starts, -1))
+
+
+def places_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The index of each value among the known ones, or ``len(known)`` if it is not there."""
+    return pc.index_in(pa.array(values), pa.array(known)).fill_null(len(known)).to_numpy()
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` values from each position on; values past the end count as zero.
 

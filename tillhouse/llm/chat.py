@@ -49,9 +49,9 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._heads(r"\\++") + r"\\", "$1")
 
-    def render(self, role: Column, escaped_text: Column) -> Column:
+    def render(self, role: Column, text: Column) -> Column:
         header = F.concat(F.lit(self.role_start), self.escape(role), F.lit(self.role_end))
-        return F.concat(header, escaped_text, F.lit(self.turn_end))
+        return F.concat(header, self.escape(text), F.lit(self.turn_end))
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text, as an array of their original ``role`` and ``text``."""
@@ -93,11 +93,8 @@ def expand_examples(
     A conversation's examples grow with the square of its length, so a long one is dealt to one
     task per ``turns_per_task`` turns. A task holds no more of it than its longest example.
     """
-    role = F.coalesce("role", F.lit(""))
-    escaped = template.escape(F.coalesce("text", F.lit("")))
-    rows = turns.where("conv_id IS NOT NULL").select(
-        "conv_id", "turn", role.alias("role"), escaped.alias("text")
-    )
+    rows = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL")
+    rows = rows.fillna("", ["role", "text"])
     lanes = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / turns_per_task).alias("lanes"))
     long_conversations = Lookup(store(lanes.where("lanes > 1"), "lanes"), ["conv_id"])
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
@@ -121,11 +118,12 @@ def expand_examples(
         }
     ).withColumn("n_turns", F.explode("ends"))
     last = F.element_at("turns", F.col("n_turns"))
+    reply = F.when(last.role == TARGET_ROLE, last.text).otherwise("")
     examples = prefixes.select(
         "conv_id",
         "n_turns",
         F.concat_ws("", F.slice("rendered", 1, F.col("n_turns"))).alias("text"),
-        F.when(last.role == TARGET_ROLE, F.length(last.text)).otherwise(0).alias("loss_length"),
+        F.length(template.escape(reply)).alias("loss_length"),
         (F.col("n_turns") == F.size("turns")).alias("is_complete"),
     )
     loss_start = F.length("text") - len(template.turn_end) - F.col("loss_length")

@@ -5,15 +5,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.frames import store
+from tillhouse.llm.fuzzy_lines import drop_repeated_lines
 from tillhouse.llm.license_templates import BASE_PHRASES
 from tillhouse.llm.licenses import count_words, find_license_spans
+from tillhouse.llm.near_duplicates import near_duplicate_components
 from tillhouse.llm.packing import cut_pieces, place_pieces
+from tillhouse.llm.repeated_spans import remove_repeated_spans
 from tillhouse.llm.sharding import assign_shards, create_slot_map, number_within_shards
+from tillhouse.llm.similar_vectors import similar_vector_components
+from tillhouse.llm.toxicity import fit_toxicity_model, toxicity_score
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.folders import table_path
 
 SHARDS = 24
+IS_HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 
@@ -28,6 +35,51 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much lies in 200-byte strings that recur, and a digest of the rest."""
+    return remove_repeated_spans(read_table(spark, data_dir, "documents"), 200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line exactly or nearly."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the labels of the ``held_out`` fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({IS_HELD_OUT})")
+    score = toxicity_score(F.col("text"), fit_toxicity_model(docs, labels))
+    scored = docs.select("doc_id", F.expr(IS_HELD_OUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it leaks benchmark items, how many, and how much of the worst one."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = (
+        find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(
+            F.lit(True).alias("contaminated"),
+            F.count("*").alias("n_items"),
+            F.max("coverage").alias("coverage"),
+            F.bool_or("reparameterised").alias("reparameterised"),
+        )
+    )
+    return (
+        docs.select("doc_id")
+        .join(leaks, "doc_id", "left")
+        .fillna({"contaminated": False, "n_items": 0, "coverage": 0.0, "reparameterised": False})
+    )
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, where it names a base license, and all licenses found in it."""
     docs = read_table(spark, data_dir, "documents")
@@ -76,6 +128,17 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding: its links at a cosine of 0.95, its group, and whether it is the one kept."""
+    return similar_vector_components(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group at 85% shared three-word shingles, and whether it is the one kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_components(docs, shingle_words=3, threshold=0.85)
+
+
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with its checksum."""
     docs = read_table(spark, data_dir, "documents")

@@ -86,7 +86,9 @@ def number_within_shards(placed: DataFrame, name: str) -> DataFrame:
     wanted_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(placed.sparkSession)
     block = f"shiftright(xxhash64(doc_id), {64 - min(wanted_blocks.bit_length(), MAX_BLOCKS_BITS)})"
     order = ["xxhash64(doc_id)", "doc_id", "virtual_slot"]
-    return sum_before(placed.drop(name), name, "1", order_by=order, block=block, within=["shard"])
+    rows = placed.select("doc_id", "virtual_slot", "shard", F.struct("*").alias("row"))
+    numbered = sum_before(rows, "place", "1", order_by=order, block=block, within=["shard"])
+    return numbered.select(F.col("row").withField(name, F.col("place")).alias("row")).select("row.*")
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:
