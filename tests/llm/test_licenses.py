@@ -66,8 +66,12 @@ def test_an_edited_notice_is_one_span_across_its_diagonals(spark):
     ]
     docs = documents(spark, rows)
     spans = sorted(find_license_spans(docs).drop("template_no").collect())
-    assert [span[:4] for span in spans] == [(1, "mit", 3, 53), (2, "mit", 0, 50), (2, "mit", 50, 100)]
-    assert [span.score for span in spans] == [47 / 50, 1, 1]
+    length = brute_force(0, MIT_NOTICE)[1]
+    assert spans == [
+        (1, "mit", 3, 3 + length, (length - 3) / length),
+        (2, "mit", 0, length, 1),
+        (2, "mit", length, 2 * length, 1),
+    ]
     assert find_license_spans(docs, max_drift=0).where("doc_id = 1").isEmpty()
 
 
