@@ -62,7 +62,7 @@ def bought_together(star: Tables) -> DataFrame:
     support = items.groupBy("item").count()
     lookups = [Lookup(support.toDF(f"item_{n}", f"baskets_{n}"), [f"item_{n}"]) for n in "ab"]
     return (
-        look_up(repeated_pairs(items), lookups, spread_by=["item_a", "item_b"])
+        look_up(repeated_pairs(items), lookups, spread_by=["item_a", "item_b"], costly_rows=True)
         .withColumn("all_baskets", all_baskets)
         .selectExpr(
             "item_a AS product_key_a",

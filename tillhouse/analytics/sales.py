@@ -46,7 +46,7 @@ def category_leaders(star: Tables, count: int = 10) -> DataFrame:
     The category totals are grouped apart, since a window over them would gather each category.
     """
     products = (
-        sales_totals(star["fact_sales"], "product_key")
+        materialize(sales_totals(star["fact_sales"], "product_key"), "product_totals")
         .join(star["dim_product"], "product_key")
         .selectExpr(
             "product_category_name",
@@ -83,7 +83,7 @@ def store_rollup(star: Tables) -> DataFrame:
     ``level`` tells a subtotal from a place whose name is null. The total is aggregated on its
     own, because a rollup of no rows has none.
     """
-    visits = sales_totals(star["fact_sales"], "store_key", "customer_key")
+    visits = materialize(sales_totals(star["fact_sales"], "store_key", "customer_key"), "visits")
     places = star["dim_store"].select("store_key", "store_country", "store_city")
     located = look_up(visits, [Lookup(places, ["store_key"])], spread_by=["customer_key"])
     measures = (
@@ -109,7 +109,7 @@ def seller_ranking(star: Tables) -> DataFrame:
     in_store = star["fact_sales"].dropna(subset=["store_key", "seller_key"])
     sold = sales_totals(in_store, "store_key", "seller_key")
     sellers = materialize(
-        look_up(sold, [Lookup(emails, ["seller_key"])], spread_by=["store_key"])
+        look_up(sold, [Lookup(emails, ["seller_key"])], spread_by=["store_key"], costly_rows=True)
         .where("is_stored")
         .selectExpr("store_key", "seller_key", "seller_email", "sales AS sales_count", REVENUE),
         "store_sellers",

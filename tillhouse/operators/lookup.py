@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import shuffle_partitions
 
 PROBE_FRACTION = 0.05
-# Only so many keys per lookup are split. Any other holds under a thousandth of the rows.
-HOT_KEYS = 1000
+# So many of the commonest keys can be split. Any other is under an eighth of a mean partition.
+HOT_KEYS_PER_PARTITION = 8
 # Pieces fall into partitions at random; it takes this many in each for them to even out.
 PIECES_PER_PARTITION = 64
 
@@ -26,20 +27,25 @@ class Lookup(NamedTuple):
     on: Sequence[str]
 
 
-def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str], costly_rows: bool = False
+) -> DataFrame:
     """Add the columns of each lookup to the rows, null where nothing matches. No row is lost.
 
     A table within the session's broadcast threshold is broadcast. A larger one is joined by
     shuffle. The rows of each hot key, null included, are then cut into pieces by the hash of
     ``spread_by``, and the matching table row is copied to each piece. One probe of the rows finds
     the hot keys of all large lookups; it decides where rows go and never what is returned.
+    ``costly_rows`` are stored before that probe, so that they are not computed twice.
     """
-    large, joined = [], rows
+    small, large = [], []
     for lookup in lookups:
-        if fits_broadcast(lookup.table):
-            joined = joined.join(F.broadcast(lookup.table), list(lookup.on), "left")
-        else:
-            large.append(lookup)
+        (small if fits_broadcast(lookup.table) else large).append(lookup)
+    if large and costly_rows:
+        rows = materialize(rows, "looked_up")
+    joined = rows
+    for lookup in small:
+        joined = joined.join(F.broadcast(lookup.table), list(lookup.on), "left")
     for lookup, hot_keys in zip(large, _hot_keys(rows, large)):
         needed = Lookup(narrowed(lookup.table, rows, lookup.on), lookup.on)
         joined = _salted_join(joined, needed, hot_keys, spread_by)
@@ -79,6 +85,7 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list
     """
     if not lookups:
         return []
+    partitions = shuffle_partitions(rows.sparkSession)
     hashes = ", ".join(_hash(lookup.on) for lookup in lookups)
     commonest = (
         rows.sample(PROBE_FRACTION, seed=0)
@@ -86,9 +93,9 @@ def _hot_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> list[dict[int, list
         .groupBy("lookup_no", "key_hash")
         .agg(F.count("*").alias("seen"))
         .orderBy(F.desc("seen"))
-        .take(HOT_KEYS * len(lookups) + 1)
+        .take(HOT_KEYS_PER_PARTITION * partitions * len(lookups) + 1)
     )
-    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    all_pieces = PIECES_PER_PARTITION * partitions
     hot_keys = [{} for _ in lookups]
     for lookup_no, key_hash, seen in commonest:
         pieces = all_pieces * (seen - 1) // commonest[0].seen
