@@ -1,6 +1,7 @@
 """Learned models beat simple baselines on data that they have not seen."""
 
-from datetime import date
+from datetime import date, timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tests.support.builders import frame
 from tests.support.comparison import connect, schema_of
 from tillhouse.learning.categories import proposed_categories
 from tillhouse.learning.demand import HORIZON, demand_backtest, demand_forecast
-from tillhouse.learning.recommendations import SUGGESTIONS, suggestions
+from tillhouse.learning.recommendations import EVERYONE, SUGGESTIONS, suggestions
 from tillhouse.learning.segments import customer_segments
 from tillhouse.model.star import EXPORTED_TABLES
 from tillhouse.sources.folders import StarFolder
@@ -31,8 +32,7 @@ def odd_star(spark, request) -> dict:
     return read_star(spark, request.getfixturevalue(request.param))
 
 
-def test_categories_are_as_good_as_guessing_from_the_last_word(star):
-    products = star["dim_product"]
+def assert_as_good_as_the_last_word(products, lead: float) -> None:
     rows = products.join(proposed_categories(products), "product_key").toPandas()
     rows["label"] = rows.product_category_name.str.lower()
     rows["noun"] = rows.product_name.str.lower().str.split(" ").str[-1]
@@ -42,7 +42,27 @@ def test_categories_are_as_good_as_guessing_from_the_last_word(star):
 
     assert len(test) >= 500
     assert set(rows.predicted_category) <= set(train.label)
-    assert (test.predicted_category == test.label).mean() >= (baseline == test.label).mean() - 0.01
+    assert (test.predicted_category == test.label).mean() >= (baseline == test.label).mean() + lead
+
+
+def test_categories_beat_guessing_from_the_last_word(star):
+    assert_as_good_as_the_last_word(star["dim_product"], lead=0.1)
+
+
+@pytest.mark.parametrize("categories", [12, 3000])
+def test_noisy_descriptions_do_not_outvote_the_name(spark, no_broadcast, categories):
+    random = Random(categories)
+    products = [
+        {
+            "product_key": key,
+            "product_natural_key": random.randbytes(16).hex(),
+            "product_name": f"style{random.randrange(50)} noun{key % categories}",
+            "product_category_name": f"Kind {key % categories}",
+            "product_description": " ".join(f"w{random.randrange(5000)}" for _ in range(30)),
+        }
+        for key in range(9000)
+    ]
+    assert_as_good_as_the_last_word(frame(spark, products, EXPORTED_TABLES["dim_product"]), -0.01)
 
 
 def test_held_out_labels_do_not_change_any_proposal(star):
@@ -126,6 +146,25 @@ def test_the_backtest_measures_the_forecast_that_would_have_been_made(star):
     assert sorted(demand_forecast(star).collect()) == tested
 
 
+def test_a_fifth_year_of_sales_changes_the_forecast(spark):
+    def forecast(peak_items: int) -> float:
+        sales = [
+            {
+                "sale_key": age,
+                "product_key": 1,
+                "sale_date": date(2025, 1, 1) - timedelta(age),
+                "sale_quantity": peak_items if 0 <= 5 * 364 - age < HORIZON else 10,
+            }
+            for age in range(1, 2000)
+        ]
+        rows = {"fact_sales": sales, "dim_product": [{"product_key": 1, "product_category_name": "A"}]}
+        star = {name: frame(spark, rows[name], EXPORTED_TABLES[name]) for name in rows}
+        return demand_forecast(star).agg(F.avg("forecast_items")).first()[0]
+
+    assert forecast(10) == pytest.approx(10)
+    assert forecast(50) > 13
+
+
 def test_forecasts_of_odd_sales_are_finite_and_not_negative(odd_star):
     assert all(0 <= row.forecast_items < np.inf for row in demand_backtest(odd_star).collect())
 
@@ -157,7 +196,7 @@ def test_suggestions_are_stored_products_that_the_customer_lacks(odd_star):
     for customer in {row.customer_key for row in rows}:
         own = [row for row in rows if row.customer_key == customer]
         assert [row.position for row in own] == [1, 2, 3][: len(own)]
-        assert [row.buyers for row in own] == sorted((row.buyers for row in own), reverse=True)
+        assert own == sorted(own, key=lambda row: (row.audience == EVERYONE, -row.buyers))
         assert len({row.product_key for row in own} & stored) == len(own)
         assert not {(customer, row.product_key) for row in own} & bought
 
@@ -177,6 +216,22 @@ def test_only_the_latest_price_of_a_product_is_suggested_and_not_to_its_buyers(s
     assert sorted(suggested.collect()) == [(10, 3, 1), (20, 3, 1), (30, 1, 2)]
 
 
+def test_a_lone_owner_gets_suggestions_and_a_return_is_no_purchase(spark):
+    columns = ("customer_key", "pet_key", "product_key", "sale_quantity")
+    sales = [(1, 1, 1, 1), *((2, 2, key, 1) for key in range(1, 21)), (3, 2, 0, -1)]
+    rows = {
+        "dim_product": [{"product_key": key} for key in range(21)],
+        "dim_pet": [{"pet_key": 1, "pet_type_name": "Ferret"}, {"pet_key": 2, "pet_type_name": "Cat"}],
+        "fact_sales": [dict(zip(columns, each), sale_key=no) for no, each in enumerate(sales)],
+    }
+    star = {name: frame(spark, rows[name], EXPORTED_TABLES[name]) for name in rows}
+    suggested = sorted(suggestions(star).collect())
+    assert [row.audience for row in suggested] == [EVERYONE] * 10 + ["cat"] * 10
+    for own, unbought in [(suggested[:10], range(2, 21)), (suggested[10:], range(1, 21))]:
+        assert len({row.product_key for row in own} & set(unbought)) == 10
+    assert 0 not in {row.product_key for row in suggestions(star, count=30).collect()}
+
+
 def test_schemas_do_not_depend_on_the_data(odd_star):
     assert schema_of(proposed_categories(odd_star["dim_product"])) == (
         "product_key bigint, role string, predicted_category string"

@@ -1,27 +1,49 @@
-"""Propose a category for products that lack one, from their name, description and price."""
+"""Propose a category for products that lack one, from their name, description and price.
+
+Every clue, such as a word of the description, votes for the category that it most often goes with,
+as strongly as it raises that category's share. The votes are a table that is joined to the clues,
+so neither the vocabulary nor the categories are limited, and no model has to fit one machine.
+"""
+
+from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import Lookup, look_up
+from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folders import StarFolder
 
+Weighting = tuple[float, ...]
+
 # Natural keys are hashes, so these first digits hold out 3/16 of the labelled products.
 TEST_KEY_DIGITS = ("0", "1", "2")
+IS_TRIAL = "pmod(xxhash64(product_key), 4) = 0"
 
-MAX_FEATURES = 1 << 15
-# The model has a weight per category and feature and goes to every task, so features give way.
-MAX_WEIGHTS = 1 << 22
-SMOOTHING = 0.05
+# The kinds of clue, and the weightings of them that are tried. The first is the plain rule that the
+# name's last word decides; it also wins ties.
+FIELDS = ("noun", "name", "description", "price")
+WEIGHTINGS = (
+    (1, 0, 0, 0),
+    (1, 0, 0, 1),
+    (1, 0.25, 0.06, 0.25),
+    (1, 0.25, 0.25, 0.25),
+    (1, 1, 0, 1),
+    (1, 0, 1, 1),
+    (1, 1, 1, 1),
+)
+# A clue's shares are drawn towards the overall ones with the weight of this many products.
+PRIOR_PRODUCTS = 3
+WEAKEST_VOTE = 1e-6
 PRICE_BANDS_PER_DOUBLING = 2
 
 
 def proposed_categories(products: DataFrame) -> DataFrame:
-    """Each product's ``role`` and the lower-case category that a naive Bayes model gives it.
+    """Each product's ``role`` and the lower-case category that its clues vote for.
 
-    The model learns from the 'train' products only, so the 'test' products measure how far the
-    proposals for the 'unlabelled' ones can be trusted.
+    Votes and weights are learned from the 'train' products only, so the 'test' products measure how
+    far the proposals for the 'unlabelled' ones can be trusted. A product without any known clue
+    gets the commonest category. Ties go to the smaller name.
     """
     examples = products.selectExpr(
         "product_key",
@@ -31,18 +53,13 @@ def proposed_categories(products: DataFrame) -> DataFrame:
                  ELSE 'train' END AS role""",
         f"{_clues()} AS clues",
     )
+    examples = materialize(examples, "examples")
     train = examples.where("role = 'train'")
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(train)
-    labels = indexer.labels
-    if not labels:
-        return examples.selectExpr("product_key", "role", "string(NULL) AS predicted_category")
-
-    features = max(1, min(MAX_FEATURES, MAX_WEIGHTS // len(labels)))
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=features, binary=True)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(indexer.transform(train)))
-    predicted = F.lit(labels)[F.col("prediction").cast("int")]
-    return model.transform(hashing.transform(examples)).select(
-        "product_key", "role", predicted.alias("predicted_category")
+    commonest = train.groupBy("category").count().orderBy(F.desc("count"), "category").first()
+    fallback = F.lit(commonest and commonest.category).cast("string")
+    elected = _elected(examples, _votes(train), [_best_weighting(train)])
+    return examples.join(elected, "product_key", "left").select(
+        "product_key", "role", F.coalesce("elected_0", fallback).alias("predicted_category")
     )
 
 
@@ -51,14 +68,68 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposed_categories(StarFolder(spark, data_dir)["dim_product"])
 
 
+def _best_weighting(train: DataFrame) -> Weighting:
+    """The weighting that is right most often on a quarter of the products, learning on the rest."""
+    trial = train.where(IS_TRIAL)
+    elected = _elected(trial, _votes(train.where(f"NOT {IS_TRIAL}")), WEIGHTINGS)
+    hits = (f"count_if(elected_{no} = category)" for no in range(len(WEIGHTINGS)))
+    right = trial.join(elected, "product_key").selectExpr(*hits).first()
+    return WEIGHTINGS[right.index(max(right))]
+
+
+def _votes(labelled: DataFrame) -> DataFrame:
+    """Per clue, its commonest category as ``candidate``, and the log of its lift as ``strength``."""
+    all_products = labelled.select(F.count("*")).scalar()
+    shares = labelled.groupBy(F.col("category").alias("candidate")).count()
+    shares = shares.select("candidate", (F.col("count") / all_products).alias("share"))
+    favourites = (
+        labelled.select("category", F.inline("clues"))
+        .groupBy("field", "token", "category")
+        .count()
+        .groupBy("field", "token")
+        .agg(
+            F.expr("min_by(category, struct(-count, category)) AS candidate"),
+            F.expr("max(count) AS agreeing"),
+            F.expr("sum(count) AS seen"),
+        )
+    )
+    lift = f"(agreeing / share + {PRIOR_PRODUCTS}) / (seen + {PRIOR_PRODUCTS})"
+    strength = f"CAST(greatest(ln({lift}), {WEAKEST_VOTE}) AS decimal(8,6)) AS strength"
+    votes = look_up(favourites, [Lookup(shares, ["candidate"])], ["token"], costly_rows=True)
+    return materialize(votes.selectExpr("field", "token", "candidate", strength), "votes")
+
+
+def _elected(products: DataFrame, votes: DataFrame, weightings: Sequence[Weighting]) -> DataFrame:
+    """Per product, ``elected_<n>``: the winner under each weighting, null without a vote."""
+
+    def winner(weights: Weighting) -> str:
+        score = " + ".join(f"{weight} * {field}" for weight, field in zip(weights, FIELDS))
+        return f"min_by(candidate, struct(-({score}), candidate)) FILTER (WHERE {score} > 0)"
+
+    clues = products.select("product_key", F.inline("clues"))
+    return (
+        look_up(clues, [Lookup(votes, ["field", "token"])], spread_by=["product_key"])
+        .groupBy("product_key", "candidate")
+        .agg(*(F.expr(f"sum(if(field = '{field}', strength, 0)) AS {field}") for field in FIELDS))
+        .groupBy("product_key")
+        .agg(*(F.expr(f"{winner(each)} AS elected_{no}") for no, each in enumerate(weightings)))
+    )
+
+
 def _clues() -> str:
-    """SQL for a product's words, the last word of its name, and its price band."""
+    """SQL for a product's distinct clues, each a ``field`` and a ``token``."""
 
     def words(column: str) -> str:
         return rf"regexp_extract_all(lower(coalesce({column}, '')), r'[\p{{L}}\p{{N}}]+', 0)"
 
-    return f"""array_compact(concat(
-        transform({words("product_name")}, word -> 'name:' || word),
-        {words("product_description")},
-        array('noun:' || lower(substring_index(product_name, ' ', -1)),
-              'price:' || floor({PRICE_BANDS_PER_DOUBLING} * log2(product_price)))))"""
+    tokens = {
+        "noun": "array(lower(substring_index(product_name, ' ', -1)))",
+        "name": words("product_name"),
+        "description": words("product_description"),
+        "price": f"array(string(floor({PRICE_BANDS_PER_DOUBLING} * log2(product_price))))",
+    }
+    clues = (
+        f"transform(array_compact({tokens[field]}), token -> struct('{field}' AS field, token))"
+        for field in FIELDS
+    )
+    return f"array_distinct(concat({', '.join(clues)}))"

@@ -18,8 +18,8 @@ HORIZON = 4 * WEEK
 LEVEL_DAYS = 13 * WEEK
 # A year of whole weeks, so that weekdays line up with those of earlier years.
 YEAR = 52 * WEEK
-YEARS_BACK = 3
-HISTORY_DAYS = YEARS_BACK * YEAR + LEVEL_DAYS
+# Each year counts this much of the year after it.
+YEAR_WEIGHT = 0.8
 # Every factor is pulled towards 1 with the weight of this many items.
 PRIOR_ITEMS = 50.0
 
@@ -37,19 +37,20 @@ def demand_backtest(star: Tables) -> DataFrame:
 def day_factors(history: np.ndarray) -> np.ndarray:
     """How each day of the horizon compares with the recent level.
 
-    ``history`` holds the items of each of the :data:`HISTORY_DAYS` days before the horizon. The
-    season is how the same weeks rose over their own recent level in earlier years, which
-    cancels growth. A year counts only if selling had begun by the start of its level window.
+    ``history`` holds the items of every day before the horizon, for a year at least. The season is
+    how the same weeks rose over their own recent level in all earlier years, which cancels growth.
+    A year counts only if selling had begun by the start of its level window.
     """
     by_weekday = history[-YEAR:].reshape(-1, WEEK).sum(axis=0)
     weekday = (by_weekday + PRIOR_ITEMS) / (by_weekday.mean() + PRIOR_ITEMS)
 
     sold, expected = np.zeros(HORIZON // WEEK), 0.0
-    for start in range(len(history) - YEAR, LEVEL_DAYS - 1, -YEAR):
+    for age, start in enumerate(range(len(history) - YEAR, LEVEL_DAYS - 1, -YEAR)):
         level_window = history[start - LEVEL_DAYS : start]
         if level_window[:WEEK].any():
-            sold += history[start : start + HORIZON].reshape(-1, WEEK).sum(axis=1)
-            expected += level_window.mean() * WEEK
+            weight = YEAR_WEIGHT**age
+            sold += weight * history[start : start + HORIZON].reshape(-1, WEEK).sum(axis=1)
+            expected += weight * level_window.mean() * WEEK
     season = (sold + PRIOR_ITEMS) / (expected + PRIOR_ITEMS)
     return np.outer(season, weekday).ravel()
 
@@ -96,9 +97,9 @@ def _daily_items(star: Tables) -> DataFrame:
 
 
 def _total_history(days: DataFrame) -> np.ndarray:
-    """Items per day over all categories, oldest first: a fixed number of values."""
-    history = np.zeros(HISTORY_DAYS)
-    totals = days.where(F.col("day").between(-HISTORY_DAYS, -1)).groupBy("day").sum("items")
-    for day, items in totals.collect():
+    """Items per calendar day over all categories, from the first sale on and oldest first."""
+    totals = dict(days.where("day < 0").groupBy("day").sum("items").collect())
+    history = np.zeros(max(YEAR, -min(totals, default=0)))
+    for day, items in totals.items():
         history[day] = max(items, 0)
     return history

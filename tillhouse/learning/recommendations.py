@@ -21,6 +21,7 @@ from tillhouse.sources.folders import StarFolder
 SUGGESTIONS = 10
 # The audience of customers whose pet is unknown. Its list is ranked over all customers.
 EVERYONE = "(any pet)"
+BOTH_AUDIENCES = f"explode(array_distinct(array(audience, '{EVERYONE}'))) AS audience"
 
 PLACES_PER_PAGE = 1024
 # Below this many buyers so many products tie that each count is split into further blocks.
@@ -32,13 +33,16 @@ def suggestions(star: Tables, count: int = SUGGESTIONS) -> DataFrame:
     """The best products per customer among those that they have not bought in any version.
 
     ``audience`` is the customer's most frequent type of pet, and ``buyers`` the number of its
-    customers who bought the product. They get fewer than ``count`` only if that list runs out.
+    customers who bought the product. If that list runs out, the list of all customers fills up.
+    A return is no purchase, but what a customer has returned is not suggested to them.
     """
     purchases = materialize(_purchases(star), "purchases")
     customers = materialize(_audiences(purchases), "audiences")
-    bought = purchases.select("customer_key", "product_key").dropna().distinct()
+    known = purchases.select("customer_key", "product_key").dropna().distinct()
+    bought = purchases.where("is_bought").select("customer_key", "product_key").dropna().distinct()
     ranked = materialize(_ranked_products(bought, customers), "best_sellers")
-    position = "row_number() OVER (PARTITION BY customer_key ORDER BY place)"
+    listing = f"struct(audience = '{EVERYONE}' AS fills_up, place, audience, buyers)"
+    position = "row_number() OVER (PARTITION BY customer_key ORDER BY listing) AS position"
     return (
         look_up(
             _places_to_try(customers, count),
@@ -46,8 +50,10 @@ def suggestions(star: Tables, count: int = SUGGESTIONS) -> DataFrame:
             spread_by=["customer_key"],
         )
         .where("product_key IS NOT NULL")
-        .join(bought, ["customer_key", "product_key"], "left_anti")
-        .selectExpr("customer_key", f"{position} AS position", "product_key", "audience", "buyers")
+        .join(known, ["customer_key", "product_key"], "left_anti")
+        .groupBy("customer_key", "product_key")
+        .agg(F.expr(f"min({listing}) AS listing"))
+        .selectExpr("customer_key", position, "product_key", "listing.audience", "listing.buyers")
         .where(F.col("position") <= count)
     )
 
@@ -74,13 +80,14 @@ def _current_versions(star: Tables) -> DataFrame:
 
 
 def _purchases(star: Tables) -> DataFrame:
-    """Who bought which current product for what type of pet; either may be unknown."""
+    """Who bought or returned which current product for what type of pet; either may be unknown."""
+    is_bought = "(sale_quantity IS NULL OR sale_quantity > 0) AS is_bought"
     pets = star["dim_pet"].selectExpr("pet_key", "lower(pet_type_name) AS pet_type")
     versions = materialize(_current_versions(star), "product_versions")
     lookups = [Lookup(pets, ["pet_key"]), Lookup(versions, ["product_key"])]
     return (
         look_up(star["fact_sales"].dropna(subset=["customer_key"]), lookups, ["sale_key"])
-        .selectExpr("customer_key", "current_key AS product_key", "pet_type")
+        .selectExpr("customer_key", "current_key AS product_key", "pet_type", is_bought)
         .distinct()
     )
 
@@ -104,10 +111,7 @@ def _ranked_products(bought: DataFrame, customers: DataFrame) -> DataFrame:
     audiences = Lookup(customers.select("customer_key", "audience"), ["customer_key"])
     listed = (
         look_up(bought, [audiences], spread_by=["product_key"])
-        .select(
-            "product_key",
-            F.expr(f"explode(array_distinct(array(audience, '{EVERYONE}'))) AS audience"),
-        )
+        .selectExpr("product_key", BOTH_AUDIENCES)
         .groupBy("audience", "product_key")
         .agg(F.count("*").alias("buyers"))
     )
@@ -120,12 +124,12 @@ def _ranked_products(bought: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _places_to_try(customers: DataFrame, count: int) -> DataFrame:
-    """Enough places that ``count`` are left even if the customer has bought all the others.
+    """Enough places of both lists that ``count`` are left if the customer has all the others.
 
     They are dealt out in pages, so the customer with the longest history is not one task's work.
     """
     last_place = f"purchases + {count - 1}"
-    pages = customers.selectExpr(
+    pages = customers.selectExpr("customer_key", "purchases", BOTH_AUDIENCES).selectExpr(
         "*", f"explode(sequence(0L, {last_place}, {PLACES_PER_PAGE}L)) AS page"
     )
     return pages.repartition("customer_key", "page").selectExpr(
