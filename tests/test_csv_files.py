@@ -1,12 +1,16 @@
 """Reading CSV files, against a character-by-character reader. The damage is made up for it."""
 
+import gzip
 import logging
 from random import Random
 
+import pytest
+
 from tests.support.builders import HEADER, csv_record, csv_text, file_lines, frame, sale, settings
 from tillhouse.model.landing import CSV_LINES, ROW_ID, TEXT_COLUMNS
-from tillhouse.plans.landing import audit_delivery, land_delivery
+from tillhouse.plans.landing import audit_delivery, land_delivery, log_passed_over_files
 from tillhouse.sources.csv_files import LINES_PER_BLOCK_BITS, numbered_lines, read_text
+from tillhouse.streaming.csv_ingest import start_csv_ingest
 
 
 def read_by_character(text: str) -> list[list[str | None]]:
@@ -109,3 +113,26 @@ def test_a_load_replaces_the_earlier_one(spark, warehouse):
         files = {1: csv_text(sale(0, id=name))}
         land_delivery(warehouse, frame(spark, file_lines(files), CSV_LINES))
     assert landed(warehouse, ROW_ID, "id") == [(1, "new")]
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_every_file_is_loaded_or_reported(spark, warehouse, tmp_path, caplog, as_stream):
+    sound, inbox = csv_text(sale(0), sale(0), sale(0)).encode(), tmp_path / "in box"
+    files = {"a.Csv": sound, "b.CSV.gz": gzip.compress(sound), "c.csv": b'"' + sound}
+    inbox.mkdir()
+    for name, content in {**files, "d (1).csv": b"", "e.txt": sound}.items():
+        (inbox / name).write_bytes(content)
+    if as_stream:
+        start_csv_ingest(str(inbox), warehouse, str(tmp_path / "checkpoint")).awaitTermination()
+    else:
+        log_passed_over_files(spark, str(inbox))
+        with numbered_lines(read_text(spark.read, str(inbox))) as lines:
+            land_delivery(warehouse, lines)
+
+    assert landed(warehouse, "file_no") == [(1,)] * 3 + [(2,)] * 3
+    warnings = [record.getMessage().rpartition("/")[2] for record in caplog.records]
+    assert [warning.partition(":")[0] for warning in warnings[:2]] == ["d (1).csv", "e.txt"]
+    assert warnings[2:] == [
+        "c.csv (empty): the header leaves a quote open",
+        "1 files were rejected; file_audit lists them",
+    ]

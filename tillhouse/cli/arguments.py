@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.tables import Tables
+from tillhouse.plans.landing import log_passed_over_files
 from tillhouse.sources.csv_files import numbered_lines, read_text
 from tillhouse.sources.database import Database
 from tillhouse.sources.folders import StarFolder
@@ -25,6 +26,7 @@ class Argument(NamedTuple):
 
 def _csv_lines(spark: SparkSession, folder: str) -> AbstractContextManager[DataFrame]:
     """A folder without files is a mistake, not a reason to empty the landing table."""
+    log_passed_over_files(spark, folder)
     text = read_text(spark.read, folder)
     if text.isEmpty():
         raise FileNotFoundError(f"{folder} holds no CSV files")
@@ -45,8 +47,10 @@ def _warehouse(spark: SparkSession, text: str) -> Warehouse:
 
 
 def _star(spark: SparkSession, text: str) -> Tables:
-    if "/" in text:
-        return StarFolder(spark, text)
+    return StarFolder(spark, text) if "/" in text else _existing_warehouse(spark, text)
+
+
+def _existing_warehouse(spark: SparkSession, text: str) -> Warehouse:
     if not spark.catalog.databaseExists(text):
         raise LookupError(f"There is no database {text}")
     return Warehouse(spark, text)
@@ -69,6 +73,7 @@ ARGUMENTS = {
     "raw": Argument(f"the landing table: {_TABLE}", _rows),
     "delivery": Argument(f"later landing rows: {_TABLE}", _rows),
     "star": Argument("the star: a catalog database, or a folder of wh_*.parquet", _star),
+    "published": Argument("the catalog database that holds the marts", _existing_warehouse),
     "products": Argument(f"the star's product dimension: {_TABLE}", _rows),
     "warehouse": Argument(f"the warehouse: {_TARGET}", _warehouse),
     "reports": Argument(f"where reports go: {_TARGET}", _warehouse),

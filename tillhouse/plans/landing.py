@@ -8,14 +8,19 @@ from tillhouse.model.landing import LANDED_FILES
 from tillhouse.model.tables import Table
 from tillhouse.runtime.concurrency import map_concurrently
 from tillhouse.runtime.scratch import staged
-from tillhouse.sources.csv_files import audit_files, bad_lines, landing_rows, mark_records
+from tillhouse.sources.csv_files import (
+    CSV_FILES,
+    audit_files,
+    bad_lines,
+    landing_rows,
+    mark_records,
+    passed_over_files,
+)
 from tillhouse.sources.folders import read_csv_lines
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-LOGGED_FILES = 1000
-
 FILE_AUDIT = Table(
     "file_audit",
     {
@@ -27,6 +32,8 @@ FILE_AUDIT = Table(
         "status": "string",
     },
 )
+# The audit as a load writes it, with the reason why a file did not load.
+LOAD_AUDIT = Table(FILE_AUDIT.name, {**FILE_AUDIT.columns, "rejection": "string"})
 QUARANTINE = Table(
     "quarantined_lines",
     {
@@ -53,25 +60,29 @@ def audit_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
 def land_delivery(warehouse: Warehouse, lines: DataFrame) -> int:
     """Replace the landing table by the records of the sound files, and count them.
 
-    A file with a bad record loads nothing; ``file_audit`` and the log say why.
+    A file with a bad record or an open quote loads nothing; ``file_audit`` and the log say why.
     """
     with staged(mark_records(lines), "records") as marked:
-        warehouse.replace(FILE_AUDIT, audit_files(marked))
-        audit = warehouse[FILE_AUDIT.name]
+        warehouse.replace(LOAD_AUDIT, audit_files(marked))
+        audit = warehouse[LOAD_AUDIT.name]
         log_rejected_files(audit)
         return warehouse.replace(LANDED_FILES, landing_rows(marked, audit))
 
 
 def log_rejected_files(audit: DataFrame) -> None:
-    """Warn of the files that do not load. If they are very many, only the audit names them all."""
-    rejected = audit.where("bad_records > 0").orderBy("file_no").take(LOGGED_FILES + 1)
-    for file in rejected[:LOGGED_FILES]:
-        log.warning(
-            "Rejected %s (%s): %d bad records, the first on line %d",
-            file.file_name, file.status, file.bad_records, file.first_bad_line,
-        )
-    if len(rejected) > LOGGED_FILES:
-        log.warning("More files were rejected; %s lists every one", FILE_AUDIT.name)
+    """Warn of every file that does not load, and of how many they are."""
+    rejected = 0
+    for file in audit.where("rejection IS NOT NULL").toLocalIterator(prefetchPartitions=True):
+        log.warning("Rejected %s (%s): %s", file.file_name, file.status, file.rejection)
+        rejected += 1
+    if rejected:
+        log.warning("%d files were rejected; %s lists them", rejected, LOAD_AUDIT.name)
+
+
+def log_passed_over_files(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> None:
+    """Warn of every file in the folder that a load will not even audit."""
+    for name in passed_over_files(spark, folder, pattern):
+        log.warning("Passed over %s: it is empty or not named like %s", name, pattern)
 
 
 def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

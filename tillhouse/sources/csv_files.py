@@ -10,17 +10,18 @@ a doubled quote inside quoting is one quote, and backslashes are ordinary.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.model.landing import LANDED_FILES, ROW_ID, TEXT_COLUMNS
 from tillhouse.operators.lookup import Lookup, look_up
-from tillhouse.operators.numbering import sum_before_id
+from tillhouse.operators.numbering import number_by_id, sum_before_id
 from tillhouse.runtime.scratch import staged
 
-CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
+CSV_FILES = "*.[cC][sS][vV]{,.gz,.bz2}"
 LINES_PER_BLOCK_BITS = 12
 
 SEPARATOR = ","
@@ -49,6 +50,19 @@ def read_text(
     )
 
 
+def passed_over_files(spark: SparkSession, folder: str, pattern: str = CSV_FILES) -> list[str]:
+    """The folder's files that :func:`read_text` gives no line of: misnamed or without a byte.
+
+    This compares two listings like the one that Spark plans a scan from, and opens no file.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = {urlsplit(path).path: path for path in files.load(folder).inputFiles()}
+    read = files.load(folder, pathGlobFilter=pattern).where("length > 0")
+    for (path,) in read.select("_metadata.file_path").toLocalIterator(prefetchPartitions=True):
+        listed.pop(urlsplit(path).path, None)
+    return sorted(map(unquote, listed.values()))
+
+
 @contextmanager
 def numbered_lines(text: DataFrame, after_file: int = 0) -> Iterator[DataFrame]:
     """Give :func:`read_text`'s lines their ``file_no``, ``file_name`` and ``line_no``.
@@ -56,20 +70,15 @@ def numbered_lines(text: DataFrame, after_file: int = 0) -> Iterator[DataFrame]:
     Files load in name order, with "x (2).csv" after "x.csv" and before "x (10).csv". The order
     of lines exists only while they are scanned, so it is stored before anything relies on it.
     """
-    with staged(text.withColumn("position", F.monotonically_increasing_id()), "text") as lines:
-        # One row per file split: no more than the listing that Spark plans the scan from.
+    with (
+        staged(text.withColumn("position", F.monotonically_increasing_id()), "text") as lines,
+        staged(_files_in_order(lines), "files") as files,
+    ):
         splits = (
-            lines.groupBy("path", "split_start")
-            .agg(F.expr("min(position) AS first_position"), F.expr("count(*) AS line_count"))
-            .withColumn("file_name", F.expr("url_decode(replace(path, '+', '%2B'))"))
+            number_by_id(files, "file_no", "place", after=after_file)
+            .select("path", "file_name", "file_no", F.inline("splits"))
             .selectExpr(
-                "path",
-                "split_start",
-                "file_name",
-                f"""{after_file}L + dense_rank() OVER (ORDER BY
-                    regexp_replace(file_name, r'{COPY_NUMBER}', ''),
-                    try_cast(regexp_extract(file_name, r'{COPY_NUMBER}') AS bigint),
-                    file_name) AS file_no""",
+                "*",
                 """sum(line_count) OVER (PARTITION BY path ORDER BY split_start)
                     - line_count - first_position + 1 AS shift""",
             )
@@ -122,14 +131,20 @@ def mark_records(lines: DataFrame) -> DataFrame:
 
 
 def audit_files(marked: DataFrame) -> DataFrame:
-    """One row per file: its data records, the bad ones among them, and a status."""
+    """One row per file: its data records, the bad ones among them, and a status.
+
+    These leave the header unjudged. ``rejection`` says why the file cannot load, if it cannot: a
+    quote that the header leaves open swallows every record, and rejects the file too.
+    """
     counts = (
         _records(marked)
+        .withColumn("is_bad", F.expr("record_no > 0 AND problem IS NOT NULL"))
         .groupBy("file_no")
         .agg(
-            F.expr("count(*) AS data_records"),
-            F.expr("count(problem) AS bad_records"),
-            F.expr("min(if(problem IS NULL, NULL, first_line)) AS first_bad_line"),
+            F.expr("count_if(record_no > 0) AS data_records"),
+            F.expr("count_if(is_bad) AS bad_records"),
+            F.expr("min(if(is_bad, first_line, NULL)) AS first_bad_line"),
+            F.expr("bool_or(problem = 'open quote') AS ends_quoted"),
         )
     )
     return (
@@ -138,13 +153,16 @@ def audit_files(marked: DataFrame) -> DataFrame:
         .selectExpr(
             "file_no",
             "file_name",
-            "coalesce(data_records, 0) AS data_records",
-            "coalesce(bad_records, 0) AS bad_records",
+            "data_records",
+            "bad_records",
             "first_bad_line",
             f"""CASE WHEN line_text RLIKE r'{WEB_PAGE_START}' THEN 'html'
                      WHEN bad_records > 0 THEN 'malformed'
-                     WHEN data_records IS NULL THEN 'empty'
+                     WHEN data_records = 0 THEN 'empty'
                      ELSE 'ok' END AS status""",
+            """CASE WHEN bad_records > 0
+                    THEN concat(bad_records, ' bad records, the first on line ', first_bad_line)
+                    WHEN ends_quoted THEN 'the header leaves a quote open' END AS rejection""",
         )
     )
 
@@ -154,7 +172,7 @@ def bad_lines(marked: DataFrame) -> DataFrame:
 
     They are not glued together: after a stray quote, one record can be the rest of the file.
     """
-    bad = _records(marked).where("problem IS NOT NULL")
+    bad = _records(marked).where("record_no > 0 AND problem IS NOT NULL")
     return (
         look_up(marked, [Lookup(bad, ["file_no", "record_no"])], spread_by=["line_no"])
         .where("problem IS NOT NULL")
@@ -163,11 +181,12 @@ def bad_lines(marked: DataFrame) -> DataFrame:
 
 
 def landing_rows(marked: DataFrame, audit: DataFrame, after_row: int = 0) -> DataFrame:
-    """The records of all files without a bad one, numbered on by file and position.
+    """The records of all files that are not rejected, numbered on by file and position.
 
     Values are not trimmed. An empty field is null, unless it is quoted.
     """
-    files = sum_before_id(audit.where("bad_records = 0"), "rows_before", "data_records", "file_no")
+    accepted = audit.where("rejection IS NULL")
+    files = sum_before_id(accepted, "rows_before", "data_records", "file_no")
     starts = Lookup(files.select("file_no", "rows_before"), ["file_no"])
     lines = (
         look_up(marked.where("record_no > 0"), [starts], spread_by=["line_no"])
@@ -197,17 +216,30 @@ def landing_rows(marked: DataFrame, audit: DataFrame, after_row: int = 0) -> Dat
     )
 
 
-def _records(marked: DataFrame) -> DataFrame:
-    """One row per data record, checked from counts alone."""
+def _files_in_order(lines: DataFrame) -> DataFrame:
+    """One row per file with its ``splits``, and a ``place`` that rises, with gaps, in load order."""
     return (
-        marked.where("record_no > 0")
-        .groupBy("file_no", "record_no")
-        .agg(
-            F.expr("min(line_no) AS first_line"),
-            F.expr(f"""CASE WHEN sum(flips) % 2 = 1 THEN 'open quote'
-                            WHEN sum(separators) + 1 <> {len(TEXT_COLUMNS)} THEN 'field count'
-                       END AS problem"""),
+        lines.groupBy("path", "split_start")
+        .agg(F.expr("min(position) AS first_position"), F.expr("count(*) AS line_count"))
+        .groupBy("path")
+        .agg(F.expr("collect_list(struct(split_start, first_position, line_count)) AS splits"))
+        .withColumn("file_name", F.expr("url_decode(replace(path, '+', '%2B'))"))
+        .orderBy(
+            F.expr(f"regexp_replace(file_name, r'{COPY_NUMBER}', '')"),
+            F.expr(f"try_cast(regexp_extract(file_name, r'{COPY_NUMBER}') AS bigint)"),
+            "file_name",
         )
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+
+
+def _records(marked: DataFrame) -> DataFrame:
+    """One row per record, checked from counts alone."""
+    return marked.groupBy("file_no", "record_no").agg(
+        F.expr("min(line_no) AS first_line"),
+        F.expr(f"""CASE WHEN sum(flips) % 2 = 1 THEN 'open quote'
+                        WHEN sum(separators) + 1 <> {len(TEXT_COLUMNS)} THEN 'field count'
+                   END AS problem"""),
     )
 
 

@@ -10,7 +10,7 @@ from tillhouse.functions.measures import MONEY, money_total
 from tillhouse.functions.parsing import to_decimal
 from tillhouse.model.landing import LANDED_FILES
 from tillhouse.model.tables import Table, Tables
-from tillhouse.plans.landing import FILE_AUDIT, log_rejected_files
+from tillhouse.plans.landing import LOAD_AUDIT, log_passed_over_files, log_rejected_files
 from tillhouse.runtime.scratch import staged
 from tillhouse.sources.csv_files import (
     CSV_FILES,
@@ -31,7 +31,7 @@ def _per_batch(table: Table) -> Table:
 
 
 STREAMED_LANDING = _per_batch(LANDED_FILES)
-STREAMED_AUDIT = _per_batch(FILE_AUDIT)
+STREAMED_AUDIT = _per_batch(LOAD_AUDIT)
 
 
 def land_batch(warehouse: Warehouse, text: DataFrame, batch_id: int) -> None:
@@ -42,7 +42,7 @@ def land_batch(warehouse: Warehouse, text: DataFrame, batch_id: int) -> None:
     """
     earlier = warehouse[STREAMED_AUDIT.name].where(F.col("batch_id") < batch_id)
     files, rows = earlier.selectExpr(
-        "count(*)", "coalesce(sum(if(bad_records = 0, data_records, 0)), 0)"
+        "count(*)", "coalesce(sum(if(rejection IS NULL, data_records, 0)), 0)"
     ).first()
     with numbered_lines(text, files) as lines, staged(mark_records(lines), "records") as marked:
         warehouse.replace_partition(STREAMED_AUDIT, batch_id, audit_files(marked))
@@ -62,8 +62,9 @@ def start_csv_ingest(
     """Append arriving files to ``raw_sales`` and list each in ``file_audit``.
 
     A file must appear whole, by a move or an atomic upload. It is known by its path, so the same
-    content under another name lands again.
+    content under another name lands again. Misnamed and empty files are logged at each start.
     """
+    log_passed_over_files(warehouse.spark, folder, pattern)
     warehouse.create(STREAMED_LANDING, STREAMED_AUDIT)
     reader = warehouse.spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
     return start(
