@@ -3,24 +3,30 @@
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tillhouse.analytics import sales
 from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.star import STAR
 from tillhouse.plans import leaders, revenue, staging, star
 from tillhouse.plans.facts import keyed_sales
-from tillhouse.plans.marts import MARTS
+from tillhouse.plans.marts import MARTS, publish_marts
 from tillhouse.quality import star as star_quality
+from tillhouse.runtime import scratch
 from tillhouse.sources.folders import StarFolder, read_landing
 
 
 @pytest.fixture
-def plan(capsys, no_broadcast):
-    def explain(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
+def plan(capsys, no_broadcast, monkeypatch):
+    """The plan of the rows, after those of all that was stored or probed on the way to them."""
+    write, take = scratch._write_and_read, DataFrame.take
 
-    return explain
+    def explained(action):
+        return lambda rows, *more: rows.explain("formatted") or action(rows, *more)
+
+    monkeypatch.setattr(scratch, "_write_and_read", explained(write))
+    monkeypatch.setattr(DataFrame, "take", explained(take))
+    return explained(lambda _: capsys.readouterr().out)
 
 
 def scanned_columns(plan: str) -> list[set[str]]:
@@ -68,10 +74,23 @@ def test_marts_total_the_fact_before_they_shuffle_it(spark, sample_dir, plan, ma
     text = plan(mart.rows(StarFolder(spark, sample_dir)))
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python", text)
     up_to_shuffles = re.findall(r"wh_fact_sales.*?\) Exchange", text, re.DOTALL)
-    assert up_to_shuffles
+    assert len(up_to_shuffles) == text.count("wh_fact_sales") == 1
     assert all("partial_sum" in steps for steps in up_to_shuffles)
 
 
+@pytest.mark.parametrize(
+    "report", [sales.category_leaders, sales.store_rollup, sales.seller_ranking, leaders.leading_stores]
+)
+def test_reports_read_the_fact_once(spark, sample_dir, plan, report):
+    assert plan(report(StarFolder(spark, sample_dir))).count("wh_fact_sales") == 1
+
+
+def test_published_leader_boards_read_only_the_marts(spark, awkward_dir, warehouse):
+    publish_marts(StarFolder(spark, awkward_dir), warehouse)
+    folders = {file.split("/")[-2] for file in leaders.published_boards(warehouse).inputFiles()}
+    assert folders == {board.mart.table.name for board in leaders.BOARDS.values()}
+
+
 def test_leaders_are_picked_in_each_task_before_they_meet(spark, sample_dir, plan):
     assert "TakeOrderedAndProject" in plan(leaders.top_ten_customers(spark, sample_dir))
     assert "10, Partial" in plan(sales.top_products_per_category(spark, sample_dir))

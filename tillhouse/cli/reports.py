@@ -25,6 +25,7 @@ REPORTS = {
     "top-stores": leaders.leading_stores,
     "top-suppliers": leaders.leading_suppliers,
     "top-rated": leaders.best_rated_products,
+    "leader-boards": leaders.published_boards,
     "monthly-trend": sales.monthly_trend,
     "category-leaders": sales.category_leaders,
     "store-rollup": sales.store_rollup,

@@ -1,30 +1,75 @@
 """Leader boards of the report marts. Null measures rank last, and lower keys win ties."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.tables import Tables, cast_columns
 from tillhouse.operators.ranking import top_rows
+from tillhouse.operators.unions import union_all
 from tillhouse.plans import marts
 from tillhouse.sources.folders import StarFolder
+from tillhouse.sources.warehouse import Warehouse
+
+
+class Board(NamedTuple):
+    """How many rows of a published mart are listed, and which of its columns."""
+
+    mart: marts.Mart
+    length: int
+    member_name: str
+    ranked_value: str
+    side_value: str
+
+
+BOARDS = {
+    "products": Board(marts.PRODUCT_SALES, 10, "product_name", "total_quantity", "revenue"),
+    "customers": Board(marts.CUSTOMER_SALES, 10, "customer_email", "total_spent", "avg_check"),
+    "stores": Board(marts.STORE_SALES, 5, "store_name", "revenue", "avg_check"),
+    "suppliers": Board(marts.SUPPLIER_SALES, 5, "supplier_name", "revenue", "avg_product_price"),
+    "rated_products": Board(
+        marts.PRODUCT_QUALITY, 10, "product_name", "avg_rating", "total_reviews"
+    ),
+}
+
+
+def published_boards(published: Tables) -> DataFrame:
+    """All five leader boards from the published marts alone, without reading the star.
+
+    Values count as the marts store them, so an unknown key or number competes as 0. Ties go to the
+    lower key, then the name, then the lower side value.
+    """
+    order = [F.desc("ranked_value"), *map(F.asc, ("member_key", "member_name", "side_value"))]
+
+    def leaders(name: str, board: Board) -> DataFrame:
+        members = published[board.mart.table.name].selectExpr(
+            f"{board.mart.table.first_column} AS member_key",
+            f"{board.member_name} AS member_name",
+            f"double({board.ranked_value}) AS ranked_value",
+            f"double({board.side_value}) AS side_value",
+        )
+        return top_rows(members, order, board.length).selectExpr(f"'{name}' AS board", "*")
+
+    return union_all(leaders(name, board) for name, board in BOARDS.items())
 
 
 def leading_products(star: Tables, count: int = 10) -> DataFrame:
     """The products with the highest quantity sold."""
     shown = ("product_name", "product_category_name", "total_quantity", "revenue")
-    return _board(marts.PRODUCT_SALES, star, "total_quantity", count, shown)
+    return _board(marts.PRODUCT_SALES, star, "total_quantity", count, shown, total="items")
 
 
 def leading_customers(star: Tables, count: int = 10) -> DataFrame:
     """The customers with the highest total spend."""
     shown = ("customer_email", "total_spent", "avg_check")
-    return _board(marts.CUSTOMER_SALES, star, "total_spent", count, shown)
+    return _board(marts.CUSTOMER_SALES, star, "total_spent", count, shown, total="amount")
 
 
 def leading_stores(star: Tables, count: int = 5) -> DataFrame:
     """The stores with the highest revenue."""
     shown = ("store_name", "store_city", "store_country", "revenue", "avg_check")
-    return _board(marts.STORE_SALES, star, "revenue", count, shown)
+    return _board(marts.STORE_SALES, star, "revenue", count, shown, total="amount")
 
 
 def leading_suppliers(star: Tables, count: int = 5) -> DataFrame:
@@ -67,11 +112,31 @@ def top_ten_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_rated_products(StarFolder(spark, data_dir), 10)
 
 
+def mart_leader_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts of a data folder's star, and read :func:`published_boards` from them."""
+    reports = Warehouse.scratch(spark, "reports")
+    marts.publish_marts(StarFolder(spark, data_dir), reports)
+    return published_boards(reports)
+
+
 def _board(
-    mart: marts.Mart, star: Tables, measure: str, count: int, shown: tuple[str, ...]
+    mart: marts.Mart,
+    star: Tables,
+    measure: str,
+    count: int,
+    shown: tuple[str, ...],
+    total: str | None = None,
 ) -> DataFrame:
-    """Ranks on the exact measures; they become the mart's doubles only afterwards."""
+    """Ranks on the exact measures; they become the mart's doubles only afterwards.
+
+    If the measure is a plain ``total`` of the fact, the leaders are picked before any join.
+    """
     key = mart.table.first_column
-    order = [F.desc_nulls_last(measure), F.asc_nulls_last(key)]
+
+    def order(value: str) -> list[Column]:
+        return [F.desc_nulls_last(value), F.asc_nulls_last(key)]
+
+    shortlist = [lambda totals: totals.orderBy(order(total)).limit(count)] if total else []
+    leaders = top_rows(mart.compute(star, *shortlist), order(measure), count)
     types = {name: mart.table.columns[name] for name in (key, *shown)}
-    return cast_columns(top_rows(mart.compute(star), order, count), {"position": "int", **types})
+    return cast_columns(leaders, {"position": "int", **types})

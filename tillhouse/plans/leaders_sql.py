@@ -35,3 +35,27 @@ TOP_TEN_RATED_PRODUCTS_SQL = _leaders(
     PRODUCT_QUALITY_SQL, 10, "avg_rating", "product_key",
     "product_name, product_category_name, avg_rating, total_reviews, rating_sales_correlation",
 )
+
+
+def _published_board(board: str, mart: str, length: int, columns: str) -> str:
+    key, name, ranked, side = columns.split()
+    return f"""(
+        SELECT '{board}' AS board,
+               row_number() OVER (ORDER BY ranked_value DESC, member_key, member_name, side_value)
+                   ::INTEGER AS position, *
+        FROM (SELECT coalesce({key}, 0) AS member_key, {name} AS member_name,
+                     coalesce({ranked}, 0)::DOUBLE AS ranked_value,
+                     coalesce({side}, 0)::DOUBLE AS side_value FROM ({mart}))
+        QUALIFY position <= {length})"""
+
+
+PUBLISHED_BOARDS_SQL = " UNION ALL ".join(
+    _published_board(*board)
+    for board in (
+        ("products", PRODUCT_SALES_SQL, 10, "product_key product_name total_quantity revenue"),
+        ("customers", CUSTOMER_SALES_SQL, 10, "customer_key customer_email total_spent avg_check"),
+        ("stores", STORE_SALES_SQL, 5, "store_key store_name revenue avg_check"),
+        ("suppliers", SUPPLIER_SALES_SQL, 5, "supplier_key supplier_name revenue avg_product_price"),
+        ("rated_products", PRODUCT_QUALITY_SQL, 10, "product_key product_name avg_rating total_reviews"),
+    )
+)

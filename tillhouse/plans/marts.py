@@ -23,15 +23,18 @@ from tillhouse.sources.warehouse import Warehouse
 MONTH = ("year(sale_date) AS sale_year", "month(sale_date) AS sale_month")
 AVERAGE_SALE = divide_to_cents("amount", "priced_sales")
 
+# Picks a few of the fact's totals per member, so that only these are looked up in the dimension.
+Shortlist = Callable[[DataFrame], DataFrame]
+
 
 def sales_totals(sales: DataFrame, *groups: str) -> DataFrame:
     """``sales``, ``items``, ``amount`` and ``priced_sales`` per group, given as SQL."""
     return sales.groupBy(*map(F.expr, groups)).agg(*map(F.expr, PARTIAL_TOTALS))
 
 
-def product_sales(star: Tables) -> DataFrame:
+def product_sales(star: Tables, shortlist: Shortlist | None = None) -> DataFrame:
     """Sales, quantity, revenue, rating and reviews per product key of the fact."""
-    return _member_totals(star, "product").selectExpr(
+    return _member_totals(star, "product", shortlist).selectExpr(
         "product_key",
         *_never_null("product_name", "product_category_name", "brand_name"),
         "sales AS sales_count",
@@ -42,9 +45,9 @@ def product_sales(star: Tables) -> DataFrame:
     )
 
 
-def customer_sales(star: Tables) -> DataFrame:
+def customer_sales(star: Tables, shortlist: Shortlist | None = None) -> DataFrame:
     """Sales, items, total spend and average check per customer key of the fact."""
-    return _member_totals(star, "customer").selectExpr(
+    return _member_totals(star, "customer", shortlist).selectExpr(
         "customer_key",
         *_never_null(
             "customer_first_name", "customer_last_name", "customer_email", "customer_country"
@@ -74,9 +77,9 @@ def monthly_measures(totals: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def store_sales(star: Tables) -> DataFrame:
+def store_sales(star: Tables, shortlist: Shortlist | None = None) -> DataFrame:
     """Sales, items, revenue and average check per store key of the fact."""
-    return _member_totals(star, "store").selectExpr(
+    return _member_totals(star, "store", shortlist).selectExpr(
         "store_key",
         *_never_null("store_name", "store_city", "store_country"),
         "sales AS sales_count",
@@ -95,7 +98,7 @@ def supplier_sales(star: Tables) -> DataFrame:
         "sum(if(product_price IS NULL, 0, sales))",
     )
     return (
-        look_up(by_product, [prices], spread_by=["supplier_key"])
+        look_up(by_product, [prices], spread_by=["supplier_key"], costly_rows=True)
         .groupBy("supplier_key")
         .agg(
             F.expr("sum(sales) AS sales_count"),
@@ -121,7 +124,7 @@ def product_quality(star: Tables) -> DataFrame:
     Every row also carries the correlation of rating and items sold over all products, with
     missing values as 0, and 0 where it is undefined.
     """
-    sold = sales_totals(star["fact_sales"], "product_key")
+    sold = materialize(sales_totals(star["fact_sales"], "product_key"), "product_totals")
     products = star["dim_product"].join(sold, "product_key", "left").selectExpr(
         "product_key",
         *_never_null("product_name", "product_category_name"),
@@ -142,7 +145,7 @@ class Mart:
     """A report table, how it is computed, and which of its columns hold items and money."""
 
     table: Table
-    compute: Callable[[Tables], DataFrame]
+    compute: Callable[..., DataFrame]
     items: str = "items_sold"
     money: str = "revenue"
 
@@ -284,10 +287,13 @@ def report_product_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(PRODUCT_QUALITY, spark, data_dir)
 
 
-def _member_totals(star: Tables, entity: str) -> DataFrame:
+def _member_totals(star: Tables, entity: str, shortlist: Shortlist | None) -> DataFrame:
     """Null and unknown keys keep their rows, so that every sale is counted."""
     key = f"{entity}_key"
-    return sales_totals(star["fact_sales"], key).join(star[f"dim_{entity}"], key, "left")
+    totals, members = sales_totals(star["fact_sales"], key), star[f"dim_{entity}"]
+    if shortlist:
+        return look_up(shortlist(totals), [Lookup(members, [key])], [key], costly_rows=True)
+    return totals.join(members, key, "left")
 
 
 def _never_null(*texts: str) -> list[str]:
