@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model.landing import CSV_LINES, RAW_SALES, ROW_ID, SALES_FEED, TEXT_COLUMNS
 from tillhouse.model.star import EXPORTED_TABLES
 from tillhouse.model.tables import Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import SUCCESSOR_SUFFIX, Warehouse
 
 DATA_TABLES = {
     **{table.name: table for table in (RAW_SALES, SALES_FEED, CSV_LINES)},
@@ -134,7 +135,7 @@ def stopping_at(table_name: str):
     append = Warehouse.append
 
     def append_or_stop(self, table, rows):
-        if table.name == table_name:
+        if table.name.removesuffix(SUCCESSOR_SUFFIX) == table_name:
             raise Stopped(table_name)
         return append(self, table, rows)
 
@@ -143,6 +144,20 @@ def stopping_at(table_name: str):
         yield
 
 
+@contextmanager
+def unreadable(files: Iterable[str]):
+    """Spoil the files, made by the test, for the length of the block: opening one fails a job."""
+    originals = {path: path.read_bytes() for path in (Path(urlsplit(f).path) for f in files)}
+    assert originals
+    try:
+        for path, content in originals.items():
+            path.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for path, content in originals.items():
+            path.write_bytes(content)
+
+
 def _arrow(rows: Iterable[dict], table: Table) -> pa.Table:
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.columns.items()])
     return pa.Table.from_pylist(list(rows), schema)

@@ -1,12 +1,17 @@
 """Later deliveries: stored rows stay, a stopped run is finished, and a repeat changes nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support.builders import Stopped, contents, stopping_at
+from tests.support.builders import Stopped, contents, frame, sale, stopping_at, unreadable
 from tests.support.comparison import assert_matches, assert_same_rows, connect
-from tillhouse.model.snowflake import SNOWFLAKE
+from tillhouse.model.landing import DELIVERED_IDS, RAW_SALES, ROW_ID
+from tillhouse.model.snowflake import CUSTOMER, SNOWFLAKE
 from tillhouse.model.star import EXPORTED_TABLES, PRODUCT, STAR
-from tillhouse.plans.builds import enforce_model, rebuild
+from tillhouse.model.tables import MIN_RANGE_BITS
+from tillhouse.operators.constraints import ConstraintViolation
+from tillhouse.plans.admission import REFUSED_SALES, admit_delivery
+from tillhouse.plans.builds import enforce_model, rebuild, resume
 from tillhouse.plans.deliveries import add_delivery, update_ratings
 from tillhouse.plans.deliveries_sql import (
     APPENDED_FACTS_SQL,
@@ -14,11 +19,21 @@ from tillhouse.plans.deliveries_sql import (
     UPSERTED_RATINGS_SQL,
 )
 from tillhouse.plans.marts import TIME_SALES
-from tillhouse.plans.time_mart import current_time_mart, start_time_mart, update_time_mart
+from tillhouse.plans.time_mart import (
+    add_to_time_mart,
+    current_time_mart,
+    dated_amounts,
+    start_time_mart,
+    update_time_mart,
+)
 from tillhouse.plans.transfer import copy_tables
+from tillhouse.quality.landing import UnreadableValues
 from tillhouse.sources.folders import StarFolder, landing_relation, read_feed
 from tillhouse.sources.warehouse import Warehouse
 
+# One id in each of twelve ranges.
+SPREAD_IDS = [(no << MIN_RANGE_BITS) + 1 for no in range(12)]
+
 
 @pytest.fixture
 def feed(spark, awkward_dir):
@@ -65,12 +80,12 @@ def test_no_fact_is_stored_before_its_members(star, original, feed, awkward_dir)
 
 
 def test_ratings_survive_a_stop_between_the_old_table_and_the_new(star, feed, awkward_dir):
-    def stop_without_table(self):
-        if "dim_product" not in self:
-            raise Stopped
+    def stop_without_table(self, name):
+        assert name not in self
+        raise Stopped
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Warehouse, "finish_rewrites", stop_without_table)
+        patch.setattr(Warehouse, "_promote_successor", stop_without_table)
         update_ratings(star, feed)
     update_ratings(star, feed)
 
@@ -96,3 +111,93 @@ def test_the_time_mart_equals_a_rebuild_if_the_fact_got_the_delivery_first(star,
     add_delivery(star, STAR, feed)
     update_time_mart(star, star["fact_sales"], feed)
     assert_same_rows(star["report_time_sales"].collect(), TIME_SALES.rows(star).fillna(0).collect())
+
+
+def built_on(spark, warehouse, model, *rows) -> str:
+    warehouse.replace(RAW_SALES, frame(spark, rows))
+    rebuild(warehouse, model, warehouse.qualified(RAW_SALES.name))
+    return warehouse.qualified(RAW_SALES.name)
+
+
+def files_between_the_ends(*tables) -> list[str]:
+    ends = [f"{ROW_ID}__range={row_id - 1}/" for row_id in (SPREAD_IDS[0], SPREAD_IDS[-1])]
+    files = [f for table in tables for f in table.inputFiles() if not any(end in f for end in ends)]
+    assert len(files) == len(tables) * (len(SPREAD_IDS) - 2)
+    return files
+
+
+@pytest.mark.parametrize("model", [STAR, SNOWFLAKE], ids=lambda model: model.name)
+def test_new_rows_and_an_old_resend_open_no_file_in_between(spark, warehouse, model):
+    built_on(spark, warehouse, model, sale(SPREAD_IDS[0]))
+    history = warehouse["fact_sales"].withColumn(ROW_ID, F.explode(F.lit(SPREAD_IDS[1:])))
+    warehouse.append(DELIVERED_IDS, history)
+    warehouse.append(model.fact, history.withColumn("sale_key", F.col(ROW_ID)))
+
+    last = SPREAD_IDS[-1]
+    delivery = frame(spark, [sale(SPREAD_IDS[0]), sale(last), sale(last + 1), sale(2**40)])
+    with unreadable(files_between_the_ends(warehouse["fact_sales"], warehouse["delivered_ids"])):
+        assert add_delivery(warehouse, model, delivery)["fact_sales"] == 2
+    appended = warehouse["fact_sales"].where(F.col("sale_key") > last).select("sale_key", ROW_ID)
+    assert dict(appended.collect()) == {last + 1: last + 1, last + 2: 2**40}
+
+
+def test_a_ledger_is_read_only_where_the_delivery_touches_it(spark, warehouse):
+    add_to_time_mart(warehouse, dated_amounts(frame(spark, map(sale, SPREAD_IDS))))
+    delivery = frame(spark, [sale(SPREAD_IDS[0]), sale(SPREAD_IDS[-1] + 1)])
+    with unreadable(files_between_the_ends(warehouse["counted_sales"])):
+        add_to_time_mart(warehouse, dated_amounts(delivery))
+    assert current_time_mart(warehouse).first().sales_count == len(SPREAD_IDS) + 1
+
+
+def test_facts_whose_folder_a_stop_left_unregistered_are_not_doubled(spark, warehouse):
+    built_on(spark, warehouse, STAR, sale(1))
+    fact = warehouse["fact_sales"]
+    folder = fact.inputFiles()[0].partition(ROW_ID)[0] + f"{ROW_ID}__range={2**40}/sale_key__range=0"
+    fact.withColumns({ROW_ID: F.lit(2**40), "sale_key": fact.sale_key + 1}).write.parquet(folder)
+    assert add_delivery(warehouse, STAR, frame(spark, [sale(2**40), sale(7)]))["fact_sales"] == 1
+    assert sorted(row.sale_key for row in warehouse["fact_sales"].collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("model", [STAR, SNOWFLAKE], ids=lambda model: model.name)
+def test_a_row_that_is_both_landed_and_delivered_counts_once(spark, warehouse, model):
+    landing = built_on(spark, warehouse, model, sale(1), sale(2))
+    warehouse.append(RAW_SALES, frame(spark, [sale(3)]))
+    add_delivery(warehouse, model, frame(spark, [sale(3), sale(4)]))
+    assert warehouse["view_fact_quality"].first()[:3] == (4, 4, 0)
+    assert not any(resume(warehouse, model, landing).values())
+
+
+def test_a_delivery_that_breaks_a_rule_stores_nothing(spark, warehouse):
+    landing = built_on(spark, warehouse, SNOWFLAKE, sale(1, customer_age="old"))
+    doubled = warehouse["dim_customer"].withColumn("customer_key", F.lit(2))
+    warehouse.append(CUSTOMER.table, doubled)
+    tables = (*SNOWFLAKE.tables, DELIVERED_IDS)
+    before = contents(warehouse, tables)
+
+    with pytest.raises(ConstraintViolation, match=r"fact_sales\(source_row_id\) is not unique"):
+        add_delivery(warehouse, SNOWFLAKE, frame(spark, [sale(2, store_name="New")]))
+    mistyped = frame(spark, [sale(3, customer_email="b@x.example", sale_quantity="two")])
+    with pytest.raises(UnreadableValues, match="row 3"):
+        add_delivery(warehouse, SNOWFLAKE, mistyped, strict=True)
+    warehouse.append(RAW_SALES, mistyped)
+    with pytest.raises(UnreadableValues, match="^row 3: sale_quantity 'two' is unreadable$"):
+        resume(warehouse, SNOWFLAKE, landing, strict=True)
+    assert contents(warehouse, tables) == before
+    assert add_delivery(warehouse, SNOWFLAKE, mistyped)["fact_sales"] == 1
+
+
+def test_admission_quarantines_bad_rows_and_survives_a_stop(spark, warehouse):
+    built_on(spark, warehouse, SNOWFLAKE, sale(1))
+    bad = sale(2, sale_date="2/30/2025", id="x", customer_email="new@x.example")
+    delivery = frame(spark, [sale(1, id="x"), bad, bad, sale(3, customer_email="new@x.example")])
+    with stopping_at("dim_customer"):
+        admit_delivery(warehouse, SNOWFLAKE, delivery)
+    assert [row[:5] for row in sorted(admit_delivery(warehouse, SNOWFLAKE, delivery).collect())] == [
+        (1, "known", None, 0, 2),
+        (2, "refused", "id,sale_date", 0, None),
+        (3, "loaded", None, 2, 2),
+    ]
+    stored = contents(warehouse, (*SNOWFLAKE.tables, RAW_SALES, REFUSED_SALES))
+    assert [row[ROW_ID] for row in stored["raw_sales"] + stored["refused_sales"]] == [1, 3, 2]
+    admit_delivery(warehouse, SNOWFLAKE, delivery)
+    assert contents(warehouse, (*SNOWFLAKE.tables, RAW_SALES, REFUSED_SALES)) == stored

@@ -12,7 +12,7 @@ from tests.support.builders import settings
 from tests.support.comparison import assert_same_rows
 from tillhouse.model.tables import Table
 from tillhouse.operators.components import with_group
-from tillhouse.operators.constraints import ConstraintViolation, enforce
+from tillhouse.operators.constraints import ConstraintViolation, enforce, enforce_inserts
 from tillhouse.operators.cooccurrence import repeated_pairs
 from tillhouse.operators.inserts import absent_from
 from tillhouse.operators.lookup import Lookup, fits_broadcast, look_up, narrowed
@@ -157,3 +157,13 @@ def test_every_broken_rule_is_named(spark):
         "town(name) holds nulls",
         "town(name, land) is not unique",
     ]
+
+    stored = tables("('Ash', 1), ('Oak', 9), ('Oak', 9)")
+    new = {**tables("('Ash', 2), ('Ash', 3)"), "land": spark.sql("VALUES 3 AS land(key)")}
+    enforce_inserts(stored, new, declared)
+    with pytest.raises(ConstraintViolation) as failure:
+        enforce_inserts(stored, {"town": tables("('Ash', 1), ('Ash', 3)")["town"]}, declared)
+    assert str(failure.value).split("; ") == [
+        "town(land) refers to missing rows",
+        "town(name, land) is stored already",
+    ]

@@ -97,6 +97,7 @@ def test_customers_keep_their_keys_and_take_their_lowest_row(warehouse, rough_ru
     described = f"SELECT * EXCLUDE (customer_key) FROM ({CURRENT_CUSTOMERS_SQL})"
     members = warehouse["current_customers"].drop("customer_key")
     assert_matches(members, connect(awkward_dir), described)
+    assert "Exchange" not in members._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_time_mart_follows_the_feed(warehouse, rough_run, awkward_dir):

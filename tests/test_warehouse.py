@@ -5,12 +5,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support.builders import write_parquet
+from tests.support.builders import frame, write_parquet
 from tillhouse.model.tables import Table
+from tillhouse.operators.inserts import unseen_rows
 from tillhouse.sources.warehouse import Warehouse
 
 NUMBERS = Table("numbers", {"id": "bigint"})
 BATCHES = Table("batches", {"id": "bigint", "batch_id": "bigint"}, partition_by=("batch_id",))
+RANGED = Table("ranged", {"id": "bigint"}, ranged_by=("id",))
 
 
 def leave_finished_task(warehouse: Warehouse, table: Table, partition: str = "") -> None:
@@ -43,6 +45,30 @@ def test_a_failed_append_adds_nothing(spark, warehouse):
     assert warehouse["numbers"].collect() == [(0,)]
 
 
+@pytest.mark.parametrize("table", [NUMBERS, BATCHES, RANGED], ids=lambda table: table.name)
+def test_a_failed_replacement_keeps_the_old_rows(spark, warehouse, table):
+    rows = spark.range(5).selectExpr("id", "id AS batch_id")
+    warehouse.replace(table, rows)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        warehouse.replace(table, rows.selectExpr("if(id < 4, id, raise_error('x')) id", "batch_id"))
+    assert warehouse[table.name].count() == 5
+    assert warehouse.replace(table, warehouse[table.name].where("id = 3")) == 1
+    assert [row.id for row in warehouse[table.name].collect()] == [3]
+    assert warehouse.names() == {table.name}
+
+
+def test_ranges_hold_ids_of_any_size_and_stay_out_of_sight(spark, warehouse):
+    ids = [-(2**63), -1, 0, 2**20, 2**31 - 1, 2**31, 2**62 + 5, 2**63 - 1]
+    warehouse.create(RANGED)
+    assert warehouse.last_key(RANGED, "id") == 0
+    for some in (ids[:2], ids[2:]):
+        rows = frame(spark, [{"id": each} for each in some], RANGED)
+        warehouse.append(RANGED, rows)
+        assert warehouse.last_key(RANGED, "id") == some[-1]
+        assert unseen_rows(rows, "id", warehouse.with_ranges(RANGED)).isEmpty()
+    assert sorted(warehouse["ranged"].collect()) == [(each,) for each in ids]
+
+
 def test_only_the_named_tables_and_views_are_dropped(warehouse):
     warehouse.create(NUMBERS, BATCHES)
     warehouse.create_views({"all": "SELECT * FROM {ids}"}, {"ids": warehouse.qualified("numbers")})

@@ -6,7 +6,7 @@ from tillhouse.functions.sql_functions import register_sql_functions
 from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.star import STAR
 from tillhouse.model.tables import Tables
-from tillhouse.plans import chains, deliveries, marts, time_mart, transfer
+from tillhouse.plans import admission, chains, deliveries, marts, repair, time_mart, transfer
 from tillhouse.plans.builds import rebuild, resume, stored_model
 from tillhouse.plans.export import export_wide_sales
 from tillhouse.plans.history import write_address_history
@@ -43,9 +43,9 @@ def build_snowflake(landing: str, warehouse: Warehouse, strict: bool = False) ->
     return warehouse["view_schema_summary"]
 
 
-def resume_build(landing: str, warehouse: Warehouse) -> DataFrame:
+def resume_build(landing: str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Insert what a star or snowflake lacks, after a stop or when its landing table has grown."""
-    resume(warehouse, stored_model(warehouse), landing)
+    resume(warehouse, stored_model(warehouse), landing, strict)
     return warehouse["view_fact_quality"]
 
 
@@ -65,12 +65,24 @@ def csv_to_marts(lines: DataFrame, warehouse: Warehouse, reports: Warehouse) ->
     return chains.run_report_chain(warehouse, reports, lines)
 
 
-def add_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
+def add_delivery(delivery: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Insert a later delivery's new sales and members into a star or snowflake."""
-    deliveries.add_delivery(warehouse, stored_model(warehouse), delivery)
+    deliveries.add_delivery(warehouse, stored_model(warehouse), delivery, strict)
     return warehouse["view_schema_summary"]
 
 
+def admit_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Land and load a delivery under strict typing, and quarantine the rows that fail it."""
+    outcomes = admission.admit_delivery(warehouse, stored_model(warehouse), delivery)
+    return outcomes.groupBy("outcome").count()
+
+
+def repair_star(star: Tables, warehouse: Warehouse) -> DataFrame:
+    """Write a copy of a star without doubled members, doubled sales or keys that lead nowhere."""
+    repair.repair_star(star, warehouse)
+    return warehouse[repair.SET_ASIDE.name].groupBy("table_name", "reason").count()
+
+
 def update_ratings(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give a star's products their latest delivered ratings and review counts."""
     return deliveries.update_ratings(warehouse, delivery).groupBy("action").count()
@@ -80,9 +92,10 @@ def update_time_mart(
     delivery: DataFrame, star: Tables, reports: Warehouse, restart: bool = False
 ) -> DataFrame:
     """Add a later delivery to the monthly mart without totalling the whole fact again."""
+    fact = star.with_ranges(STAR.fact) if isinstance(star, Warehouse) else star[STAR.fact.name]
     if restart:
-        time_mart.start_time_mart(reports, star["fact_sales"])
-    time_mart.update_time_mart(reports, star["fact_sales"], delivery)
+        time_mart.start_time_mart(reports, fact)
+    time_mart.update_time_mart(reports, fact, delivery)
     return time_mart.current_time_mart(reports).orderBy("sale_year", "sale_month")
 
 
@@ -173,6 +186,8 @@ JOBS = (
     csv_to_snowflake,
     csv_to_marts,
     add_delivery,
+    admit_delivery,
+    repair_star,
     update_ratings,
     update_time_mart,
     build_address_history,

@@ -225,6 +225,7 @@ class Model:
                 "sale_unit_price": self.money_type,
                 **stamp,
             },
+            ranged_by=(ROW_ID, "sale_key"),
             unique=(("sale_key",), (ROW_ID,)),
             required=("sale_key", ROW_ID, *stamp),
             references=_references(self.fact_links),

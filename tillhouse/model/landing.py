@@ -31,7 +31,7 @@ LANDED_FILES = Table("raw_sales", {ROW_ID: "bigint", "file_no": "bigint", **_TEX
 SALES_FEED = Table("raw_sales_feed", {**RAW_SALES.columns, "landed_at": "timestamp_ntz"})
 
 # The rows that later deliveries have added to a model, which its load checks count as landed.
-DELIVERED_IDS = Table("delivered_ids", {ROW_ID: "bigint"})
+DELIVERED_IDS = Table("delivered_ids", {ROW_ID: "bigint"}, ranged_by=(ROW_ID,))
 
 # Delivered files, one row per physical line.
 CSV_LINES = Table(

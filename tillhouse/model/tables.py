@@ -6,6 +6,12 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+RANGE_SUFFIX = "__range"
+# A range holds 2^20 ids at least, and beyond that the ids that share their ten leading bits.
+# So there are under 20,000 ranges, however large or sparse the ids are.
+MIN_RANGE_BITS = 20
+RANGE_LEADING_BITS = 10
+
 
 class Tables(Protocol):
     """Anything that hands out tables by name: a warehouse, a folder or a plain dict."""
@@ -17,6 +23,9 @@ class Tables(Protocol):
 class Table:
     """Columns with their SQL types, the layout on disk, and the rules that the rows must keep.
 
+    A warehouse also partitions the table by the range of each id in ``ranged_by``, so that a load
+    can look up a few ids without opening the other files, and buckets it by ``bucket_by``.
+
     ``references`` maps a column to the table and column that its non-null values must occur in.
     Parquet enforces none of the rules; ``operators.constraints`` checks them.
     """
@@ -24,6 +33,8 @@ class Table:
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
+    ranged_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     required: tuple[str, ...] = ()
@@ -39,6 +50,11 @@ class Table:
         """The columns as a schema string."""
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def ranges(self) -> dict[str, str]:
+        """The SQL of each partition column that ``ranged_by`` adds."""
+        return {name + RANGE_SUFFIX: range_start(name) for name in self.ranged_by}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select this table's columns, in its order and with its types."""
         return cast_columns(rows, self.columns)
@@ -49,3 +65,9 @@ def cast_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(
         *(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in columns.items())
     )
+
+
+def range_start(id_column: str) -> str:
+    """SQL for the lowest id of the range that an id lies in."""
+    bits = f"greatest({MIN_RANGE_BITS}, length(bin({id_column})) - {RANGE_LEADING_BITS})"
+    return f"shiftleft(shiftright(bigint({id_column}), {bits}), {bits})"

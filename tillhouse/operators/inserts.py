@@ -1,13 +1,20 @@
 """Insert-if-absent for Parquet tables: what a table lacks, and where its keys continue."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.model.tables import RANGE_SUFFIX, range_start
 from tillhouse.operators.lookup import fits_broadcast, narrowed
 from tillhouse.operators.numbering import id_range
 
+# A filter for Parquet's statistics skips this many of the widest gaps between delivered ids.
+SKIPPED_GAPS = 15
+
 
 def absent_from(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose ``on`` columns match no row of the stored table."""
@@ -20,18 +27,37 @@ def absent_from(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFr
 def unseen_rows(delivery: DataFrame, id_column: str, *stored: DataFrame) -> DataFrame:
     """One copy of each delivered row whose id is in none of the stored tables.
 
-    Only the delivery's id range is read from them. Tables that were written in load order
-    answer that from Parquet statistics, so the cost follows the delivery and not the history.
+    Of each table, only the part :func:`near` the delivered ids is read.
     """
-    rows = delivery.dropDuplicates([id_column])
-    filled = [table for table in stored if not table.isEmpty()]
-    if filled:
-        in_range = F.col(id_column).between(*id_range(delivery, id_column))
-        for table in filled:
-            rows = absent_from(table.where(in_range), rows, [id_column])
+    rows, nearby = delivery.dropDuplicates([id_column]), near(delivery, id_column)
+    for table in stored:
+        rows = absent_from(nearby(table), rows, [id_column])
     return rows
 
 
+def near(rows: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that narrows a stored table to the id ranges that the rows touch.
+
+    A table that shows its range column opens no file of any other range, so an old resend costs
+    one range and ids beyond the stored ones cost nothing. Other tables skip row groups by their
+    Parquet statistics, as far as they were written in id order.
+    """
+    ids, range_column = F.col(id_column), id_column + RANGE_SUFFIX
+    by_range = rows.where(ids.isNotNull()).groupBy(F.expr(range_start(id_column)).alias("start"))
+    touched = sorted(by_range.agg(F.min(ids).alias("low"), F.max(ids).alias("high")).collect())
+    if not touched:
+        return lambda table: table.limit(0)
+    gaps = sorted(pairwise(touched), key=lambda ends: ends[0].high - ends[1].low)[:SKIPPED_GAPS]
+    outside_gaps = ((ids <= before.high) | (ids >= after.low) for before, after in gaps)
+    possible = reduce(operator.and_, outside_gaps, ids.between(touched[0].low, touched[-1].high))
+    in_ranges = f"{range_column} IN ({', '.join(f'{each.start}L' for each in touched)})"
+
+    def narrow(table: DataFrame) -> DataFrame:
+        return (table.where(in_ranges) if range_column in table.columns else table).where(possible)
+
+    return narrow
+
+
 def last_key(stored: DataFrame, key: str) -> int:
     """The largest key of the stored table, 0 if it has no rows."""
     return id_range(stored, key)[1]

@@ -7,13 +7,17 @@ from tillhouse.model.dimensions import Entity, Model
 from tillhouse.model.landing import DELIVERED_IDS, ROW_ID
 from tillhouse.model.snowflake import SNOWFLAKE
 from tillhouse.model.star import CUSTOMER, EXPORTED_TABLES, PRODUCT, STAR
-from tillhouse.operators.inserts import absent_from, last_key, unseen_rows
+from tillhouse.model.tables import Table
+from tillhouse.operators.constraints import enforce_inserts
+from tillhouse.operators.inserts import absent_from, last_key, near, unseen_rows
 from tillhouse.operators.lookup import Lookup, look_up
 from tillhouse.operators.unions import union_all
-from tillhouse.plans.builds import refuse_other_model
+from tillhouse.plans.builds import IncompleteLoad, refuse_other_model
+from tillhouse.plans.drafts import Draft
 from tillhouse.plans.loading import load_dimensions, load_model
 from tillhouse.plans.members import member_rows
 from tillhouse.plans.transfer import copy_tables
+from tillhouse.quality.landing import require_readable
 from tillhouse.runtime.scratch import materialize, staged
 from tillhouse.sources.folders import StarFolder, read_feed, read_landing
 from tillhouse.sources.warehouse import Warehouse
@@ -21,19 +25,41 @@ from tillhouse.sources.warehouse import Warehouse
 REVIEW_COLUMNS = ("product_rating", "product_reviews")
 
 
-def add_delivery(warehouse: Warehouse, model: Model, delivery: DataFrame) -> dict[str, int]:
+def add_delivery(
+    warehouse: Warehouse,
+    model: Model,
+    delivery: DataFrame,
+    strict: bool = False,
+    record_in: Table = DELIVERED_IDS,
+) -> dict[str, int]:
     """Insert the delivery's new sales and their new members; return the inserted rows per table.
 
     A row counts once per id, and not at all if the fact has that id. Stored rows never change.
-    The fact is written last: no fact refers to an unstored member, and after a stop the rows
-    still count as new, so a rerun finishes the job.
+    Nothing is stored unless every new row gives exactly one fact, the new rows keep the constraints
+    of a model that has them and, with ``strict``, all their values are readable.
+
+    The rows are first recorded as landed, in ``record_in``, and the fact is written last: no fact
+    refers to an unstored member, and after a stop the rows still count as new, so a rerun finishes
+    the job. Of the fact and the record, only the id ranges that the delivery touches are read.
     """
     refuse_other_model(warehouse, model)
-    warehouse.create(model.fact, DELIVERED_IDS)
-    with staged(unseen_rows(delivery, ROW_ID, warehouse[model.fact.name]), "delivery") as fresh:
-        unrecorded = absent_from(warehouse[DELIVERED_IDS.name], fresh, [ROW_ID])
-        warehouse.append(DELIVERED_IDS, unrecorded)
-        return load_model(warehouse, model, fresh, all_new=True)
+    warehouse.create(model.fact, record_in)
+    fact = warehouse.with_ranges(model.fact)
+    with staged(unseen_rows(delivery, ROW_ID, fact), "delivery") as fresh, Draft(warehouse) as draft:
+        if strict:
+            require_readable(fresh, model)
+        inserted = load_model(draft, model, fresh, all_new=True)
+        nearby = near(fresh, ROW_ID)
+        if model.keeps_constraints:
+            stored = {table.name: warehouse[table.name] for table in model.tables}
+            enforce_inserts({**stored, model.fact.name: nearby(fact)}, draft.new_rows, model.tables)
+        if (delivered := fresh.count()) != inserted[model.fact.name]:
+            raise IncompleteLoad(f"{delivered} rows would give {inserted[model.fact.name]} facts")
+        record = nearby(warehouse.with_ranges(record_in))
+        unrecorded = absent_from(record, fresh, [ROW_ID])
+        warehouse.append(record_in, unrecorded.unionByName(record.limit(0), allowMissingColumns=True))
+        draft.commit(model)
+    return inserted
 
 
 def update_ratings(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -51,7 +77,7 @@ def update_ratings(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
         updated = stored.join(changes, PRODUCT.key, "left").withColumns(
             {name: F.coalesce(f"new_{name}", name) for name in REVIEW_COLUMNS}
         )
-        warehouse.rewrite(PRODUCT.table_name, updated)
+        warehouse.replace(Table(PRODUCT.table_name, dict(stored.dtypes)), updated)
     load_dimensions(warehouse, [PRODUCT], delivery, latest=True)
     added = warehouse[PRODUCT.table_name].where(F.col(PRODUCT.key) > highest_key)
     return changes.selectExpr(PRODUCT.key, "'updated' AS action").union(
@@ -79,7 +105,7 @@ def append_feed_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed to a copy of a stored star and return the appended facts."""
     warehouse = Warehouse.scratch(spark, "star")
     copy_tables(StarFolder(spark, data_dir), warehouse, EXPORTED_TABLES.values())
-    highest_key = last_key(warehouse[STAR.fact.name], "sale_key")
+    highest_key = warehouse.last_key(STAR.fact, "sale_key")
     add_delivery(warehouse, STAR, read_feed(spark, data_dir))
     return warehouse[STAR.fact.name].where(F.col("sale_key") > highest_key)
 

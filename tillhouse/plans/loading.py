@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.dimensions import Dimension, Model, with_ancestors
 from tillhouse.model.landing import ROW_ID
-from tillhouse.operators.inserts import absent_from, last_key
+from tillhouse.operators.inserts import absent_from
 from tillhouse.operators.numbering import number_by_id
 from tillhouse.plans.facts import keyed_sales, resolved_sales
 from tillhouse.plans.members import dimension_rows, mentioned_members, new_members
@@ -34,7 +34,7 @@ def load_model(
     repeats = not model.keeps_constraints and bool(_stored(warehouse, model.dimensions))
     warehouse.create(model.fact)
     with alongside(warehouse.spark, load_dimensions, warehouse, model.dimensions, raw) as members:
-        fact = warehouse[model.fact.name]
+        fact = warehouse.with_ranges(model.fact)
         pending = raw if all_new or fact.isEmpty() else absent_from(fact, raw, [ROW_ID])
         with staged(keyed_sales(pending, model), "sales") as sales:
             inserted = members.result()
@@ -66,7 +66,7 @@ def append_facts(warehouse: Warehouse, model: Model, sales: DataFrame, repeats:
         resolved_sales(sales, model, warehouse, repeats),
         "sale_key",
         ROW_ID,
-        after=last_key(warehouse[model.fact.name], "sale_key"),
+        after=warehouse.last_key(model.fact, "sale_key"),
         ids=sales,
     )
     return warehouse.append(model.fact, facts.withColumn("loaded_at", F.current_timestamp()))

@@ -1,6 +1,6 @@
 """Totals that count each sale once, however often and however late it is delivered."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,12 @@ from tillhouse.sources.warehouse import Warehouse
 DELIVERY_NO = "delivery_no"
 
 
+def ledger_table(name: str, measures: Mapping[str, str]) -> Table:
+    """A ledger in which one delivery, or the ids near a few others, can be read on their own."""
+    columns = {ROW_ID: "bigint", **measures, DELIVERY_NO: "bigint"}
+    return Table(name, columns, partition_by=(DELIVERY_NO,), ranged_by=(ROW_ID,))
+
+
 @dataclass(frozen=True)
 class Tally:
     """A ``ledger`` of the counted sales, and the ``totals`` that each delivery has added.
@@ -35,7 +41,7 @@ class Tally:
         """
         warehouse.create(self.ledger, self.totals)
         delivery_no = last_key(warehouse[self.totals.name], DELIVERY_NO) + 1
-        fresh = unseen_rows(sales, ROW_ID, warehouse[self.ledger.name], *counted_elsewhere)
+        fresh = unseen_rows(sales, ROW_ID, warehouse.with_ranges(self.ledger), *counted_elsewhere)
         warehouse.append(self.ledger, fresh.withColumn(DELIVERY_NO, F.lit(delivery_no)))
         entered = warehouse[self.ledger.name].where(F.col(DELIVERY_NO) == delivery_no)
         self._store_totals(warehouse, entered, delivery_no)

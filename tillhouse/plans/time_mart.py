@@ -9,7 +9,7 @@ from tillhouse.model.star import STAR
 from tillhouse.model.tables import Table, Tables
 from tillhouse.operators.inserts import last_key
 from tillhouse.plans.marts import MONTH, TIME_SALES, monthly_measures, sales_totals
-from tillhouse.plans.tally import DELIVERY_NO, Tally
+from tillhouse.plans.tally import DELIVERY_NO, Tally, ledger_table
 from tillhouse.sources.folders import StarFolder, read_feed
 from tillhouse.sources.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ TOTAL_COLUMNS = {
 }
 
 MONTHLY_SALES = Tally(
-    ledger=Table("counted_sales", {ROW_ID: "bigint", **SALE_COLUMNS, DELIVERY_NO: "bigint"}),
+    ledger=ledger_table("counted_sales", SALE_COLUMNS),
     totals=Table(
         "monthly_totals",
         {"sale_year": "int", "sale_month": "int", **TOTAL_COLUMNS, DELIVERY_NO: "bigint"},

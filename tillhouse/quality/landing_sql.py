@@ -4,7 +4,7 @@ from tillhouse.functions.duckdb_sql import DECIMAL, INTEGER, date, decimal, inte
 from tillhouse.plans.landing_sql import FIELDS
 from tillhouse.plans.staging_sql import DATE_COLUMNS, INTEGER_COLUMNS
 
-_STRICT_TYPES = {
+STRICT_TYPES = {
     **{name: (integer(name), INTEGER) for name in INTEGER_COLUMNS},
     **{name: (date(name), "") for name in DATE_COLUMNS},
     **{
@@ -18,7 +18,7 @@ REFUSED_VALUES_SQL = f"WITH {keyed()} " + " UNION ALL ".join(
     f"""SELECT source_row_id, '{name}' AS column_name, {name} AS bad_value,
                if(regexp_full_match({name}, '{number}'), 'oversized', 'unreadable') AS reason
         FROM sale WHERE {name} IS NOT NULL AND {typed} IS NULL"""
-    for name, (typed, number) in _STRICT_TYPES.items()
+    for name, (typed, number) in STRICT_TYPES.items()
 )
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(

@@ -1,15 +1,18 @@
 """A database in Spark's catalog that holds Parquet tables and the views over them."""
 
+import dataclasses
 import logging
+import re
 import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.tables import Table, cast_columns
+from tillhouse.model.tables import RANGE_SUFFIX, Table, cast_columns
 from tillhouse.runtime.concurrency import map_concurrently
 from tillhouse.runtime.scratch import new_folder
+from tillhouse.runtime.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -36,11 +39,35 @@ class Warehouse:
         return cls(spark, folder.rpartition("/")[2], folder)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.table(self.qualified(name))
+        rows = self.spark.table(self.qualified(name))
+        ranges = [column for column in rows.columns if column.endswith(RANGE_SUFFIX)]
+        return rows.drop(*ranges) if ranges else rows
 
     def __contains__(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
+    def with_ranges(self, table: Table) -> DataFrame:
+        """The stored table with its range columns, for a load that must know all that it holds.
+
+        A write that stopped after moving its files may not have told the catalog of their folders,
+        so these are registered first.
+        """
+        name = self.qualified(table.name)
+        if set(table.ranges) & set(self.spark.table(name).columns):
+            self.spark.catalog.recoverPartitions(name)
+        return self.spark.table(name)
+
+    def last_key(self, table: Table, key: str) -> int:
+        """The largest stored key, 0 if there is none. Of a ranged key only the top range is read."""
+        stored, column = self.with_ranges(table), key + RANGE_SUFFIX
+        parts = [stored]
+        if column in stored.columns:
+            folders = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table.name)}").collect()
+            starts = {int(n) for (name,) in folders for n in re.findall(rf"{column}=(-?\d+)", name)}
+            parts = (stored.where(F.col(column) == start) for start in sorted(starts, reverse=True))
+        largest = (part.agg(F.max(key)).first()[0] for part in parts)
+        return next((value for value in largest if value is not None), 0)
+
     def names(self) -> set[str]:
         """The tables and views that the warehouse holds."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
@@ -55,20 +82,27 @@ class Warehouse:
         map_concurrently(self.spark, self._create, tables)
 
     def drop(self, *names: str) -> None:
-        """Drop, in the given order, those of the named views and tables that exist."""
+        """Drop, in the given order, those of the named views and tables that exist.
+
+        An unfinished successor goes first, lest it be taken for a finished one.
+        """
         present = self.names()
-        for name in (name for name in dict.fromkeys(names) if name in present):
+        doomed = dict.fromkeys(name + end for name in names for end in (SUCCESSOR_SUFFIX, ""))
+        for name in (name for name in doomed if name in present):
             is_view = self.spark.catalog.getTable(self.qualified(name)).tableType == "VIEW"
             self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.qualified(name)}")
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add the rows, cast to the stored table's schema, and report how many they were."""
-        stored_types = dict(self[table.name].dtypes)
-        rows = cast_columns(rows, stored_types)
+        stored_types = dict(self.spark.table(self.qualified(table.name)).dtypes)
+        ranges = {name: F.expr(start) for name, start in table.ranges.items() if name in stored_types}
+        rows = cast_columns(rows.withColumns(ranges) if ranges else rows, stored_types)
         if table.sort_by:
             rows = rows.orderBy(*table.sort_by)
-        elif table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
+        elif table.bucket_by:
+            rows = rows.repartition(*table.bucket_by)
+        elif folders := [*table.partition_by, *ranges]:
+            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *table.ranged_by)
         written = Observation()
         self._insert("INTO", table, rows.observe(written, F.count("*").alias("rows")))
         row_count = written.get["rows"]
@@ -76,10 +110,24 @@ class Warehouse:
         return row_count
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Store the rows in place of any earlier table of that name, and count them."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.name)}")
-        self._create(table)
-        return self.append(table, rows)
+        """Store the rows in place of any earlier table of that name, and count them.
+
+        The old table goes only once its successor is complete, so the rows may be derived from it
+        and a failure leaves it as it was. If the job stops between the two, the next replacement
+        or :meth:`finish_rewrites` puts the successor in its place.
+        """
+        successor = dataclasses.replace(table, name=table.name + SUCCESSOR_SUFFIX)
+        if table.name not in self:
+            if successor.name not in self:
+                self._create(table)
+                return self.append(table, rows)
+            self._promote_successor(table.name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(successor.name)}")
+        self._create(successor)
+        row_count = self.append(successor, rows)
+        self.spark.sql(f"DROP TABLE {self.qualified(table.name)}")
+        self._promote_successor(table.name)
+        return row_count
 
     def replace_partition(self, table: Table, value: int, rows: DataFrame) -> None:
         """Store the rows as the whole of one numbered partition, so a replay doubles nothing."""
@@ -88,26 +136,12 @@ class Warehouse:
         target = f"PARTITION ({partition} = {value:d})"
         self._insert("OVERWRITE", table, cast_columns(rows, columns), target)
 
-    def rewrite(self, name: str, rows: DataFrame) -> int:
-        """Replace an unpartitioned table by rows that were derived from it.
-
-        The old table goes only once its successor is complete. If the job stops between the
-        two, :meth:`finish_rewrites` puts the successor in its place.
-        """
-        row_count = self.replace(Table(name + SUCCESSOR_SUFFIX, dict(self[name].dtypes)), rows)
-        self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        self.finish_rewrites()
-        return row_count
-
     def finish_rewrites(self) -> set[str]:
-        """Complete each :meth:`rewrite` that has dropped its old table; return all names."""
+        """Complete each :meth:`replace` that has dropped its old table; return all names."""
         names = self.names()
         for name in {name.removesuffix(SUCCESSOR_SUFFIX) for name in names} - names:
-            successor = name + SUCCESSOR_SUFFIX
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(successor)} RENAME TO {self.qualified(name)}"
-            )
-            names ^= {name, successor}
+            self._promote_successor(name)
+            names ^= {name, name + SUCCESSOR_SUFFIX}
         return names
 
     def create_views(self, views: Mapping[str, str], relations: Mapping[str, str]) -> None:
@@ -120,12 +154,22 @@ class Warehouse:
         map_concurrently(self.spark, create_view, views)
 
     def _create(self, table: Table) -> None:
-        layout = f" PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        columns = ", ".join([table.ddl, *(f"{name} bigint" for name in table.ranges)])
+        layout = ""
+        if folders := [*table.partition_by, *table.ranges]:
+            layout += f" PARTITIONED BY ({', '.join(folders)})"
+        if table.bucket_by:
+            buckets = shuffle_partitions(self.spark)
+            layout += f" CLUSTERED BY ({', '.join(table.bucket_by)}) INTO {buckets} BUCKETS"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table.name)} ({table.ddl}) "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table.name)} ({columns}) "
             f"USING parquet{layout}"
         )
 
+    def _promote_successor(self, name: str) -> None:
+        successor = self.qualified(name + SUCCESSOR_SUFFIX)
+        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.qualified(name)}")
+
     def _insert(self, mode: str, table: Table, rows: DataFrame, partition: str = "") -> None:
         """Write under an attempt number of this write's own.
 

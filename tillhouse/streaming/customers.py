@@ -2,7 +2,8 @@
 
 A customer is described by their lowest row id, which may arrive last. Rewriting the dimension for
 that would cost its whole size in every batch. Instead each better description is appended to
-``customer_versions`` under the key already given, and the view ``current_customers`` picks.
+``customer_versions`` under the key already given, and the view ``current_customers`` picks. The
+versions are bucketed by natural key, so neither a batch nor the view shuffles them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from tillhouse.runtime.scratch import new_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start, stored_feed_stream
 
-CUSTOMER_VERSIONS = Table("customer_versions", {**CUSTOMER.table.columns, ROW_ID: "bigint"})
+CUSTOMER_VERSIONS = Table(
+    "customer_versions", {**CUSTOMER.table.columns, ROW_ID: "bigint"}, bucket_by=(CUSTOMER.label,)
+)
 CURRENT_CUSTOMERS = "current_customers"
 
 _ATTRIBUTES = ", ".join(attribute.name for attribute in CUSTOMER.attributes)

@@ -22,6 +22,7 @@ ARRIVED_SALES = Table(
         for name, sql_type in STAR.fact.columns.items()
         if name not in ("sale_key", "source_sale_id")
     },
+    ranged_by=(ROW_ID,),
 )
 
 
@@ -39,7 +40,8 @@ def start_fact_load(
     warehouse.create(ARRIVED_SALES)
 
     def load(batch: DataFrame, _: int) -> None:
-        with staged(unseen_rows(batch, ROW_ID, warehouse[ARRIVED_SALES.name]), "sales") as fresh:
+        unseen = unseen_rows(batch, ROW_ID, warehouse.with_ranges(ARRIVED_SALES))
+        with staged(unseen, "sales") as fresh:
             warehouse.append(ARRIVED_SALES, resolved_sales(fresh, STAR, dimensions))
 
     return start(keyed_sales(feed, STAR), load, checkpoint, interval)

@@ -8,7 +8,7 @@ from tillhouse.functions.parsing import is_present, to_date
 from tillhouse.model.landing import ROW_ID
 from tillhouse.model.star import ENTITIES
 from tillhouse.model.tables import Table
-from tillhouse.plans.tally import DELIVERY_NO, Tally
+from tillhouse.plans.tally import DELIVERY_NO, Tally, ledger_table
 from tillhouse.plans.time_mart import (
     MONTHLY_SALES,
     add_to_time_mart,
@@ -28,14 +28,8 @@ QUALITY_COUNTS = {
 }
 
 DAILY_QUALITY = Tally(
-    ledger=Table(
-        "checked_sales",
-        {
-            ROW_ID: "bigint",
-            "landed_day": "date",
-            **dict.fromkeys(QUALITY_COUNTS, "boolean"),
-            DELIVERY_NO: "bigint",
-        },
+    ledger=ledger_table(
+        "checked_sales", {"landed_day": "date", **dict.fromkeys(QUALITY_COUNTS, "boolean")}
     ),
     totals=Table(
         "daily_quality",
