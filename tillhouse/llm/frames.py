@@ -3,14 +3,14 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import run_offsets
-from tillhouse.operators.lookup import fits_broadcast
 from tillhouse.runtime.scratch import materialize
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FILTER_WORDS = 1 << 20
 
 
 def id_and_text(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -35,17 +35,21 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 
 def hashed_side(table: DataFrame) -> DataFrame:
-    """Have a join hash this narrow table, so that the texts on the other side are never sorted.
+    """Have a join hash this narrow table, so that the texts on the other side are never sorted."""
+    return table.hint("shuffle_hash")
 
-    Within the session's broadcast threshold the texts are not shuffled either.
-    """
-    return table.hint("broadcast" if fits_broadcast(table) else "shuffle_hash")
+
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Join a stored table to its documents; few other documents are shuffled."""
+    return _sifted(docs, wanted, "left_semi").join(hashed_side(wanted), "doc_id")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the rejected."""
-    ids = hashed_side(store(rejected.select("doc_id"), "rejected"))
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    ids = store(rejected.select("doc_id"), "rejected")
+    suspects, listed = _sifted(docs, ids, "left_semi"), hashed_side(ids)
+    cleared = suspects.join(listed, suspects["doc_id"] == listed["doc_id"], "left_anti")
+    return _sifted(docs, ids, "left_anti").union(cleared)
 
 
 def whole_groups(
@@ -61,3 +65,21 @@ def whole_groups(
                 yield rows.slice(0, last_group)
             held = [rows.slice(last_group)]
     yield from held
+
+
+def _sifted(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join with a Bloom filter of the ids, which lets every one of them through.
+
+    The filter is broadcast as a table of at most ``FILTER_WORDS`` rows. Beyond some tens of
+    millions of ids it passes ever more strangers, which only the join after it then stops.
+    """
+
+    def word_and_bits(doc_id: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(doc_id.cast("long"))
+        low, high = (F.call_function("shiftleft", F.expr("1L"), F.hash(hashed, F.lit(n))) for n in (0, 1))
+        return F.pmod(hashed, F.lit(FILTER_WORDS)), low.bitwiseOR(high)
+
+    word, bits = word_and_bits(ids["doc_id"])
+    words = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    word, bits = word_and_bits(docs["doc_id"])
+    return docs.join(words, (word == words["word"]) & (words["bits"].bitwiseAND(bits) == bits), how)

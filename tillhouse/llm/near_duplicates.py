@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import hashed_side, id_and_text, store, without
+from tillhouse.llm.frames import id_and_text, store, with_texts, without
 from tillhouse.llm.jaccard import Shingler, link_within_groups
 from tillhouse.llm.lsh_forest import candidate_pairs, labels_and_sketches
 from tillhouse.llm.minhash import as_sets, shingle_hashes, signatures
@@ -50,9 +50,9 @@ def near_duplicate_components(
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
         "distinct_sets",
     )
-    members = _neighbourhoods(candidate_pairs(distinct_sets, threshold))
-    with_texts = texts.withColumnRenamed("doc_id", "id").join(hashed_side(members), "id")
-    components = connected_components(link_within_groups(with_texts, shingler, threshold))
+    neighbourhoods = _neighbourhoods(candidate_pairs(distinct_sets, threshold))
+    members = with_texts(neighbourhoods, texts).withColumnRenamed("doc_id", "id")
+    components = connected_components(link_within_groups(members, shingler, threshold))
     shared_sets = store(
         distinct_sets.join(components.toDF("doc_id", "component"), "doc_id", "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -98,8 +98,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingler: Shingler) -> Iter
 
 
 def _neighbourhoods(pairs: DataFrame) -> DataFrame:
-    """Each candidate's ``id``, its ``group_id``, and as ``centrality`` the depth that it shares."""
-    groups = connected_components(pairs.select("doc_id", "other_id")).toDF("id", "group_id")
-    ends = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("id"), "depth")
-    centrality = ends.groupBy("id").agg(F.sum("depth").alias("centrality"))
-    return store(centrality.join(groups, "id"), "neighbourhoods")
+    """Each candidate's ``group_id``, and as its ``centrality`` the depth that it shares."""
+    groups = connected_components(pairs.select("doc_id", "other_id")).toDF("doc_id", "group_id")
+    ends = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"), "depth")
+    centrality = ends.groupBy("doc_id").agg(F.sum("depth").alias("centrality"))
+    return store(centrality.join(groups, "doc_id"), "neighbourhoods")
