@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, ranges, run_offsets, starts_run, window_hashes
+from tillhouse.llm.arrays import mix, offsets_of, ranges, run_offsets, starts_run, window_hashes
 from tillhouse.llm.frames import hashed_side, store
 from tillhouse.llm.shared_keys import entries_sharing_a_key
 from tillhouse.llm.suffix_array import repeated_starts
@@ -119,7 +119,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int, choices:
         best = _sliding_minimum(hashes & ~POSITION_MASK | np.arange(len(hashes)), choices)
         start = np.flatnonzero(starts_run(best))
         place = best[start] & POSITION_MASK
-        found.append(np.stack([hashes[place], first + place, first + start]))
+        # The least hashes crowd at the low end, so they are spread again to serve as keys.
+        found.append(np.stack([mix(hashes[place]).view(np.int64), first + place, first + start]))
     found = np.hstack(found)
     anchor, place, start = found[:, starts_run(found[1])]
 
@@ -168,9 +169,10 @@ def _in_blocks(fragments: DataFrame, min_bytes: int, choices: int, block_bytes:
         split = partial(_split_fragments, min_bytes=min_bytes, choices=choices)
         fragments = marked.where("load IS NOT NULL").mapInArrow(split, FRAGMENT_SCHEMA)
     partitions = shuffle_partitions(fragments.sparkSession)
-    block = F.pmod("anchor", F.lit(max(partitions, total_bytes // block_bytes)))
+    blocks = partitions * (total_bytes // (partitions * block_bytes) + 1)
     everything = reduce(DataFrame.unionByName, settled, distinct)
-    return everything.withColumn("block", block).repartition(partitions, "block")
+    block = F.pmod("anchor", F.lit(blocks)).cast("int")
+    return everything.withColumn("block", block).repartitionById(partitions, "block")
 
 
 def _split_fragments(

@@ -32,14 +32,15 @@ def entries_sharing_a_key(
     A hot key cannot swamp its range: each batch sends one entry per key there. Entries that have
     company within their batch need no further proof, and travel together to an arbitrary range.
     """
-    key_ranges = max(shuffle_partitions(rows.sparkSession), expected_entries // ENTRIES_PER_RANGE)
+    partitions = shuffle_partitions(rows.sparkSession)
+    key_ranges = partitions * (expected_entries // (partitions * ENTRIES_PER_RANGE) + 1)
 
     def pack(entries: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         key_range = (hashes.view(np.uint64) >> 32) * key_ranges >> 32
         offsets = run_offsets(key_range)
         return pa.record_batch(
             {
-                "key_range": key_range[offsets[:-1]].view(np.int64),
+                "key_range": key_range[offsets[:-1]].astype(np.int32),
                 "entries": binaries(entries, offsets * len(names)),
             }
         )
@@ -56,7 +57,8 @@ def entries_sharing_a_key(
         shared = _with_company(_by_key(data.view(np.int64).reshape(-1, len(names))))
         return pa.table(dict(zip(names, shared.T)))
 
-    dealt = rows.mapInArrow(deal, "key_range long, entries binary")
+    packed = rows.mapInArrow(deal, "key_range int, entries binary")
+    dealt = packed.repartitionById(partitions, "key_range")
     return dealt.groupBy("key_range").applyInArrow(gather, ", ".join(f"{n} long" for n in names))
 
 
