@@ -36,6 +36,7 @@ POSITION_MASK = (1 << 24) - 1
 PERIODIC_WINDOWS = 1024
 # A crowded anchor is replaced by a longer one that is chosen from this many times fewer places.
 NARROWING = 6
+MIN_CROWD_BYTES = 1 << 16
 CUT_AT_ONCE_BYTES = 2 << 20
 
 FRAGMENT_SCHEMA = "anchor long, text binary, doc_id long, start long, repeated boolean"
@@ -144,10 +145,12 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _in_blocks(fragments: DataFrame, min_bytes: int, choices: int, block_bytes: int) -> DataFrame:
-    """The distinct fragments with their ``block``, after splitting anchors that would overfill one.
+    """The distinct fragments with their ``block``.
 
-    The splitting ends at the latest when the anchor is the whole window.
+    An anchor that would overfill a block, or outweigh a whole task's share, is split first. That
+    ends at the latest when the anchor is the whole window.
     """
+    partitions = shuffle_partitions(fragments.sparkSession)
     settled, total_bytes = [], 0
     while True:
         elsewhere = "bool_or(repeated) OR min(doc_id) < max(doc_id) OR min(start) < max(start)"
@@ -160,15 +163,15 @@ def _in_blocks(fragments: DataFrame, min_bytes: int, choices: int, block_bytes:
         loads = distinct.groupBy("anchor").agg(F.sum(F.length("text")).alias("load"))
         level_bytes, heaviest = loads.agg(F.sum("load"), F.max("load")).fillna(0).first()
         total_bytes += level_bytes
-        if heaviest <= block_bytes or choices == 1:
+        fair_load = min(block_bytes, max(total_bytes // partitions, MIN_CROWD_BYTES))
+        if heaviest <= fair_load or choices == 1:
             break
-        crowded = Lookup(store(loads.where(F.col("load") > block_bytes), "crowded"), ["anchor"])
+        crowded = Lookup(store(loads.where(F.col("load") > fair_load), "crowded"), ["anchor"])
         marked = look_up(distinct, [crowded], spread_by=["doc_id", "start"])
         settled.append(marked.where("load IS NULL").drop("load"))
         choices = max(1, choices // NARROWING)
         split = partial(_split_fragments, min_bytes=min_bytes, choices=choices)
         fragments = marked.where("load IS NOT NULL").mapInArrow(split, FRAGMENT_SCHEMA)
-    partitions = shuffle_partitions(fragments.sparkSession)
     blocks = partitions * (total_bytes // (partitions * block_bytes) + 1)
     everything = reduce(DataFrame.unionByName, settled, distinct)
     block = F.pmod("anchor", F.lit(blocks)).cast("int")
