@@ -23,7 +23,7 @@ from tillhouse.llm.texts import fold_case, text_bytes, text_chunks
 from tillhouse.llm.union_find import connected_components
 from tillhouse.operators.lookup import Lookup, look_up
 
-PADDING = " \t\r"
+PADDING = " \t\r\n"
 
 
 def drop_repeated_lines(
@@ -51,9 +51,8 @@ def drop_repeated_lines(
     lines = (
         id_and_text(docs)
         .where("doc_id IS NOT NULL")
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_id", "line_no", _trimmed(F.col("line")).alias("text"))
-        .where("text <> ''")
+        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .where(~_is_blank(F.col("text")))
         .withColumn("id", F.xxhash64("text"))
     )
     places = store(lines.drop("text"), "line_places")
@@ -89,7 +88,8 @@ def rows_per_band(threshold: float, recall: float) -> int:
 
 
 def character_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's runs of ``width`` code points, and where each text's start."""
+    """The hashes of each trimmed text's runs of ``width`` code points, and their offsets."""
+    texts = pc.ascii_trim(texts, PADDING)
     folded = fold_case(text_bytes(texts)[0]).tobytes().decode()
     points = np.frombuffer(folded.encode("utf-32-le"), "<u4")
     return shingle_hashes(points + 1, offsets_of(pc.utf8_length(texts).to_numpy()), width)
@@ -129,10 +129,9 @@ def _rebuilt(
     rows = rows.join(hashed_side(survivors), "doc_id", "left")
     untouched = F.isnull("doc_id") | F.isnull("doc.text")
     if drop_emptied:
-        was_blank = F.btrim("doc.text", F.lit(PADDING + "\n")) == ""
-        rows = rows.where(F.isnotnull("surviving_lines") | untouched | was_blank)
+        rows = rows.where(F.isnotnull("surviving_lines") | untouched | _is_blank(F.col("doc.text")))
     lines = F.col("lines")
-    blank = F.array_compact(F.transform(lines, lambda line, no: F.when(_trimmed(line) == "", no)))
+    blank = F.array_compact(F.transform(lines, lambda line, no: F.when(_is_blank(line), no)))
     kept = F.sort_array(F.concat(blank, F.coalesce("surviving_lines", F.array())))
     text = F.array_join(F.transform("kept", lambda no: F.get(lines, no)), "\n")
     doc = F.col("doc").withField("text", F.when(untouched, F.col("doc.text")).otherwise(text))
@@ -144,5 +143,5 @@ def _rebuilt(
     return split.select(doc.alias("doc")).select("doc.*")
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(PADDING))
+def _is_blank(text: Column) -> Column:
+    return F.ltrim(text, F.lit(PADDING)) == ""
