@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN_GAMMA, mix, offsets_of
-from tillhouse.llm.frames import hashed_side, id_and_text, store
+from tillhouse.llm.frames import hashed_side, id_and_text, store, with_texts
 from tillhouse.llm.jaccard import Shingler, link_within_groups
 from tillhouse.llm.minhash import SIGNATURE_SIZE, shingle_hashes, signatures
 from tillhouse.llm.shared_keys import entries_sharing_a_key
@@ -48,31 +48,29 @@ def drop_repeated_lines(
     ``with_counts`` adds or replaces ``n_lines`` and ``n_removed``.
     """
     shingler = partial(character_shingles, width=shingle_chars)
+    texts = id_and_text(docs).where("doc_id IS NOT NULL")
     lines = (
-        id_and_text(docs)
-        .where("doc_id IS NOT NULL")
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .where(~_is_blank(F.col("text")))
         .withColumn("id", F.xxhash64("text"))
     )
-    places = store(lines.drop("text"), "line_places")
+    first_place = F.min(F.struct("doc_id", "line_no")).alias("place")
+    distinct = store(lines.groupBy("id").agg(first_place), "distinct_lines")
     rows = rows_per_band(threshold, recall)
     shared_bands = entries_sharing_a_key(
         lines.select("id", "text"),
         partial(_band_entries, shingler=shingler, rows=rows),
         ["group_id", "id"],
-        expected_entries=places.count() * (SIGNATURE_SIZE // rows),
+        expected_entries=distinct.count() * (SIGNATURE_SIZE // rows),
     )
-    buckets = _distinct_buckets(shared_bands)
-    texts = lines.select("id", "text").join(hashed_side(buckets.select("id")), "id", "left_semi")
-    links = link_within_groups(buckets.join(texts.distinct(), "id"), shingler, threshold)
-    components = Lookup(connected_components(links).toDF("id", "component"), ["id"])
+    members = _with_lines(_distinct_buckets(shared_bands).join(distinct, "id"), texts)
+    links = link_within_groups(members, shingler, threshold)
     survivors = (
-        look_up(places, [components], spread_by=["doc_id", "line_no"])
+        distinct.join(connected_components(links).toDF("id", "component"), "id", "left")
         .groupBy(F.coalesce("component", "id"))
-        .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-        .groupBy("first.doc_id")
-        .agg(F.collect_list("first.line_no").alias("surviving_lines"))
+        .agg(F.min("place").alias("place"))
+        .groupBy("place.doc_id")
+        .agg(F.collect_list("place.line_no").alias("surviving_lines"))
     )
     return _rebuilt(docs, store(survivors, "surviving_lines"), drop_emptied, with_counts)
 
@@ -119,7 +117,20 @@ def _distinct_buckets(shared_bands: DataFrame) -> DataFrame:
         .agg(F.min("group_id").alias("group_id"))
     )
     marked = Lookup(firsts.select("group_id", F.lit(True).alias("is_first")), ["group_id"])
-    return store(look_up(entries, [marked], spread_by=["id"]).where("is_first"), "buckets")
+    return look_up(entries, [marked], spread_by=["id"]).where("is_first")
+
+
+def _with_lines(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch each member's ``text`` from its first place only, however often the line occurs."""
+    member = F.struct("group_id", "id", "centrality", "place.line_no")
+    wanted = members.groupBy("place.doc_id").agg(F.collect_list(member).alias("members"))
+    fetched = F.transform("members", lambda each: each.withField("text", F.get("lines", each.line_no)))
+    return (
+        with_texts(store(wanted, "wanted_lines"), texts)
+        .withColumn("lines", F.split("text", "\n"))
+        .select(F.inline(fetched))
+        .where("xxhash64(text) = id")
+    )
 
 
 def _rebuilt(
