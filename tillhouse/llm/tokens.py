@@ -1,5 +1,7 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -47,10 +49,12 @@ class Encoder:
         coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
         ids, counts = [self._ids], [self._counts]
         for first in range(known, len(coded.dictionary), WORDS_PER_CALL):
-            new = coded.dictionary[first : first + WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            new = coded.dictionary[first : first + WORDS_PER_CALL]
+            encoded = self._tokenizer.encode(" ".join(new.to_pylist()), add_special_tokens=False)
+            word_starts = offsets_of(pc.utf8_length(new).to_numpy() + 1)
+            token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
             ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new)))
+            counts.append(np.diff(np.searchsorted(token_starts, word_starts)))
         self._words = coded.dictionary
         self._ids, self._counts = np.concatenate(ids), np.concatenate(counts, dtype=np.int32)
         return coded.indices.to_numpy()[known:]
