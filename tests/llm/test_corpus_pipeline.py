@@ -1,6 +1,7 @@
 """Every stage of the pipeline takes effect, and clean documents come through whole."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,3 +58,13 @@ def test_each_stage_removes_its_own_case(spark, planted_dir):
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).collect() == []
+
+
+def test_a_run_saves_padded_sequences_and_keeps_no_working_table(spark, planted_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    corpus_pipeline.write_sequences(spark, planted_dir, str(tmp_path / "sequences"))
+    left = {folder.name.rpartition("_")[0] for folder in set(shared.iterdir()) - before}
+    assert left == {"packing"}
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert {len(row.ids) for row in sequences} == {4 * 4096}

@@ -15,7 +15,13 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import documents, prose, read_rows
 from tillhouse.llm import tokens
-from tillhouse.llm.packing import assemble_sequences, best_fit, cut_pieces, place_pieces
+from tillhouse.llm.packing import (
+    assemble_sequences,
+    best_fit,
+    cut_pieces,
+    most_pieces,
+    place_pieces,
+)
 from tillhouse.llm.queries import default_tokenizer_path, packing_layout
 
 ODD_TEXTS = ["", " \n", "It's\tΟΔΟΣ é ́x y\x1cz\x0b1 23", "a<|endoftext|> 😀😀 '\0 's"]
@@ -53,7 +59,7 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, ids_of):
     texts = [None, *ODD_TEXTS, prose(chance, 9000), *(prose(chance, n % 20) for n in range(300))]
     rows = [*enumerate(texts), (None, "no id"), (7, texts[7])]
     pieces = cut_pieces(documents(spark, rows), default_tokenizer_path(), end_id=2, window=96)
-    placed = place_pieces(pieces, window=96, pool_size=200)
+    placed = place_pieces(pieces, 1000, window=96, pool_size=200)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, 7, 96).collect()}
     found = Counter(
         (piece.doc_id, piece.start + n, token)
@@ -68,7 +74,9 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, ids_of):
 
 
 def test_no_documents_give_no_pieces(spark):
-    assert place_pieces(cut_pieces(documents(spark, []), default_tokenizer_path(), 2)).collect() == []
+    docs = documents(spark, [])
+    pieces = cut_pieces(docs, default_tokenizer_path(), 2)
+    assert place_pieces(pieces, most_pieces(docs)).collect() == []
 
 
 def test_the_layout_holds_every_id_once_with_little_padding(spark, sample_dir, ids_of):

@@ -1,17 +1,21 @@
 """DataFrame steps that several operators share."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import run_offsets
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, staged
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FILTER_WORDS = 1 << 20
 
+_open_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def id_and_text(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Only the id and the text, as valid UTF-8 and empty where it is null."""
@@ -29,11 +33,23 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label)
+        scope = _open_scope.get(None)
+        return scope.enter_context(staged(rows, label)) if scope else materialize(rows, label)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that :func:`store` makes in the block when it ends, not when Spark exits.
+
+    Write out the result of an operator inside the block; it cannot be read afterwards.
+    """
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def hashed_side(table: DataFrame) -> DataFrame:
     """Have a join hash this narrow table, so that the texts on the other side are never sorted."""
     return table.hint("shuffle_hash")

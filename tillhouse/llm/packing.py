@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, ranges
-from tillhouse.llm.frames import id_and_text, store
+from tillhouse.llm.frames import id_and_text
 from tillhouse.llm.texts import binaries, text_chunks
 from tillhouse.llm.tokens import Encoder
 
@@ -64,17 +64,27 @@ def cut_pieces(
     return id_and_text(docs).mapInArrow(cut, PIECE_SCHEMA)
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW, pool_size: int = 4096) -> DataFrame:
+def most_pieces(docs: DataFrame, window: int = WINDOW) -> int:
+    """About the most pieces that the documents can make, taking a token for every byte."""
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return rows + (size or 0) // window
+
+
+def place_pieces(
+    pieces: DataFrame, expected_pieces: int, window: int = WINDOW, pool_size: int = 8192
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces; a sequence is filled without gaps from 0.
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``window``, and keep their other
     columns unless named like the new two. Equal lengths go in the order of ``doc_id`` and
-    ``start``. No pieces give no rows.
+    ``start``. No pieces give no rows. ``expected_pieces``, such as :func:`most_pieces`, only sets
+    the number of pools, so the pieces are made and shuffled once and never stored.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
-    pools = max(1, -(-pieces.count() // pool_size))
+    pools = expected_pieces // pool_size + 1
     first_sequence = F.shiftleft(F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(pools)), 32)
-    pooled = pieces.withColumns({"sequence_id": first_sequence, "offset": F.lit(0).cast("long")})
+    pooled = pieces.drop("sequence_id", "offset").withColumns(
+        {"sequence_id": first_sequence, "offset": F.lit(0).cast("long")}
+    )
 
     def pack(pool: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]

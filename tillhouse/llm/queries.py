@@ -11,7 +11,7 @@ from tillhouse.llm.fuzzy_lines import drop_repeated_lines
 from tillhouse.llm.license_templates import BASE_PHRASES
 from tillhouse.llm.licenses import count_words, find_license_spans
 from tillhouse.llm.near_duplicates import near_duplicate_components
-from tillhouse.llm.packing import cut_pieces, place_pieces
+from tillhouse.llm.packing import cut_pieces, most_pieces, place_pieces
 from tillhouse.llm.repeated_spans import remove_repeated_spans
 from tillhouse.llm.sharding import assign_shards, create_slot_map, number_within_shards
 from tillhouse.llm.similar_vectors import similar_vector_components
@@ -144,4 +144,5 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = cut_pieces(docs, default_tokenizer_path(), END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    digested = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return place_pieces(digested, most_pieces(docs))
