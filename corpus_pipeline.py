@@ -4,16 +4,21 @@ Each stage takes the documents that the one before it kept. The data folder supp
 the toxicity classifier and the ``benchmark`` whose items must not be trained on.
 """
 
+import argparse
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import drop_contaminated
-from tillhouse.llm.frames import store
+from tillhouse.llm.frames import scratch_scope
 from tillhouse.llm.fuzzy_lines import drop_repeated_lines
 from tillhouse.llm.near_duplicates import drop_near_duplicates
-from tillhouse.llm.packing import cut_pieces, place_pieces
+from tillhouse.llm.packing import assemble_sequences, cut_pieces, most_pieces, place_pieces
 from tillhouse.llm.queries import END_OF_DOCUMENT_ID, default_tokenizer_path, read_table
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity_model
+from tillhouse.runtime.scratch import materialize, staged
+from tillhouse.runtime.session import open_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +44,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids and its place in a sequence of 4096."""
-    return place_pieces(cut_pieces(docs, default_tokenizer_path(), END_OF_DOCUMENT_ID))
+    pieces = cut_pieces(docs, default_tokenizer_path(), END_OF_DOCUMENT_ID)
+    return place_pieces(pieces, most_pieces(docs))
 
 
 STAGES = [
@@ -52,8 +58,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result before the next reads it."""
+    """Apply the stages to the folder's ``documents``; each result is written and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as results:
+        for name, stage in filters:
+            with scratch_scope():
+                docs = results.enter_context(staged(stage(spark, docs, sf_dir), name))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Run the pipeline and save its padded sequences as Parquet in the new folder ``output``."""
+    assemble_sequences(run(spark, data_dir), pad_id=END_OF_DOCUMENT_ID).write.parquet(output)
+
+
+def main() -> None:
+    """Run :func:`write_sequences` from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="a new folder that gets the sequences")
+    options = parser.parse_args()
+    with open_session("corpus pipeline", {"spark.sql.catalogImplementation": "in-memory"}) as spark:
+        write_sequences(spark, options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
