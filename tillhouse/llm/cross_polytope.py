@@ -18,33 +18,37 @@ AXES = 64
 ROTATION_ROUNDS = 3
 AXES_PER_HASH = 4
 PROBES = 6
-BUCKETS_PER_VECTOR = 32
+BUCKETS_PER_PROBE = 32
 CALIBRATION_PAIRS = 4000
 
 
 class HashPlan(NamedTuple):
-    """How many tables there are, and how many hashes make a bucket."""
+    """How many tables there are, and among how many axes each hash of a bucket chooses."""
 
     tables: int
-    hashes: int
+    axes: tuple[int, ...]
 
 
 def plan_for(vectors: int, threshold: float, recall: float) -> HashPlan:
-    """Enough hashes to keep unrelated vectors apart, and enough tables for the recall.
+    """Enough buckets to keep unrelated vectors apart, and enough tables for the recall.
 
-    The chance that one table finds a pair at the threshold is measured on random such pairs.
+    The last hash uses fewer axes, so that buckets grow in step with the vectors and chance meetings
+    per vector stay rare. The chance that one table finds a pair at the threshold is measured on
+    random such pairs.
     """
-    hashes = max(2, math.ceil(math.log(BUCKETS_PER_VECTOR * (vectors + 1), 2 * AXES)))
+    hash_bits = AXES.bit_length()
+    bits = max(2 * hash_bits, (vectors * PROBES * BUCKETS_PER_PROBE).bit_length())
+    axes = tuple(min(AXES, 1 << left - 1) for left in range(bits, 0, -hash_bits))
     first, aside = np.random.default_rng(0).standard_normal((2, CALIBRATION_PAIRS, AXES))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     aside -= first * np.sum(first * aside, axis=1, keepdims=True)
     aside /= np.linalg.norm(aside, axis=1, keepdims=True)
     second = threshold * first + math.sqrt(1 - threshold**2) * aside
-    probed, home = (bucket_keys(side, HashPlan(1, hashes))[:, 0] for side in (first, second))
+    probed, home = (bucket_keys(side, HashPlan(1, axes))[:, 0] for side in (first, second))
     missed = 1 - np.sum(probed == home[:, :1]) / (CALIBRATION_PAIRS + 1)
     if missed == 1:
         raise ValueError(f"a cosine of {threshold} is too low to search for by hashing")
-    return HashPlan(math.ceil(math.log(1 - recall, missed)), hashes)
+    return HashPlan(math.ceil(math.log(1 - recall, missed)), axes)
 
 
 def bucket_keys(vectors: np.ndarray, plan: HashPlan) -> np.ndarray:
@@ -56,8 +60,8 @@ def bucket_keys(vectors: np.ndarray, plan: HashPlan) -> np.ndarray:
     for table in range(plan.tables):
         key = mix(np.full((count, 1), dimension * plan.tables + table))
         cost = np.zeros((count, 1), np.float32)
-        for part in range(plan.hashes):
-            axis, axis_cost = _closest_axes(rotate(columns, table * plan.hashes + part)[:AXES].T)
+        for seed, axes in enumerate(plan.axes, table * len(plan.axes)):
+            axis, axis_cost = _closest_axes(rotate(columns, seed)[:axes].T)
             cost = (cost[:, :, None] + axis_cost[:, None, :]).reshape(count, -1)
             key = mix(key[:, :, None] + axis[:, None, :]).reshape(count, -1)
             best = np.argsort(cost, axis=1, kind="stable")[:, :PROBES]
