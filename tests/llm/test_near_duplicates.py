@@ -1,13 +1,28 @@
 """Near-duplicate documents, against a comparison of all pairs."""
 
 import random
+from functools import partial
 
 import numpy as np
-
-from tests.llm.support import documents, edited, frame, jaccard_components, prose, read_rows, shingles
+import pytest
+
+from tests.llm.support import (
+    documents,
+    edited,
+    frame,
+    jaccard_components,
+    prose,
+    read_rows,
+    shingles,
+)
+from tillhouse.llm import jaccard
 from tillhouse.llm.jaccard import link_within_groups
 from tillhouse.llm.lsh_forest import MIN_DEPTH, region_depths
-from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_components, word_shingles
+from tillhouse.llm.near_duplicates import (
+    drop_near_duplicates,
+    near_duplicate_components,
+    word_shingles,
+)
 from tillhouse.llm.queries import near_duplicate_groups
 from tillhouse.llm.union_find import connected_components
 
@@ -47,16 +62,43 @@ def test_pairs_at_the_threshold_are_found_among_texts_of_one_template(spark):
     assert all(row.component_id == row.doc_id // 2 * 2 for row in found)
 
 
-def test_a_group_of_many_blocks_loses_no_link(spark):
-    chance = random.Random(2)
-    bases = [prose(chance, 80) for _ in range(3)]
-    rows = [(i, edited(chance, bases[i % 3], chance.randint(0, 3))) for i in range(90)]
+def linked_as_one_group(spark, rows, block_members):
     members = frame(spark, rows, "doc_id long, text string").selectExpr(
         "0L AS group_id", "doc_id AS id", "0L AS centrality", "text"
     )
-    links = link_within_groups(members, lambda texts: word_shingles(texts, 5), 0.8, block_members=8)
+    links = link_within_groups(members, partial(word_shingles, width=5), 0.8, block_members)
     found = dict(connected_components(links).collect())
-    assert {i: found.get(i, i) for i, _ in rows} == jaccard_components(word_sets(rows, 5), "0.8")
+    return {i: found.get(i, i) for i, _ in rows}
+
+
+@pytest.mark.parametrize("block_members", [6, 24])
+def test_a_group_of_many_blocks_loses_no_link(spark, block_members):
+    chance = random.Random(2)
+    bases = [prose(chance, 80) for _ in range(3)]
+    rows = [(i, edited(chance, bases[i % 3], chance.randint(0, 3))) for i in range(90)]
+    expected = jaccard_components(word_sets(rows, 5), "0.8")
+    assert linked_as_one_group(spark, rows, block_members) == expected
+
+
+def test_texts_that_only_share_a_template_are_not_all_compared(spark, monkeypatch):
+    chance, tile_rows, in_tiles = random.Random(3), [], jaccard._in_tiles
+    template = prose(chance, 80)
+    rows = [(i, f"{template} {prose(chance, 25)}") for i in range(400)]
+    rows.append((-1, rows[0][1] + " more"))
+
+    def counted(*arguments, **options):
+        tile_rows.append(in_tiles(*arguments, **options).count())
+        return in_tiles(*arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_in_tiles", counted)
+    assert linked_as_one_group(spark, rows, 10) == {i: i or -1 for i, _ in rows}
+    assert sum(tile_rows) < 2 * len(rows)
+
+
+def test_a_leaf_stays_deep_in_a_crowd_and_ascends_where_it_is_alone():
+    adjacent = np.array([8, 8, 5, 0, 6])
+    shared = [adjacent, np.minimum(adjacent[:-1], adjacent[1:])]
+    assert region_depths(shared, 6).tolist() == [8, 8, 8, 5, MIN_DEPTH, MIN_DEPTH]
 
 
 def test_dropping_keeps_all_columns_and_rows_without_an_id(spark):

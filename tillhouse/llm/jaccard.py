@@ -3,7 +3,8 @@
 A group's texts meet in one task, which compares their full shingle sets and returns a spanning
 forest of the links. A group too large for that is cut into blocks that each get a copy of its most
 central member, the pivot, so a flood of near copies is settled in linear time. Members that do not
-reach the pivot are then compared with the whole group, tile by tile, so that no link is lost.
+reach the pivot are then compared with the whole group, tile by tile, so that no link is lost. If
+they are many, as among texts of one template, an exact bound first rules out the hopeless ones.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bounded_spans, in_company, owners, run_offsets, starts_run
 from tillhouse.llm.frames import store, whole_groups
 from tillhouse.llm.minhash import as_sets
-from tillhouse.llm.texts import CHUNK_BYTES, text_bytes
+from tillhouse.llm.texts import CHUNK_BYTES, text_bytes, text_chunks
 from tillhouse.llm.union_find import smallest_reachable
 from tillhouse.operators.lookup import Lookup, look_up
 from tillhouse.runtime.session import shuffle_partitions
@@ -30,6 +31,8 @@ BLOCK_MEMBERS = 512
 # A longer text counts as several members, which bounds a block's bytes as well.
 MEMBER_BYTES = 2048
 MATRIX_CELLS = 1 << 22
+# Up to this many blocks of stragglers are cheaper to compare than to bound. Links do not change.
+FEW_BANDS = 8
 
 
 def link_within_groups(
@@ -39,7 +42,10 @@ def link_within_groups(
 
     ``members`` has ``group_id``, ``id``, ``centrality`` and a ``text`` with at least one shingle.
     """
-    compare = partial(_compare_tiles, shingler=shingler, threshold=Fraction(str(threshold)))
+    least = Fraction(str(threshold))
+    compare = partial(_compare_tiles, shingler=shingler, threshold=least)
+    weight = F.greatest(F.octet_length("text"), F.lit(MEMBER_BYTES))
+    block_count = F.ceil(F.sum(weight) / (MEMBER_BYTES * block_members))
 
     def links_of(tiles: DataFrame) -> DataFrame:
         dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), "group_id", "tile")
@@ -47,15 +53,14 @@ def link_within_groups(
         rows = dealt.sortWithinPartitions("group_id", "tile", *order)
         return store(rows.mapInArrow(compare, "group_id long, id long, root long"), "links")
 
-    def blocks(name: str) -> Column:
-        weight = F.greatest(F.octet_length("text"), F.lit(MEMBER_BYTES))
-        return F.ceil(F.sum(weight) / (MEMBER_BYTES * block_members)).alias(name)
+    def bands_of(rows: DataFrame) -> DataFrame:
+        return store(rows.groupBy("group_id").agg(block_count.alias("bands")), "bands")
 
     members = store(members.select("group_id", "id", "centrality", "text"), "members")
     pivot = F.max(F.struct("centrality", "id")).id.alias("pivot")
-    groups = members.groupBy("group_id").agg(blocks("blocks"), pivot)
+    groups = members.groupBy("group_id").agg(block_count.alias("blocks"), pivot)
     large = store(groups.where("blocks > 1"), "large_groups")
-    sized = look_up(members, [Lookup(large, ["group_id"])], spread_by=["id"]).fillna({"blocks": 1})
+    sized = _with_group_columns(members, large).fillna({"blocks": 1})
     block = "pmod(xxhash64(id), blocks)"
     own_blocks = f"IF(id = pivot, sequence(0, blocks - 1), array({block}))"
     links = links_of(_in_tiles(sized, own_blocks, is_probe=True))
@@ -68,11 +73,14 @@ def link_within_groups(
         crowd.where("id <> pivot").join(settled, ["group_id", "id", "pivot"], "left_anti"),
         "stragglers",
     )
-    bands = [Lookup(store(stragglers.groupBy("group_id").agg(blocks("bands")), "bands"), ["group_id"])]
+    bands = bands_of(stragglers)
+    if not bands.where(F.col("bands") > FEW_BANDS).isEmpty():
+        stragglers, crowd = _with_a_chance(stragglers, crowd, shingler, least)
+        bands = bands_of(stragglers)
     across = "transform(sequence(0, blocks - 1), b -> pmod(xxhash64(id), bands) * blocks + b)"
     down = f"transform(sequence(0, bands - 1), band -> band * blocks + {block})"
-    probes = _in_tiles(look_up(stragglers, bands, spread_by=["id"]), across, is_probe=True)
-    targets = _in_tiles(look_up(crowd, bands, spread_by=["id"]), down, is_probe=False)
+    probes = _in_tiles(_with_group_columns(stragglers, bands), across, is_probe=True)
+    targets = _in_tiles(_with_group_columns(crowd, bands), down, is_probe=False)
     return links.unionByName(links_of(probes.unionByName(targets))).select("id", "root")
 
 
@@ -90,10 +98,51 @@ def overlaps(hashes: np.ndarray, offsets: np.ndarray, probes: int) -> np.ndarray
     return shared
 
 
-def _in_tiles(members: DataFrame, tiles: str, is_probe: bool) -> DataFrame:
-    return members.selectExpr(
-        "group_id", f"explode({tiles}) AS tile", f"{is_probe} AS is_probe", "centrality", "id", "text"
+def _with_a_chance(
+    stragglers: DataFrame, crowd: DataFrame, shingler: Shingler, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """The stragglers that could link with some member, and the members that they could link with.
+
+    Two linked sets differ in at most (1 - t) / (1 + t) of their summed sizes, and they surely
+    differ in the shingles that no other member has. A member's slack is its own part of that
+    allowance less those shingles, so a pair whose slacks add up to less than zero has no link.
+    """
+    below, above = threshold.denominator - threshold.numerator, sum(threshold.as_integer_ratio())
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            hashes, offsets = as_sets(*shingler(chunk["text"]))
+            holders = chunk.drop_columns("text").take(owners(offsets))
+            yield holders.append_column("shingle", pa.array(hashes.view(np.int64)))
+
+    def within_reach(rows: DataFrame, partners: DataFrame) -> DataFrame:
+        best = store(partners.groupBy("group_id").agg(F.max("slack").alias("best")), "best_slack")
+        return _with_group_columns(rows, best).where("slack + best >= 0").drop("best")
+
+    member = ["group_id", "id"]
+    shingles = crowd.select(*member, "text").mapInArrow(
+        list_shingles, "group_id long, id long, shingle long"
     )
+    private = (
+        shingles.groupBy("group_id", "shingle")
+        .agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
+        .where("id = last_id")
+        .select(*member, F.lit(-above).alias("slack"))
+    )
+    parts = private.union(shingles.select(*member, F.lit(below)))
+    slacks = store(parts.groupBy(*member).agg(F.sum("slack").alias("slack")), "slacks")
+    hopeful = store(within_reach(stragglers.join(slacks, member), slacks), "hopeful")
+    return hopeful, within_reach(crowd.join(slacks, member), hopeful)
+
+
+def _with_group_columns(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return look_up(members, [Lookup(groups, ["group_id"])], spread_by=["id"])
+
+
+def _in_tiles(members: DataFrame, tiles: str, is_probe: bool) -> DataFrame:
+    role = F.lit(is_probe).alias("is_probe")
+    tile = F.explode(F.expr(tiles)).alias("tile")
+    return members.select("group_id", tile, role, "centrality", "id", "text")
 
 
 def _compare_tiles(
