@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import run_offsets
 from tillhouse.runtime.scratch import materialize, staged
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STORING_SWITCHES = (
+    # Shuffle files go as soon as the table is written, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # A retried task may cut its batches differently; all that read its output then run again too.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 FILTER_WORDS = 1 << 20
 
 _open_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
@@ -24,19 +30,17 @@ def id_and_text(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
-
-    A lost executor then costs only the step in progress, and Spark may release the shuffle files
-    that led here at once instead of at some later garbage collection.
-    """
+    """Write the rows to the shared folder and read them back: a lost executor costs one step."""
     conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
+    before = {name: conf.get(name) for name in STORING_SWITCHES}
+    for name in STORING_SWITCHES:
+        conf.set(name, "true")
     try:
         scope = _open_scope.get(None)
         return scope.enter_context(staged(rows, label)) if scope else materialize(rows, label)
     finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 @contextmanager
