@@ -13,12 +13,18 @@ from tests.llm.support import components_of, frame
 from tillhouse.llm.arrays import mix, window_hashes
 from tillhouse.llm.minhash import signatures
 from tillhouse.llm.shared_keys import entries_sharing_a_key
-from tillhouse.llm.texts import fold_case, hash_words, split_at_punctuation, split_at_spaces, text_bytes
+from tillhouse.llm.texts import (
+    fold_case,
+    hash_words,
+    split_at_punctuation,
+    split_at_spaces,
+    text_bytes,
+)
 from tillhouse.llm.union_find import connected_components
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.text("ab \t\n\0é ", max_size=40), min_size=1, max_size=5))
+@given(st.lists(st.text("ab \t\n\0é\u00a0", max_size=40), min_size=1, max_size=5))
 def test_words_hash_alike_exactly_if_they_are_alike(texts):
     data, offsets = text_bytes(pa.array(["skipped", *texts])[1:])
     words = split_at_spaces(data, offsets)

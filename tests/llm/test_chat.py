@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.support import frame, read_rows
-from tillhouse.llm.chat import ChatTemplate, audit_examples, expand_examples
+from tillhouse.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, audit_examples, expand_examples
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -25,13 +25,14 @@ def digests(rows):
         yield conv_id, len(turns), whole_hex, len(trained), trained_hex
 
 
-def assert_round_trip(spark, rows, template=ChatTemplate(), **options):
+def assert_round_trip(spark, rows, template=DEFAULT_TEMPLATE, **options):
     examples = expand_examples(frame(spark, rows, TURNS), template, **options)
-    assert sorted(row[:5] for row in audit_examples(examples, template).collect()) == [*digests(rows)]
+    audit = audit_examples(examples, template).collect()
+    assert sorted(row[:5] for row in audit) == list(digests(rows))
 
 
 def test_every_reply_is_an_example_with_all_turns_before_it(spark):
-    said = [("user", "hi"), ("assistant", "😀 </s>"), ("user", "and?"), ("assistant", "no"), ("user", "oh")]
+    said = zip(["user", "assistant"] * 3, ["hi", "😀 </s>", "and?", "no", "oh"])
     turns = frame(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     first, second = sorted(expand_examples(turns, keep_unanswered=False).collect())
     assert first.text == "[INST]user[/INST]hi</s>[INST]assistant[/INST]😀 <\\/s></s>"
@@ -40,7 +41,7 @@ def test_every_reply_is_an_example_with_all_turns_before_it(spark):
     assert masked == ["😀 <\\/s>", "no"]
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|a|>", "<|b|>", "<|end|>", ())])
+@pytest.mark.parametrize("template", [DEFAULT_TEMPLATE, ChatTemplate("<|a|>", "<|b|>", "<|end|>")])
 def test_control_strings_and_their_fragments_survive(spark, template):
     chance = random.Random(0)
     parts = [*template.controls, *(c[1:] for c in template.controls), *"<[\\\\\n$1é"]
@@ -48,7 +49,8 @@ def test_control_strings_and_their_fragments_survive(spark, template):
     def hostile():
         return "".join(chance.choices(parts, k=chance.randint(0, 9)))
 
-    rows = [(n // 5, n, chance.choice(["assistant", "user", hostile()]), hostile()) for n in range(900)]
+    roles = [chance.choice(["assistant", "user", hostile()]) for _ in range(900)]
+    rows = [(n // 5, n, role, hostile()) for n, role in enumerate(roles)]
     assert_round_trip(spark, rows, template)
 
 
@@ -66,7 +68,8 @@ def test_odd_rows_and_a_long_conversation_survive(spark, no_broadcast):
 
 
 def test_sample_conversations_survive(spark, sample_dir):
-    assert_round_trip(spark, read_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text"))
+    rows = read_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
+    assert_round_trip(spark, rows)
 
 
 def test_no_turns_give_no_examples(spark):

@@ -15,15 +15,17 @@ QUESTION = (
     "how far has {} walked in all?"
 )
 ORIGINAL = QUESTION.format("Alice", 3, "miles", "Bob", "Alice", 12, "miles", "Bob", "Alice")
-RENAMED = QUESTION.format("Émile Roy", "1,250.5", "km", "Li", "Émile Roy", "two", "km", "Li", "Émile Roy")
+RENAMED = QUESTION.format(
+    "Émile Roy", "1,250.5", "km", "Li", "Émile Roy", "two", "km", "Li", "Émile Roy"
+)
 SCRAMBLED = QUESTION.format("Ann", 3, "feet", "Ben", "Cat", 12, "hours", "Dan", "Eve")
 SHORT = "Which river flows through the old capital?"
 
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    items = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "It is."), (4, None), (5, ""), (None, "x")]
-    return frame(spark, items, ITEMS)
+    items = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "It is."), (4, None), (5, "")]
+    return frame(spark, [*items, (None, SCRAMBLED)], ITEMS)
 
 
 def test_copies_and_consistent_rewrites_are_found(spark, benchmark, no_broadcast):
@@ -62,14 +64,15 @@ def test_only_the_slot_check_clears_an_inconsistent_rewrite(spark, benchmark):
 
 def test_empty_tables_give_no_leaks(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).collect() == []
-    assert find_contamination(documents(spark, [(1, SHORT)]), frame(spark, [], ITEMS)).collect() == []
+    assert find_contamination(documents(spark, [(1, SHORT)]), frame(spark, [], ITEMS)).isEmpty()
 
 
 def test_the_report_flags_the_documents_that_share_thirteen_words(spark, large_sample_dir):
     def grams(text):
         return shingles(tuple(re.findall(r"\w+", text.lower())), 13)
 
-    known = set().union(*(grams(text) for (text,) in read_rows(large_sample_dir, "benchmark", "text")))
+    items = read_rows(large_sample_dir, "benchmark", "text")
+    known = set().union(*(grams(text) for (text,) in items))
     rows = read_rows(large_sample_dir, "documents", "doc_id", "text")
     expected = {doc_id: not known.isdisjoint(grams(text)) for doc_id, text in rows}
     report = contamination_report(spark, large_sample_dir).select("doc_id", "contaminated")

@@ -22,8 +22,9 @@ def brute_force(doc_id, text):
         for start in range(len(words))
         if words[start : start + phrase.count(" ") + 1] == phrase.split()
     ]
-    starts, labels = [start for start, _ in places], ",".join(sorted({l for _, l in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    starts = sorted(start for start, _ in places) or [None]
+    labels = ",".join(sorted({label for _, label in places}))
+    return doc_id, len(words), len(places), starts[0], starts[-1], labels
 
 
 def assert_report_matches(spark, folder):
@@ -45,7 +46,7 @@ def test_odd_rows_match_brute_force(spark, tmp_path):
         "",
         "MIT",
         "mit license MIT-LICENSE, mit_license; Apache\nLicense",
-        "submit license, mit licensed, MİT license, mit license, general license public",
+        "submit license, mit licensed, MİT license, mit\u00a0license, general license public",
         f"{prose(random.Random(0), 100_000)} GNU General Public License 😀",
         "mit license " * 3000,
     ]

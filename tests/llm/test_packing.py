@@ -24,7 +24,12 @@ from tillhouse.llm.packing import (
 )
 from tillhouse.llm.queries import default_tokenizer_path, packing_layout
 
-ODD_TEXTS = ["", " \n", "It's\tΟΔΟΣ é ́x y\x1cz\x0b1 23", "a<|endoftext|> 😀😀 '\0 's"]
+ODD_TEXTS = [
+    "",
+    " \n",
+    "It's\tΟΔΟΣ e\u0301 \u0301x\u00a0y\x1cz\x0b1\u200323",
+    "a<|endoftext|> 😀😀 '\0 's",
+]
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +72,7 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, ids_of):
         for ids in [np.frombuffer(sequences[piece.sequence_id].ids, "<u4")]
         for n, token in enumerate(ids[piece.offset :][: piece.length].tolist())
     )
-    assert found == Counter((i, n, token) for i, text in rows for n, token in enumerate(ids_of(text)))
+    assert found == Counter((i, *token) for i, text in rows for token in enumerate(ids_of(text)))
     for row in sequences.values():
         padding = 0 if row.n_tokens.bit_count() == 1 else 96 - row.n_tokens
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [7] * padding

@@ -99,9 +99,10 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_report_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
+    rows = read_rows(folder, "documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(read_rows(folder, "documents", "doc_id", "text"), 200)
+        for doc_id, size, spans, kept in brute_force(rows, 200)
     ]
     assert any(removed for _, _, removed, _, _ in expected)
     assert sorted(repeated_span_report(spark, folder).collect()) == sorted(expected)

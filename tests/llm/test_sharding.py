@@ -47,7 +47,8 @@ def test_the_layout_is_whole_balanced_and_free_of_python(spark, sample_dir):
 def test_rebalancing_moves_little_and_keeps_old_versions(spark, tmp_path):
     chance, folder = random.Random(0), str(tmp_path / "maps")
     docs = documents(spark, [(i, prose(chance, chance.randint(1, 40))) for i in range(5000)])
-    first, grown, shrunk = create_slot_map(docs, folder, 9), *(rebalance(docs, folder, n) for n in (10, 8))
+    first = create_slot_map(docs, folder, 9)
+    grown, shrunk = rebalance(docs, folder, 10), rebalance(docs, folder, 8)
     layouts = [assign_shards(docs, version).collect() for version in (first, grown, shrunk)]
     assert all(imbalance(rows) < 1.03 for rows in layouts)
     assert {new.shard for old, new in zip(*layouts[:2]) if old.shard != new.shard} == {9}
@@ -60,7 +61,8 @@ def test_rebalancing_moves_little_and_keeps_old_versions(spark, tmp_path):
 
 def test_copies_stay_together_unless_they_would_swamp_a_shard(spark, tmp_path):
     chance = random.Random(1)
-    rows = [(i, prose(chance, 10)) for i in range(2000)] + [(i, "flood " * 13) for i in range(-1000, 0)]
+    rows = [(i, prose(chance, 10)) for i in range(2000)]
+    rows += [(i, "flood " * 13) for i in range(-1000, 0)]
     rows += [(3000, None), (3001, ""), (None, "x"), (3002, "é" * 5000), *[(3003, "twice")] * 2]
     rows += [(i, "a few copies") for i in range(4000, 4009)]
     docs = documents(spark, rows).withColumnsRenamed({"score": "shard", "label": "place"})

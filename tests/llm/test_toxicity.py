@@ -48,8 +48,8 @@ def test_only_sentences_that_name_a_group_are_paired():
 
 def test_odd_texts_are_scored_whole(spark, model):
     filler = prose(random.Random(1), 100_000)
-    rows = [(1, None), (2, ""), (3, filler), (4, f"{filler} you IDIOT"), (None, "you idiot"), (2, "")]
-    docs = documents(spark, rows)
+    rows = [(1, None), (2, ""), (3, filler), (4, f"{filler} you IDIOT")]
+    docs = documents(spark, [*rows, (None, "you idiot"), (2, "")])
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 2, 3]
@@ -67,7 +67,8 @@ def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     labels = dict(read_rows(large_sample_dir, "labels", "doc_id", "toxic"))
     report = toxicity_report(spark, large_sample_dir).collect()
     assert all(r.held_out == (zlib.crc32(b"%d" % r.doc_id) % 5 == 0) for r in report)
-    outcomes = [(labels[r.doc_id], r.predicted) for r in report if r.held_out and r.doc_id in labels]
+    held_out = [row for row in report if row.held_out and row.doc_id in labels]
+    outcomes = [(labels[row.doc_id], row.predicted) for row in held_out]
     assert outcomes.count((1, 1)) >= 0.85 * sum(label for label, _ in outcomes)
     assert outcomes.count((0, 1)) <= 0.01 * len(outcomes)
 

@@ -1,7 +1,7 @@
 """Cross-polytope hashing with multiprobe (Andoni et al., "Practical and Optimal LSH for Angular
 Distance", 2015).
 
-A vector is rotated by three rounds of random signs and a fast Hadamard transform, and hashes to the
+A vector is rotated by random signs and a fast Hadamard transform, three times, and hashes to the
 signed axis that it then lies closest to. A table's bucket joins several such hashes. The next
 closest axes name the buckets where the vector's neighbours are next most likely to be.
 """
@@ -15,7 +15,7 @@ from tillhouse.llm.arrays import mix
 
 # Only so many coordinates of a rotation are used, so that hashes behave alike in all dimensions.
 AXES = 64
-ROTATION_ROUNDS = 3
+TRANSFORMS = 3
 AXES_PER_HASH = 4
 PROBES = 6
 BUCKETS_PER_PROBE = 32
@@ -38,7 +38,7 @@ def plan_for(vectors: int, threshold: float, recall: float) -> HashPlan:
     """
     hash_bits = AXES.bit_length()
     bits = max(2 * hash_bits, (vectors * PROBES * BUCKETS_PER_PROBE).bit_length())
-    axes = tuple(min(AXES, 1 << left - 1) for left in range(bits, 0, -hash_bits))
+    axes = tuple(min(AXES, 2 ** (left - 1)) for left in range(bits, 0, -hash_bits))
     first, aside = np.random.default_rng(0).standard_normal((2, CALIBRATION_PAIRS, AXES))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     aside -= first * np.sum(first * aside, axis=1, keepdims=True)
@@ -73,8 +73,8 @@ def bucket_keys(vectors: np.ndarray, plan: HashPlan) -> np.ndarray:
 def rotate(columns: np.ndarray, seed: int) -> np.ndarray:
     """A pseudo-random rotation of each column, whose length is a power of two."""
     size, count = columns.shape
-    bits = mix(np.arange(ROTATION_ROUNDS * size) + (seed + 1 << 32)) & 1
-    for signs in np.where(bits, 1, -1).reshape(ROTATION_ROUNDS, size, 1):
+    bits = mix(np.arange(TRANSFORMS * size) + ((seed + 1) << 32)) & 1
+    for signs in np.where(bits, 1, -1).reshape(TRANSFORMS, size, 1):
         columns = columns * (signs / math.sqrt(size)).astype(columns.dtype)
         for level in range(size.bit_length() - 1):
             halves = columns.reshape(-1, 2, count << level)

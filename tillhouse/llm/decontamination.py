@@ -65,7 +65,7 @@ def find_contamination(
 
     def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            for is_template, tokens in enumerate(literal_and_template(chunk["text"])):
+            for is_template, tokens in zip((False, True), literal_and_template(chunk["text"])):
                 lengths = np.diff(tokens.offsets)
                 for width in range(min(MIN_ITEM_TOKENS, window), window + 1):
                     chosen = np.minimum(lengths, window) == width
@@ -80,7 +80,7 @@ def find_contamination(
 
     def doc_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            for is_template, tokens in enumerate(literal_and_template(chunk["text"])):
+            for is_template, tokens in zip((False, True), literal_and_template(chunk["text"])):
                 for width in widths:
                     hashes = window_hashes(tokens.symbol, width)
                     starts = _passing(hashes, bit_filter.value)
@@ -124,7 +124,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 
 
 def _windows(
-    ids: pa.Array, is_template: int, tokens: Tokens, hashes: np.ndarray, starts: np.ndarray, width: int
+    ids: pa.Array,
+    is_template: bool,
+    tokens: Tokens,
+    hashes: np.ndarray,
+    starts: np.ndarray,
+    width: int,
 ) -> pa.RecordBatch:
     """The windows at ``starts`` that lie inside one text and are at least half plain words."""
     text = np.searchsorted(tokens.offsets, starts, "right") - 1
@@ -134,7 +139,7 @@ def _windows(
     return pa.record_batch(
         {
             "id": ids.take(text),
-            "is_template": np.full(len(starts), bool(is_template)),
+            "is_template": np.full(len(starts), is_template),
             "n_tokens": np.diff(tokens.offsets)[text],
             "position": starts - tokens.offsets[text],
             "hash": hashes[starts].view(np.int64),
@@ -162,7 +167,7 @@ def _passing(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
 
     def is_set(halves: np.ndarray) -> np.ndarray:
         bit = halves.view(np.int64)
-        return (words[bit >> 6 & len(words) - 1] >> (bit & 63) & 1).astype(bool)
+        return ((words[(bit >> 6) & (len(words) - 1)] >> (bit & 63)) & 1).astype(bool)
 
     positions = np.flatnonzero(is_set(hashes))
     return positions[is_set(hashes[positions] >> 32)]

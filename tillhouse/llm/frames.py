@@ -95,9 +95,9 @@ def _sifted(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """
 
     def word_and_bits(doc_id: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(doc_id.cast("long"))
-        low, high = (F.call_function("shiftleft", F.expr("1L"), F.hash(hashed, F.lit(n))) for n in (0, 1))
-        return F.pmod(hashed, F.lit(FILTER_WORDS)), low.bitwiseOR(high)
+        hashed, one = F.xxhash64(doc_id.cast("long")), F.expr("1L")
+        bits = [F.call_function("shiftleft", one, F.hash(hashed, F.lit(seed))) for seed in (0, 1)]
+        return F.pmod(hashed, F.lit(FILTER_WORDS)), bits[0].bitwiseOR(bits[1])
 
     word, bits = word_and_bits(ids["doc_id"])
     words = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))

@@ -124,7 +124,7 @@ def _with_lines(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each member's ``text`` from its first place only, however often the line occurs."""
     member = F.struct("group_id", "id", "centrality", "place.line_no")
     wanted = members.groupBy("place.doc_id").agg(F.collect_list(member).alias("members"))
-    fetched = F.transform("members", lambda each: each.withField("text", F.get("lines", each.line_no)))
+    fetched = F.transform("members", lambda m: m.withField("text", F.get("lines", m.line_no)))
     return (
         with_texts(store(wanted, "wanted_lines"), texts)
         .withColumn("lines", F.split("text", "\n"))

@@ -31,7 +31,8 @@ VERIFIED_CHAIN = """
             hit.gram = slice(words, hit.template_end - size(hit.gram) + 1, size(hit.gram))
                 AND hit.end_word > chain.end_word AND hit.template_end > chain.template_end,
             named_struct(
-                'first_word', IF(chain.matched = 0, hit.end_word - size(hit.gram), chain.first_word),
+                'first_word',
+                IF(chain.matched = 0, hit.end_word - size(hit.gram), chain.first_word),
                 'end_word', hit.end_word,
                 'template_end', hit.template_end,
                 'matched', chain.matched + least(
@@ -67,7 +68,8 @@ def find_license_spans(
     template_grams = (
         _grams(known, gram_sizes)
         .where(F.size("gram") == F.least(F.size("words"), F.lit(gram_words)))
-        .selectExpr("gram_hash", "template_no", "end_word AS template_end", "min_score >= 1 AS exact")
+        .withColumn("exact", F.col("min_score") >= 1)
+        .selectExpr("gram_hash", "template_no", "end_word AS template_end", "exact")
     )
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     diagonals = (

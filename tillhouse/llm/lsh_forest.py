@@ -38,7 +38,7 @@ def labels_and_sketches(signatures: np.ndarray) -> dict[str, pa.Array]:
     symbols = scrambled.astype(np.uint16).reshape(-1, TREES, MAX_DEPTH)
     tree = np.broadcast_to(np.arange(TREES, dtype=np.uint16)[:, None], (len(symbols), TREES, 1))
     labels = np.concatenate([tree, symbols], axis=2).reshape(len(symbols), -1)
-    planes = [np.packbits((scrambled >> bit & 1).astype(bool), axis=1) for bit in (32, 33)]
+    planes = [np.packbits(((scrambled >> bit) & 1).astype(bool), axis=1) for bit in (32, 33)]
     return {"labels": binaries(labels), "sketch": binaries(np.hstack(planes))}
 
 

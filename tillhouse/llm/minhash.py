@@ -51,7 +51,7 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """
     sizes = np.diff(offsets)
     cells = np.repeat(np.arange(len(sizes)) << SIGNATURE_BITS, sizes)
-    cells += (hashes >> 64 - SIGNATURE_BITS).view(np.int64)
+    cells += (hashes >> (64 - SIGNATURE_BITS)).view(np.int64)
     minima = np.full(len(sizes) * SIGNATURE_SIZE, EMPTY, np.uint32)
     np.minimum.at(minima, cells, hashes.astype(np.uint32) >> 1)
     filled = minima.copy()
@@ -59,7 +59,7 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for donor in DONORS:
         if not len(empty):
             break
-        own = empty & SIGNATURE_SIZE - 1
+        own = empty & (SIGNATURE_SIZE - 1)
         filled[empty] = borrowed = minima[empty - own + donor[own]]
         empty = empty[borrowed == EMPTY]
     return filled.reshape(-1, SIGNATURE_SIZE)

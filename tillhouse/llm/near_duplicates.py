@@ -62,7 +62,10 @@ def near_duplicate_components(
     sets = fingerprints.select("doc_id", "n_shingles", "digest")
     component_id = "IF(doc_id IS NULL, NULL, coalesce(component, doc_id))"
     return look_up(sets, [Lookup(shared_sets, ["digest"])], spread_by=["doc_id"]).selectExpr(
-        "doc_id", "n_shingles", f"{component_id} AS component_id", f"doc_id <=> {component_id} AS kept"
+        "doc_id",
+        "n_shingles",
+        f"{component_id} AS component_id",
+        f"doc_id <=> {component_id} AS kept",
     )
 
 
@@ -70,7 +73,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """The documents that :func:`near_duplicate_components` keeps, with all their columns."""
-    return without(docs, near_duplicate_components(docs, shingle_words, threshold).where("NOT kept"))
+    components = near_duplicate_components(docs, shingle_words, threshold)
+    return without(docs, components.where("NOT kept"))
 
 
 def word_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +84,9 @@ def word_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingle_hashes(hash_words(lower_ascii(data), words), words.offsets, width)
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch], shingler: Shingler) -> Iterator[pa.RecordBatch]:
+def _fingerprints(
+    batches: Iterator[pa.RecordBatch], shingler: Shingler
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         hashes, offsets = as_sets(*shingler(chunk["text"]))
         digests = [

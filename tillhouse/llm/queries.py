@@ -114,8 +114,9 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     slot_map = create_slot_map(docs, new_folder(spark, "slot_maps"), SHARDS)
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    placed = assign_shards(docs, slot_map).select("doc_id", "size", checksum, "shard", "virtual_slot")
-    return number_within_shards(store(placed, "placed"), "slot").select(
+    placed = assign_shards(docs, slot_map)
+    digested = placed.select("doc_id", "size", checksum, "shard", "virtual_slot")
+    return number_within_shards(store(digested, "placed"), "slot").select(
         "doc_id",
         "size",
         "text_crc32",

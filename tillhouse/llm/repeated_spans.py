@@ -41,7 +41,7 @@ CUT_AT_ONCE_BYTES = 2 << 20
 
 FRAGMENT_SCHEMA = "anchor long, text binary, doc_id long, start long, repeated boolean"
 SPANS_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
 
 class AnchorRuns(NamedTuple):
@@ -117,7 +117,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int, choices:
         piece = data[first : first + WINDOWS_AT_ONCE + min_bytes - 1]
         hashes = window_hashes(piece, min_bytes - choices + 1)[: len(piece) - min_bytes + choices]
         hashes = hashes.view(np.int64)
-        best = _sliding_minimum(hashes & ~POSITION_MASK | np.arange(len(hashes)), choices)
+        best = _sliding_minimum((hashes & ~POSITION_MASK) | np.arange(len(hashes)), choices)
         start = np.flatnonzero(starts_run(best))
         place = best[start] & POSITION_MASK
         # The least hashes crowd at the low end, so they are spread again to serve as keys.

@@ -88,7 +88,7 @@ def number_within_shards(placed: DataFrame, name: str) -> DataFrame:
     order = ["xxhash64(doc_id)", "doc_id", "virtual_slot"]
     rows = placed.select("doc_id", "virtual_slot", "shard", F.struct("*").alias("row"))
     numbered = sum_before(rows, "place", "1", order_by=order, block=block, within=["shard"])
-    return numbered.select(F.col("row").withField(name, F.col("place")).alias("row")).select("row.*")
+    return numbered.withColumn("row", F.col("row").withField(name, F.col("place"))).select("row.*")
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:

@@ -36,7 +36,7 @@ def entries_sharing_a_key(
     key_ranges = partitions * (expected_entries // (partitions * ENTRIES_PER_RANGE) + 1)
 
     def pack(entries: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-        key_range = (hashes.view(np.uint64) >> 32) * key_ranges >> 32
+        key_range = ((hashes.view(np.uint64) >> 32) * key_ranges) >> 32
         offsets = run_offsets(key_range)
         return pa.record_batch(
             {

@@ -65,9 +65,9 @@ def similar_vector_components(
     found = store(tiles.mapInArrow(verify, "vec_id long, root long, n_links long"), "links")
 
     components = connected_components(found.select("vec_id", "root")).toDF("vec_id", "component")
-    linked = found.groupBy("vec_id").agg(F.sum("n_links").alias("others")).join(components, "vec_id")
+    degrees = found.groupBy("vec_id").agg(F.sum("n_links").alias("others"))
     answers = store(
-        distinct.join(linked, "vec_id", "left")
+        distinct.join(degrees.join(components, "vec_id"), "vec_id", "left")
         .where("copies > 1 OR component IS NOT NULL")
         .selectExpr(
             "digest",
@@ -156,7 +156,8 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterat
             here = slice(low, high)
             matrix = values[offsets[low] : offsets[high]].reshape(high - low, -1)
             left, right = np.flatnonzero(is_visitor[here]), np.flatnonzero(is_resident[here])
-            cosine = matrix[left] @ matrix[right].T / np.outer(norms[here][left], norms[here][right])
+            lengths = np.outer(norms[here][left], norms[here][right])
+            cosine = matrix[left] @ matrix[right].T / lengths
             pairs = np.nonzero((cosine >= threshold) & (ids[here][left, None] < ids[here][right]))
             if len(pairs[0]):
                 earlier = key_bytes[key_offsets[low] : key_offsets[high]].view(np.int64)
@@ -181,7 +182,7 @@ def _not_found_earlier(
 
 
 def _scaled(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors end to end, each scaled exactly, by a power of two, so that no square overflows."""
+    """The vectors end to end, each scaled by a power of two so that no square overflows."""
     offsets = embeddings.offsets.to_numpy() - embeddings.offsets[0].as_py()
     values = embeddings.flatten().cast(pa.float64()).to_numpy()
     _, exponents = np.frexp(np.maximum.reduceat(np.abs(values), offsets[:-1]))

@@ -58,9 +58,10 @@ class SuffixSorter:
             tied, keys, step = tied[order], keys[order], 2 * step
 
     def _rank_of(self, sample_no: np.ndarray) -> np.ndarray:
-        """Past the end of the text ranks fall, so that of two such suffixes the shorter is first."""
+        """Past the end of the text ranks fall, which puts the shorter of two suffixes first."""
         last = len(self._ranks) - 1
-        return np.where(sample_no <= last, self._ranks[np.minimum(sample_no, last)], last - sample_no)
+        ranks = self._ranks[np.minimum(sample_no, last)]
+        return np.where(sample_no <= last, ranks, last - sample_no)
 
     def _compare_tied(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for pairs of suffixes that agree in their first period."""

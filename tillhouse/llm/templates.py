@@ -78,7 +78,7 @@ def literal_and_template(texts: pa.Array) -> tuple[Tokens, Tokens]:
     hashes = hash_words(folded, words)
     changed = np.append(data != folded, False)
     first_byte = data[words.starts]
-    capitalised = changed[words.starts] | changed[words.starts + 1] & (first_byte > 0x7F)
+    capitalised = changed[words.starts] | (changed[words.starts + 1] & (first_byte > 0x7F))
 
     kind = LISTED_KINDS[places_in(hashes, LISTED_HASHES)]
     kind[(kind == WORD) & capitalised] = NAME

@@ -14,7 +14,7 @@ CHUNK_BYTES = 1 << 18
 
 NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 LETTER_OR_DIGIT = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
-LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def _lower_two_byte_point(point: int) -> int:
@@ -66,10 +66,10 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 def fold_case(data: np.ndarray) -> np.ndarray:
     """Valid UTF-8 with Latin, Greek and Cyrillic letters in lower case; no byte moves."""
     folded = lower_ascii(data)
-    leads = np.flatnonzero(data & 0xE0 == 0xC0)
-    points = LOWER_POINT[(data[leads].astype(np.uint16) & 0x1F) << 6 | data[leads + 1] & 0x3F]
-    folded[leads] = 0xC0 | points >> 6
-    folded[leads + 1] = 0x80 | points & 0x3F
+    leads = np.flatnonzero((data & 0xE0) == 0xC0)
+    points = LOWER_POINT[(data[leads].astype(np.uint16) & 0x1F) << 6 | (data[leads + 1] & 0x3F)]
+    folded[leads] = 0xC0 | (points >> 6)
+    folded[leads + 1] = 0x80 | (points & 0x3F)
     return folded
 
 

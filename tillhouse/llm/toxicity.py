@@ -127,7 +127,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         held, offsets = as_sets(hashes.ravel(), word_offsets * hashes.shape[1])
         features, holder = np.unique(held, return_inverse=True)
         is_toxic = np.repeat(chunk["toxic"].to_numpy() == 1, np.diff(offsets))
-        counts = [np.bincount(holder[kind], minlength=len(features)) for kind in (is_toxic, ~is_toxic)]
+        counts = [np.bincount(holder[of], minlength=len(features)) for of in (is_toxic, ~is_toxic)]
         rows = pa.record_batch([features, *counts], names=["feature", "in_toxic", "in_clean"])
         yield rows.filter(features != NO_FEATURE)
 
@@ -165,7 +165,7 @@ def _changes(pairs: list[tuple[str, str]], features: np.ndarray) -> list[tuple[i
         return []
     found = occurrences(pa.array([sentence for pair in pairs for sentence in pair]), features)
     pair, is_copy = np.divmod(owners(found.offsets)[found.block], 2)
-    cells, cell = np.unique(pair << 32 | found.feature, return_inverse=True)
+    cells, cell = np.unique((pair << 32) | found.feature, return_inverse=True)
     net = np.bincount(cell, 2 * is_copy - 1).astype(np.int64)
     return [(*divmod(key, 1 << 32), n) for key, n in zip(cells.tolist(), net.tolist()) if n]
 
@@ -173,8 +173,8 @@ def _changes(pairs: list[tuple[str, str]], features: np.ndarray) -> list[tuple[i
 def _gathered_occurrences(rows: pa.Table) -> Occurrences:
     offsets = offsets_of(rows["blocks"].to_numpy())
     feature, block = (rows[name].combine_chunks() for name in ("feature", "block"))
-    first_block = offsets[block.value_parent_indices().to_numpy()]
-    return Occurrences(feature.flatten().to_numpy(), first_block + block.flatten().to_numpy(), offsets)
+    blocks = offsets[block.value_parent_indices().to_numpy()] + block.flatten().to_numpy()
+    return Occurrences(feature.flatten().to_numpy(), blocks, offsets)
 
 
 def _gathered_swaps(rows: pa.Table) -> Swaps:

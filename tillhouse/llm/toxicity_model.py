@@ -30,7 +30,7 @@ MAX_BIAS = -1.0
 
 
 class Occurrences(NamedTuple):
-    """Which ``feature`` occurs in which ``block``. Text ``i`` owns ``offsets[i]:offsets[i + 1]``."""
+    """Which ``feature`` occurs in which ``block``, and where each text's blocks start."""
 
     feature: np.ndarray
     block: np.ndarray
@@ -55,7 +55,8 @@ class ToxicityModel(NamedTuple):
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid(self.bias + _worst_passages(occurrences(texts, self.features), self.weights)[0])
+        worst, _ = _worst_passages(occurrences(texts, self.features), self.weights)
+        return _sigmoid(self.bias + worst)
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,14 +104,15 @@ def fit_model(
         blame = np.where(in_worst, errors[owners(found.offsets)], 0)
         drift = np.bincount(swaps.pair, swaps.change * weights[swaps.feature], swaps.pairs)
         loss_slope = np.bincount(found.feature, blame[found.block], len(features)) + sparsity
-        drift_slope = np.bincount(swaps.feature, 2 * drift[swaps.pair] * swaps.change, len(features))
+        drift_slope = np.bincount(swaps.feature, drift[swaps.pair] * swaps.change, len(features))
         slope = np.append(
-            loss_slope / rows + pairing_weight * drift_slope / max(swaps.pairs, 1),
+            loss_slope / rows + 2 * pairing_weight * drift_slope / max(swaps.pairs, 1),
             errors.sum() / rows,
         )
         momentum += 0.1 * (slope - momentum)
         scale += 0.01 * (slope**2 - scale)
-        rate = LEARNING_RATE * (1 - step / FITTING_STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        warm_up = np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        rate = LEARNING_RATE * warm_up * (1 - step / FITTING_STEPS)
         values -= rate * momentum / (np.sqrt(scale) + 1e-12)
         values = np.append(np.maximum(values[:-1], 0), min(values[-1], MAX_BIAS))
     used = values[:-1] > 0

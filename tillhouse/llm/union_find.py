@@ -20,23 +20,23 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """Every ``node`` of the links with its ``component``, the smallest node that it can reach.
 
     ``links`` has two long columns and is read more than once, so pass a stored table. In each
-    round the links are dealt evenly, whatever their nodes, and every task unites what it sees.
+    pass the links are dealt evenly, whatever their nodes, and every task unites what it sees.
     Nodes then merge into their best root, which about halves every chain because roots are ranked
     by a fresh hash. No task ever holds more than ``links_per_task`` links.
     """
-    links, rounds = links.toDF("node", "root"), []
+    links, passes = links.toDF("node", "root"), []
     while (tasks := -(-links.count() // links_per_task)) > 1:
-        unite = partial(_unite, seed=len(rounds) + 1)
+        unite = partial(_unite, seed=len(passes) + 1)
         stars = store(links.repartition(tasks).mapInArrow(unite, STAR_SCHEMA), "stars")
         moves = store(stars.groupBy("node").agg(F.expr("min_by(root, priority) AS root")), "moves")
         merged = _follow(stars.drop("priority"), moves, ["node", "root"]).where("node <> root")
         ordered = merged.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
         links = store(ordered.distinct(), "links")
-        rounds.append(moves)
+        passes.append(moves)
     roots = store(links.coalesce(1).mapInArrow(_unite, STAR_SCHEMA).drop("priority"), "roots")
-    for moves in reversed(rounds):
+    for moves in reversed(passes):
         roots = store(_follow(moves, roots, ["root"]), "roots")
-    if rounds:
+    if passes:
         roots = store(_follow(roots, roots.groupBy("root").agg(F.min("node")), ["root"]), "roots")
     return roots.toDF("node", "component")
 
