@@ -11,6 +11,7 @@ from tillhouse.llm.queries import shard_layout
 from tillhouse.llm.sharding import (
     assign_shards,
     create_slot_map,
+    edit_assignment,
     load_slot_map,
     number_within_shards,
     rebalance,
@@ -59,6 +60,13 @@ def test_rebalancing_moves_little_and_keeps_old_versions(spark, tmp_path):
         load_slot_map(spark, folder, 5)
 
 
+def test_one_more_shard_among_many_is_filled():
+    before = [slot % 200 for slot in range(20_000)]
+    after = edit_assignment(before, [1000] * len(before), shards=201, tolerance=0.01)
+    assert {new for old, new in zip(before, after) if old != new} == {200}
+    assert set(Counter(after).values()) == {99, 100}
+
+
 def test_copies_stay_together_unless_they_would_swamp_a_shard(spark, tmp_path):
     chance = random.Random(1)
     rows = [(i, prose(chance, 10)) for i in range(2000)]

@@ -5,6 +5,7 @@ each slot. Rebalancing edits that map and stores it as the next version, so only
 reassigned slots move, and every earlier layout can be reproduced.
 """
 
+import bisect
 import heapq
 import json
 from collections.abc import Sequence
@@ -50,7 +51,7 @@ def create_slot_map(docs: DataFrame, folder: str, shards: int, slots: int = 4096
 def rebalance(docs: DataFrame, folder: str, shards: int, tolerance: float = 0.01) -> SlotMap:
     """Edit the latest map for today's documents and shard count, and store the next version.
 
-    Only shards that are closed, or heavier than the mean by over ``tolerance``, give up slots.
+    Slots move until every shard is within ``tolerance`` of the mean, or no move helps.
     """
     return _next_version(docs, folder, load_slot_map(docs.sparkSession, folder), shards, tolerance)
 
@@ -100,28 +101,33 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:
 def edit_assignment(
     shard_of_slot: Sequence[int], slot_bytes: Sequence[int], shards: int, tolerance: float
 ) -> tuple[int, ...]:
-    """Free the slots of closed shards and the excess of heavy ones, and give them to the lightest.
+    """Give the slots without an open shard to the lightest, largest first, and then even out.
 
     An empty slot weighs one byte, so that slots are spread before documents fill them.
     """
     weights = [max(size, 1) for size in slot_bytes]
+    held, free = [[] for _ in range(shards)], []
+    for slot in sorted(range(len(weights)), key=weights.__getitem__):
+        (held[shard_of_slot[slot]] if 0 <= shard_of_slot[slot] < shards else free).append(slot)
+    loads = sorted((sum(weights[slot] for slot in own), shard) for shard, own in enumerate(held))
+    edited = list(shard_of_slot)
+    for slot in reversed(free):
+        load, edited[slot] = loads[0]
+        heapq.heapreplace(loads, (load + weights[slot], edited[slot]))
+
     mean = sum(weights) / shards
-    edited = [shard if shard < shards else UNASSIGNED for shard in shard_of_slot]
-    loads = [0] * shards
-    for shard, weight in zip(edited, weights):
-        if shard != UNASSIGNED:
-            loads[shard] += weight
-    heavy = {shard for shard, load in enumerate(loads) if load > mean * (1 + tolerance)}
-    largest_first = sorted(range(len(weights)), key=lambda slot: -weights[slot])
-    for slot in largest_first:
-        if edited[slot] in heavy and loads[edited[slot]] - weights[slot] >= mean:
-            loads[edited[slot]] -= weights[slot]
-            edited[slot] = UNASSIGNED
-    lightest = sorted((load, shard) for shard, load in enumerate(loads))
-    for slot in largest_first:
-        if edited[slot] == UNASSIGNED:
-            load, edited[slot] = lightest[0]
-            heapq.heapreplace(lightest, (load + weights[slot], edited[slot]))
+    givers = sorted((mean - load, shard) for load, shard in loads if load > mean)
+    takers = sorted((load - mean, shard) for load, shard in loads if load <= mean)
+    while givers and min(givers[0][0], takers[0][0]) < -tolerance * mean:
+        excess, giver, lack, taker = -givers[0][0], givers[0][1], -takers[0][0], takers[0][1]
+        fitting = bisect.bisect_right(held[giver], min(excess, lack), key=weights.__getitem__)
+        if not held[giver] or weights[held[giver][0]] >= excess + lack:
+            heapq.heappop(givers)
+            continue
+        slot = held[giver].pop(max(fitting - 1, 0))
+        edited[slot] = taker
+        heapq.heapreplace(givers, (weights[slot] - excess, giver))
+        heapq.heapreplace(takers, (weights[slot] - lack, taker))
     return tuple(edited)
 
 
