@@ -84,4 +84,4 @@ def test_held_out_labels_do_not_change_any_score(spark, sample_dir, tmp_path):
         dict(toxicity_report(spark, folder).select("doc_id", "score").collect())
         for folder in (sample_dir, str(tmp_path))
     )
-    assert after == pytest.approx(before)
+    assert after == before

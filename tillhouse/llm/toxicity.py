@@ -67,10 +67,11 @@ def fit_toxicity_model(
     features = _telling_features(sample, max_features)
     describe = partial(_describe, features=features, terms=identity_terms)
     schema = (
-        "toxic int, blocks long, feature array<int>, block array<int>, "
+        "digest long, toxic int, blocks long, feature array<int>, block array<int>, "
         "pairs long, swaps array<struct<pair: long, feature: long, change: long>>"
     )
-    rows = sample.mapInArrow(describe, schema).toArrow()
+    described = sample.withColumn("digest", F.xxhash64("*")).mapInArrow(describe, schema)
+    rows = described.toArrow().sort_by("digest")  # A fixed order makes the fit repeatable.
     found, swaps = _gathered_occurrences(rows), _gathered_swaps(rows)
     return fit_model(features, found, rows["toxic"].to_numpy(), swaps, pairing_weight, sparsity)
 
@@ -149,6 +150,7 @@ def _describe(
         ]
         yield pa.record_batch(
             {
+                "digest": chunk["digest"],
                 "toxic": chunk["toxic"],
                 "blocks": np.diff(found.offsets),
                 "feature": pa.ListArray.from_arrays(per_text, found.feature),
