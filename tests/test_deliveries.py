@@ -152,7 +152,8 @@ def test_a_ledger_is_read_only_where_the_delivery_touches_it(spark, warehouse):
 def test_facts_whose_folder_a_stop_left_unregistered_are_not_doubled(spark, warehouse):
     built_on(spark, warehouse, STAR, sale(1))
     fact = warehouse["fact_sales"]
-    folder = fact.inputFiles()[0].partition(ROW_ID)[0] + f"{ROW_ID}__range={2**40}/sale_key__range=0"
+    table_folder = fact.inputFiles()[0].partition(ROW_ID)[0]
+    folder = f"{table_folder}{ROW_ID}__range={2**40}/sale_key__range=0"
     fact.withColumns({ROW_ID: F.lit(2**40), "sale_key": fact.sale_key + 1}).write.parquet(folder)
     assert add_delivery(warehouse, STAR, frame(spark, [sale(2**40), sale(7)]))["fact_sales"] == 1
     assert sorted(row.sale_key for row in warehouse["fact_sales"].collect()) == [1, 2, 3]
@@ -192,7 +193,8 @@ def test_admission_quarantines_bad_rows_and_survives_a_stop(spark, warehouse):
     delivery = frame(spark, [sale(1, id="x"), bad, bad, sale(3, customer_email="new@x.example")])
     with stopping_at("dim_customer"):
         admit_delivery(warehouse, SNOWFLAKE, delivery)
-    assert [row[:5] for row in sorted(admit_delivery(warehouse, SNOWFLAKE, delivery).collect())] == [
+    outcomes = admit_delivery(warehouse, SNOWFLAKE, delivery).collect()
+    assert sorted(row[:5] for row in outcomes) == [
         (1, "known", None, 0, 2),
         (2, "refused", "id,sale_date", 0, None),
         (3, "loaded", None, 2, 2),

@@ -157,7 +157,8 @@ def test_a_fifth_year_of_sales_changes_the_forecast(spark):
             }
             for age in range(1, 2000)
         ]
-        rows = {"fact_sales": sales, "dim_product": [{"product_key": 1, "product_category_name": "A"}]}
+        products = [{"product_key": 1, "product_category_name": "Toys"}]
+        rows = {"fact_sales": sales, "dim_product": products}
         star = {name: frame(spark, rows[name], EXPORTED_TABLES[name]) for name in rows}
         return demand_forecast(star).agg(F.avg("forecast_items")).first()[0]
 
@@ -221,7 +222,7 @@ def test_a_lone_owner_gets_suggestions_and_a_return_is_no_purchase(spark):
     sales = [(1, 1, 1, 1), *((2, 2, key, 1) for key in range(1, 21)), (3, 2, 0, -1)]
     rows = {
         "dim_product": [{"product_key": key} for key in range(21)],
-        "dim_pet": [{"pet_key": 1, "pet_type_name": "Ferret"}, {"pet_key": 2, "pet_type_name": "Cat"}],
+        "dim_pet": [{"pet_key": n, "pet_type_name": pet} for n, pet in [(1, "Ferret"), (2, "Cat")]],
         "fact_sales": [dict(zip(columns, each), sale_key=no) for no, each in enumerate(sales)],
     }
     star = {name: frame(spark, rows[name], EXPORTED_TABLES[name]) for name in rows}

@@ -21,7 +21,7 @@ FALLING = [None, 100, 90, 62, 40, 7, 5, 0, -3]
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
-    named = ("customer_email", "store_country", "product_brand", "product_category", "customer_pet_type")
+    named = "customer_email store_country product_brand product_category customer_pet_type".split()
     tables = {"raw_sales": [], **{f"wh_{name}": [] for name in EXPORTED_TABLES}}
     for no, (amount, day) in enumerate(zip(AMOUNTS, DATES)):
         names = dict.fromkeys(named, f"name {no}")

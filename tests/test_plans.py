@@ -79,7 +79,8 @@ def test_marts_total_the_fact_before_they_shuffle_it(spark, sample_dir, plan, ma
 
 
 @pytest.mark.parametrize(
-    "report", [sales.category_leaders, sales.store_rollup, sales.seller_ranking, leaders.leading_stores]
+    "report",
+    [sales.category_leaders, sales.store_rollup, sales.seller_ranking, leaders.leading_stores],
 )
 def test_reports_read_the_fact_once(spark, sample_dir, plan, report):
     assert plan(report(StarFolder(spark, sample_dir))).count("wh_fact_sales") == 1

@@ -12,7 +12,8 @@ def test_every_row_is_kept_or_set_aside_and_a_second_repair_is_idle(spark, awkwa
     repaired, set_aside = contents(warehouse, STAR.tables), warehouse[SET_ASIDE.name].collect()
     assert {"lacks a required value", "repeats a source_row_id"} < {row.reason for row in set_aside}
     for name, rows in repaired.items():
-        keys = [row[0] for row in rows] + [row.row_key for row in set_aside if row.table_name == name]
+        keys = [row[0] for row in rows]
+        keys += [row.row_key for row in set_aside if row.table_name == name]
         assert sorted(keys) == sorted(row[0] for row in source[name].collect())
 
     assert repair_star(warehouse, warehouse).where("changed_keys > 0").isEmpty()

@@ -78,7 +78,7 @@ def _best_weighting(train: DataFrame) -> Weighting:
 
 
 def _votes(labelled: DataFrame) -> DataFrame:
-    """Per clue, its commonest category as ``candidate``, and the log of its lift as ``strength``."""
+    """Per clue, its commonest category as ``candidate``, and its log lift as ``strength``."""
     all_products = labelled.select(F.count("*")).scalar()
     shares = labelled.groupBy(F.col("category").alias("candidate")).count()
     shares = shares.select("candidate", (F.col("count") / all_products).alias("share"))

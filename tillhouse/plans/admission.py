@@ -22,6 +22,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+SHOWN_MEASURES = ("sale_quantity", "sale_total_price")
 REFUSED_SALES = Table(
     "refused_sales", {**RAW_SALES.columns, "bad_columns": "string"}, ranged_by=(ROW_ID,)
 )
@@ -59,14 +60,14 @@ def admit_delivery(warehouse: Warehouse, model: Model, delivery: DataFrame) -> D
         .select(ROW_ID)
         for entity, last in zip(entities, last_keys)
     )
-    verdict = "if(bad_columns IS NULL, 'loaded', 'refused') AS outcome"
+    outcome = "if(bad_columns IS NULL, 'loaded', 'refused') AS outcome"
     return (
         delivery.select(ROW_ID)
         .distinct()
-        .join(judged.selectExpr(ROW_ID, verdict, "bad_columns"), ROW_ID, "left")
+        .join(judged.selectExpr(ROW_ID, outcome, "bad_columns"), ROW_ID, "left")
         .join(suppliers.groupBy(ROW_ID).agg(F.expr("int(count(*)) AS new_members")), ROW_ID, "left")
         .join(near(delivery, ROW_ID)(warehouse.with_ranges(model.fact)), ROW_ID, "left")
-        .select(ROW_ID, "outcome", "bad_columns", "new_members", "sale_quantity", "sale_total_price")
+        .select(ROW_ID, "outcome", "bad_columns", "new_members", *SHOWN_MEASURES)
         .fillna({"outcome": "known", "new_members": 0})
     )
 

@@ -45,7 +45,8 @@ def add_delivery(
     refuse_other_model(warehouse, model)
     warehouse.create(model.fact, record_in)
     fact = warehouse.with_ranges(model.fact)
-    with staged(unseen_rows(delivery, ROW_ID, fact), "delivery") as fresh, Draft(warehouse) as draft:
+    unseen = unseen_rows(delivery, ROW_ID, fact)
+    with staged(unseen, "delivery") as fresh, Draft(warehouse) as draft:
         if strict:
             require_readable(fresh, model)
         inserted = load_model(draft, model, fresh, all_new=True)
@@ -57,7 +58,8 @@ def add_delivery(
             raise IncompleteLoad(f"{delivered} rows would give {inserted[model.fact.name]} facts")
         record = nearby(warehouse.with_ranges(record_in))
         unrecorded = absent_from(record, fresh, [ROW_ID])
-        warehouse.append(record_in, unrecorded.unionByName(record.limit(0), allowMissingColumns=True))
+        with_all_columns = unrecorded.unionByName(record.limit(0), allowMissingColumns=True)
+        warehouse.append(record_in, with_all_columns)
         draft.commit(model)
     return inserted
 

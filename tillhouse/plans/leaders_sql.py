@@ -37,8 +37,8 @@ TOP_TEN_RATED_PRODUCTS_SQL = _leaders(
 )
 
 
-def _published_board(board: str, mart: str, length: int, columns: str) -> str:
-    key, name, ranked, side = columns.split()
+def _published_board(board: str, mart: str, length: int, name: str, ranked: str, side: str) -> str:
+    key = name.partition("_")[0] + "_key"
     return f"""(
         SELECT '{board}' AS board,
                row_number() OVER (ORDER BY ranked_value DESC, member_key, member_name, side_value)
@@ -52,10 +52,10 @@ def _published_board(board: str, mart: str, length: int, columns: str) -> str:
 PUBLISHED_BOARDS_SQL = " UNION ALL ".join(
     _published_board(*board)
     for board in (
-        ("products", PRODUCT_SALES_SQL, 10, "product_key product_name total_quantity revenue"),
-        ("customers", CUSTOMER_SALES_SQL, 10, "customer_key customer_email total_spent avg_check"),
-        ("stores", STORE_SALES_SQL, 5, "store_key store_name revenue avg_check"),
-        ("suppliers", SUPPLIER_SALES_SQL, 5, "supplier_key supplier_name revenue avg_product_price"),
-        ("rated_products", PRODUCT_QUALITY_SQL, 10, "product_key product_name avg_rating total_reviews"),
+        ("products", PRODUCT_SALES_SQL, 10, "product_name", "total_quantity", "revenue"),
+        ("customers", CUSTOMER_SALES_SQL, 10, "customer_email", "total_spent", "avg_check"),
+        ("stores", STORE_SALES_SQL, 5, "store_name", "revenue", "avg_check"),
+        ("suppliers", SUPPLIER_SALES_SQL, 5, "supplier_name", "revenue", "avg_product_price"),
+        ("rated_products", PRODUCT_QUALITY_SQL, 10, "product_name", "avg_rating", "total_reviews"),
     )
 )

@@ -34,9 +34,8 @@ def repair_star(source: Tables, target: Warehouse) -> DataFrame:
     """
     identities = [*((each.table, each.label) for each in ENTITIES), (STAR.fact, ROW_ID)]
     declared = [replace(each, columns=dict(source[each.name].dtypes)) for each, _ in identities]
-    judged = dict(
-        map_concurrently(target.spark, lambda each: (each[0].name, _judge(source, *each)), identities)
-    )
+    marked = map_concurrently(target.spark, lambda each: _mark_surplus(source, *each), identities)
+    judged = {table.name: rows for table, rows in zip(declared, marked)}
     kept = {name: rows.where("reason IS NULL") for name, rows in judged.items()}
     kept[STAR.fact.name] = materialize(_relinked(kept[STAR.fact.name], judged), "relinked")
     enforce(kept, declared)
@@ -55,8 +54,8 @@ def repair_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return target[STAR.fact.name].join(changed, "sale_key", "left").fillna({"changed_keys": 0})
 
 
-def _judge(source: Tables, table: Table, identity: str) -> DataFrame:
-    """The rows with ``kept_key``, that of the row kept for their identity, and a ``reason`` to go."""
+def _mark_surplus(source: Tables, table: Table, identity: str) -> DataFrame:
+    """Add ``kept_key``, that of the row kept for the same identity, and any ``reason`` to go."""
     rows, key = source[table.name], table.first_column
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in table.required)
     keepers = rows.where(is_complete).groupBy(identity).agg(F.min(key).alias("kept_key"))

@@ -217,7 +217,7 @@ def landing_rows(marked: DataFrame, audit: DataFrame, after_row: int = 0) -> Dat
 
 
 def _files_in_order(lines: DataFrame) -> DataFrame:
-    """One row per file with its ``splits``, and a ``place`` that rises, with gaps, in load order."""
+    """One row per file with its ``splits``, and a ``place`` that rises in load order."""
     return (
         lines.groupBy("path", "split_start")
         .agg(F.expr("min(position) AS first_position"), F.expr("count(*) AS line_count"))

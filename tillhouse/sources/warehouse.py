@@ -58,7 +58,7 @@ class Warehouse:
         return self.spark.table(name)
 
     def last_key(self, table: Table, key: str) -> int:
-        """The largest stored key, 0 if there is none. Of a ranged key only the top range is read."""
+        """The largest stored key, or 0. Of a ranged key only the top range is read."""
         stored, column = self.with_ranges(table), key + RANGE_SUFFIX
         parts = [stored]
         if column in stored.columns:
@@ -95,7 +95,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add the rows, cast to the stored table's schema, and report how many they were."""
         stored_types = dict(self.spark.table(self.qualified(table.name)).dtypes)
-        ranges = {name: F.expr(start) for name, start in table.ranges.items() if name in stored_types}
+        ranges = {name: F.expr(sql) for name, sql in table.ranges.items() if name in stored_types}
         rows = cast_columns(rows.withColumns(ranges) if ranges else rows, stored_types)
         if table.sort_by:
             rows = rows.orderBy(*table.sort_by)
