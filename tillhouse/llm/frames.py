@@ -18,7 +18,8 @@ STORING_SWITCHES = (
     "spark.sql.shuffle.orderIndependentChecksum.enabled",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
 )
-FILTER_WORDS = 1 << 20
+IDS_PER_FILTER_WORD = 8
+MAX_FILTER_WORDS = 1 << 20
 
 _open_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
@@ -61,15 +62,16 @@ def hashed_side(table: DataFrame) -> DataFrame:
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Join a stored table to its documents; few other documents are shuffled."""
-    return _sifted(docs, wanted, "left_semi").join(hashed_side(wanted), "doc_id")
+    return docs.join(*_id_filter(docs, wanted), "left_semi").join(hashed_side(wanted), "doc_id")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the rejected."""
     ids = store(rejected.select("doc_id"), "rejected")
-    suspects, listed = _sifted(docs, ids, "left_semi"), hashed_side(ids)
+    id_filter, listed = _id_filter(docs, ids), hashed_side(ids)
+    suspects = docs.join(*id_filter, "left_semi")
     cleared = suspects.join(listed, suspects["doc_id"] == listed["doc_id"], "left_anti")
-    return _sifted(docs, ids, "left_anti").union(cleared)
+    return docs.join(*id_filter, "left_anti").union(cleared)
 
 
 def whole_groups(
@@ -87,19 +89,20 @@ def whole_groups(
     yield from held
 
 
-def _sifted(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join with a Bloom filter of the ids, which lets every one of them through.
+def _id_filter(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, Column]:
+    """A Bloom filter of the ids as a broadcast table, and the join condition that passes it.
 
-    The filter is broadcast as a table of at most ``FILTER_WORDS`` rows. Beyond some tens of
-    millions of ids it passes ever more strangers, which only the join after it then stops.
+    The table has at most ``MAX_FILTER_WORDS`` rows. Beyond some tens of millions of ids it passes
+    ever more strangers, which only the join after it then stops.
     """
+    word_count = min(MAX_FILTER_WORDS, ids.count() // IDS_PER_FILTER_WORD + 1)
 
     def word_and_bits(doc_id: Column) -> tuple[Column, Column]:
         hashed, one = F.xxhash64(doc_id.cast("long")), F.expr("1L")
         bits = [F.call_function("shiftleft", one, F.hash(hashed, F.lit(seed))) for seed in (0, 1)]
-        return F.pmod(hashed, F.lit(FILTER_WORDS)), bits[0].bitwiseOR(bits[1])
+        return F.pmod(hashed, F.lit(word_count)), bits[0].bitwiseOR(bits[1])
 
     word, bits = word_and_bits(ids["doc_id"])
     words = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
     word, bits = word_and_bits(docs["doc_id"])
-    return docs.join(words, (word == words["word"]) & (words["bits"].bitwiseAND(bits) == bits), how)
+    return words, (word == words["word"]) & (words["bits"].bitwiseAND(bits) == bits)
