@@ -28,7 +28,7 @@ from tillhouse.runtime.session import shuffle_partitions
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 BLOCK_MEMBERS = 512
-# A longer text counts as several members, which bounds a block's bytes as well.
+# A longer text counts as several members, up to half a block, which bounds a block's bytes as well.
 MEMBER_BYTES = 2048
 MATRIX_CELLS = 1 << 22
 # Up to this many blocks of stragglers are cheaper to compare than to bound. Links do not change.
@@ -42,10 +42,10 @@ def link_within_groups(
 
     ``members`` has ``group_id``, ``id``, ``centrality`` and a ``text`` with at least one shingle.
     """
-    least = Fraction(str(threshold))
+    least = Fraction(threshold).limit_denominator()
     compare = partial(_compare_tiles, shingler=shingler, threshold=least)
-    weight = F.greatest(F.octet_length("text"), F.lit(MEMBER_BYTES))
-    block_count = F.ceil(F.sum(weight) / (MEMBER_BYTES * block_members))
+    weight = F.least(F.ceil(F.octet_length("text") / MEMBER_BYTES), F.lit(block_members // 2))
+    block_count = F.ceil(F.sum(weight) / block_members)
 
     def links_of(tiles: DataFrame) -> DataFrame:
         dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), "group_id", "tile")
