@@ -95,6 +95,15 @@ def test_texts_that_only_share_a_template_are_not_all_compared(spark, monkeypatc
     assert sum(tile_rows) < 2 * len(rows)
 
 
+def test_overlaps_of_rare_and_common_elements_equal_set_intersections():
+    chance = random.Random(4)
+    sets = [{chance.randrange(chance.choice([30, 3000])) for _ in range(40)} for _ in range(300)]
+    hashes = np.array([element for own in sets for element in own], np.uint64)
+    shared = jaccard.overlaps(hashes, np.cumsum([0, *map(len, sets)]), probes=100)
+    pairs = [(a, b) for a in range(100) for b in range(300) if a != b]
+    assert [shared[pair] for pair in pairs] == [len(sets[a] & sets[b]) for a, b in pairs]
+
+
 def test_a_leaf_stays_deep_in_a_crowd_and_ascends_where_it_is_alone():
     adjacent = np.array([8, 8, 5, 0, 6])
     shared = [adjacent, np.minimum(adjacent[:-1], adjacent[1:])]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounded_spans, in_company, owners, run_offsets, starts_run
+from tillhouse.llm.arrays import bounded_spans, in_company, mix, owners, run_offsets, starts_run
 from tillhouse.llm.frames import store, whole_groups
 from tillhouse.llm.minhash import as_sets
 from tillhouse.llm.texts import CHUNK_BYTES, text_bytes, text_chunks
@@ -27,10 +27,12 @@ from tillhouse.runtime.session import shuffle_partitions
 
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+MEMBER = ["group_id", "id"]
 BLOCK_MEMBERS = 512
 # A longer text counts as several members, up to half a block, which bounds a block's bytes as well.
 MEMBER_BYTES = 2048
 MATRIX_CELLS = 1 << 22
+SETS_PER_RARE_HOLDER = 48
 # Up to this many blocks of stragglers are cheaper to compare than to bound. Links do not change.
 FEW_BANDS = 8
 
@@ -70,12 +72,15 @@ def link_within_groups(
     crowd = sized.where("blocks > 1")
     settled = links.withColumnRenamed("root", "pivot")
     stragglers = store(
-        crowd.where("id <> pivot").join(settled, ["group_id", "id", "pivot"], "left_anti"),
+        crowd.where("id <> pivot").join(settled, [*MEMBER, "pivot"], "left_anti"),
         "stragglers",
     )
     bands = bands_of(stragglers)
-    if not bands.where(F.col("bands") > FEW_BANDS).isEmpty():
-        stragglers, crowd = _with_a_chance(stragglers, crowd, shingler, least)
+    throngs = bands.where(F.col("bands") > FEW_BANDS)
+    if not throngs.isEmpty():
+        slacks = _slacks(_with_group_columns(crowd, throngs).dropna(), shingler, least)
+        stragglers = store(_within_reach(stragglers, slacks, slacks), "stragglers")
+        crowd = _within_reach(crowd, slacks, stragglers)
         bands = bands_of(stragglers)
     across = "transform(sequence(0, blocks - 1), b -> pmod(xxhash64(id), bands) * blocks + b)"
     down = f"transform(sequence(0, bands - 1), band -> band * blocks + {block})"
@@ -85,54 +90,72 @@ def link_within_groups(
 
 
 def overlaps(hashes: np.ndarray, offsets: np.ndarray, probes: int) -> np.ndarray:
-    """How many elements each of the first ``probes`` sets shares with each other set."""
+    """How many elements each of the first ``probes`` sets shares with each other set.
+
+    Elements with few holders are counted pair by pair, the others by a product of matrices.
+    """
     count = len(offsets) - 1
     order = np.argsort(hashes)
     order = order[in_company(hashes[order])]
-    row, column = owners(offsets)[order], np.cumsum(starts_run(hashes[order])) - 1
-    shared = np.zeros((probes, count), np.int64)
+    row, element = owners(offsets)[order], hashes[order]
+    shared = np.zeros((count, count), np.int64)
+    if (few_holders := count // SETS_PER_RARE_HOLDER) > 1:
+        holders = np.diff(run_offsets(element))
+        is_rare = np.repeat(holders <= few_holders, holders)
+        rare_row, rare = row[is_rare], element[is_rare]
+        for step in range(1, few_holders):
+            at = np.flatnonzero(rare[:-step] == rare[step:])
+            np.add.at(shared.reshape(-1), rare_row[at] * count + rare_row[at + step], 1)
+        shared, row, element = shared + shared.T, row[~is_rare], element[~is_rare]
+    column = np.cumsum(starts_run(element)) - 1
     for first, end in pairwise(run_offsets(column // max(1, MATRIX_CELLS // count))):
         holds = np.zeros((count, column[end - 1] + 1 - column[first]), np.float32)
         holds[row[first:end], column[first:end] - column[first]] = 1
-        shared += (holds[:probes] @ holds.T).astype(np.int64)
-    return shared
+        shared[:probes] += (holds[:probes] @ holds.T).astype(np.int64)
+    return shared[:probes]
 
 
-def _with_a_chance(
-    stragglers: DataFrame, crowd: DataFrame, shingler: Shingler, threshold: Fraction
-) -> tuple[DataFrame, DataFrame]:
-    """The stragglers that could link with some member, and the members that they could link with.
+def _slacks(members: DataFrame, shingler: Shingler, threshold: Fraction) -> DataFrame:
+    """A ``slack`` per member, such that two members whose slacks sum below zero have no link.
 
     Two linked sets differ in at most (1 - t) / (1 + t) of their summed sizes, and they surely
     differ in the shingles that no other member has. A member's slack is its own part of that
-    allowance less those shingles, so a pair whose slacks add up to less than zero has no link.
+    allowance less those shingles.
     """
     below, above = threshold.denominator - threshold.numerator, sum(threshold.as_integer_ratio())
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def allowances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            hashes, offsets = as_sets(*shingler(chunk["text"]))
-            holders = chunk.drop_columns("text").take(owners(offsets))
-            yield holders.append_column("shingle", pa.array(hashes.view(np.int64)))
-
-    def within_reach(rows: DataFrame, partners: DataFrame) -> DataFrame:
-        best = store(partners.groupBy("group_id").agg(F.max("slack").alias("best")), "best_slack")
-        return _with_group_columns(rows, best).where("slack + best >= 0").drop("best")
+            sizes = np.diff(as_sets(*shingler(chunk["text"]))[1])
+            yield chunk.select(MEMBER).append_column("slack", pa.array(below * sizes))
 
-    member = ["group_id", "id"]
-    shingles = crowd.select(*member, "text").mapInArrow(
-        list_shingles, "group_id long, id long, shingle long"
-    )
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, BLOCK_MEMBERS * MEMBER_BYTES):
+            hashes, offsets = as_sets(*shingler(chunk["text"]))
+            holder = owners(offsets)
+            in_group = hashes ^ mix(chunk["group_id"].to_numpy())[holder]
+            shingle, first, holders = np.unique(in_group, return_index=True, return_counts=True)
+            rows = chunk.select(MEMBER).take(holder[first])
+            rows = rows.append_column("shingle", pa.array(shingle.view(np.int64)))
+            yield rows.append_column("holders", pa.array(holders))
+
+    texts = members.select(*MEMBER, "text")
     private = (
-        shingles.groupBy("group_id", "shingle")
-        .agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
-        .where("id = last_id")
-        .select(*member, F.lit(-above).alias("slack"))
+        texts.mapInArrow(count_holders, "group_id long, id long, shingle long, holders long")
+        .groupBy("group_id", "shingle")
+        .agg(F.min("id").alias("id"), F.sum("holders").alias("holders"))
+        .where("holders = 1")
+        .select(*MEMBER, F.lit(-above))
     )
-    parts = private.union(shingles.select(*member, F.lit(below)))
-    slacks = store(parts.groupBy(*member).agg(F.sum("slack").alias("slack")), "slacks")
-    hopeful = store(within_reach(stragglers.join(slacks, member), slacks), "hopeful")
-    return hopeful, within_reach(crowd.join(slacks, member), hopeful)
+    parts = texts.mapInArrow(allowances, "group_id long, id long, slack long").union(private)
+    return store(parts.groupBy(MEMBER).agg(F.sum("slack").alias("slack")), "slacks")
+
+
+def _within_reach(members: DataFrame, slacks: DataFrame, partners: DataFrame) -> DataFrame:
+    """The members whose slack is unknown, or enough for the best partner in their group."""
+    best = store(partners.groupBy("group_id").agg(F.max("slack").alias("best")), "best_slack")
+    bounded = _with_group_columns(members.join(slacks, MEMBER, "left"), best)
+    return bounded.where("slack IS NULL OR slack + best >= 0").drop("best")
 
 
 def _with_group_columns(members: DataFrame, groups: DataFrame) -> DataFrame:
