@@ -22,7 +22,7 @@ from tillhouse.llm.tokens import Encoder
 
 WINDOW = 4096
 ID_BYTES = 4
-ENCODED_AT_ONCE_BYTES = 4 << 20
+ENCODED_AT_ONCE_BYTES = 2 << 20
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 

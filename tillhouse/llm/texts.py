@@ -94,7 +94,7 @@ def split_at_punctuation(data: np.ndarray, offsets: np.ndarray) -> Words:
 def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The first eight bytes of each span as a little-endian integer, zero beyond its end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    at_every_byte = np.ndarray(len(data), "<u8", padded, strides=1)
+    at_every_byte = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
     return at_every_byte[starts] & LOW_BYTES[np.minimum(lengths, 8)]
 
 

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import offsets_of, ranges
+from tillhouse.llm.texts import Words, hash_words, text_bytes
 
 REMEMBERED_WORDS = 1_500_000
 REMEMBERED_BYTES = 32 << 20
@@ -36,32 +37,47 @@ class Encoder:
             encoded = [np.array(self._ids_of(text), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         words = pc.ascii_split_whitespace(texts)
-        entries = self._remember(words.flatten())
-        counts = self._counts[entries]
-        ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
-        return ids, offsets_of(counts)[words.offsets.to_numpy()]
+        coded = words.flatten().cast(pa.string()).dictionary_encode()
+        entries = self._remember(coded.dictionary)
+        starts, ends = (self._id_offsets[entries + n][coded.indices.to_numpy()] for n in (0, 1))
+        counts = ends - starts
+        return self._ids[ranges(starts, counts)], offsets_of(counts)[words.offsets.to_numpy()]
 
     def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and return each word's place in the memory."""
+        """Each distinct word's entry in the memory; words are found by hash and then compared."""
         if len(self._words) > REMEMBERED_WORDS or self._words.nbytes > REMEMBERED_BYTES:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        ids, counts = [self._ids], [self._counts]
-        for first in range(known, len(coded.dictionary), WORDS_PER_CALL):
-            new = coded.dictionary[first : first + WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(" ".join(new.to_pylist()), add_special_tokens=False)
-            word_starts = offsets_of(pc.utf8_length(new).to_numpy() + 1)
+        data, offsets = text_bytes(words)
+        hashes = hash_words(data, Words(offsets[:-1], np.diff(offsets), offsets))
+        order = np.argsort(hashes)
+        places, entries = np.searchsorted(self._hashes, hashes[order]), np.empty(len(words), int)
+        entries[order] = self._entries[np.minimum(places, len(self._entries) - 1)]
+        is_new = np.asarray(pc.not_equal(self._words.take(entries), words))[order]
+        new = order[is_new]
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._entries = np.insert(self._entries, places[is_new], entries[new])
+        self._learn(words.take(new))
+        return entries
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, offsets, known_ids = [self._ids], [self._id_offsets], len(self._ids)
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words[first : first + WORDS_PER_CALL]
+            encoded = self._tokenizer.encode(" ".join(some.to_pylist()), add_special_tokens=False)
+            word_ends = np.cumsum(pc.utf8_length(some).to_numpy() + 1)
             token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.diff(np.searchsorted(token_starts, word_starts)))
-        self._words = coded.dictionary
-        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts, dtype=np.int32)
-        return coded.indices.to_numpy()[known:]
+            ids.append(np.array(encoded.ids, self._ids.dtype))
+            offsets.append(known_ids + np.searchsorted(token_starts, word_ends))
+            known_ids += len(encoded)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._id_offsets = np.concatenate(ids), np.concatenate(offsets, dtype=np.int32)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids, self._counts = np.empty(0, np.uint32), np.empty(0, np.int32)
+        """Start over with only the empty word, which has no ids."""
+        self._words, self._id_offsets = pa.array([""]), np.zeros(2, np.int32)
+        self._hashes, self._entries = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._ids = np.empty(0, np.uint32)
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
