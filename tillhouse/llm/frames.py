@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import run_offsets
 from tillhouse.runtime.scratch import materialize, staged
 
-STORING_SWITCHES = (
-    # Shuffle files go as soon as the table is written, not at some later garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-    # A retried task may cut its batches differently; all that read its output then run again too.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RETRY_CHECKS = (
     "spark.sql.shuffle.orderIndependentChecksum.enabled",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
 )
@@ -30,11 +28,17 @@ def id_and_text(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return docs.select(F.col(id_column).cast("long"), text.alias("text"))
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back: a lost executor costs one step."""
+def store(rows: DataFrame, label: str, depends_on_batches: bool = False) -> DataFrame:
+    """Write the rows to the shared folder and read them back: a lost executor costs one step.
+
+    The shuffle files that led here go at once, not at some later garbage collection. If what is
+    shuffled ``depends_on_batches``, a retried task may write other rows than before, and Spark is
+    told never to mix the two attempts.
+    """
     conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in STORING_SWITCHES}
-    for name in STORING_SWITCHES:
+    switches = [SHUFFLE_CLEANUP, *(RETRY_CHECKS if depends_on_batches else ())]
+    before = {name: conf.get(name) for name in switches}
+    for name in switches:
         conf.set(name, "true")
     try:
         scope = _open_scope.get(None)

@@ -107,9 +107,8 @@ def _band_entries(lines: pa.RecordBatch, shingler: Shingler, rows: int) -> np.nd
 def _distinct_buckets(shared_bands: DataFrame) -> DataFrame:
     """One bucket per set of lines; a line's centrality is the number of bands that it shares."""
     entries = shared_bands.repartition("id").distinct()
-    entries = store(
-        entries.withColumn("centrality", F.count("*").over(Window.partitionBy("id"))), "bands"
-    )
+    entries = entries.withColumn("centrality", F.count("*").over(Window.partitionBy("id")))
+    entries = store(entries, "bands", depends_on_batches=True)
     firsts = (
         entries.groupBy("group_id")
         .agg(F.bit_xor("id").alias("roster"), F.min("id").alias("least"))

@@ -82,7 +82,7 @@ def remove_repeated_spans(
         expected_entries=2 * corpus_bytes // choices,
     )
     runs = F.collect_set(F.struct("anchor", "start", "end")).alias("runs")
-    suspects = store(shared.groupBy("doc_id").agg(runs), "suspects")
+    suspects = store(shared.groupBy("doc_id").agg(runs), "suspects", depends_on_batches=True)
     fragments = (
         texts.join(hashed_side(suspects), "doc_id")
         .select("doc_id", "text", F.inline("runs"))

@@ -31,6 +31,7 @@ def entries_sharing_a_key(
 
     A hot key cannot swamp its range: each batch sends one entry per key there. Entries that have
     company within their batch need no further proof, and travel together to an arbitrary range.
+    So the shuffle depends on the batches, which a retry repeats if the rows come from files.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     key_ranges = partitions * (expected_entries // (partitions * ENTRIES_PER_RANGE) + 1)

@@ -96,7 +96,8 @@ def _tiles(distinct: DataFrame, plan: HashPlan, tile_side: int) -> DataFrame:
         ["bucket", "vec_id", "probe"],
         expected_entries=distinct.count() * plan.tables * PROBES,
     )
-    visits = store(visits.distinct().withColumn("at_home", F.col("probe") % PROBES == 0), "visits")
+    visits = visits.distinct().withColumn("at_home", F.col("probe") % PROBES == 0)
+    visits = store(visits, "visits", depends_on_batches=True)
     grids = visits.groupBy("bucket").agg(
         F.ceil(F.count("*") / tile_side).alias("height"),
         F.ceil(F.count_if("at_home") / tile_side).alias("width"),
