@@ -4,8 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, frame, prose, read_rows, shingles
+from tillhouse.llm import window_join
 from tillhouse.llm.decontamination import drop_contaminated, find_contamination
 from tillhouse.llm.queries import contamination_report
 
@@ -62,6 +64,38 @@ def test_only_the_slot_check_clears_an_inconsistent_rewrite(spark, benchmark):
     assert drop_contaminated(docs, benchmark, min_consistency=0).collect() == []
 
 
+def test_stock_phrases_give_the_leaks_of_a_plain_join(spark, monkeypatch, no_broadcast):
+    chance = random.Random(1)
+    opening, closing = prose(chance, 10), prose(chance, 10)
+    topics = [prose(chance, 4) for _ in range(30)]
+    items = [(i, f"{opening} {topic} {closing}") for i, topic in enumerate(topics)]
+    items += [(100 + i, ORIGINAL.replace("12", str(20 + i))) for i in range(12)]
+    rows = [(i, f"{prose(chance, 5)} {(opening, closing)[i % 2]}") for i in range(40)]
+    rows += [(50, f"{opening} {topics[7]}"), (51, f"{closing} or {opening}"), (52, RENAMED)]
+    docs, benchmark = documents(spark, [*rows, rows[-1]]), frame(spark, items, ITEMS)
+
+    leaks = sorted(find_contamination(docs, benchmark).collect())
+    expected = [(50, 7), *((51, i) for i in range(30)), *((52, 100 + i) for i in range(12))]
+    assert [leak[:2] for leak in leaks] == expected
+    monkeypatch.setattr(window_join, "FEW_ITEMS", len(items))
+    assert leaks == sorted(find_contamination(docs, benchmark).collect())
+
+
+def test_a_window_that_all_share_pairs_up_only_the_possible_leaks(spark):
+    def windows(own_hash: str):
+        return spark.range(2000).selectExpr(
+            "id",
+            "false AS is_template",
+            "20L AS n_tokens",
+            f"posexplode(array(0L, {own_hash})) AS (position, hash)",
+            "array_repeat(0L, 8) AS slots",
+        )
+
+    docs, items = windows("IF(id = 5, 9, -1 - id)"), windows("id + 1")
+    hits = window_join.equal_windows(docs, items, F.lit(13)).select("doc_id", "item_id", "hash")
+    assert sorted(hits.take(3)) == [(5, 8, 0), (5, 8, 9)]
+
+
 def test_empty_tables_give_no_leaks(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).collect() == []
     assert find_contamination(documents(spark, [(1, SHORT)]), frame(spark, [], ITEMS)).isEmpty()

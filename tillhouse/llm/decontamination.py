@@ -20,6 +20,7 @@ from tillhouse.llm.arrays import ranges, window_hashes
 from tillhouse.llm.frames import id_and_text, store, without
 from tillhouse.llm.templates import Tokens, literal_and_template
 from tillhouse.llm.texts import text_chunks
+from tillhouse.llm.window_join import equal_windows
 
 MIN_ITEM_TOKENS = 5
 FILTER_BITS_PER_WINDOW = 512
@@ -88,12 +89,12 @@ def find_contamination(
                         yield _windows(chunk["doc_id"], is_template, tokens, hashes, starts, width)
 
     suspects = id_and_text(docs).where("doc_id IS NOT NULL").mapInArrow(doc_windows, WINDOW_SCHEMA)
+    needed = F.least(F.lit(min_tokens), min_share * F.col("n_tokens"))
     matches = (
-        suspects.alias("doc")
-        .join(known.alias("item"), ["hash", "is_template"])
+        equal_windows(suspects, known, needed)
         .groupBy(
-            F.col("doc.id").alias("doc_id"),
-            F.col("item.id").alias("item_id"),
+            "doc_id",
+            "item_id",
             "is_template",
             "item.n_tokens",
             F.expr("doc.position - item.position AS shift"),
@@ -108,7 +109,7 @@ def find_contamination(
             F.expr("size(array_distinct(flatten(collect_set(tokens.position)))) AS matched"),
             F.expr("bool_or(exists(pairs, p -> p.in_item <> p.in_doc)) AS altered"),
         )
-        .where(F.col("matched") >= F.least(F.lit(min_tokens), min_share * F.col("n_tokens")))
+        .where(F.col("matched") >= needed)
         .groupBy("doc_id", "item_id")
         .agg(
             F.max("matched").alias("matched_tokens"),
