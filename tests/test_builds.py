@@ -128,6 +128,23 @@ def test_a_star_replaces_a_snowflake_and_the_leftovers_of_a_stop(warehouse, land
     assert stored_model(warehouse) is STAR
 
 
+def test_a_failed_rebuild_leaves_the_earlier_model_readable(warehouse, tmp_path):
+    def landed(name, *ids):
+        return parquet_relation(write_parquet(tmp_path / name, [sale(each) for each in ids]))
+
+    rebuild(warehouse, STAR, landed("first.parquet", 1, 2))
+    tables, quality = contents(warehouse, STAR.tables), warehouse["view_fact_quality"].collect()
+    with pytest.raises(ConstraintViolation, match="source_row_id"):
+        rebuild(warehouse, SNOWFLAKE, landed("doubled.parquet", 3, 3))
+    assert contents(warehouse, STAR.tables) == tables
+    assert warehouse["view_fact_quality"].collect() == quality
+
+    rebuild(warehouse, STAR, landed("second.parquet", 4, 1 << 40))
+    assert resume(warehouse, STAR, landed("grown.parquet", 4, 5, 1 << 40))["fact_sales"] == 1
+    keys = warehouse["fact_sales"].select("source_row_id", "sale_key")
+    assert sorted(keys.collect()) == [(4, 1), (5, 3), (1 << 40, 2)]
+
+
 def test_a_snowflake_that_stops_twice_ends_like_one_that_never_did(
     warehouse, landing, built_snowflake
 ):
