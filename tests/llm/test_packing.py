@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import documents, prose, read_rows
 from tillhouse.llm import tokens
 from tillhouse.llm.packing import (
+    MAX_POOLS_PER_TASK,
     assemble_sequences,
     best_fit,
     cut_pieces,
@@ -78,6 +79,15 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark, ids_of):
         assert np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist() == [7] * padding
 
 
+def test_more_pools_get_more_tasks_whatever_the_session_says(spark):
+    pieces = spark.range(4000).selectExpr("id AS doc_id", "0L AS start", "1 + id % 90 AS length")
+    placed = place_pieces(pieces, 4000, window=96, pool_size=40)
+    pools = placed.selectExpr("spark_partition_id() AS task", "shiftright(sequence_id, 32) AS pool")
+    pools_per_task = Counter(row.task for row in set(pools.collect()))
+    assert pools_per_task.total() == 101
+    assert max(pools_per_task.values()) == MAX_POOLS_PER_TASK
+
+
 def test_no_documents_give_no_pieces(spark):
     docs = documents(spark, [])
     pieces = cut_pieces(docs, default_tokenizer_path(), 2)

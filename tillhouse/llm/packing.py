@@ -19,10 +19,12 @@ from tillhouse.llm.arrays import offsets_of, ranges
 from tillhouse.llm.frames import id_and_text
 from tillhouse.llm.texts import binaries, text_chunks
 from tillhouse.llm.tokens import Encoder
+from tillhouse.runtime.session import shuffle_partitions
 
 WINDOW = 4096
 ID_BYTES = 4
 ENCODED_AT_ONCE_BYTES = 2 << 20
+MAX_POOLS_PER_TASK = 8
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -78,25 +80,28 @@ def place_pieces(
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``window``, and keep their other
     columns unless named like the new two. Equal lengths go in the order of ``doc_id`` and
     ``start``. No pieces give no rows. ``expected_pieces``, such as :func:`most_pieces`, only sets
-    the number of pools, so the pieces are made and shuffled once and never stored.
+    the number of pools and tasks, so the pieces are made and shuffled once and never stored.
     """
     pools = expected_pieces // pool_size + 1
-    first_sequence = F.shiftleft(F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(pools)), 32)
-    pooled = pieces.drop("sequence_id", "offset").withColumns(
-        {"sequence_id": first_sequence, "offset": F.lit(0).cast("long")}
-    )
+    tasks = max(shuffle_partitions(pieces.sparkSession), -(-pools // MAX_POOLS_PER_TASK))
+    pool_no = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(pools)).cast("int")
+    unplaced = pieces.drop("sequence_id", "offset")
+    placed = unplaced.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(0).cast("long")))
 
     def pack(pool: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
         pool = pool.sort_by(order)
         sequences, offsets = np.array(best_fit(pool["length"].to_pylist(), window)).T
+        first_sequence = pool["sequence_id"][0].as_py() << 32
         return (
-            pool.drop_columns(["sequence_id", "offset"])
-            .append_column("sequence_id", pa.array(pool["sequence_id"].to_numpy() + sequences))
+            pool.drop_columns("sequence_id")
+            .append_column("sequence_id", pa.array(first_sequence + sequences))
             .append_column("offset", pa.array(offsets))
         )
 
-    return pooled.groupBy("sequence_id").applyInArrow(pack, pooled.schema)
+    # Until a piece is placed, its sequence id is the number of its pool.
+    pooled = unplaced.withColumn("sequence_id", pool_no).repartitionById(tasks, "sequence_id")
+    return pooled.groupBy("sequence_id").applyInArrow(pack, placed.schema)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
