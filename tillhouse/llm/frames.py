@@ -22,10 +22,11 @@ MAX_FILTER_WORDS = 1 << 20
 _open_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
-def id_and_text(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Only the id and the text, as valid UTF-8 and empty where it is null."""
+def id_and_text(docs: DataFrame, id_column: str = "doc_id", **derived: Column) -> DataFrame:
+    """Only the id, the text as valid UTF-8 and empty where it is null, and ``derived`` columns."""
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return docs.select(F.col(id_column).cast("long"), text.alias("text"))
+    others = (column.alias(name) for name, column in derived.items())
+    return docs.select(F.col(id_column).cast("long"), text.alias("text"), *others)
 
 
 def store(rows: DataFrame, label: str, depends_on_batches: bool = False) -> DataFrame:

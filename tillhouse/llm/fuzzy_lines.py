@@ -44,17 +44,19 @@ def drop_repeated_lines(
     id stays. With ``drop_emptied``, a document whose lines all went goes too.
 
     Blank lines stay, null and empty texts stay as they are, and so do rows without an id.
-    Repeated rows get the same answer, and no rows give no rows. Other columns are kept;
-    ``with_counts`` adds or replaces ``n_lines`` and ``n_removed``.
+    Repeated rows get the same answer. Different texts under one id are separate documents, in the
+    order of their hashes. No rows give no rows. Other columns are kept; ``with_counts`` adds or
+    replaces ``n_lines`` and ``n_removed``.
     """
     shingler = partial(character_shingles, width=shingle_chars)
-    texts = id_and_text(docs).where("doc_id IS NOT NULL")
+    texts = id_and_text(docs, version=_version()).where("doc_id IS NOT NULL")
+    numbered_line = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
     lines = (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        texts.select("doc_id", "version", numbered_line)
         .where(~_is_blank(F.col("text")))
         .withColumn("id", F.xxhash64("text"))
     )
-    first_place = F.min(F.struct("doc_id", "line_no")).alias("place")
+    first_place = F.min(F.struct("doc_id", "version", "line_no")).alias("place")
     distinct = store(lines.groupBy("id").agg(first_place), "distinct_lines")
     rows = rows_per_band(threshold, recall)
     shared_bands = entries_sharing_a_key(
@@ -69,7 +71,7 @@ def drop_repeated_lines(
         distinct.join(connected_components(links).toDF("id", "component"), "id", "left")
         .groupBy(F.coalesce("component", "id"))
         .agg(F.min("place").alias("place"))
-        .groupBy("place.doc_id")
+        .groupBy("place.doc_id", "place.version")
         .agg(F.collect_list("place.line_no").alias("surviving_lines"))
     )
     return _rebuilt(docs, store(survivors, "surviving_lines"), drop_emptied, with_counts)
@@ -135,8 +137,9 @@ def _with_lines(members: DataFrame, texts: DataFrame) -> DataFrame:
 def _rebuilt(
     docs: DataFrame, survivors: DataFrame, drop_emptied: bool, with_counts: bool
 ) -> DataFrame:
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("doc"))
-    rows = rows.join(hashed_side(survivors), "doc_id", "left")
+    identity = F.col("doc_id").cast("long"), _version().alias("version")
+    rows = docs.select(*identity, F.struct("*").alias("doc"))
+    rows = rows.join(hashed_side(survivors), ["doc_id", "version"], "left")
     untouched = F.isnull("doc_id") | F.isnull("doc.text")
     if drop_emptied:
         rows = rows.where(F.isnotnull("surviving_lines") | untouched | _is_blank(F.col("doc.text")))
@@ -153,5 +156,10 @@ def _rebuilt(
     return split.select(doc.alias("doc")).select("doc.*")
 
 
+def _version() -> Column:
+    """Tells apart the texts that share an id, and spreads those without one over a shuffle."""
+    return F.xxhash64("text")
+
+
 def _is_blank(text: Column) -> Column:
     return F.ltrim(text, F.lit(PADDING)) == ""
