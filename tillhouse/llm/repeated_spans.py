@@ -63,12 +63,13 @@ def remove_repeated_spans(
     matches never cross documents. Spans are maximal, from 0 with the end excluded. They can end
     inside a character, so decode ``kept`` leniently.
 
-    A null text is empty. Repeated rows are one document and get the same answer. Rows without an
-    id take no part and keep all their bytes. Other columns are ignored; no rows give no rows.
+    A null text is empty. Repeated rows are one document and get the same answer, but different
+    texts under one id are separate documents. Rows without an id take no part and keep all their
+    bytes. Other columns are ignored; no rows give no rows.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
+    rows, corpus_bytes = _one_id_per_text(docs)
+    texts = rows.drop("given_id")
     choices = max(1, 2 * min_bytes // 3)
-    corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
     def anchor_entries(batch: pa.RecordBatch) -> np.ndarray:
         runs = anchor_runs(*text_bytes(batch["text"]), min_bytes, choices)
@@ -105,7 +106,7 @@ def remove_repeated_spans(
         .groupBy("doc_id")
         .agg(F.concat(F.collect_list("start"), F.collect_list("end")).alias("edges"))
     )
-    marked = texts.join(hashed_side(store(edges, "edges")), "doc_id", "left")
+    marked = rows.join(hashed_side(store(edges, "edges")), "doc_id", "left")
     return marked.mapInArrow(partial(_cut, min_bytes=min_bytes), RESULT_SCHEMA)
 
 
@@ -136,6 +137,24 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int, choices:
     return AnchorRuns(anchor[opens], text_no[opens], start[opens], end[np.roll(opens, -1)])
 
 
+def _one_id_per_text(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Rows of ``given_id``, ``text`` and a ``doc_id`` that no other text has, and their bytes.
+
+    The given ids serve wherever they can, since they shuffle in far fewer bytes than hashes.
+    """
+    rows = docs.selectExpr("bigint(doc_id) AS given_id", "binary(coalesce(text, '')) AS text")
+    is_shared = F.expr("given_id IS NOT NULL AND min(digest) < max(digest)")
+    corpus_bytes, any_shared = (
+        rows.selectExpr("given_id", "length(text) AS size", "xxhash64(text) AS digest")
+        .groupBy("given_id")
+        .agg(F.sum("size").alias("size"), is_shared.alias("is_shared"))
+        .agg(F.sum("size"), F.bool_or("is_shared"))
+        .first()
+    )
+    own_id = "IF(given_id IS NULL, NULL, xxhash64(given_id, text))" if any_shared else "given_id"
+    return rows.withColumn("doc_id", F.expr(own_id)), corpus_bytes or 0
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -217,7 +236,7 @@ def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Recor
         spans = [_spans(edges or [], min_bytes) for edges in chunk["edges"].to_pylist()]
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
+                "doc_id": chunk["given_id"],
                 "n_bytes": [len(text) for text in texts],
                 "spans": pa.array(spans, SPANS_TYPE),
                 "kept": [_outside(text, removed) for text, removed in zip(texts, spans)],
