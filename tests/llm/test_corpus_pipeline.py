@@ -53,7 +53,8 @@ def test_each_stage_removes_its_own_case(spark, planted_dir):
         assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == gone
         docs = kept
     assert docs.where("doc_id = 201").select("text", "n_chars").first() == ("its own line", 12)
-    assert pack(spark, docs, planted_dir).where("start = 0").count() == docs.count() == 107
+    assert docs.where("doc_id = 60").count() == 1
+    assert pack(spark, docs, planted_dir).where("start = 0").count() == docs.count() == 106
 
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):

@@ -37,8 +37,9 @@ def near_duplicate_components(
     the smallest id that links can reach, and that document is kept. No link is false; a true one
     is missed less than once in a thousand at a threshold of 0.8, and less often above it.
 
-    A null or blank text has no shingles and stays alone. Repeated rows get the same answer. A row
-    without an id is kept and has no component. Other columns are ignored; no rows give no rows.
+    A null or blank text has no shingles and stays alone. Repeated rows get the same answer. Links
+    join ids, so an id with several texts can be linked through any of them. A row without an id is
+    kept and has no component. Other columns are ignored; no rows give no rows.
     """
     shingler = partial(word_shingles, width=shingle_words)
     texts = id_and_text(docs)
@@ -72,9 +73,21 @@ def near_duplicate_components(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """The documents that :func:`near_duplicate_components` keeps, with all their columns."""
-    components = near_duplicate_components(docs, shingle_words, threshold)
-    return without(docs, components.where("NOT kept"))
+    """The documents that :func:`near_duplicate_components` keeps, with all their columns.
+
+    Of rows with the same id and text one stays. An id with several texts stays if any is kept.
+    """
+    verdicts = (
+        near_duplicate_components(docs, shingle_words, threshold)
+        .where("doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    )
+    affected = store(verdicts.where("NOT kept OR n_rows > 1"), "verdicts")
+    singles, repeated = without(docs, affected), affected.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return singles
+    return singles.unionByName(with_texts(repeated, docs).dropDuplicates(["doc_id", "text"]))
 
 
 def word_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
