@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, ranges
-from tillhouse.llm.frames import id_and_text
+from tillhouse.llm.frames import id_and_text, store, with_texts, without
 from tillhouse.llm.texts import binaries, text_chunks
 from tillhouse.llm.tokens import Encoder
 from tillhouse.runtime.session import shuffle_partitions
@@ -25,7 +25,10 @@ WINDOW = 4096
 ID_BYTES = 4
 ENCODED_AT_ONCE_BYTES = 2 << 20
 MAX_POOLS_PER_TASK = 8
-PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
+# The rows of an id that has more could overfill a pool, and are salted.
+FEW_ROWS_PER_ID = 1024
+COPIES_PER_BLOCK = 16_384
+PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary, pool_salt long"
 
 
 def cut_pieces(
@@ -36,7 +39,8 @@ def cut_pieces(
     A piece has ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``
     and its ``ids`` as little-endian unsigned 32-bit integers. Every row is a document, also a
     repeated one or one without an id; a null or empty text is just the end id. Other columns are
-    ignored. The tokenizer file is read once, here, and sent to the executors.
+    ignored. Where many rows share an id or lack one, a ``pool_salt`` lets :func:`place_pieces`
+    spread them. The tokenizer file is read once, here, and sent to the executors.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
         {"tokenizer": Path(tokenizer_path).read_text(encoding="utf-8")}
@@ -60,10 +64,11 @@ def cut_pieces(
                     "length": length,
                     "doc_tokens": doc_tokens[doc],
                     "ids": binaries(ended, offsets_of(length)),
+                    "pool_salt": chunk["pool_salt"].take(doc),
                 }
             )
 
-    return id_and_text(docs).mapInArrow(cut, PIECE_SCHEMA)
+    return _salted(id_and_text(docs)).mapInArrow(cut, PIECE_SCHEMA)
 
 
 def most_pieces(docs: DataFrame, window: int = WINDOW) -> int:
@@ -80,13 +85,16 @@ def place_pieces(
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``window``, and keep their other
     columns unless named like the new two. Equal lengths go in the order of ``doc_id`` and
     ``start``. No pieces give no rows. ``expected_pieces``, such as :func:`most_pieces`, only sets
-    the number of pools and tasks, so the pieces are made and shuffled once and never stored.
+    the number of pools and tasks, so the pieces are made and shuffled once and never stored. A
+    ``pool_salt`` column helps to choose the pool, and is dropped.
     """
     pools = expected_pieces // pool_size + 1
     tasks = max(shuffle_partitions(pieces.sparkSession), -(-pools // MAX_POOLS_PER_TASK))
-    pool_no = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(pools)).cast("int")
-    unplaced = pieces.drop("sequence_id", "offset")
-    placed = unplaced.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(0).cast("long")))
+    salt = ["pool_salt"] if "pool_salt" in pieces.columns else []
+    pool_no = F.pmod(F.xxhash64("doc_id", "start", "length", *salt), F.lit(pools)).cast("int")
+    # Until a piece is placed, its sequence id is the number of its pool.
+    pooled = pieces.drop("sequence_id", "offset").withColumn("sequence_id", pool_no).drop(*salt)
+    placed = pooled.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(0).cast("long")))
 
     def pack(pool: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
@@ -99,9 +107,8 @@ def place_pieces(
             .append_column("offset", pa.array(offsets))
         )
 
-    # Until a piece is placed, its sequence id is the number of its pool.
-    pooled = unplaced.withColumn("sequence_id", pool_no).repartitionById(tasks, "sequence_id")
-    return pooled.groupBy("sequence_id").applyInArrow(pack, placed.schema)
+    dealt = pooled.repartitionById(tasks, "sequence_id")
+    return dealt.groupBy("sequence_id").applyInArrow(pack, placed.schema)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -136,6 +143,31 @@ def best_fit(lengths: Sequence[int], window: int) -> list[tuple[int, int]]:
     return places
 
 
+def _salted(texts: DataFrame) -> DataFrame:
+    """Add a ``pool_salt`` that differs among the rows of a crowded id, and is null for the others.
+
+    Equal rows are counted and then made anew in numbered blocks. Unlike a random salt, this gives
+    a retried task the same values.
+    """
+    counts = texts.groupBy("doc_id").count()
+    crowded = store(counts.where(F.col("count") > FEW_ROWS_PER_ID).select("doc_id"), "crowded_ids")
+    if crowded.isEmpty():
+        return texts.withColumn("pool_salt", F.lit(None).cast("long"))
+    copy_numbers = f"sequence(block, least(block + {COPIES_PER_BLOCK}, count) - 1)"
+    crowd = (
+        with_texts(crowded, texts)
+        .union(texts.where("doc_id IS NULL"))
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("block", F.expr(f"explode(sequence(0, count - 1, {COPIES_PER_BLOCK}))"))
+        .repartition(shuffle_partitions(texts.sparkSession), "doc_id", "text", "block")
+        .withColumn("copy_no", F.explode(F.expr(copy_numbers)))
+        .select("doc_id", "text", F.xxhash64("text", "copy_no").alias("pool_salt"))
+    )
+    others = without(texts.where("doc_id IS NOT NULL"), crowded)
+    return others.unionByName(crowd, allowMissingColumns=True)
+
+
 class OpenSequences:
     """Sequences by remaining room, under a segment tree that finds the tightest in log time.
 

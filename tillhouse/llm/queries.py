@@ -145,5 +145,5 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = cut_pieces(docs, default_tokenizer_path(), END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    digested = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    digested = pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "pool_salt")
     return place_pieces(digested, most_pieces(docs))
