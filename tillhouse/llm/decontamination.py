@@ -60,8 +60,9 @@ def find_contamination(
     ``reparameterised`` says that some slot holds another value than in the item. An item shorter
     than the window is matched whole, and one under five tokens is too common to be evidence.
 
-    Null and empty texts match nothing, nor do rows without an id. Repeated rows count once, other
-    columns are ignored, and an empty table on either side gives no rows.
+    Null and empty texts match nothing, nor do rows without an id. Repeated rows count once, and
+    different texts under one id are judged together. Other columns are ignored, and an empty table
+    on either side gives no rows.
     """
 
     def item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

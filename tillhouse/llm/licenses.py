@@ -57,8 +57,9 @@ def find_license_spans(
     to ``max_drift`` apart are merged, except for templates that must match exactly; these are
     reported at every place, even where they overlap. Of tied diagonals the last is the peak.
 
-    Null and empty texts and rows without an id have no spans, repeated rows count once, and other
-    columns are ignored. The templates are broadcast, and refused beyond a million words.
+    Null and empty texts and rows without an id have no spans. Repeated rows count once, different
+    texts under one id vote together, and other columns are ignored. The templates are broadcast,
+    and refused beyond a million words.
     """
     lengths = [len(re.findall(WORD, template.text)) for template in templates]
     if not lengths or min(lengths) == 0 or sum(lengths) > MAX_TEMPLATE_WORDS:
