@@ -1,7 +1,7 @@
 """Remove lines that repeat across a corpus, exactly or nearly, and keep one of each kind.
 
 1. Every line gets a MinHash signature of its character shingles, cut into bands.
-2. Different lines that share a band form a bucket; buckets with the same lines count once.
+2. Different lines that share a band form a bucket; buckets around one central line are merged.
 3. Buckets are verified by exact Jaccard similarity, and union-find joins the links.
 4. The first line of each component stays, and documents are rebuilt from what stays.
 """
@@ -65,10 +65,10 @@ def drop_repeated_lines(
         ["group_id", "id"],
         expected_entries=distinct.count() * (SIGNATURE_SIZE // rows),
     )
-    members = _with_lines(_distinct_buckets(shared_bands).join(distinct, "id"), texts)
-    links = link_within_groups(members, shingler, threshold)
+    members = _with_lines(hashed_side(_merged_buckets(shared_bands)).join(distinct, "id"), texts)
+    components = connected_components(link_within_groups(members, shingler, threshold))
     survivors = (
-        distinct.join(connected_components(links).toDF("id", "component"), "id", "left")
+        distinct.join(hashed_side(components.toDF("id", "component")), "id", "left")
         .groupBy(F.coalesce("component", "id"))
         .agg(F.min("place").alias("place"))
         .groupBy("place.doc_id", "place.version")
@@ -106,19 +106,24 @@ def _band_entries(lines: pa.RecordBatch, shingler: Shingler, rows: int) -> np.nd
     return np.column_stack([mix(keys).view(np.int64).ravel(), np.repeat(ids, bands)])
 
 
-def _distinct_buckets(shared_bands: DataFrame) -> DataFrame:
-    """One bucket per set of lines; a line's centrality is the number of bands that it shares."""
+def _merged_buckets(shared_bands: DataFrame) -> DataFrame:
+    """One group for all buckets with the same hub: their line that shares the most bands.
+
+    Near copies meet in many bands, and would else be fetched and verified once for each. Every
+    bucket lies whole in its group, and a group unites one bucket per band at most.
+    """
     entries = shared_bands.repartition("id").distinct()
     entries = entries.withColumn("centrality", F.count("*").over(Window.partitionBy("id")))
     entries = store(entries, "bands", depends_on_batches=True)
-    firsts = (
-        entries.groupBy("group_id")
-        .agg(F.bit_xor("id").alias("roster"), F.min("id").alias("least"))
-        .groupBy("roster", "least")
-        .agg(F.min("group_id").alias("group_id"))
+    # Centrality and then id in one integer, which Spark can aggregate without a sort.
+    rank = F.expr("shiftleft(centrality, 55) | shiftrightunsigned(id, 9)")
+    hubs = Lookup(entries.groupBy("group_id").agg(F.max(rank).alias("hub")), ["group_id"])
+    return (
+        look_up(entries, [hubs], spread_by=["id"])
+        .selectExpr("hub AS group_id", "id", "centrality")
+        .repartition("id")
+        .distinct()
     )
-    marked = Lookup(firsts.select("group_id", F.lit(True).alias("is_first")), ["group_id"])
-    return look_up(entries, [marked], spread_by=["id"]).where("is_first")
 
 
 def _with_lines(members: DataFrame, texts: DataFrame) -> DataFrame:
