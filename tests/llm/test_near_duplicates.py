@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import (
+    components_of,
     documents,
     edited,
     frame,
@@ -16,6 +17,7 @@ from tests.llm.support import (
     shingles,
 )
 from tillhouse.llm import jaccard
+from tillhouse.llm.crowds import bridge_groups
 from tillhouse.llm.jaccard import link_within_groups
 from tillhouse.llm.lsh_forest import MIN_DEPTH, region_depths
 from tillhouse.llm.near_duplicates import (
@@ -62,6 +64,31 @@ def test_pairs_at_the_threshold_are_found_among_texts_of_one_template(spark):
     assert all(row.component_id == row.doc_id // 2 * 2 for row in found)
 
 
+def test_a_short_pair_is_found_in_a_crowd_of_longer_texts_with_its_passage(spark):
+    chance, last = random.Random(7), 5000
+    passage, own_words = prose(chance, 100), [11, *[110] * (last - 1), 11]
+    rows = [(i, f"{passage} {prose(chance, count)}") for i, count in enumerate(own_words)]
+    dropped = near_duplicate_components(documents(spark, rows)).where("NOT kept")
+    assert dropped.select("doc_id", "component_id").collect() == [(last, 0)]
+
+
+@pytest.mark.parametrize("block_leaves", [7, 1000])
+def test_a_crowded_region_loses_no_candidate_however_it_is_tiled(spark, block_leaves):
+    chance = random.Random(6)
+    sketches = [chance.randbytes(32) for _ in range(60)]
+    rows = [(0, i, chance.randint(5, 60), chance.choice(sketches)) for i in range(300)]
+    crowds = spark.createDataFrame(rows, "region long, doc_id long, n_shingles long, sketch binary")
+    groups = spark.range(20).selectExpr("id AS doc_id", "0L AS group_id")
+
+    def linked(left, right):
+        small, large = sorted((rows[left][2], rows[right][2]))
+        return right < 20 or (rows[left][3] == rows[right][3] and small >= 4 * large // 5)
+
+    links = bridge_groups(crowds, groups, 0.8, block_leaves).union(groups)
+    found = dict(connected_components(links).collect())
+    assert {i: found.get(i, i) for i in range(300)} == components_of(range(300), linked)
+
+
 def linked_as_one_group(spark, rows, block_members):
     members = frame(spark, rows, "doc_id long, text string").selectExpr(
         "0L AS group_id", "doc_id AS id", "0L AS centrality", "text"

@@ -3,8 +3,9 @@
 A MinHash signature is cut into the labels of several trees. Sorting a tree's labels lays out its
 leaves in order, so the documents with the longest common prefix stand side by side. Each document
 ascends from its leaf until its region holds a few others: in a crowd of copies it stays deep, and
-where the corpus is sparse it goes up to the least depth. The number of candidates is therefore
-linear in the corpus, however many documents share a prefix.
+where the corpus is sparse it goes up to the least depth. These pairs are linear in the corpus, and
+chain a flood of near copies together. But in a crowded region strangers can stand between two near
+copies, so its leaves are handed on as well, for :mod:`tillhouse.llm.crowds` to compare in full.
 """
 
 from collections.abc import Iterator
@@ -13,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.arrays import mix
+from tillhouse.llm.arrays import mix, run_offsets, window_hashes
 from tillhouse.llm.frames import store
 from tillhouse.llm.minhash import SIGNATURE_SIZE
 from tillhouse.llm.texts import binaries, text_bytes
@@ -29,7 +31,12 @@ LABEL_BYTES = 2 * (1 + MAX_DEPTH)
 # Candidates may seem this much less similar than required: over four standard errors of a sketch.
 SKETCH_SLACK = 0.2
 
-FOUND_SCHEMA = "doc_id long, other_id long, depth long, label binary, sketch binary"
+LEAF = ["doc_id", "n_shingles", "sketch"]
+# A pair has an other_id, a leaf at a seam has a label, and a leaf in a crowd has a region.
+FOUND_SCHEMA = pa.schema(
+    dict.fromkeys(["doc_id", "other_id", "depth", "region", "n_shingles"], pa.int64())
+    | dict.fromkeys(["label", "sketch"], pa.binary())
+)
 
 
 def labels_and_sketches(signatures: np.ndarray) -> dict[str, pa.Array]:
@@ -42,12 +49,28 @@ def labels_and_sketches(signatures: np.ndarray) -> dict[str, pa.Array]:
     return {"labels": binaries(labels), "sketch": binaries(np.hstack(planes))}
 
 
-def candidate_pairs(leaves: DataFrame, threshold: float) -> DataFrame:
-    """Stored pairs ``(doc_id, other_id)`` and the ``depth`` that they share, summed over trees.
+def seem_similar(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether sketches, laid out by :func:`sketch_words`, may belong to sets this similar."""
+    differing = np.bitwise_count((left[0] ^ right[0]) | (left[1] ^ right[1])).sum(0, np.uint16)
+    # Unequal values still agree in both bits a quarter of the time.
+    return differing <= int((1 - threshold + SKETCH_SLACK) * 0.75 * SIGNATURE_SIZE)
+
+
+def sketch_words(sketches: pa.Array) -> np.ndarray:
+    """The sketches as 64-bit words, indexed by bit plane, word and leaf."""
+    words = text_bytes(sketches)[0].view(np.uint64).reshape(len(sketches), 2, -1)
+    return np.ascontiguousarray(words.transpose(1, 2, 0))
+
+
+def pairs_and_crowds(leaves: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The stored pairs of neighbours, and the leaves of the regions that may hold further pairs.
+
+    A pair has ``doc_id``, ``other_id`` and the ``depth`` that they share, summed over trees. A
+    crowded leaf has its ``region``, a prefix of the least depth, in place of its labels.
 
-    ``leaves`` has ``doc_id``, ``labels`` and ``sketch``. The orders are split by range, ties by
-    id, so a crowded label spreads over many tasks. The few leaves at the ends of each range are
-    then paired once more, across the seams.
+    ``leaves`` has ``doc_id``, ``n_shingles``, ``labels`` and ``sketch``. The orders are split by
+    range, ties by id, so a crowded label spreads over many tasks. The few leaves at the ends of
+    each range are then paired once more, across the seams.
     """
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,27 +79,31 @@ def candidate_pairs(leaves: DataFrame, threshold: float) -> DataFrame:
             if not tail:
                 yield _as_seam(batch[:REGION_NEIGHBOURS])
             batch = pa.concat_batches([*tail, batch])
-            yield _neighbours(batch, threshold - SKETCH_SLACK)
+            yield _neighbours(batch, threshold)
+            yield _crowded(batch)
             tail = [batch[-REGION_NEIGHBOURS:]]
         yield from map(_as_seam, tail)
 
     label = f"substring(labels, tree * {LABEL_BYTES} + 1, {LABEL_BYTES}) AS label"
     orders = (
         leaves.withColumn("tree", F.explode(F.lit(list(range(TREES)))))
-        .selectExpr("doc_id", label, "sketch")
+        .selectExpr(*LEAF, label)
         .repartitionByRange("label", "doc_id")
         .sortWithinPartitions("label", "doc_id")
     )
-    found = store(orders.mapInArrow(pair_up, FOUND_SCHEMA), "neighbours")
+    schema = from_arrow_schema(FOUND_SCHEMA)
+    found = store(orders.mapInArrow(pair_up, schema), "neighbours")
     across_seams = (
         found.where("label IS NOT NULL")
-        .select("doc_id", "label", "sketch")
+        .select(*LEAF, "label")
         .repartition(1)  # Six leaves for each range.
         .sortWithinPartitions("label", "doc_id")
-        .mapInArrow(pair_up, FOUND_SCHEMA)
+        .mapInArrow(pair_up, schema)
     )
-    pairs = found.unionByName(across_seams).where("doc_id <> other_id")
-    return store(pairs.groupBy("doc_id", "other_id").agg(F.sum("depth").alias("depth")), "pairs")
+    found = found.unionByName(across_seams)
+    pairs = found.where("doc_id <> other_id").groupBy("doc_id", "other_id")
+    crowds = found.where("region IS NOT NULL").select("region", *LEAF).distinct()
+    return store(pairs.agg(F.sum("depth").alias("depth")), "pairs"), crowds
 
 
 def region_depths(shared: list[np.ndarray], count: int) -> np.ndarray:
@@ -91,7 +118,7 @@ def region_depths(shared: list[np.ndarray], count: int) -> np.ndarray:
     return np.maximum(np.sort(around, axis=0)[-len(shared)], MIN_DEPTH)
 
 
-def _neighbours(leaves: pa.RecordBatch, least_similarity: float) -> pa.RecordBatch:
+def _neighbours(leaves: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     count, ids = len(leaves), leaves["doc_id"].to_numpy()
     labels = text_bytes(leaves["label"])[0].view(np.uint16).reshape(count, -1)
     shared = [np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1) - 1]
@@ -106,23 +133,27 @@ def _neighbours(leaves: pa.RecordBatch, least_similarity: float) -> pa.RecordBat
         pairs.append([left, left + step, depths[left]])
     left, right, depth = np.hstack(pairs)
 
-    sketches = text_bytes(leaves["sketch"])[0].view(np.uint64).reshape(count, 2, -1)
-    differing = np.bitwise_or.reduce(sketches[left] ^ sketches[right], axis=1)
-    # Unequal values still agree in both bits a quarter of the time.
-    similarity = 1 - np.bitwise_count(differing).sum(axis=1) / (0.75 * SIGNATURE_SIZE)
-    nothing = pa.nulls(len(left), pa.binary())
-    return pa.record_batch(
-        {
-            "doc_id": np.minimum(ids[left], ids[right]),
-            "other_id": np.maximum(ids[left], ids[right]),
-            "depth": depth,
-            "label": nothing,
-            "sketch": nothing,
-        }
-    ).filter(similarity >= least_similarity)
+    sketches = sketch_words(leaves["sketch"])
+    return _found(
+        doc_id=np.minimum(ids[left], ids[right]),
+        other_id=np.maximum(ids[left], ids[right]),
+        depth=depth,
+    ).filter(seem_similar(sketches[..., left], sketches[..., right], threshold))
+
+
+def _crowded(leaves: pa.RecordBatch) -> pa.RecordBatch:
+    """The leaves whose region at the least depth holds enough others to fill their few places."""
+    labels = text_bytes(leaves["label"])[0].view(np.uint16)
+    region = window_hashes(labels, 1 + MIN_DEPTH)[:: 1 + MAX_DEPTH].view(np.int64)
+    sizes = np.diff(run_offsets(region))
+    rows = _found(region=region, **{name: leaves[name] for name in LEAF})
+    return rows.filter(np.repeat(sizes > REGION_NEIGHBOURS, sizes))
 
 
 def _as_seam(leaves: pa.RecordBatch) -> pa.RecordBatch:
-    nothing = pa.nulls(len(leaves), pa.int64())
-    columns = [leaves["doc_id"], nothing, nothing, leaves["label"], leaves["sketch"]]
-    return pa.record_batch(columns, names=["doc_id", "other_id", "depth", "label", "sketch"])
+    return _found(**{name: leaves[name] for name in [*LEAF, "label"]})
+
+
+def _found(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    nothing = {field.name: pa.nulls(len(columns["doc_id"]), field.type) for field in FOUND_SCHEMA}
+    return pa.record_batch(nothing | columns, FOUND_SCHEMA)

@@ -1,7 +1,8 @@
 """Group documents whose word shingles are nearly the same, by MinHash and an LSH forest.
 
 1. Documents with equal shingle sets are reduced to one, so copies cost nothing further.
-2. The forest proposes pairs, and chains of them form neighbourhoods.
+2. The forest proposes pairs, its crowded regions are compared in full, and chains of the candidates
+   form neighbourhoods.
 3. Each neighbourhood is verified on the full sets; only these texts are fetched again.
 """
 
@@ -15,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.crowds import bridge_groups
 from tillhouse.llm.frames import id_and_text, store, with_texts, without
 from tillhouse.llm.jaccard import Shingler, link_within_groups
-from tillhouse.llm.lsh_forest import candidate_pairs, labels_and_sketches
+from tillhouse.llm.lsh_forest import labels_and_sketches, pairs_and_crowds
 from tillhouse.llm.minhash import as_sets, shingle_hashes, signatures
 from tillhouse.llm.texts import hash_words, lower_ascii, split_at_spaces, text_bytes, text_chunks
 from tillhouse.llm.union_find import connected_components
@@ -47,11 +49,11 @@ def near_duplicate_components(
     fingerprints = store(texts.mapInArrow(fingerprint, FINGERPRINT_SCHEMA), "fingerprints")
     distinct_sets = store(
         fingerprints.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("digest", "labels", "sketch")
+        .groupBy("digest", "n_shingles", "labels", "sketch")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")),
         "distinct_sets",
     )
-    neighbourhoods = _neighbourhoods(candidate_pairs(distinct_sets, threshold))
+    neighbourhoods = _neighbourhoods(*pairs_and_crowds(distinct_sets, threshold), threshold)
     members = with_texts(neighbourhoods, texts).withColumnRenamed("doc_id", "id")
     components = connected_components(link_within_groups(members, shingler, threshold))
     shared_sets = store(
@@ -116,9 +118,17 @@ def _fingerprints(
         )
 
 
-def _neighbourhoods(pairs: DataFrame) -> DataFrame:
+def _neighbourhoods(pairs: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
     """Each candidate's ``group_id``, and as its ``centrality`` the depth that it shares."""
-    groups = connected_components(pairs.select("doc_id", "other_id")).toDF("doc_id", "group_id")
+
+    def groups_of(links: DataFrame) -> DataFrame:
+        return connected_components(links.select("doc_id", "other_id")).toDF("doc_id", "group_id")
+
+    groups = groups_of(pairs)
+    bridges = bridge_groups(crowds, groups, threshold)
+    if not bridges.isEmpty():
+        pairs = pairs.unionByName(bridges.withColumn("depth", F.lit(0)))
+        groups = groups_of(pairs)
     ends = pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"), "depth")
     centrality = ends.groupBy("doc_id").agg(F.sum("depth").alias("centrality"))
     return store(centrality.join(groups, "doc_id"), "neighbourhoods")
