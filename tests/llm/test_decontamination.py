@@ -64,6 +64,33 @@ def test_only_the_slot_check_clears_an_inconsistent_rewrite(spark, benchmark):
     assert drop_contaminated(docs, benchmark, min_consistency=0).collect() == []
 
 
+@pytest.mark.parametrize("copies", [1, window_join.FEW_ITEMS + 1])
+def test_rewrites_of_questions_dense_in_quantities_are_found(spark, copies):
+    questions = [
+        "Tom ran 5 km in 20 minutes and Ann ran 3 km in 15 minutes. Who was faster?",
+        "What is 12 km plus 5 miles?",
+        "Find the total length of these planks: 1 m 2 cm, 3 m 4 cm, 5 m 6 cm, 7 m 8 cm",
+        "1 m 2 cm, 3 m 4 cm, 5 m 6 cm",
+    ]
+    rows = [
+        (1, "Bob ran 8 km in 40 minutes and Eve ran 6 km in 25 minutes. Who was faster?"),
+        (2, "Bob ran 8 km in 40 minutes and then Eve ran 6 km in 25 minutes. Who was faster?"),
+        (3, "Bob ran 8 km in 8 hours and Bob ran 8 feet in 8 days. Who was faster?"),
+        (4, "What is 7 kg plus 9 pounds?"),
+        (5, "Find the total length of these planks: 9 m 8 mm, 7 m 6 mm, 5 m 4 mm, 3 m 2 mm"),
+        (6, "parcels weighed today: 9 kg 8 g, 7 kg 6 g, 5 kg 4 g, 3 kg 2 g"),
+        (7, "we sell oak planks: 9 m 8 mm, 7 m 6 mm, 5 m 4 mm, 3 m 2 mm"),
+        (8, questions[3]),
+    ]
+    items = [(100 * i + n, text) for i, text in enumerate(questions) for n in range(copies)]
+    leaks = sorted(find_contamination(documents(spark, rows), frame(spark, items, ITEMS)).collect())
+    assert [(r.doc_id, r.item_id, r.coverage, r.reparameterised) for r in leaks] == [
+        (doc_id, 100 * i + n, 1.0, doc_id != 8)
+        for doc_id, i in [(1, 0), (2, 0), (4, 1), (5, 2), (8, 3)]
+        for n in range(copies)
+    ]
+
+
 def test_stock_phrases_give_the_leaks_of_a_plain_join(spark, monkeypatch, no_broadcast):
     chance = random.Random(1)
     opening, closing = prose(chance, 10), prose(chance, 10)

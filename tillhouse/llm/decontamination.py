@@ -26,7 +26,8 @@ MIN_ITEM_TOKENS = 5
 FILTER_BITS_PER_WINDOW = 512
 MAX_FILTER_BITS = 1 << 28
 WINDOW_SCHEMA = (
-    "id long, is_template boolean, n_tokens long, position long, hash long, slots array<long>"
+    "id long, is_template boolean, n_tokens long, n_words long, position long, hash long, "
+    "slots array<long>"
 )
 
 # The item's position and both slot values, for each token of a pair of equal windows.
@@ -37,6 +38,7 @@ ALIGNED_TOKENS = """
 SLOT_PAIRS = """
     array_distinct(transform(filter(tokens, t -> t.in_item <> 0), t -> struct(t.in_item, t.in_doc)))
 """
+WORD_POSITIONS = "filter(tokens, t -> t.in_item = 0).position"
 # 1 if the values correspond one to one, and less for each value with a second partner.
 SLOT_CONSISTENCY = """
     IF(size(pairs) = 0, 1D,
@@ -60,6 +62,9 @@ def find_contamination(
     ``reparameterised`` says that some slot holds another value than in the item. An item shorter
     than the window is matched whole, and one under five tokens is too common to be evidence.
 
+    Placeholders alone fit any table of figures, so the matches together must also hold half a
+    window of plain words, or all that the item has. An item with none is found only verbatim.
+
     Null and empty texts match nothing, nor do rows without an id. Repeated rows count once, and
     different texts under one id are judged together. Other columns are ignored, and an empty table
     on either side gives no rows.
@@ -91,8 +96,9 @@ def find_contamination(
 
     suspects = id_and_text(docs).where("doc_id IS NOT NULL").mapInArrow(doc_windows, WINDOW_SCHEMA)
     needed = F.least(F.lit(min_tokens), min_share * F.col("n_tokens"))
+    needed_words = F.expr("greatest(1, least(item.n_words, size(item.slots) / 2))")
     matches = (
-        equal_windows(suspects, known, needed)
+        equal_windows(suspects, known, needed, needed_words)
         .groupBy(
             "doc_id",
             "item_id",
@@ -100,7 +106,10 @@ def find_contamination(
             "item.n_tokens",
             F.expr("doc.position - item.position AS shift"),
         )
-        .agg(F.expr(f"array_distinct(flatten(collect_set({ALIGNED_TOKENS}))) AS tokens"))
+        .agg(
+            F.expr(f"array_distinct(flatten(collect_set({ALIGNED_TOKENS}))) AS tokens"),
+            F.min(needed_words).alias("needed_words"),
+        )
         .withColumn("pairs", F.expr(SLOT_PAIRS))
         .where(F.expr(SLOT_CONSISTENCY) >= min_consistency)
     )
@@ -108,9 +117,12 @@ def find_contamination(
         matches.groupBy("doc_id", "item_id", "is_template", "n_tokens")
         .agg(
             F.expr("size(array_distinct(flatten(collect_set(tokens.position)))) AS matched"),
+            F.expr(f"size(array_distinct(flatten(collect_set({WORD_POSITIONS})))) AS words"),
+            F.min("needed_words").alias("needed_words"),
             F.expr("bool_or(exists(pairs, p -> p.in_item <> p.in_doc)) AS altered"),
         )
         .where(F.col("matched") >= needed)
+        .where("words >= needed_words")
         .groupBy("doc_id", "item_id")
         .agg(
             F.max("matched").alias("matched_tokens"),
@@ -133,21 +145,23 @@ def _windows(
     starts: np.ndarray,
     width: int,
 ) -> pa.RecordBatch:
-    """The windows at ``starts`` that lie inside one text and are at least half plain words."""
+    """The windows at ``starts`` that lie inside one text, which has ``n_words`` plain words."""
     text = np.searchsorted(tokens.offsets, starts, "right") - 1
     inside = starts + width <= tokens.offsets[text + 1]
     text, starts = text[inside], starts[inside]
     slots = tokens.slot[starts[:, None] + np.arange(width)]
+    n_words = np.diff(np.searchsorted(np.flatnonzero(tokens.slot == 0), tokens.offsets))
     return pa.record_batch(
         {
             "id": ids.take(text),
             "is_template": np.full(len(starts), is_template),
             "n_tokens": np.diff(tokens.offsets)[text],
+            "n_words": n_words[text],
             "position": starts - tokens.offsets[text],
             "hash": hashes[starts].view(np.int64),
             "slots": pa.ListArray.from_arrays(np.arange(len(starts) + 1) * width, slots.ravel()),
         }
-    ).filter(2 * np.count_nonzero(slots, axis=1) <= width)
+    )
 
 
 def _bit_filter(windows: DataFrame, count: int) -> np.ndarray:

@@ -4,6 +4,7 @@ Thousands of items can ask "which of the following statements is true of the", a
 the corpus. A plain join would list each such document with each such item. Stock windows are
 therefore only compared within the pairs that could be leaks: those that also share a rarer window,
 and those whose stock windows alone cover enough of the item. No leak loses a window that way.
+A window of placeholders only is stock as well, because any table of figures repeats it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,17 +19,23 @@ FEW_ITEMS = 8
 WINDOW = ["hash", "is_template"]
 PAIR = ["doc_id", "item_id", "is_template"]
 ITEM_TOKENS = "sequence(item.position, item.position + size(item.slots) - 1)"
+ITEM_WORDS = f"filter({ITEM_TOKENS}, (token, n) -> item.slots[n] = 0)"
 
 
-def equal_windows(doc_windows: DataFrame, item_windows: DataFrame, needed: Column) -> DataFrame:
+def equal_windows(
+    doc_windows: DataFrame, item_windows: DataFrame, needed: Column, needed_words: Column | int = 0
+) -> DataFrame:
     """Equal windows, as ``doc`` and ``item``, with ``doc_id``, ``item_id`` and ``is_template``.
 
     Windows have ``id``, ``is_template``, ``n_tokens``, ``position``, ``hash`` and ``slots``; pass
     the items' as a stored table. A document and an item may be left out only if all that they share
-    covers fewer of the item's tokens than ``needed``, an expression of its ``n_tokens``.
+    covers fewer of the item's tokens than ``needed``, an expression of its ``n_tokens``, or fewer
+    of its plain words than ``needed_words``, an expression of ``item``. Further columns of the
+    windows become fields of ``doc`` and ``item``.
     """
     docs, items = _as_side(doc_windows, "doc"), _as_side(item_windows, "item")
-    is_stock = (F.count_distinct("item_id") > FEW_ITEMS).alias("is_stock")
+    is_wordless = ~F.bool_or(F.array_contains("item.slots", 0))
+    is_stock = ((F.count_distinct("item_id") > FEW_ITEMS) | is_wordless).alias("is_stock")
     stock = store(items.groupBy(WINDOW).agg(is_stock).where("is_stock"), "stock_windows")
     if stock.isEmpty():
         return docs.join(items, WINDOW)
@@ -37,7 +44,7 @@ def equal_windows(doc_windows: DataFrame, item_windows: DataFrame, needed: Colum
     rare_hits = store(rare_in_docs.join(rare_in_items, WINDOW), "rare_hits")
     stock_hits = (
         rare_hits.select(PAIR)
-        .union(_sharing_enough(stock_in_docs, stock_in_items, needed))
+        .union(_sharing_enough(stock_in_docs, stock_in_items, needed, F.lit(needed_words)))
         .distinct()
         .join(stock_in_items, ["item_id", "is_template"])
         .join(stock_in_docs, ["doc_id", *WINDOW])
@@ -46,7 +53,7 @@ def equal_windows(doc_windows: DataFrame, item_windows: DataFrame, needed: Colum
 
 
 def _as_side(windows: DataFrame, side: str) -> DataFrame:
-    window = F.struct("n_tokens", "position", "slots").alias(side)
+    window = F.struct(*windows.drop("id", *WINDOW).columns).alias(side)
     return windows.select(*WINDOW, F.col("id").alias(f"{side}_id"), window)
 
 
@@ -56,7 +63,9 @@ def _rare_and_stock(side: DataFrame, stock: DataFrame, owner: str) -> tuple[Data
     return rare.drop("is_stock"), common.drop("is_stock")
 
 
-def _sharing_enough(docs: DataFrame, items: DataFrame, needed: Column) -> DataFrame:
+def _sharing_enough(
+    docs: DataFrame, items: DataFrame, needed: Column, needed_words: Column
+) -> DataFrame:
     """The pairs whose equal windows cover enough. Documents with the same windows count once."""
     rosters = (
         docs.groupBy("doc_id", "is_template")
@@ -69,7 +78,12 @@ def _sharing_enough(docs: DataFrame, items: DataFrame, needed: Column) -> DataFr
         .select("roster", "is_template", F.explode("hashes").alias("hash"))
         .join(items, WINDOW)
         .groupBy("roster", "is_template", "item_id", "item.n_tokens")
-        .agg(F.expr(f"size(array_distinct(flatten(collect_set({ITEM_TOKENS})))) AS covered"))
+        .agg(
+            F.expr(f"size(array_distinct(flatten(collect_set({ITEM_TOKENS})))) AS covered"),
+            F.expr(f"size(array_distinct(flatten(collect_set({ITEM_WORDS})))) AS words"),
+            F.min(needed_words).alias("needed_words"),
+        )
         .where(F.col("covered") >= needed)
+        .where("words >= needed_words")
     )
     return rosters.join(covering, ["roster", "is_template"]).select(PAIR)
