@@ -60,8 +60,7 @@ def add_delivery(
         unrecorded = absent_from(record, fresh, [ROW_ID])
         with_all_columns = unrecorded.unionByName(record.limit(0), allowMissingColumns=True)
         warehouse.append(record_in, with_all_columns)
-        draft.commit(model)
-    return inserted
+        return draft.commit(model)
 
 
 def update_ratings(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -92,15 +91,14 @@ def snowflake_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "snowflake")
     before = load_model(warehouse, SNOWFLAKE, read_landing(spark, data_dir))
     inserted = add_delivery(warehouse, SNOWFLAKE, read_feed(spark, data_dir))
-    return union_all(
-        warehouse[name].selectExpr(
-            f"'{name}' AS table_name",
-            f"{before[name]}L AS rows_before",
-            f"{inserted[name]}L AS rows_inserted",
-            "count(*) AS rows_after",
+    written = union_all(
+        spark.sql(
+            f"SELECT '{name}' AS table_name, {before[name]}L AS rows_before, "
+            f"{inserted[name]}L AS rows_inserted"
         )
         for name in before
     )
+    return written.selectExpr("*", "rows_before + rows_inserted AS rows_after")
 
 
 def append_feed_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
