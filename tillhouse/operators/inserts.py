@@ -19,10 +19,14 @@ SKIPPED_GAPS = 15
 
 
 def absent_from(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose ``on`` columns match no row of the stored table."""
+    """The rows whose ``on`` columns match no row of the stored table.
+
+    Name the most selective column first. It alone narrows a large table, so that the parts of a
+    union share one broadcast even if another column tells them apart.
+    """
     known = stored.select(*on)
     if not fits_broadcast(known):
-        known = narrowed(known, rows, on).distinct()  # A much repeated value is shuffled once.
+        known = narrowed(known, rows, on[:1]).distinct()  # A much repeated value is shuffled once.
     return rows.join(known, list(on), "left_anti")
 
 

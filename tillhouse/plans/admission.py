@@ -1,6 +1,7 @@
 """Admit a later delivery under strict typing, and account for every one of its rows."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from tillhouse.operators.inserts import near, unseen_rows
 from tillhouse.operators.unions import union_all
 from tillhouse.plans.builds import rebuild, require_complete
 from tillhouse.plans.deliveries import add_delivery
-from tillhouse.plans.members import member_rows
-from tillhouse.quality.landing import UnreadableValues, refused_values
+from tillhouse.plans.members import member_rows, mentions
+from tillhouse.quality.landing import UnreadableValues, refused_values, require_readable
 from tillhouse.runtime.concurrency import map_concurrently
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.folders import read_feed, read_landing
@@ -42,32 +43,32 @@ def admit_delivery(warehouse: Warehouse, model: Model, delivery: DataFrame) -> D
     last_keys = map_concurrently(
         warehouse.spark, lambda entity: warehouse.last_key(entity.table, entity.key), entities
     )
-    fresh = materialize(unseen_rows(delivery, ROW_ID, warehouse.with_ranges(model.fact)), "fresh")
+    # The optimizer underrates one column of a wide table, and would broadcast millions of ids.
+    ids = delivery.select(ROW_ID).distinct().hint("merge")
+    known = materialize(_facts_near(warehouse, model, delivery).join(ids, ROW_ID, "semi"), "known")
+    fresh = materialize(unseen_rows(delivery, ROW_ID, known), "fresh")
     try:
-        add_delivery(warehouse, model, fresh, strict=True, record_in=RAW_SALES)
+        add_delivery(warehouse, model, fresh, strict=True, record_in=RAW_SALES, all_new=True)
         judged = fresh.withColumn("bad_columns", F.lit(None).cast("string"))
     except UnreadableValues as refusal:
         log.warning("Refused a delivery, setting its bad rows aside: %s", refusal)
         judged = _set_aside_refused(warehouse, model, fresh)
         sound = judged.where("bad_columns IS NULL")
-        add_delivery(warehouse, model, sound, strict=True, record_in=RAW_SALES)
+        # Rows are set aside by their id, so only one without an id can still be unreadable.
+        require_readable(sound.where(F.col(ROW_ID).isNull()), model)
+        add_delivery(warehouse, model, sound, record_in=RAW_SALES, all_new=True)
     require_complete(warehouse, model, warehouse.qualified(RAW_SALES.name))
 
     loaded = judged.where("bad_columns IS NULL")
-    suppliers = union_all(
-        member_rows(loaded, entity, [ROW_ID])
-        .join(warehouse[entity.table_name].where(F.col(entity.key) > last), entity.label, "semi")
-        .select(ROW_ID)
-        for entity, last in zip(entities, last_keys)
-    )
-    outcome = "if(bad_columns IS NULL, 'loaded', 'refused') AS outcome"
+    supplied = _members_supplied(warehouse, loaded, dict(zip(entities, last_keys)))
+    outcome = f"""CASE
+        WHEN bad_columns IS NOT NULL THEN 'refused'
+        WHEN {ROW_ID} IS NOT NULL THEN 'loaded' END AS outcome"""
     return (
-        delivery.select(ROW_ID)
-        .distinct()
-        .join(judged.selectExpr(ROW_ID, outcome, "bad_columns"), ROW_ID, "left")
-        .join(suppliers.groupBy(ROW_ID).agg(F.expr("int(count(*)) AS new_members")), ROW_ID, "left")
-        .join(near(delivery, ROW_ID)(warehouse.with_ranges(model.fact)), ROW_ID, "left")
-        .select(ROW_ID, "outcome", "bad_columns", "new_members", *SHOWN_MEASURES)
+        judged.selectExpr(ROW_ID, outcome, "bad_columns")
+        .join(supplied, ROW_ID, "left")
+        .join(_facts_near(warehouse, model, loaded), ROW_ID, "left")
+        .unionByName(known, allowMissingColumns=True)
         .fillna({"outcome": "known", "new_members": 0})
     )
 
@@ -80,10 +81,34 @@ def strict_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return admit_delivery(warehouse, SNOWFLAKE, read_feed(spark, data_dir))
 
 
+def _facts_near(warehouse: Warehouse, model: Model, rows: DataFrame) -> DataFrame:
+    """The id and measures of the facts stored in the id ranges that the rows touch."""
+    return near(rows, ROW_ID)(warehouse.with_ranges(model.fact)).select(ROW_ID, *SHOWN_MEASURES)
+
+
+def _members_supplied(
+    warehouse: Warehouse, loaded: DataFrame, last_keys: Mapping[Entity, int]
+) -> DataFrame:
+    """Per id, how many members beyond the ``last_keys`` its row was the first to describe."""
+    added = union_all(
+        warehouse[entity.table_name]
+        .where(F.col(entity.key) > last)
+        .selectExpr(f"{entity.label} AS digest", f"'{entity.name}' AS dimension")
+        for entity, last in last_keys.items()
+    )
+    return (
+        member_rows(mentions(loaded, list(last_keys)), None, [ROW_ID])
+        .join(added, ["digest", "dimension"], "semi")
+        .groupBy(ROW_ID)
+        .agg(F.expr("int(count(*)) AS new_members"))
+    )
+
+
 def _set_aside_refused(warehouse: Warehouse, model: Model, fresh: DataFrame) -> DataFrame:
     """Quarantine the refused rows, each id once; return all rows with their ``bad_columns``."""
     listed = F.array_join(F.sort_array(F.collect_list("column_name")), ",").alias("bad_columns")
-    faults = refused_values(fresh, model).groupBy(ROW_ID).agg(listed)
+    # Written, the faults have a true size: if they are few, the rows' text is not shuffled.
+    faults = materialize(refused_values(fresh, model).groupBy(ROW_ID).agg(listed), "faults")
     judged = materialize(fresh.join(faults, ROW_ID, "left"), "judged")
     warehouse.create(REFUSED_SALES)
     refused = judged.where("bad_columns IS NOT NULL")

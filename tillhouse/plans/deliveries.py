@@ -1,5 +1,7 @@
 """Bring a loaded warehouse up to date with a later delivery. Applying one twice changes nothing."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ def add_delivery(
     delivery: DataFrame,
     strict: bool = False,
     record_in: Table = DELIVERED_IDS,
+    all_new: bool = False,
 ) -> dict[str, int]:
     """Insert the delivery's new sales and their new members; return the inserted rows per table.
 
@@ -41,12 +44,18 @@ def add_delivery(
     The rows are first recorded as landed, in ``record_in``, and the fact is written last: no fact
     refers to an unstored member, and after a stop the rows still count as new, so a rerun finishes
     the job. Of the fact and the record, only the id ranges that the delivery touches are read.
+
+    ``all_new`` vouches that the delivery is a written table of :func:`unseen_rows`, which saves
+    comparing and copying it again.
     """
     refuse_other_model(warehouse, model)
     warehouse.create(model.fact, record_in)
     fact = warehouse.with_ranges(model.fact)
-    unseen = unseen_rows(delivery, ROW_ID, fact)
-    with staged(unseen, "delivery") as fresh, Draft(warehouse) as draft:
+    if all_new:
+        unseen = nullcontext(delivery)
+    else:
+        unseen = staged(unseen_rows(delivery, ROW_ID, fact), "delivery")
+    with unseen as fresh, Draft(warehouse) as draft:
         if strict:
             require_readable(fresh, model)
         inserted = load_model(draft, model, fresh, all_new=True)
